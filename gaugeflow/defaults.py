@@ -24,6 +24,9 @@ LOOKBACK_DAYS = 35
 REQUEST_LIMIT = 5_000
 REQUEST_TIMEOUT_SECONDS = 30
 
+# How many requests are in flight at once.
+CONNECTIONS = 8
+
 # The verdicts that the service attaches to a level or flow.
 QUALITY_FLAGS = ("Unchecked", "Good", "Estimated", "Suspect", "Missing")
 GOOD = "Good"

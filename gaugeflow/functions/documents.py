@@ -1,15 +1,13 @@
 """Decode the service's JSON documents with declared schemas.
 
-Documents are opened one level at a time: an array is first read as the JSON texts of its
-elements, and each text is then decoded alone. One element of the wrong type therefore costs only
-itself, where a single nested schema would lose the whole array. Leaves are text, so that a bad
-value survives until it is typed.
+Leaves are text, so that a bad value survives until it is typed. An array can likewise be read as
+the JSON texts of its elements, each to be decoded alone: one element of the wrong type then costs
+only itself, where a nested schema would lose the whole array.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENVELOPE = "items array<string>"
 READING = "measure struct<`@id`: string>, dateTime string, value string, quality string"
 STATION = (
     "`@id` string, label string, riverName string, dateOpened string,"
@@ -18,31 +16,56 @@ STATION = (
 STATUS = "label string"
 MEASURE = "`@id` string, parameter string, notation string, unitName string, period string"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def decode(text: Column, schema: str) -> Column:
     """Decode one JSON object. Members that are absent or do not fit the schema are null."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, _OPTIONS)
+
+
+def decode_each(texts: Column, schema: str) -> Column:
+    """Decode every JSON text of an array, keeping positions."""
+    return F.transform(texts, lambda text: decode(text, schema))
 
 
 def raw_items(body: Column | str) -> Column:
     """The JSON texts in a response's ``items`` array.
 
-    Null unless the body is exactly one complete JSON object with such an array. Spark's parser
-    stops after the first value, so the body is read as the head of a two-element array, which
-    makes anything that trails it a syntax error.
+    Null unless the body is exactly one complete JSON object with such an array.
+    """
+    return _items(body, "string")
+
+
+def reading_items(body: Column | str) -> Column:
+    """The ``raw_items`` of a response, decoded as readings.
+
+    A single pass is twice as fast, so items are decoded one by one only if some do not fit.
     """
-    framed = F.concat(F.lit("["), body, F.lit(",null]"))
-    parsed_once = F.array(decode(framed, f"array<struct<{ENVELOPE}>>"))
-    return F.transform(parsed_once, lambda pair: F.when(F.size(pair) == 2, pair[0]["items"]))[0]
+    return F.coalesce(_items(body, f"struct<{READING}>"), decode_each(raw_items(body), READING))
 
 
 def item_count(body: Column | str) -> Column:
     """How many items a response holds; a malformed one holds none."""
-    return F.coalesce(F.array_size(raw_items(body)), F.lit(0)).cast("bigint")
+    return F.zeroifnull(F.array_size(raw_items(body))).cast("bigint")
 
 
-def decode_each(texts: Column, schema: str) -> Column:
-    """Decode every JSON text of an array, keeping positions."""
-    return F.transform(texts, lambda text: decode(text, schema))
+def _items(body: Column | str, item_type: str) -> Column:
+    """A body's items, or null if it is malformed or if any item is not of the given type.
+
+    Spark's parser stops after the first value and ignores what follows. The body is therefore
+    framed as the head of a two-element array, in which anything trailing it is an error.
+    """
+    framed = F.concat(F.lit('{"frame":['), body, F.lit(",null]}"))
+    parsed = decode(framed, f"frame array<struct<items array<{item_type}>>>, misfit string")
+
+    def if_sound(document: Column) -> Column:
+        frame = document["frame"]
+        return F.when(document["misfit"].isNull() & (F.size(frame) == 2), frame[0]["items"])
+
+    # Passing the document through a lambda parses it once, however often it is referred to.
+    return F.transform(F.array(parsed), if_sound)[0]

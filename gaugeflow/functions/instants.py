@@ -61,6 +61,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday of a date's week."""
+    return F.trunc(day, "week")
+
+
 def dates_between(first: Column | str, last: Column | str) -> Column:
     """An array of all dates from ``first`` to ``last``, both included."""
     return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)

@@ -91,9 +91,10 @@ def detect_drift(
 
 
 def _compare(daily: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Regress each gauge of each pair on the other, from one set of moments of their shared days."""
-    upper = daily.select(F.col("station_id").alias("upstream_id"), "day", F.col("level").alias("upper"))
-    lower = daily.select("station_id", "day", F.col("level").alias("lower"))
+    """Regress both gauges of a pair on each other, from one set of moments of their shared days."""
+    levels = daily.select("station_id", "day", "level")
+    upper = levels.toDF("upstream_id", "day", "upper")
+    lower = levels.toDF("station_id", "day", "lower")
     products = combinations_with_replacement(("day", "lower", "upper"), 2)
     moments = (
         pairs.join(upper, "upstream_id")

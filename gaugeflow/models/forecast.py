@@ -55,7 +55,8 @@ class ForecastModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Replace the features of each row by its ``forecast``."""
-        change = sum(F.col(name) * weight for name, weight in zip(FEATURES, self.weights, strict=True))
+        terms = zip(FEATURES, self.weights, strict=True)
+        change = sum(F.col(feature) * weight for feature, weight in terms)
         return features.withColumn("forecast", F.col("value") + change).drop(*FEATURES)
 
 

@@ -52,6 +52,7 @@ def provisional_flows(levels: DataFrame, curves: DataFrame) -> DataFrame:
     ``extrapolated`` marks levels outside the range that the curve was fitted to.
     """
     level = F.col("value")
+    log_flow = F.col("log_coefficient") + F.col("exponent") * F.log(level)
     return (
         salted_join(levels.where(_is_usable()), curves, PER_STATION, spread_by=["date_time"])
         .where(F.col("date_time") > F.col("published_until"))
@@ -59,7 +60,7 @@ def provisional_flows(levels: DataFrame, curves: DataFrame) -> DataFrame:
             "station_id",
             "date_time",
             level.alias("level_value"),
-            F.exp(F.col("log_coefficient") + F.col("exponent") * F.log(level)).alias("estimated_flow"),
+            F.exp(log_flow).alias("estimated_flow"),
             (~level.between(F.col("lowest_level"), F.col("highest_level"))).alias("extrapolated"),
         )
     )

@@ -55,7 +55,8 @@ def score_with_holdout(deliveries: DataFrame, test_every_days: int = 4) -> DataF
     Whole days are held out, because adjacent readings tend to share a fault and its verdict.
     """
     is_test = F.dayofmonth(utc_date("date_time")) % test_every_days == 0
-    readings = scratch.snapshot(with_cells(labelled_readings(deliveries)).withColumn("is_test", is_test))
+    labelled = labelled_readings(deliveries).withColumn("is_test", is_test)
+    readings = scratch.snapshot(with_cells(labelled))
     return SuspectModel.fit(readings.where(~F.col("is_test"))).score(readings)
 
 
@@ -82,7 +83,8 @@ def with_cells(readings: DataFrame) -> DataFrame:
     """Add the grid ``cell`` of each ``raw_value``, from the raw values in the hours around it."""
     day = days.within_day(PER_STATION)
     value, place = F.col("raw_value"), F.col("place")
-    compared = days.with_margins(readings, back=_CONTEXT_SECONDS, ahead=_CONTEXT_SECONDS).withColumns(
+    placed = days.with_margins(readings, back=_CONTEXT_SECONDS, ahead=_CONTEXT_SECONDS)
+    compared = placed.withColumns(
         {
             "place": F.row_number().over(day),
             "step_in": value - F.lag(value).over(day),
@@ -97,7 +99,8 @@ def with_cells(readings: DataFrame) -> DataFrame:
     )
     run_end = F.coalesce("run_end", days.next_non_null("run_end", day))
     run_length = run_end - F.max("run_start").over(days.so_far(day)) + 1
-    jump = F.greatest(F.least("step_in", "step_out"), -F.greatest("step_in", "step_out"), F.lit(0.0))
+    steps = ("step_in", "step_out")
+    jump = F.greatest(F.least(*steps), -F.greatest(*steps), F.lit(0.0))
     cell = _band(run_length**2, _RUN_BANDS) * _JUMP_BANDS + _band(1 + jump * 1000, _JUMP_BANDS)
     return days.without_margins(bounded.withColumn("cell", cell)).select(*readings.columns, "cell")
 

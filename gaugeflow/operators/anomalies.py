@@ -32,14 +32,15 @@ def spike_alerts(
             "until_next": seconds_between("date_time", F.lead("date_time").over(day)),
         }
     )
-    steps = [F.round(F.col("value") - F.col(other), 3) for other in ("prev_value", "next_value")]
-    direction = F.when(F.least(*steps) > jump, "up").when(F.greatest(*steps) < -jump, "down")
+    steps = [F.col("value") - F.col(other) for other in ("prev_value", "next_value")]
+    height = F.greatest(F.least(*steps), -F.greatest(*steps))
     return (
         days.without_margins(compared)
         .where((F.col("since_prev") <= reach_seconds) & (F.col("until_next") <= reach_seconds))
+        # The first test spares nearly all rows the slow decimal arithmetic of the second.
+        .where((height > jump - 0.001) & (F.round(height, 3) > jump))
         .select(*series, "date_time", "value", "prev_value", "next_value")
-        .withColumn("direction", direction)
-        .where(F.col("direction").isNotNull())
+        .withColumn("direction", F.when(steps[0] > 0, "up").otherwise("down"))
     )
 
 

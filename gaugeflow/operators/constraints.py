@@ -27,7 +27,7 @@ def primary_key(table: DataFrame, column: str) -> DataFrame:
 
 
 def foreign_key(table: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Rows whose non-null key is missing from ``parent``. Keys are counted before they are joined."""
+    """Rows whose non-null key is missing from ``parent``. Only distinct keys are joined."""
     uses = table.dropna(subset=column).groupBy(column).agg(F.count("*").alias("violations"))
     return uses.join(parent.select(column), column, "left_anti").select("violations")
 

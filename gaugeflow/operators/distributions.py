@@ -20,7 +20,7 @@ _AttachMean = Callable[[DataFrame, str, Column], DataFrame]
 
 
 def nearest_rank(percent: Column | int, count: Column) -> Column:
-    """The rank, from 1, of a whole percentile among ``count`` values: ceil(percent * count / 100)."""
+    """The rank, from 1, of a percentile among ``count`` values: ceil(percent * count / 100)."""
     return F.call_function("div", percent * count + 99, F.lit(100))
 
 

@@ -7,7 +7,7 @@ most ``length + 2`` rows a day, are then ordered along the whole station.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.defaults import FLATLINE_READINGS, PER_STATION, SECONDS_PER_HOUR
@@ -15,12 +15,6 @@ from gaugeflow.functions.instants import add_seconds, day_number
 from gaugeflow.operators import days
 from gaugeflow.operators.readings import measured
 
-# The columns of ``run_marks``, after those of the series.
-MARK_SCHEMA = (
-    "date_time timestamp, value double, place_in_day int, place_in_run int, run_start timestamp,"
-    " ends_day boolean, is_seam boolean"
-)
-
 
 def flatline_alerts(
     readings: DataFrame, series: Sequence[str] = PER_STATION, length: int = FLATLINE_READINGS
@@ -70,7 +64,7 @@ def run_marks(
         F.lead(value).over(day).alias("next_value"),
     )
 
-    def at_run_start(name: str):
+    def at_run_start(name: str) -> Column:
         return F.max(F.when(F.col("starts_run"), F.col(name))).over(days.so_far(day))
 
     place_in_day, place_in_run = F.col("place_in_day"), F.col("place_in_run")
@@ -97,7 +91,8 @@ def alerts_from_marks(
     return (
         _join_runs_across_days(marks, series)
         .where(F.coalesce("whole_run_place", "place_in_run") >= length)
-        .select(*series, F.col("date_time").alias("window_end"), F.col("value").alias("stuck_value"))
+        .select(*series, "date_time", "value")
+        .withColumnsRenamed({"date_time": "window_end", "value": "stuck_value"})
     )
 
 
@@ -145,15 +140,15 @@ def _join_runs_across_days(marks: DataFrame, series: Sequence[str]) -> DataFrame
     place_in_day, place_in_run = F.col("place_in_day"), F.col("place_in_run")
 
     earlier_days = F.sum(F.when(F.col("ends_day"), place_in_day)).over(days.before(window))
-    changed_overnight = (place_in_day == 1) & ~F.col("value").eqNullSafe(F.lag("value").over(window))
+    changed = ~F.col("value").eqNullSafe(F.lag("value").over(window))
     numbered = marks.withColumn("lane", lane).withColumns(
         {
             "place": F.coalesce(earlier_days, F.lit(0)) + place_in_day,
-            "began_today": (place_in_run < place_in_day) | changed_overnight,
+            "began_today": (place_in_run < place_in_day) | ((place_in_day == 1) & changed),
         }
     )
 
-    def since_run_began(column):
+    def since_run_began(column: Column) -> Column:
         return F.max(F.when(F.col("began_today"), column)).over(days.so_far(window))
 
     return numbered.withColumns(

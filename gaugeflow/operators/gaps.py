@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.defaults import CADENCE_SECONDS, MAX_FILL_SECONDS, PER_STATION, SECONDS_PER_DAY
@@ -21,7 +21,8 @@ def nearest_observations(readings: DataFrame, series: Sequence[str] = PER_STATIO
     """
     placed = days.with_day(readings).repartition(*series, DAY)
     inside = _with_neighbours(placed, series)
-    joined = inside.join(_neighbours_of_days(placed, series), [*series, DAY])
+    # Both sides read one shuffle, and the readings are already partitioned and sorted for the join.
+    joined = inside.join(_neighbours_of_days(placed, series), [*series, DAY], "left")
     nearest = (F.coalesce(name, f"day_{name}").alias(name) for name in NEIGHBOUR_COLUMNS)
     return joined.select(*readings.columns, *nearest)
 
@@ -41,8 +42,8 @@ def fill_short_gaps(
 
     width = seconds_between("prev_time", "next_time")
     progress = seconds_between("prev_time", "date_time") / width
-    rise = F.col("next_value") - F.col("prev_value")
-    estimate = F.when(F.isnull("value") & (width <= max_seconds), F.col("prev_value") + progress * rise)
+    on_line = F.col("prev_value") + progress * (F.col("next_value") - F.col("prev_value"))
+    estimate = F.when(F.isnull("value") & (width <= max_seconds), on_line)
     return surrounded.withColumns(
         {"value": F.coalesce("value", estimate), "is_imputed": estimate.isNotNull()}
     ).drop(*NEIGHBOUR_COLUMNS)

@@ -1,4 +1,4 @@
-"""Judge a gauge by the gauges next to it on the river."""
+"""Compare a gauge with the gauges next to it on the river."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +124,7 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
     ]
     first, last = (slot_number(name, SECONDS_PER_HOUR) for name in ("start_time", "end_time"))
+    episode_days = F.sequence(day_number("start_time"), day_number("end_time"))
     midnight = F.col(DAY) * _HOURS_PER_DAY
 
     at_edges = (
@@ -133,7 +134,7 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
         .drop("date_time")
     )
     inside = (
-        watches.withColumn(DAY, F.explode(F.sequence(day_number("start_time"), day_number("end_time"))))
+        watches.withColumn(DAY, F.explode(episode_days))
         .withColumn("hour", F.explode(F.sequence(midnight, midnight + _HOURS_PER_DAY - 1)))
         .where((F.col("hour") > first) & (F.col("hour") < last))
         .join(single.groupBy(*neighbour_hour).agg(*extent), neighbour_hour)

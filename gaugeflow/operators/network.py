@@ -3,6 +3,9 @@
 Every gauge has at most one link, so paths can be followed by doubling: each pass covers twice the
 distance of the one before, and a chain of a million gauges takes twenty passes. The register may
 contain loops, and both walks end on them.
+
+Every pass is stored. That keeps lineage short, and it makes both sides of the next join plain
+tables, which Spark needs in order to split the task of a gauge that very many others drain to.
 """
 
 import math
@@ -28,11 +31,9 @@ def listed_links(stations: DataFrame) -> DataFrame:
 
 def neighbours(stations: DataFrame) -> DataFrame:
     """Each ``station_id`` with every ``neighbour_id`` one declared link away, either direction."""
-    both_ways = F.array(
-        F.struct(F.col("station_id"), F.col("downstream_id").alias("neighbour_id")),
-        F.struct(F.col("downstream_id").alias("station_id"), F.col("station_id").alias("neighbour_id")),
-    )
-    return declared_links(stations).select(F.inline(both_ways)).distinct()
+    links = declared_links(stations)
+    reversed_links = links.select("downstream_id", "station_id")
+    return links.union(reversed_links).toDF("station_id", "neighbour_id").distinct()
 
 
 def upstream_stations(stations: DataFrame, max_hops: float = math.inf) -> DataFrame:

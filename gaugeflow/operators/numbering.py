@@ -34,9 +34,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     starts = list(accumulate((sizes.get(index, 0) for index in indexes), initial=1))
     number = F.get(F.lit(starts), range_index) + counter
     return ranges.select(number.alias(name), *rows.columns)
-
-
-def page(numbered: DataFrame, size: int, index: int = 0, column: str = "row_no") -> DataFrame:
-    """One page of numbered rows. On ordered files, the filter skips all but that page's."""
-    first = index * size + 1
-    return numbered.where(F.col(column).between(first, first + size - 1)).orderBy(column)

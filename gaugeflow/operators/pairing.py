@@ -23,7 +23,9 @@ def pair_as_of(
         F.col("date_time").alias("level_time"),
         F.col("value").alias("level_value"),
     )
-    flow_rows = measured(flows).select("station_id", "date_time", F.col("value").alias("flow_value"))
+    flow_rows = measured(flows).select(
+        "station_id", "date_time", F.col("value").alias("flow_value")
+    )
     timeline = days.with_margins(level_rows, back=tolerance_seconds).unionByName(
         days.with_day(flow_rows), allowMissingColumns=True
     )

@@ -1,6 +1,6 @@
 """Account for landed responses as files: what each one holds, and which are still needed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
@@ -11,14 +11,16 @@ from gaugeflow.functions.text import station_key
 from gaugeflow.operators.readings import typed_items
 
 
-def reconcile(payloads: DataFrame, key: str = "payload_id", limit: int = REQUEST_LIMIT) -> DataFrame:
+def reconcile(
+    payloads: DataFrame, key: str = "payload_id", limit: int = REQUEST_LIMIT
+) -> DataFrame:
     """Bytes, items and valid items of each payload, which a run's success says nothing about.
 
     ``state`` is broken (malformed or without items), empty, at_limit (the service has probably
     cut the answer short) or ok. Each body is parsed once and nothing is shuffled.
     """
 
-    def is_valid(item):
+    def is_valid(item: Column) -> Column:
         has_station = station_key(item["measure"]["@id"]).isNotNull()
         return has_station & parse_instant(item["dateTime"]).isNotNull()
 
@@ -26,7 +28,7 @@ def reconcile(payloads: DataFrame, key: str = "payload_id", limit: int = REQUEST
         key,
         "ingest_date",
         F.octet_length("body").cast("bigint").alias("body_bytes"),
-        documents.decode_each(documents.raw_items("body"), documents.READING).alias("items"),
+        documents.reading_items("body").alias("items"),
     )
     count, valid_count = F.array_size("items"), F.array_size(F.filter("items", is_valid))
     state = (
@@ -38,7 +40,7 @@ def reconcile(payloads: DataFrame, key: str = "payload_id", limit: int = REQUEST
     return parsed.withColumns(
         {
             "item_count": F.zeroifnull(count).cast("bigint"),
-            "valid_count": F.coalesce(valid_count, F.lit(0)).cast("bigint"),
+            "valid_count": F.zeroifnull(valid_count).cast("bigint"),
             "state": state,
         }
     ).drop("items")
@@ -58,7 +60,9 @@ def find_superseded(payloads: DataFrame, key: str = "payload_id") -> DataFrame:
         .dropna(subset=reading)
         .distinct()
     )
-    last_sent = scratch.snapshot(held.groupBy(*reading).agg(F.max("ingest_date").alias("last_sent")))
+    last_sent = scratch.snapshot(
+        held.groupBy(*reading).agg(F.max("ingest_date").alias("last_sent"))
+    )
     counts = (
         held.join(last_sent, reading)
         .groupBy(key)

@@ -18,7 +18,7 @@ def flatten_items(payloads: DataFrame) -> DataFrame:
     The payloads' other columns are carried along as lineage. A malformed body gives no rows.
     """
     lineage = [name for name in payloads.columns if name != "body"]
-    items = documents.decode_each(documents.raw_items("body"), documents.READING)
+    items = documents.reading_items("body")
     item = F.col("item")
     return payloads.select(*lineage, F.posexplode(items).alias("item_index", "item")).select(
         *lineage,
@@ -52,7 +52,7 @@ def enforce_schema(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def typed_items(payloads: DataFrame) -> DataFrame:
-    """Every item as a canonical reading, with its lineage and its time as written (``raw_time``)."""
+    """Every item as a canonical reading, with its lineage and its ``raw_time`` as written."""
     lineage = [name for name in payloads.columns if name != "body"]
     items = flatten_items(payloads).withColumns(
         {"station_id": station_key(F.col("measure_id")), "raw_time": F.col("date_time")}

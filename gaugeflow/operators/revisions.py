@@ -6,6 +6,7 @@ per night.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,10 +25,8 @@ CANDIDATE_LOOKBACK_DAYS = (0, 7, 14, 21, 28, 35, 42, 56)
 
 def stack_kinds(**tables: DataFrame) -> DataFrame:
     """Union tables of deliveries, labelling each row's ``kind`` with its argument's name."""
-    first, *others = (rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
-    for rows in others:
-        first = first.unionByName(rows)
-    return first
+    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def classify_deliveries(deliveries: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:
@@ -81,7 +80,7 @@ def merge_change_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def first_and_last_delivery(deliveries: DataFrame) -> DataFrame:
-    """Each reading's ``first`` and ``last`` value and quality, and whether it was ever ``resent``."""
+    """Each reading's ``first`` and ``last`` value and quality, and whether it was ``resent``."""
     content = {"value": F.col("value"), "quality": F.col("quality")}
     oldest_is_newest = F.date_from_unix_date(-F.unix_date("ingest_date"))
     return (

@@ -13,9 +13,6 @@ from gaugeflow.defaults import PER_STATION
 from gaugeflow.functions.instants import seconds_between
 from gaugeflow.operators import days
 
-# The columns of a session, after those of the series.
-SESSION_SCHEMA = "start_time timestamp, end_time timestamp, reading_count bigint"
-
 
 def sessions(
     readings: DataFrame,

@@ -1,4 +1,4 @@
-"""Keep one busy key, or one dense file, from becoming one long task."""
+"""Keep one busy key from becoming one long task."""
 
 from collections.abc import Sequence
 
@@ -38,14 +38,3 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
-
-
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster; leave a large one unshuffled.
-
-    Response bodies compress so well that one split can hold minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)

@@ -15,12 +15,7 @@ from gaugeflow.functions.text import quality_code
 from gaugeflow.operators import constraints
 from gaugeflow.operators.numbering import number_rows
 from gaugeflow.operators.skew import salted_join
-from gaugeflow.operators.water_quality import (
-    LISTING,
-    MEASURE_FIELDS,
-    READING_FIELDS,
-    STATION_FIELDS,
-)
+from gaugeflow.operators.water_quality import LISTING, MEASURE_FIELDS, STATION_FIELDS
 
 NAMED_READINGS = """
     SELECT station_name, parameter, measured_timestamp, measured_value, unit
@@ -45,7 +40,9 @@ class Star(NamedTuple):
 
 def with_readings(measures: DataFrame, readings: DataFrame) -> DataFrame:
     """The measures that have at least one reading. Only these enter the dimensions."""
-    return measures.join(readings.select("response_url").distinct(), "response_url", "left_semi")
+    answered = readings.select("response_url").distinct()
+    # There are nearly as many addresses as listings, so only a few copies of them are affordable.
+    return salted_join(measures, answered, ["response_url"], "left_semi", spread_by=LISTING, ways=4)
 
 
 def station_dimension(measures: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ def look_up_key(rows: DataFrame, dimension: DataFrame, fields: Sequence[str]) ->
 
 
 def build_star(measures: DataFrame, readings: DataFrame) -> Star:
-    """Build all three tables. Facts are numbered by document, measure and item, repeats included."""
+    """Build all three tables. Facts, repeats included, are numbered by listing and item."""
     loaded = scratch.snapshot(with_readings(measures, readings))
     stations, parameters = station_dimension(loaded), measure_dimension(loaded)
     keyed = look_up_key(look_up_key(loaded, stations, STATION_FIELDS), parameters, MEASURE_FIELDS)
@@ -105,7 +102,7 @@ def set_aside_unloadable(
         .where("ambiguous")
     )
     fault = F.when(~dated, "bad_opening_date").when(F.col("ambiguous"), "ambiguous_notation")
-    judged = scratch.snapshot(
+    assessed = scratch.snapshot(
         salted_join(measures, ambiguous, ["measure_notation"], "left", spread_by=LISTING).select(
             *measures.columns, fault.alias("fault")
         )
@@ -113,11 +110,12 @@ def set_aside_unloadable(
 
     reason = F.when(F.isnull("measured_timestamp"), "bad_time").otherwise(F.col("fault"))
     rejected = (
-        judged.join(readings, "response_url")
-        .select(*LISTING, "item_index", *STATION_FIELDS, *MEASURE_FIELDS, *READING_FIELDS, reason.alias("reason"))
+        assessed.join(readings, "response_url")
+        .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
+        .drop("response_url", "fault")
     )
-    return judged.where(F.isnull("fault")).drop("fault"), timed, rejected
+    return assessed.where(F.isnull("fault")).drop("fault"), timed, rejected
 
 
 def check_constraints(star: Star) -> DataFrame:

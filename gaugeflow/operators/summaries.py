@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.defaults import CADENCE_SECONDS, PER_STATION, SECONDS_PER_DAY
@@ -38,14 +38,14 @@ def daily_summary(
 
 
 def with_silent_days(
-    counts: DataFrame, count: str, series: Sequence[str] = PER_STATION, until=None
+    counts: DataFrame, count: str, series: Sequence[str] = PER_STATION, until: Column | None = None
 ) -> DataFrame:
     """Complete a table of one ``count`` per series and ``date`` with zeros for skipped dates.
 
     A series runs from its first date to its last, or on to ``until`` if that column is given.
     """
-    day_before_next = F.date_sub(F.lead("date").over(Window.partitionBy(*series).orderBy("date")), 1)
-    covers_until = F.coalesce(day_before_next, F.col("date") if until is None else until)
+    next_date = F.lead("date").over(Window.partitionBy(*series).orderBy("date"))
+    covers_until = F.coalesce(F.date_sub(next_date, 1), F.col("date") if until is None else until)
     return (
         counts.withColumn("covers_until", covers_until)
         .withColumn("day", F.explode(dates_between("date", "covers_until")))
@@ -100,13 +100,17 @@ def overlap_profile(deliveries: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the overall row is their union.
     """
+
+    def sketch(*columns: str) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_PRECISION)
+
     daily = (
         deliveries.where(has_key())
         .groupBy(utc_date("date_time").alias("date"))
         .agg(
             F.count("*").alias("rows"),
-            F.hll_sketch_agg(F.xxhash64("station_id", "date_time"), _SKETCH_PRECISION).alias("keys"),
-            F.hll_sketch_agg(F.xxhash64("station_id"), _SKETCH_PRECISION).alias("stations"),
+            sketch("station_id", "date_time").alias("keys"),
+            sketch("station_id").alias("stations"),
         )
     )
     return daily.rollup("date").agg(
@@ -119,9 +123,8 @@ def overlap_profile(deliveries: DataFrame) -> DataFrame:
 def row_counts(**tables: DataFrame) -> DataFrame:
     """One row with the size of each table under its argument's name, computed as a single query.
 
-    Counting rows as they pass, with ``observe``, would be cheaper, but a retried stage inflates that.
+    Counting rows as they pass, with ``observe``, is cheaper, but a retried stage inflates that.
     """
-    labelled = (rows.select(F.lit(index).alias("table")) for index, rows in enumerate(tables.values()))
-    return reduce(DataFrame.union, labelled).agg(
-        *(F.count_if(F.col("table") == index).alias(name) for index, name in enumerate(tables))
-    )
+    labelled = (rows.select(F.lit(name).alias("table")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, labelled).agg(*counts)

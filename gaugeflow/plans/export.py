@@ -1,6 +1,7 @@
 """Export the clean record as ordered, numbered files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeflow.operators.numbering import number_rows
 
@@ -16,3 +17,9 @@ def export_in_time_order(readings: DataFrame, path: str) -> DataFrame:
     numbered = number_rows(readings, TIME_ORDER, "row_no")
     numbered.write.option("maxRecordsPerFile", 0).parquet(path)
     return readings.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
+def page(export: DataFrame, size: int, index: int = 0) -> DataFrame:
+    """One page of an export, counting from 0. File statistics let the scan skip all the others."""
+    first = index * size + 1
+    return export.where(F.col("row_no").between(first, first + size - 1)).orderBy("row_no")

@@ -89,7 +89,9 @@ def _reconcile(answers: DataFrame, payloads: DataFrame, limit: int) -> DataFrame
     digest = F.when(F.isnull("error"), body_digest("body"))
     requests = answers.withColumn("body_sha256", digest).drop("body")
     # Many measures can get the very same answer, such as an empty list.
-    matched = salted_join(requests, landed_files, ["body_sha256"], "left", spread_by=["request_url"])
+    matched = salted_join(
+        requests, landed_files, ["body_sha256"], "left", spread_by=["request_url"]
+    )
     landed = F.isnotnull("item_count")
     return matched.withColumns(
         {

@@ -67,7 +67,8 @@ FROM steps WHERE direction IS NOT NULL
 
 VOLUME_ALERTS = f"""
 WITH daily AS (
-    SELECT station_id, date_time::DATE AS date, count(value) AS n FROM {CURRENT_LEVELS} GROUP BY ALL),
+    SELECT station_id, date_time::DATE AS date, count(value) AS n
+    FROM {CURRENT_LEVELS} GROUP BY ALL),
 spans AS (
     SELECT station_id, min(date) AS first_date, max(max(date)) OVER () AS last_date
     FROM daily GROUP BY station_id),
@@ -76,7 +77,8 @@ calendar AS (
     FROM spans)
 SELECT station_id, date, coalesce(n, 0) AS reading_count,
        avg(coalesce(n, 0)) OVER (
-           PARTITION BY station_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+           PARTITION BY station_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+       ) AS baseline
 FROM calendar LEFT JOIN daily USING (station_id, date)
 QUALIFY reading_count < baseline / 2
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas, scratch
-from gaugeflow.functions.instants import utc_date
+from gaugeflow.defaults import PER_STATION
 from gaugeflow.operators import watermarks
 from gaugeflow.operators.dedup import current_readings, current_values
 from gaugeflow.operators.expectations import Expectations
@@ -23,7 +23,7 @@ from gaugeflow.queries.landing import landed_store
 from gaugeflow.sources.datasets import load
 from gaugeflow.sources.service import RecordedService
 from gaugeflow.sources.store import Store
-from gaugeflow.sources.tables import PartitionedTable, by_week
+from gaugeflow.sources.tables import WeeklyTable
 from gaugeflow.sources.watermark import parse_watermark
 
 # The night on which ``feed_responses`` was recorded.
@@ -125,7 +125,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest night into a table of all earlier ones, and show what became of each row."""
+    """Upsert the newest night into a table of the earlier ones, giving each row its outcome."""
     table, batch, night = _before_newest_night(spark, data_dir)
     table.upsert(batch, insert_only=["stored_on"])
     outcome = (
@@ -162,7 +162,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = IncrementalSummary(spark, f"{scratch.new_folder(spark)}/daily_summary")
     summary.rebuild(current_values(levels.where(F.col("ingest_date") < night)))
     summary.refresh(current_values(levels), levels.where(F.col("ingest_date") == night), night)
-    return summary.table.read().withColumn("refreshed", F.isnotnull("refreshed_on")).drop("refreshed_on")
+    stored = summary.table.read()
+    return stored.withColumn("refreshed", F.isnotnull("refreshed_on")).drop("refreshed_on")
 
 
 def _watermark(spark: SparkSession, data_dir: str) -> datetime:
@@ -179,7 +180,7 @@ def _ready_to_fetch(spark: SparkSession, data_dir: str) -> tuple[Store, Recorded
 
 def _before_newest_night(
     spark: SparkSession, data_dir: str
-) -> tuple[PartitionedTable, DataFrame, date | None]:
+) -> tuple[WeeklyTable, DataFrame, date | None]:
     """A stored table of the levels before the newest night, that night's batch, and its date.
 
     ``stored_on`` is the ``ingest_date`` with which a key first entered the table.
@@ -190,12 +191,7 @@ def _before_newest_night(
         current_readings(levels.where(side)).withColumn("stored_on", F.col("ingest_date"))
         for side in (F.col("ingest_date") < night, F.col("ingest_date") == night)
     )
-    table = PartitionedTable(
-        spark,
-        f"{scratch.new_folder(spark)}/silver",
-        f"{schemas.DELIVERY}, stored_on date",
-        by_week(utc_date("date_time")),
-        keys=["station_id", "date_time"],
-    )
+    path, schema = f"{scratch.new_folder(spark)}/silver", f"{schemas.DELIVERY}, stored_on date"
+    table = WeeklyTable(spark, path, schema, PER_STATION, "date_time")
     table.create(earlier)
     return table, batch, night

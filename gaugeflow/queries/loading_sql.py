@@ -48,7 +48,8 @@ FROM nights n
 
 NIGHTLY_REFINE_RESTART = f"""
 WITH items AS (
-    SELECT *, {HAS_KEY} AS valid, ingest_date < (SELECT max(ingest_date) FROM bronze_payloads) AS old
+    SELECT *, {HAS_KEY} AS valid,
+           ingest_date < (SELECT max(ingest_date) FROM bronze_payloads) AS old
     FROM {BRONZE_ITEMS}),
 stages(stage, upserted, finished) AS (
     VALUES ('before', false, false), ('stopped', true, false),

@@ -12,7 +12,7 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quality flags change from first to last delivery, and how much values change with them."""
+    """How quality flags change from first to last delivery, and values with them."""
     return revisions.quality_transitions(load(spark, data_dir, "level_readings"))
 
 

@@ -1,5 +1,7 @@
 """The columns of the tables that the jobs store."""
 
+from collections.abc import Sequence
+
 READING = "station_id string, measure_id string, date_time timestamp, value double, quality string"
 
 # One row per time that the service sent a reading.
@@ -13,9 +15,20 @@ REJECT = (
     " reason string"
 )
 
-# The tables below start with the columns that identify a series.
+# These follow the columns that identify a series; see ``per_series``.
+CURRENT_VALUE = "date_time timestamp, value double, ingest_date date"
+
 ALERT = "window_end timestamp, stuck_value double"
 
+RUN_MARK = (
+    "date_time timestamp, value double, place_in_day int, place_in_run int, run_start timestamp,"
+    " ends_day boolean, is_seam boolean"
+)
+
+SESSION = "start_time timestamp, end_time timestamp, reading_count bigint"
+
+LEVEL_FLOW_PAIR = "date_time timestamp, level_value double, flow_value double, updated_on date"
+
 DAILY_SUMMARY = (
     "date date, min_value double, max_value double, mean_value double, reading_count bigint,"
     " imputed_count bigint, completeness double"
@@ -49,6 +62,11 @@ MEASURE_WATERMARK = (
     " outside_global_window boolean"
 )
 
+MEASURE_BOARD = (
+    "measure_id string, row_count bigint, invalid_count bigint, last_loaded timestamp,"
+    " latest_value double, last_ingest date"
+)
+
 # The water-quality star schema. Its station_id is a surrogate key, unrelated to that of a gauge.
 _STATION = (
     "station_name string, river_name string, date_opened timestamp, status string,"
@@ -66,3 +84,8 @@ REJECTED_FACT = (
     f"doc_id bigint, measure_index int, item_index int, {_STATION}, {_MEASURE}, {_MEASUREMENT},"
     " measured_quality string, reason string"
 )
+
+
+def per_series(series: Sequence[str], schema: str) -> str:
+    """A schema with the text columns that identify a series in front."""
+    return ", ".join([*(f"{name} string" for name in series), schema])

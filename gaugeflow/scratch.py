@@ -55,7 +55,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block of several actions. Spark recomputes whatever an executor loses."""
+    """Cache ``rows`` for a block of actions. Spark recomputes whatever an executor loses."""
     if rows.is_cached:
         yield rows
         return

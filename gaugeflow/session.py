@@ -19,6 +19,8 @@ _ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     # Opening a local file is cheap, so even a small table is split across all cores.
     "spark.sql.files.openCostInBytes": "128k",
+    # So is listing one, which then needs no Spark job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 

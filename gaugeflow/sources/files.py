@@ -1,9 +1,18 @@
 """The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file, and when it was written by the storage's own clock, in epoch milliseconds."""
+
+    path: str
+    written_at: int
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders in ``path``. No data file is listed or read."""
     file_system, location = locate(spark, path)
@@ -27,16 +42,16 @@ def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(marker) for name in names if name.startswith(marker))
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one data file in ``folder``, or ``None`` if it holds none."""
+def any_data_file(spark: SparkSession, folder: str) -> DataFile | None:
+    """One of the data files in ``folder``, or ``None`` if it holds none."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return None
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        path = entries.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            return path.toString()
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            return DataFile(entry.getPath().toString(), entry.getModificationTime())
     return None
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.defaults import REQUEST_TIMEOUT_SECONDS
+from gaugeflow.defaults import CONNECTIONS, REQUEST_TIMEOUT_SECONDS
 
 # Takes an absolute URL and a timeout in seconds, and returns the status and body. It raises
 # OSError if no answer came.
@@ -58,14 +58,14 @@ class HttpService:
     """
 
     base_url: str
-    connections: int = 8
+    connections: int = CONNECTIONS
     timeout_seconds: float = REQUEST_TIMEOUT_SECONDS
     attempts: int = 3
     first_pause_seconds: float = 1.0
     transport: Transport = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """See ``Service``. Every action on the result calls the service again, so store it first."""
+        """See ``Service``. Every action on the result makes the calls again, so store it first."""
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
         queued = requests.repartition(self.connections, "request_url")
         return _explain_failures(queued.mapInArrow(self._answer_batches, schema))

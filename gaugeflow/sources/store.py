@@ -6,9 +6,8 @@ from pyspark.sql import SparkSession
 
 from gaugeflow import schemas
 from gaugeflow.defaults import PER_STATION
-from gaugeflow.functions.instants import utc_date
 from gaugeflow.sources.bronze import Bronze
-from gaugeflow.sources.tables import PartitionedTable, Table, by_column, by_week
+from gaugeflow.sources.tables import PartitionedTable, Table, WeeklyTable, by_column
 from gaugeflow.sources.watermark import Watermark
 
 
@@ -23,35 +22,75 @@ class Store:
         self.spark = spark
         self.root = root
         self.series = tuple(series)
-        series_schema = ", ".join(f"{name} string" for name in series)
-
-        def per_night(path: str, schema: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{root}/{path}", schema, by_column("ingest_date", "date"))
-
-        def per_series(path: str, schema: str) -> Table:
-            return Table(spark, f"{root}/{path}", f"{series_schema}, {schema}")
-
-        self.bronze = Bronze(spark, f"{root}/bronze/readings")
-
-        self.quarantine = per_night("silver/quarantine", f"source_file string, {schemas.REJECT}")
-        self.silver = PartitionedTable(
-            spark,
-            f"{root}/silver/readings",
-            schemas.SILVER,
-            by_week(utc_date("date_time")),
-            keys=[*series, "date_time"],
-        )
-
-        self.alerts = per_series("gold/quality_alerts", schemas.ALERT)
-        self.summary = per_series("gold/daily_summary", schemas.DAILY_SUMMARY)
-
-        self.fetch_log = per_night("meta/fetch_log", schemas.FETCH_LOG)
-        self.findings = per_night("meta/quality_findings", schemas.FINDINGS)
-        self.audit = per_night("meta/run_audit", schemas.RUN_AUDIT)
-        self.watermark = Watermark(spark, f"{root}/meta/watermark.json")
-        self.measure_watermarks = Table(
-            spark, f"{root}/meta/measure_watermarks", schemas.MEASURE_WATERMARK
-        )
+
+    @property
+    def bronze(self) -> Bronze:
+        """The responses as they were landed."""
+        return Bronze(self.spark, f"{self.root}/bronze/readings")
+
+    @property
+    def quarantine(self) -> PartitionedTable:
+        """The items that could not be placed in a series."""
+        return self._nightly("silver/quarantine", f"source_file string, {schemas.REJECT}")
+
+    @property
+    def silver(self) -> WeeklyTable:
+        """The clean readings, one per series and time."""
+        return self._weekly("silver/readings", schemas.SILVER, "date_time")
+
+    @property
+    def summary(self) -> WeeklyTable:
+        """The daily summary of silver."""
+        schema = self._per_series(schemas.DAILY_SUMMARY)
+        return self._weekly("gold/daily_summary", schema, "date")
+
+    @property
+    def alerts(self) -> Table:
+        """The flat-line alerts of silver."""
+        return self._whole("gold/quality_alerts", self._per_series(schemas.ALERT))
+
+    def run_marks(self, length: int) -> WeeklyTable:
+        """The digest of silver from which alerts on runs of ``length`` are refreshed."""
+        schema = self._per_series(schemas.RUN_MARK)
+        return self._weekly(f"gold/run_marks_{length}", schema, "date_time")
+
+    @property
+    def fetch_log(self) -> PartitionedTable:
+        """What became of each night's requests."""
+        return self._nightly("meta/fetch_log", schemas.FETCH_LOG)
+
+    @property
+    def findings(self) -> PartitionedTable:
+        """What the quality gate found in each night's batch."""
+        return self._nightly("meta/quality_findings", schemas.FINDINGS)
+
+    @property
+    def audit(self) -> PartitionedTable:
+        """Each night's row counts, stage by stage."""
+        return self._nightly("meta/run_audit", schemas.RUN_AUDIT)
+
+    @property
+    def watermark(self) -> Watermark:
+        """Silver's latest time as of the last run that finished."""
+        return Watermark(self.spark, f"{self.root}/meta/watermark.json")
+
+    @property
+    def measure_watermarks(self) -> Table:
+        """The same for each measure."""
+        return self._whole("meta/measure_watermarks", schemas.MEASURE_WATERMARK)
+
+    def _per_series(self, schema: str) -> str:
+        return schemas.per_series(self.series, schema)
+
+    def _whole(self, path: str, schema: str) -> Table:
+        return Table(self.spark, f"{self.root}/{path}", schema)
+
+    def _nightly(self, path: str, schema: str) -> PartitionedTable:
+        by_night = by_column("ingest_date", "date")
+        return PartitionedTable(self.spark, f"{self.root}/{path}", schema, by_night)
+
+    def _weekly(self, path: str, schema: str, time_key: str) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.root}/{path}", schema, self.series, time_key)
 
 
 class Warehouse:

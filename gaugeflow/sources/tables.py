@@ -11,12 +11,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from gaugeflow import scratch
+from gaugeflow.functions.instants import utc_date, week_start
 from gaugeflow.operators import merge
 from gaugeflow.sources import files
 
-PartitionValue = date | int
+PartitionValue = date | int | str
 
 
 class InvalidBatch(ValueError):
@@ -24,26 +26,25 @@ class InvalidBatch(ValueError):
 
 
 class Partitioning(NamedTuple):
-    """The name and type of a table's partition column, and how a row's value of it is found."""
+    """The name and type of a table's partition column, and how a row's ``value`` of it is found.
+
+    Rows of one partition that differ in their ``lane`` can be written by different tasks.
+    """
 
     column: str
     data_type: str
     value: Column
+    lane: Column
 
 
 def by_column(name: str, data_type: str) -> Partitioning:
     """One partition per value of one of the table's own columns."""
-    return Partitioning(name, data_type, F.col(name))
-
-
-def by_week(day: Column) -> Partitioning:
-    """One partition per week: a nightly batch touches about six, however long the history."""
-    return Partitioning("week", "date", F.trunc(day, "week"))
+    return Partitioning(name, data_type, F.col(name), lane=F.col(name))
 
 
 def by_hash(name: str, buckets: int = 8) -> Partitioning:
     """A fixed number of partitions, for a table without a time. Each may hold many files."""
-    return Partitioning("bucket", "bigint", F.pmod(F.xxhash64(name), F.lit(buckets)))
+    return Partitioning("bucket", "bigint", F.pmod(F.xxhash64(name), buckets), lane=F.col(name))
 
 
 class Table:
@@ -52,8 +53,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
-        row = F.lit(None).cast(f"struct<{schema}>")
-        self._empty = spark.range(0).select(row.alias("row")).select("row.*").limit(0)
+        self._empty = _no_rows(spark, schema)
 
     @property
     def columns(self) -> list[str]:
@@ -110,6 +110,11 @@ class PartitionedTable(Table):
         """The partitions into which ``rows`` fall."""
         return sorted(rows.select(F.collect_set(self.partitioning.value)).first()[0])
 
+    def written_at(self, partition: PartitionValue) -> int:
+        """When a partition was last replaced, in epoch milliseconds; 0 if it does not exist."""
+        data_file = files.any_data_file(self.spark, self._folder(partition))
+        return data_file.written_at if data_file else 0
+
     def create(self, rows: DataFrame) -> None:
         """Write the first rows. If the table already has a partition, do nothing."""
         if not self.partition_names():
@@ -120,7 +125,7 @@ class PartitionedTable(Table):
         self.replace_partitions(rows, self.partition_names())
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Sequence[PartitionValue | str] = ()
+        self, rows: DataFrame, partitions: Sequence[PartitionValue] = ()
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any others in ``partitions``.
 
@@ -133,7 +138,7 @@ class PartitionedTable(Table):
 
         # Spark skips a partition that got no rows, which would leave withdrawn rows in place.
         for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
+            if old_file and files.exists(self.spark, old_file.path):
                 self._empty.drop(self.partitioning.column).write.mode("overwrite").parquet(folder)
 
     def upsert(self, batch: DataFrame, insert_only: Sequence[str] = ()) -> None:
@@ -164,16 +169,37 @@ class PartitionedTable(Table):
             raise InvalidBatch(f"repeated or incomplete key {example} in a batch for {self.path}")
         return partitions
 
-    def _folder(self, value: PartitionValue | str) -> str:
+    def _folder(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partitioning.column}={value}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing merges small partitions and splits large ones into evenly sized files.
-        column, data_type, value = self.partitioning
+        # Rebalancing merges small lanes and splits large ones into evenly sized files.
+        column, data_type, value, lane = self.partitioning
         return (
             self._conform(rows)
-            .withColumn(column, value.cast(data_type))
-            .hint("rebalance", column)
+            .withColumns({column: value.cast(data_type), "lane": lane})
+            .hint("rebalance", "lane")
+            .drop("lane")
             .sortWithinPartitions(column, *self.keys)
             .write.partitionBy(column)
         )
+
+
+class WeeklyTable(PartitionedTable):
+    """Time series, keyed by ``series`` and a date or timestamp column, in one partition per week.
+
+    A nightly batch touches about six weeks, however long the history. ``day`` is a row's UTC date.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, series: Sequence[str], time_key: str
+    ) -> None:
+        is_date = isinstance(_no_rows(spark, schema).schema[time_key].dataType, DateType)
+        self.day = F.col(time_key) if is_date else utc_date(time_key)
+        by_week = Partitioning("week", "date", week_start(self.day), lane=self.day)
+        super().__init__(spark, path, schema, by_week, keys=[*series, time_key])
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    row = F.lit(None).cast(f"struct<{schema}>")
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)

@@ -1,11 +1,9 @@
 """Tables that follow a stream of deliveries, withdrawing rows that a revision disproves."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.defaults import MAX_FILL_SECONDS
-from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators import flatlines, sessions
 from gaugeflow.operators.pairing import pair_simultaneous
 from gaugeflow.operators.revisions import PER_KIND
@@ -21,16 +19,11 @@ class DailySummary(ReadingsView):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.output = self.weekly_table(
-            "daily_summary",
-            f"station_id string, {schemas.MEASURED_DAILY_SUMMARY}",
-            ["station_id", "date"],
-            F.col("date"),
-        )
+        self.output = self.weekly_table("daily_summary", schemas.MEASURED_DAILY_SUMMARY, "date")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Summarise the touched days again."""
-        footprint.replace_days(self.output, daily_summary(readings), F.col("date"))
+        footprint.replace_days(self.output, daily_summary(readings))
 
 
 class FlatlineAlerts(ReadingsView):
@@ -42,22 +35,12 @@ class FlatlineAlerts(ReadingsView):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.marks = self.weekly_table(
-            "run_marks",
-            f"station_id string, {flatlines.MARK_SCHEMA}",
-            ["station_id", "date_time"],
-            utc_date("date_time"),
-        )
-        self.output = self.weekly_table(
-            "quality_alerts",
-            f"station_id string, {schemas.ALERT}",
-            ["station_id", "window_end"],
-            utc_date("window_end"),
-        )
+        self.marks = self.weekly_table("run_marks", schemas.RUN_MARK, "date_time")
+        self.output = self.weekly_table("quality_alerts", schemas.ALERT, "window_end")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Mark the touched days again, then replace the alerts of their stations."""
-        footprint.replace_days(self.marks, flatlines.run_marks(readings), utc_date("date_time"))
+        footprint.replace_days(self.marks, flatlines.run_marks(readings))
         alerts = flatlines.alerts_from_marks(footprint.stations_of(self.marks))
         footprint.replace_stations(self.output, alerts)
 
@@ -73,20 +56,13 @@ class ReportingSessions(ReadingsView):
     ) -> None:
         super().__init__(spark, root)
         self.max_pause_seconds = max_pause_seconds
-        self.pieces, self.output = (
-            self.weekly_table(
-                name,
-                f"station_id string, {sessions.SESSION_SCHEMA}",
-                ["station_id", "start_time"],
-                utc_date("start_time"),
-            )
-            for name in ("daily_pieces", "sessions")
-        )
+        self.pieces = self.weekly_table("daily_pieces", schemas.SESSION, "start_time")
+        self.output = self.weekly_table("sessions", schemas.SESSION, "start_time")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Cut the touched days into pieces again, then replace the sessions of their stations."""
         pieces = sessions.daily_pieces(readings, self.max_pause_seconds)
-        footprint.replace_days(self.pieces, pieces, utc_date("start_time"))
+        footprint.replace_days(self.pieces, pieces)
         joined = sessions.join_pieces(footprint.stations_of(self.pieces), self.max_pause_seconds)
         footprint.replace_stations(self.output, joined)
 
@@ -98,17 +74,11 @@ class LevelFlowPairs(ReadingsView):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.output = self.weekly_table(
-            "level_flow_pairs",
-            "station_id string, date_time timestamp, level_value double, flow_value double,"
-            " updated_on date",
-            ["station_id", "date_time"],
-            utc_date("date_time"),
-        )
+        self.output = self.weekly_table("level_flow_pairs", schemas.LEVEL_FLOW_PAIR, "date_time")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Pair the touched days again."""
-        footprint.replace_days(self.output, pair_simultaneous(readings), utc_date("date_time"))
+        footprint.replace_days(self.output, pair_simultaneous(readings))
 
 
 class MeasureBoard(StreamJob):
@@ -123,12 +93,7 @@ class MeasureBoard(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.output = PartitionedTable(
-            spark,
-            f"{root}/measure_board",
-            "measure_id string, row_count bigint, invalid_count bigint, last_loaded timestamp,"
-            " latest_value double, last_ingest date",
-            by_hash("measure_id"),
-            keys=["measure_id"],
+            spark, f"{root}/board", schemas.MEASURE_BOARD, by_hash("measure_id"), ["measure_id"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -137,4 +102,6 @@ class MeasureBoard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new totals."""
-        self.output.upsert(batch)
+        # The upsert caches its batch, and Spark 4.1 fails on a cache that has inherited the sort
+        # order of a stateful aggregation. Repartitioning drops that order.
+        self.output.upsert(batch.repartition("measure_id"))

@@ -61,11 +61,7 @@ def above_percentile(readings: DataFrame, percent: int) -> DataFrame:
         # In a short record the bracket is narrower than one rank, so its top is left open.
         F.when(count > _SKETCH_ACCURACY, bracket[1]).alias("high"),
     )
-    upper = scratch.snapshot(
-        salted_join(values, brackets, PER_STATION, spread_by=["date_time"]).where(
-            F.col("value") >= F.col("low")
-        )
-    )
+    upper = scratch.snapshot(_with_figures(values, brackets).where(F.col("value") >= F.col("low")))
 
     downwards = days.so_far(Window.partitionBy("station_id").orderBy(F.desc("step")))
     thresholds = (
@@ -76,9 +72,8 @@ def above_percentile(readings: DataFrame, percent: int) -> DataFrame:
         .groupBy("station_id")
         .agg(F.max("step").alias("threshold"))
     )
-    return salted_join(
-        upper.select(*readings.columns), thresholds, PER_STATION, spread_by=["date_time"]
-    ).where(F.col("value") > F.col("threshold"))
+    compared = _with_figures(upper.select(*readings.columns), thresholds)
+    return compared.where(F.col("value") > F.col("threshold"))
 
 
 def robust_limits(
@@ -123,6 +118,11 @@ def robust_limits(
     )
 
 
+def _with_figures(readings: DataFrame, per_station: DataFrame) -> DataFrame:
+    stored = scratch.snapshot(per_station)
+    return salted_join(readings, stored, PER_STATION, spread_by=["date_time"])
+
+
 def _weighted(column: Column) -> Column:
     return F.when(F.col("kept") > 0, F.col("kept") * column)
 

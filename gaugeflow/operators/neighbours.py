@@ -11,7 +11,7 @@ from gaugeflow.operators import days, network
 from gaugeflow.operators.days import DAY
 from gaugeflow.operators.flatlines import flatline_episodes
 from gaugeflow.operators.readings import measured
-from gaugeflow.operators.skew import fan_out, salted_join
+from gaugeflow.operators.skew import salted_join
 
 _EPISODE = ["station_id", "start_time", "end_time"]
 _HOURS_PER_DAY = SECONDS_PER_DAY // SECONDS_PER_HOUR
@@ -27,8 +27,8 @@ def check_flatlines(
     """
     values = scratch.snapshot(measured(readings).select("station_id", "date_time", "value"))
     episodes = scratch.snapshot(flatline_episodes(values).select(*_EPISODE))
-    watches = salted_join(
-        network.neighbours(stations), episodes, PER_STATION, spread_by=["neighbour_id"]
+    watches = scratch.snapshot(
+        salted_join(network.neighbours(stations), episodes, PER_STATION, spread_by=["neighbour_id"])
     )
     evidence = (
         _neighbour_ranges(watches, values)
@@ -70,8 +70,7 @@ def travel_times(
     )
     lags = max_lag_seconds // CADENCE_SECONDS + 1
     pairs = (
-        fan_out(upstream, "station_id", *day_key)
-        .join(downstream, ["downstream_id", *day_key])
+        upstream.join(downstream.hint("merge"), ["downstream_id", *day_key])
         .select("station_id", "downstream_id", "followers", F.inline("points"))
         .where(F.col("slot") < SECONDS_PER_DAY // CADENCE_SECONDS)
         .select(

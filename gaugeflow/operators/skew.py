@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow import scratch
+
 _SALT = "_salt"
-SALT_WAYS = 16
+_WAYS = "_ways"
+_SALT_WAYS = 16
+
+# Any key beyond this many of the busiest has at most that fraction of the rows.
+_MAX_SPLIT_KEYS = 10_000
 
 
 def salted_join(
@@ -16,18 +22,42 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    ways: int = SALT_WAYS,
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a much smaller ``lookup``.
 
-    A key's rows are dealt to ``ways`` tasks by a hash of ``spread_by``, which a retried task
+    Every key's rows are dealt to several tasks by a hash of ``spread_by``, which a retried task
     repeats exactly, and each task gets a copy of the key's lookup rows. Both sides are shuffled
     on the salt, so adaptive execution can split a share that is still too large, or broadcast
     the lookup once it has measured it. ``how`` is an inner, left, semi or anti join.
     """
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(ways)).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+    return _join_in_shares(rows, lookup, on, how, spread_by, F.lit(_SALT_WAYS))
+
+
+def split_hot_keys_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    rows_per_share: int,
+) -> DataFrame:
+    """Like ``salted_join``, for an ``other`` side that is too large to copy as a whole.
+
+    The keys of ``rows`` are counted first, so it should be a stored table. Only keys with more
+    than ``rows_per_share`` rows are split, each into as many shares as it needs.
+    """
+    hot = scratch.checkpoint(
+        rows.groupBy(*on)
+        .agg(F.ceil(F.count("*") / rows_per_share).cast("int").alias(_WAYS))
+        .where(F.col(_WAYS) > 1)
+        .orderBy(F.desc(_WAYS))
+        .limit(_MAX_SPLIT_KEYS)
+    )
+    if hot.isEmpty():
+        return rows.join(other, list(on), how)
+    rows, other = (side.join(F.broadcast(hot), list(on), "left") for side in (rows, other))
+    return _join_in_shares(rows, other, on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -38,3 +68,16 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _join_in_shares(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    ways: Column,
+) -> DataFrame:
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied, [*on, _SALT], how).drop(_SALT, _WAYS)

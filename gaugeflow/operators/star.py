@@ -1,7 +1,8 @@
 """The water-quality star schema: a fact table with a station and a measure dimension.
 
 The functions take the output of ``clean_measures`` and ``clean_readings``. Surrogate keys are
-looked up once per listed measure, and the readings then join those few narrow columns.
+looked up once per listed measure, and the readings then join those few narrow columns. Lookup
+tables are stored before they are joined, which lets Spark split the task of a dominant key.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from gaugeflow.functions.text import quality_code
 from gaugeflow.operators import constraints
 from gaugeflow.operators.numbering import number_rows
 from gaugeflow.operators.skew import salted_join
-from gaugeflow.operators.water_quality import LISTING, MEASURE_FIELDS, STATION_FIELDS
+from gaugeflow.operators.water_quality import LISTING, MEASURE_FIELDS, STATION_FIELDS, join_listings
 
 NAMED_READINGS = """
     SELECT station_name, parameter, measured_timestamp, measured_value, unit
@@ -40,9 +41,8 @@ class Star(NamedTuple):
 
 def with_readings(measures: DataFrame, readings: DataFrame) -> DataFrame:
     """The measures that have at least one reading. Only these enter the dimensions."""
-    answered = readings.select("response_url").distinct()
-    # There are nearly as many addresses as listings, so only a few copies of them are affordable.
-    return salted_join(measures, answered, ["response_url"], "left_semi", spread_by=LISTING, ways=4)
+    answered = scratch.snapshot(readings.select("response_url").distinct())
+    return measures.join(answered, "response_url", "left_semi")
 
 
 def station_dimension(measures: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def build_star(measures: DataFrame, readings: DataFrame) -> Star:
     stations, parameters = station_dimension(loaded), measure_dimension(loaded)
     keyed = look_up_key(look_up_key(loaded, stations, STATION_FIELDS), parameters, MEASURE_FIELDS)
     order = [*LISTING, "item_index"]
-    facts = keyed.join(readings, "response_url").select(
+    facts = join_listings(scratch.snapshot(keyed), readings).select(
         *order,
         "station_id",
         "parameter_id",
@@ -110,7 +110,7 @@ def set_aside_unloadable(
 
     reason = F.when(F.isnull("measured_timestamp"), "bad_time").otherwise(F.col("fault"))
     rejected = (
-        assessed.join(readings, "response_url")
+        join_listings(assessed, readings)
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .drop("response_url", "fault")

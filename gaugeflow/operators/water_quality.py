@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow import scratch
 from gaugeflow.defaults import WATER_QUALITY_PARAMETERS
 from gaugeflow.functions import documents
 from gaugeflow.functions.instants import parse_instant, utc_date
 from gaugeflow.functions.text import clean_text, parse_number
 from gaugeflow.operators.readings import flatten_items
+from gaugeflow.operators.skew import split_hot_keys_join
 
 STATION_FIELDS = ("station_name", "river_name", "date_opened", "status", "station_url")
 MEASURE_FIELDS = ("parameter", "unit", "measure_notation", "measure_url")
@@ -132,9 +134,20 @@ def latest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def join_listings(measures: DataFrame, readings: DataFrame) -> DataFrame:
+    """Join stored, cleaned measures to their cleaned readings.
+
+    A measure that very many documents list is multiplied by its readings, which Spark cannot see
+    from the size of either side, so its listings are split over several tasks here.
+    """
+    return split_hot_keys_join(
+        measures, readings, ["response_url"], spread_by=LISTING, rows_per_share=1_000
+    )
+
+
 def enrich(measures: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per discovered measure and reading, with cleaned station and measure fields."""
-    joined = clean_measures(measures).join(clean_readings(readings), "response_url")
+    joined = join_listings(scratch.snapshot(clean_measures(measures)), clean_readings(readings))
     return joined.select(*STATION_FIELDS, *MEASURE_FIELDS, *READING_FIELDS)
 
 

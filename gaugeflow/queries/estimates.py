@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow import scratch
 from gaugeflow.models import drift, forecast, rating, regimes, suspects
 from gaugeflow.operators.dedup import current_values
 from gaugeflow.operators.hydrology import daily_flows
@@ -17,7 +18,8 @@ def rating_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def provisional_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows estimated from levels, for the weeks that the service has not yet published."""
     levels, flows = _levels_and_flows(spark, data_dir)
-    return rating.provisional_flows(levels, rating.fit_rating_curves(levels, flows))
+    curves = scratch.snapshot(rating.fit_rating_curves(levels, flows))
+    return rating.provisional_flows(levels, curves)
 
 
 def suspect_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,10 +144,9 @@ def merge_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read().drop("ingest_date", "stored_on")
 
     versions = []
-    with scratch.cached(batch):
-        for _ in range(2):
-            versions.append(scratch.snapshot(contents()))
-            table.upsert(batch, insert_only=["stored_on"])
+    for _ in range(2):
+        versions.append(scratch.snapshot(contents()))
+        table.upsert(batch, insert_only=["stored_on"])
     first, second = (
         compare_versions(before, after, table.keys).select(F.lit(attempt).alias("attempt"), "*")
         for attempt, (before, after) in enumerate(pairwise([*versions, contents()]), start=1)
@@ -194,4 +193,4 @@ def _before_newest_night(
     path, schema = f"{scratch.new_folder(spark)}/silver", f"{schemas.DELIVERY}, stored_on date"
     table = WeeklyTable(spark, path, schema, PER_STATION, "date_time")
     table.create(earlier)
-    return table, batch, night
+    return table, scratch.snapshot(batch), night

@@ -42,9 +42,19 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and Spark plans their joins on its real size.
     """
-    path = f"{new_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``snapshot`` that lasts only for a ``with`` block, for jobs that make one per batch."""
+    folder = new_folder(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -55,11 +65,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block of actions. Spark recomputes whatever an executor loses."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Cache ``rows`` for a ``with`` block. Spark recomputes whatever an executor loses."""
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -11,15 +11,18 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs repeat the same plans night after night and batch after batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
-    # Opening a local file is cheap, so even a small table is split across all cores.
+    # Local tasks are cheap, so even a small scan or shuffle is split across all cores.
     "spark.sql.files.openCostInBytes": "128k",
-    # So is listing one, which then needs no Spark job of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing local files is quicker than starting a Spark job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 

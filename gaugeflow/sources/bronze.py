@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.sources import files
 
-_FILE_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary, ingest_date date"
-)
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
+_NIGHT_OF_PATH = r".*/ingest_date=([^/]+)/"
 
 
 @dataclass(frozen=True)
@@ -50,16 +53,15 @@ class Bronze:
 
     def read(self, ingest_date: date | None = None) -> DataFrame:
         """The payloads of one night, without listing any other, or by default of all nights."""
-        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
         folder = self.path if ingest_date is None else self._folder(ingest_date)
-        return _as_payloads(reader.option("basePath", self.path).load(folder))
+        return _as_payloads(self.spark.read.load(folder, **_WHOLE_FILES))
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The payloads of all nights, as they are landed."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        reader = self.spark.readStream
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return _as_payloads(reader.load(self.path))
+        return _as_payloads(reader.load(self.path, **_WHOLE_FILES))
 
     def _folder(self, ingest_date: date) -> str:
         return f"{self.path}/ingest_date={ingest_date.isoformat()}"
@@ -72,6 +74,6 @@ def _one_file_each(bodies: DataFrame) -> DataFrameWriter:
 def _as_payloads(landed: DataFrame) -> DataFrame:
     return landed.select(
         F.col("path").alias("source_file"),
-        "ingest_date",
+        F.regexp_extract("path", _NIGHT_OF_PATH, 1).try_cast("date").alias("ingest_date"),
         F.col("content").cast("string").alias("body"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow.defaults import CONNECTIONS, REQUEST_TIMEOUT_SECONDS
+from gaugeflow.operators.skew import fan_out
 
 # Takes an absolute URL and a timeout in seconds, and returns the status and body. It raises
 # OSError if no answer came.
@@ -108,11 +109,11 @@ class RecordedService:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """See ``Service``. A request that was not recorded gets no answer."""
-        recorded = self.responses.select("request_url", "http_status", "body")
-        answered = requests.join(recorded, "request_url", "left").select(
-            *requests.columns, "http_status", "body", F.lit(None).cast("string").alias("error")
-        )
-        return _explain_failures(answered)
+        # Bodies are many times larger than their files suggest, so they must not be broadcast.
+        recorded = self.responses.select("request_url", "http_status", "body").hint("merge")
+        joined = fan_out(requests, "request_url").join(recorded, "request_url", "left")
+        no_error = F.lit(None).cast("string").alias("error")
+        return _explain_failures(joined.select(*requests.columns, "http_status", "body", no_error))
 
 
 def _explain_failures(answers: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
-from gaugeflow import scratch
 from gaugeflow.functions.instants import utc_date, week_start
 from gaugeflow.operators import merge
 from gaugeflow.sources import files
@@ -53,25 +52,29 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
-        self._empty = _no_rows(spark, schema)
+        self.schema = StructType.fromDDL(schema)
 
     @property
     def columns(self) -> list[str]:
         """The names of the declared columns."""
-        return self._empty.columns
+        return self.schema.fieldNames()
 
     def read(self) -> DataFrame:
         """The rows stored now."""
         if not files.exists(self.spark, self.path):
-            return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(self.path)
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, also with none."""
         self._conform(rows).write.mode("overwrite").parquet(self.path)
 
+    def _no_rows(self) -> DataFrame:
+        # The limit tells the optimizer that there are none, so that it drops joins with them.
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self._empty.schema)
+        return rows.select(*self.columns).to(self.schema)
 
 
 class PartitionedTable(Table):
@@ -98,8 +101,8 @@ class PartitionedTable(Table):
         if partitions is not None:
             names = sorted(set(names) & set(map(str, partitions)))
         if not names:
-            return self._empty
-        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, names)).select(*self.columns)
 
     def partition_names(self) -> list[str]:
@@ -139,18 +142,18 @@ class PartitionedTable(Table):
         # Spark skips a partition that got no rows, which would leave withdrawn rows in place.
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file.path):
-                self._empty.drop(self.partitioning.column).write.mode("overwrite").parquet(folder)
+                nothing = self._no_rows().drop(self.partitioning.column)
+                nothing.write.mode("overwrite").parquet(folder)
 
     def upsert(self, batch: DataFrame, insert_only: Sequence[str] = ()) -> None:
         """Replace the stored rows whose keys are in ``batch`` and add its other rows.
 
         Raises ``InvalidBatch``, before anything is written, unless the batch's keys are unique and
-        complete. For ``insert_only``, see ``merge.upsert``.
+        complete. That check reads the batch once more, so store a costly one first. For
+        ``insert_only``, see ``merge.upsert``.
         """
-        with scratch.cached(batch):
-            stored = self.read(self._checked_partitions(batch))
-            merged = merge.upsert(stored, self._conform(batch), self.keys, insert_only)
-            self.replace_partitions(merged)
+        stored = self.read(self._checked_partitions(batch))
+        self.replace_partitions(merge.upsert(stored, self._conform(batch), self.keys, insert_only))
 
     def _checked_partitions(self, batch: DataFrame) -> list[PartitionValue]:
         faulty = F.col("count") > 1
@@ -194,12 +197,7 @@ class WeeklyTable(PartitionedTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, series: Sequence[str], time_key: str
     ) -> None:
-        is_date = isinstance(_no_rows(spark, schema).schema[time_key].dataType, DateType)
+        is_date = isinstance(StructType.fromDDL(schema)[time_key].dataType, DateType)
         self.day = F.col(time_key) if is_date else utc_date(time_key)
         by_week = Partitioning("week", "date", week_start(self.day), lane=self.day)
         super().__init__(spark, path, schema, by_week, keys=[*series, time_key])
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    row = F.lit(None).cast(f"struct<{schema}>")
-    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow import schemas
+from gaugeflow import schemas, scratch
 from gaugeflow.defaults import MAX_FILL_SECONDS
 from gaugeflow.operators import flatlines, sessions
 from gaugeflow.operators.pairing import pair_simultaneous
@@ -102,6 +102,5 @@ class MeasureBoard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new totals."""
-        # The upsert caches its batch, and Spark 4.1 fails on a cache that has inherited the sort
-        # order of a stateful aggregation. Repartitioning drops that order.
-        self.output.upsert(batch.repartition("measure_id"))
+        with scratch.staged(batch) as totals:
+            self.output.upsert(totals)

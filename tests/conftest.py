@@ -11,12 +11,13 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    """A session whose time zone is deliberately not UTC, and changes its clocks in March."""
+    """A session that retries failed tasks, in a time zone that is deliberately not UTC."""
     repository = str(Path(__file__).resolve().parents[1])
     session = build_session(
         "tests",
         local_cores=4,
         settings={
+            "spark.master": "local[4,2]",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.executorEnv.PYTHONPATH": repository,
         },

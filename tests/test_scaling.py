@@ -1,14 +1,17 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.operators import merge
 from gaugeflow.operators.flatlines import flatline_alerts
 from gaugeflow.operators.gaps import fill_short_gaps, nearest_observations
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import salted_join, split_hot_keys_join
 from gaugeflow.queries import alerts, cleaning, landing, loading, revisions, rivers, summaries
+from gaugeflow.sources.tables import Table
 from tests.builders import frame, rows, series
 
 LAZY_QUERIES = [
@@ -81,9 +84,16 @@ def test_one_station_is_spread_over_many_tasks(operator):
     assert largest_share(operator(series({slot / 10: 2.5 for slot in range(40_000)}))) < 0.25
 
 
-def test_a_salted_join_spreads_one_key_and_loses_nothing():
-    readings = series([1.0] * 2000).union(series([1.0], "unmatched"))
-    lookup = frame([("a", 7)], "station_id string, limit int")
-    joined = salted_join(readings, lookup, ["station_id"], "left", spread_by=["date_time"])
+@pytest.mark.parametrize("join", [salted_join, partial(split_hot_keys_join, rows_per_share=50)])
+def test_joins_spread_a_dominant_key_and_lose_nothing(join):
+    readings = series([1.0] * 2000).union(series([1.0], "rare")).union(series([1.0], "unmatched"))
+    lookup = frame([("a", 7), ("a", 8), ("rare", 9)], "station_id string, limit int")
+    joined = join(readings, lookup, ["station_id"], "left", spread_by=["date_time"])
     assert largest_share(joined) < 0.25
     assert rows(joined) == rows(readings.join(lookup, "station_id", "left"))
+
+
+def test_the_first_upsert_into_a_table_needs_no_join(spark, tmp_path, plan):
+    table = Table(spark, f"{tmp_path}/new", "station_id string, date_time timestamp, value double")
+    merged = merge.upsert(table.read(), series([1.0]).repartition(2), ["station_id", "date_time"])
+    assert "Join" not in plan(merged)

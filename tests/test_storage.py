@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from gaugeflow import schemas, scratch
 from gaugeflow.defaults import PER_STATION
 from gaugeflow.plans.export import export_in_time_order, page
 from gaugeflow.plans.incremental import IncrementalSummary
+from gaugeflow.sources import files
 from gaugeflow.sources.bronze import Bronze
 from gaugeflow.sources.tables import InvalidBatch, WeeklyTable
 from gaugeflow.sources.watermark import Watermark
@@ -60,6 +62,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert in_time_order(table.read()) == [1.0, 2.0, 3.0]
 
 
+def test_tasks_that_fail_halfway_and_are_retried_double_nothing(spark, table, tmp_path_factory):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    batch = deliveries(*(delivery(slot, 9.0) for slot in range(1, 9)))
+    flaky = batch.mapInArrow(lost_on_first_attempt, batch.schema)
+    table.upsert(flaky)
+    assert in_time_order(table.read()) == [1.0, 2.0, *[9.0] * 8]
+
+    bronze = Bronze(spark, str(tmp_path_factory.mktemp("bronze")))
+    bronze.land(flaky.withColumnRenamed("quality", "body"), night(1))
+    assert bronze.read().count() == 8
+
+
 def test_a_partition_that_gets_no_rows_is_emptied(table):
     table.replace_partitions(deliveries(), [LAST_WEEK])
     assert in_time_order(table.read()) == [2.0, 3.0]
@@ -82,6 +100,7 @@ def test_bodies_are_landed_unparsed_one_per_file_and_once_per_night(spark, tmp_p
     bodies = ["", "<html>\r\n</html>", '{\n "items": ["é"]\n}', '{"items": [']
     responses = frame([(text,) for text in bodies], "body string").coalesce(1)
     bronze = Bronze(spark, str(tmp_path))
+    assert bronze.read().isEmpty()
     for number in (2, 1, 1):
         bronze.land(responses, night(number))
 
@@ -112,9 +131,9 @@ def test_exported_files_in_name_order_hold_the_rows_in_time_order(configure, tmp
     readings = series([1.0] * 200, "é").union(series([None] * 200, "Z"))
     export = export_in_time_order(readings, str(tmp_path / "export"))
 
-    files = sorted(tmp_path.glob("export/part-*"))
-    stored = [tuple(row.values())[:3] for file in files for row in pq.read_table(file).to_pylist()]
-    assert len(files) > 1
+    parts = sorted(tmp_path.glob("export/part-*"))
+    stored = [tuple(row.values())[:3] for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 1
     assert stored == [(index + 1, "Zé"[index % 2], at(index // 2)) for index in range(400)]
     assert rows(page(export, size=2, index=1), "row_no") == [(3,), (4,)]
 
@@ -127,6 +146,13 @@ def test_scratch_folders_are_made_in_the_configured_shared_folder(spark, tmp_pat
     assert scratch.new_folder(spark).startswith(scratch.shared_root(spark))
 
 
+def test_staged_rows_are_cleared_away_after_their_block():
+    with scratch.staged(series([1.0])) as staged:
+        assert in_time_order(staged) == [1.0]
+        stored = staged.inputFiles()[0]
+    assert not files.exists(staged.sparkSession, stored)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

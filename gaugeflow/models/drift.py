@@ -1,22 +1,28 @@
 """Find gauges that creep away from the gauges near them on the same river.
 
 Weather moves neighbouring gauges together, so a gauge's daily level is regressed on a neighbour's
-level and on the date. What the date explains is movement that the river does not account for. Such
-a divergence looks the same from both ends, so it is blamed on the gauge whose own trend makes up
+level and on a ramp that rises by one a day from some onset. What the ramp explains is movement
+that the river does not account for. Several onsets are tried and the most convincing one is kept.
+A divergence looks the same from both ends, so it is blamed on the gauge whose own trend makes up
 most of it.
 """
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
-from gaugeflow.functions.instants import day_number
+from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators import network
 from gaugeflow.operators.readings import unsuspected
 
+# The shares of a gauge's record, counted back from its end, over which it may have been drifting.
+_DRIFTING_SHARES = [0.8**step for step in range(12)]
+
+# Gauges read whole millimetres, so no fit is really closer than that.
+_RESOLUTION = 0.001
+
 
 @dataclass(frozen=True)
 class DriftCriteria:
@@ -25,10 +31,11 @@ class DriftCriteria:
     Attributes:
         max_hops: How many links up or down the river a neighbour may be.
         min_daily_readings: How many readings make a day's median trustworthy.
-        min_days: How many such days a gauge and its neighbour must share.
-        min_coupling: The least correlation of their detrended levels. It rules out neighbours
-            that follow something else, such as the tide.
-        min_t_score: How many standard errors from zero the drift must be.
+        min_days: How many such days a gauge and its neighbour must share after the onset.
+        min_coupling: The least correlation of their levels once the ramp is taken out. It rules
+            out neighbours that follow something else, such as the tide.
+        min_t_score: How many standard errors from zero the drift must be. The bar is high because
+            consecutive days are not independent.
         min_total_drift: How many metres it must add up to over the shared days.
     """
 
@@ -36,7 +43,7 @@ class DriftCriteria:
     min_daily_readings: int = 48
     min_days: int = 10
     min_coupling: float = 0.7
-    min_t_score: float = 5.0
+    min_t_score: float = 6.0
     min_total_drift: float = 0.1
 
 
@@ -45,98 +52,109 @@ def detect_drift(
 ) -> DataFrame:
     """One row per station with levels, whose ``verdict`` is drifting, steady or unknown.
 
-    A station is drifting if more than half of the ``neighbour_count`` gauges that it can be
-    compared with say so, and unknown if there is none. ``drift_per_day`` (metres) and ``t_score``
-    average those comparisons, each weighted by its precision. ``day_count`` is the longest.
+    A station is drifting if it is diverging from at least half of the ``neighbour_count`` gauges
+    that it can be compared with, and unknown if there is none. ``drift_per_day`` (metres, since
+    ``onset``) and ``t_score`` average those comparisons, each weighted by its precision.
     """
-    daily = scratch.snapshot(
-        unsuspected(readings)
-        .withColumn("day", day_number("date_time"))
-        .repartition("station_id", "day")
-        .groupBy("station_id", "day")
-        .agg(F.median("value").alias("level"), F.count("value").alias("readings"))
-    )
+    daily = scratch.snapshot(_daily_levels(readings))
     full_days = daily.where(F.col("readings") >= criteria.min_daily_readings)
     pairs = network.upstream_stations(stations, criteria.max_hops)
-    comparisons = _compare(full_days, pairs).where(
-        (F.col("days") >= criteria.min_days) & (F.col("coupling") >= criteria.min_coupling)
+    fits = _fit_ramps(_shared_days(full_days, pairs)).where(
+        (F.col("ramp_days") >= criteria.min_days) & (F.col("coupling") >= criteria.min_coupling)
     )
 
     drift, t_score = F.col("drift"), F.col("drift") / F.col("error")
-    accuses = (
+    diverges = (
         (F.abs(t_score) >= criteria.min_t_score)
-        & (F.abs(drift) * F.col("span") >= criteria.min_total_drift)
+        & (F.abs(drift) * F.col("ramp_height") >= criteria.min_total_drift)
         & (F.try_divide("own_trend", drift) > 0.5)
     )
     precision = F.col("error") ** -2
-    findings = comparisons.groupBy("station_id").agg(
+    per_onset = fits.groupBy("station_id", "onset").agg(
         F.count("*").alias("neighbour_count"),
-        F.count_if(accuses).alias("diverging_count"),
-        F.max("days").alias("day_count"),
+        F.count_if(diverges).alias("diverging_count"),
         (F.sum(drift * precision) / F.sum(precision)).alias("drift_per_day"),
         (F.sum(t_score * precision) / F.sum(precision)).alias("t_score"),
     )
+    finding = F.struct("neighbour_count", "diverging_count", "onset", "drift_per_day", "t_score")
+    strongest = F.max_by(finding, F.struct(F.abs("t_score"), "onset"))
+    findings = per_onset.groupBy("station_id").agg(strongest.alias("finding"))
+
     verdict = (
         F.when(F.col("neighbour_count") == 0, "unknown")
-        .when(2 * F.col("diverging_count") > F.col("neighbour_count"), "drifting")
+        .when(2 * F.col("diverging_count") >= F.col("neighbour_count"), "drifting")
         .otherwise("steady")
     )
     return (
         daily.select("station_id")
         .distinct()
         .join(findings, "station_id", "left")
-        .fillna(0, ["neighbour_count", "diverging_count", "day_count"])
+        .select("station_id", "finding.*")
+        .fillna(0, ["neighbour_count", "diverging_count"])
         .withColumn("verdict", verdict)
     )
 
 
-def _compare(daily: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Regress both gauges of a pair on each other, from one set of moments of their shared days."""
-    levels = daily.select("station_id", "day", "level")
-    upper = levels.toDF("upstream_id", "day", "upper")
-    lower = levels.toDF("station_id", "day", "lower")
-    products = combinations_with_replacement(("day", "lower", "upper"), 2)
-    moments = (
-        pairs.join(upper, "upstream_id")
-        .join(lower, ["station_id", "day"])
-        .groupBy("station_id", "upstream_id")
-        .agg(
-            F.count("*").alias("days"),
-            (F.max("day") - F.min("day")).alias("span"),
-            *(F.covar_pop(left, right).alias(f"{left}_{right}") for left, right in products),
-        )
-    )
-    both_ends = F.array(
-        _regression("station_id", own="lower", other="upper"),
-        _regression("upstream_id", own="upper", other="lower"),
+def _daily_levels(readings: DataFrame) -> DataFrame:
+    """Each station's median level per date, with the first and last date of its record."""
+    record = Window.partitionBy("station_id")
+    return (
+        unsuspected(readings)
+        .withColumn("date", utc_date("date_time"))
+        .repartition("station_id", "date")
+        .groupBy("station_id", "date")
+        .agg(F.median("value").alias("level"), F.count("value").alias("readings"))
+        .withColumns({"first": F.min("date").over(record), "last": F.max("date").over(record)})
     )
-    return moments.select("days", "span", F.inline(both_ends))
 
 
-def _regression(station: str, own: str, other: str) -> Column:
-    """Solve ``own = constant + gain * other + drift * day`` by least squares."""
+def _shared_days(daily: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For every date that both gauges of a pair have, a row with each as ``own`` and ``other``."""
+    day = F.struct("station_id", "level", "first", "last")
+    upper = daily.select(F.col("station_id").alias("upstream_id"), "date", day.alias("upper"))
+    lower = daily.select("station_id", "date", day.alias("lower"))
+    both_ways = [
+        F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
+        for own, other in [("upper", "lower"), ("lower", "upper")]
+    ]
+    joined = pairs.join(upper, "upstream_id").join(lower, ["station_id", "date"])
+    return joined.select("date", F.inline(F.array(*both_ways)))
+
 
-    def covariance(*names: str) -> Column:
-        return F.col("_".join(sorted(names)))
+def _fit_ramps(shared_days: DataFrame) -> DataFrame:
+    """Solve ``own = constant + gain * other + drift * ramp`` per gauge, neighbour and onset."""
+    duration = F.col("share") * F.date_diff("own.last", "own.first")
+    since_onset = duration - F.date_diff("own.last", "date")
+    own, other, ramp = F.col("own.level"), F.col("other.level"), F.greatest(since_onset, F.lit(0))
 
-    def trend(name: str) -> Column:
-        return F.try_divide(covariance(name, "day"), covariance("day", "day"))
+    def trend(level: Column) -> Column:
+        return F.try_divide(F.covar_pop(level, ramp), F.var_pop(ramp))
 
-    def detrended(left: str, right: str) -> Column:
-        return covariance(left, right) - trend(left) * covariance(right, "day")
+    def detrended(left: Column, right: Column) -> Column:
+        """The covariance of two levels after the ramp has been taken out of both."""
+        return F.covar_pop(left, right) - trend(left) * F.covar_pop(right, ramp)
 
     gain = F.try_divide(detrended(own, other), detrended(other, other))
-    # Gauges read whole millimetres, so no fit is really closer than that.
-    unexplained = F.greatest(detrended(own, own) - gain * detrended(own, other), F.lit(0.001**2))
+    unexplained = detrended(own, own) - gain * detrended(own, other)
     drift_variance = F.try_divide(
-        unexplained * covariance(other, other),
-        (F.col("days") - 3) * covariance("day", "day") * detrended(other, other),
+        F.greatest(unexplained, F.lit(_RESOLUTION**2)) * F.var_pop(other),
+        (F.count("*") - 3) * F.var_pop(ramp) * detrended(other, other),
     )
     spread = F.sqrt(F.greatest(detrended(own, own) * detrended(other, other), F.lit(0.0)))
-    return F.struct(
-        F.col(station).alias("station_id"),
-        trend(own).alias("own_trend"),
-        (trend(own) - gain * trend(other)).alias("drift"),
-        F.sqrt(drift_variance).alias("error"),
-        F.try_divide(detrended(own, other), spread).alias("coupling"),
+    return (
+        shared_days.withColumn("share", F.explode(F.lit(_DRIFTING_SHARES)))
+        .groupBy(
+            F.col("own.station_id").alias("station_id"),
+            F.col("other.station_id").alias("neighbour_id"),
+            F.date_sub("own.last", F.floor(duration).cast("int")).alias("onset"),
+            "share",
+        )
+        .agg(
+            F.count_if(since_onset >= 0).alias("ramp_days"),
+            (F.max(ramp) - F.min(ramp)).alias("ramp_height"),
+            trend(own).alias("own_trend"),
+            (trend(own) - gain * trend(other)).alias("drift"),
+            F.sqrt(drift_variance).alias("error"),
+            F.try_divide(detrended(own, other), spread).alias("coupling"),
+        )
     )

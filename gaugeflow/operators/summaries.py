@@ -113,10 +113,16 @@ def overlap_profile(deliveries: DataFrame) -> DataFrame:
             sketch("station_id").alias("stations"),
         )
     )
-    return daily.rollup("date").agg(
-        F.sum("rows").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"),
+    overall = daily.agg(
+        F.zeroifnull(F.sum("rows")).alias("rows"),
+        F.hll_union_agg("keys").alias("keys"),
+        F.hll_union_agg("stations").alias("stations"),
+    )
+    return daily.unionByName(overall, allowMissingColumns=True).select(
+        "date",
+        F.col("rows").alias("row_count"),
+        F.hll_sketch_estimate("keys").alias("approx_readings"),
+        F.hll_sketch_estimate("stations").alias("approx_stations"),
     )
 
 

@@ -49,7 +49,8 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         by_column("ingest_date", "date"),
     )
     _, rejects = split_valid(_items(spark, data_dir))
-    quarantine.replace_partitions(rejects)
+    nights = quarantine.partitions_of(load(spark, data_dir, "bronze_payloads"))
+    quarantine.replace_partitions(rejects, nights)
     return quarantine.read()
 
 

@@ -11,7 +11,7 @@ from gaugeflow.models import drift, forecast, rating, regimes, suspects
 from gaugeflow.queries import estimates
 from gaugeflow.queries.common_sql import CURRENT_LEVELS, LEVELS, MEASURED_LEVELS, best_rows
 from gaugeflow.queries.rivers_sql import DAILY_FLOWS
-from tests.builders import at, deliveries, delivery, frame, register, rows, series
+from tests.builders import at, deliveries, delivery, frame, night, register, rows, series
 from tests.comparison import assert_matches_sql, run_sql
 
 
@@ -135,14 +135,15 @@ def test_there_are_no_more_regimes_than_distinct_profiles(wet_months, expected):
     assert [cluster for _, cluster in rows(result, "station_id", "cluster_id")] == expected
 
 
-def test_drift_is_blamed_on_the_gauge_that_moves():
+@pytest.mark.parametrize("onset_day", [0, 20])
+def test_drift_is_blamed_on_the_gauge_that_moves(onset_day):
     chance = np.random.default_rng(0)
-    slots = np.arange(96 * 20)
+    slots = np.arange(96 * 40)
     # The whole river rises a little, which is not drift.
-    river = np.repeat(chance.gamma(2, 0.1, 20), 96) + 0.003 * slots / 96
+    river = np.repeat(chance.gamma(2, 0.1, 40), 96) + 0.003 * slots / 96
     levels = {
         "top": river,
-        "middle": 1.5 * river - 0.04 * slots / 96,
+        "middle": 1.5 * river - 0.04 * np.maximum(slots / 96 - onset_day, 0),
         "bottom": 2 * river + 1,
         "tidal": np.sin(slots / 7.9),
     }
@@ -162,4 +163,6 @@ def test_drift_is_blamed_on_the_gauge_that_moves():
         "tidal": "unknown",
     }
     drifting = found.where("verdict = 'drifting'")
-    assert rows(drifting, "drift_per_day") == [(pytest.approx(-0.04, abs=0.002),)]
+    [(rate, onset)] = rows(drifting, "drift_per_day", "onset")
+    assert rate == pytest.approx(-0.04, abs=0.002)
+    assert abs((onset - night(onset_day)).days) <= 2

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
@@ -16,6 +16,11 @@ def seasonal_profiles(flows: DataFrame) -> DataFrame:
     Scaling removes the river's size. A station needs all twelve months and a positive sum.
     """
     means = F.array(*(F.mean(F.when(F.month("date") == month, F.col("flow"))) for month in _MONTHS))
+
+    def share(mean: Column) -> Column:
+        # Rounded, so that the order of summation cannot make equal records look distinct.
+        return F.round(mean / F.col("total"), 12)
+
     return (
         flows.groupBy("station_id")
         .agg(F.count("*").alias("day_count"), means.alias("means"))
@@ -24,7 +29,7 @@ def seasonal_profiles(flows: DataFrame) -> DataFrame:
         .select(
             "station_id",
             "day_count",
-            F.transform("means", lambda mean: mean / F.col("total")).alias("profile"),
+            F.transform("means", share).alias("profile"),
         )
     )
 

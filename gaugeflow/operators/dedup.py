@@ -30,6 +30,13 @@ def current_values(
     return current_readings(needed, series).drop("ingest_date")
 
 
+def apply_deliveries(
+    current: DataFrame, deliveries: DataFrame, series: Sequence[str] = PER_STATION
+) -> DataFrame:
+    """Bring ``current`` readings up to date. The order and repetition of calls do not matter."""
+    return current_readings(current.unionByName(deliveries.select(*current.columns)), series)
+
+
 def prefer_measured(readings: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:
     """One row per series and time, in which a value beats a null whenever either arrived."""
     return current_readings(readings.drop("ingest_date"), series)

@@ -5,11 +5,11 @@ executors leave the table as it was. Plain files have no transactions, though: a
 writer at a time, and a DataFrame read before a write must be read again after it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -19,6 +19,9 @@ from gaugeflow.sources import files
 
 PartitionValue = date | int | str
 
+# Up to this many partitions, a file per task and partition is cheaper than another shuffle.
+_FEW_PARTITIONS = 12
+
 
 class InvalidBatch(ValueError):
     """A batch repeats a key or lacks one, so an upsert would be ambiguous."""
@@ -121,7 +124,7 @@ class PartitionedTable(Table):
     def create(self, rows: DataFrame) -> None:
         """Write the first rows. If the table already has a partition, do nothing."""
         if not self.partition_names():
-            self._writer(rows).mode("append").parquet(self.path)
+            self.replace_partitions(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all partitions, including those for which ``rows`` has nothing."""
@@ -136,8 +139,7 @@ class PartitionedTable(Table):
         """
         folders = [self._folder(value) for value in partitions]
         old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, regroup=True)
 
         # Spark skips a partition that got no rows, which would leave withdrawn rows in place.
         for folder, old_file in old_files.items():
@@ -145,15 +147,24 @@ class PartitionedTable(Table):
                 nothing = self._no_rows().drop(self.partitioning.column)
                 nothing.write.mode("overwrite").parquet(folder)
 
-    def upsert(self, batch: DataFrame, insert_only: Sequence[str] = ()) -> None:
+    def upsert(
+        self, batch: DataFrame, insert_only: Sequence[str] = (), check_keys: bool = True
+    ) -> None:
         """Replace the stored rows whose keys are in ``batch`` and add its other rows.
 
         Raises ``InvalidBatch``, before anything is written, unless the batch's keys are unique and
-        complete. That check reads the batch once more, so store a costly one first. For
-        ``insert_only``, see ``merge.upsert``.
+        complete. A caller that has just deduplicated it can skip that check. The batch is read
+        twice, so store a costly one first. For ``insert_only``, see ``merge.upsert``.
         """
-        stored = self.read(self._checked_partitions(batch))
-        self.replace_partitions(merge.upsert(stored, self._conform(batch), self.keys, insert_only))
+        partitions = self._checked_partitions(batch) if check_keys else self.partitions_of(batch)
+        rows = self._conform(batch)
+        self.rewrite(partitions, lambda stored: merge.upsert(stored, rows, self.keys, insert_only))
+
+    def rewrite(
+        self, partitions: Sequence[PartitionValue], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace ``partitions`` by what ``combine`` makes of their rows. It must lose no key."""
+        self._write(combine(self.read(partitions)), regroup=len(partitions) > _FEW_PARTITIONS)
 
     def _checked_partitions(self, batch: DataFrame) -> list[PartitionValue]:
         faulty = F.col("count") > 1
@@ -175,17 +186,14 @@ class PartitionedTable(Table):
     def _folder(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partitioning.column}={value}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing merges small lanes and splits large ones into evenly sized files.
+    def _write(self, rows: DataFrame, regroup: bool) -> None:
         column, data_type, value, lane = self.partitioning
-        return (
-            self._conform(rows)
-            .withColumns({column: value.cast(data_type), "lane": lane})
-            .hint("rebalance", "lane")
-            .drop("lane")
-            .sortWithinPartitions(column, *self.keys)
-            .write.partitionBy(column)
-        )
+        rows = self._conform(rows).withColumn(column, value.cast(data_type))
+        if regroup:
+            # Rebalancing merges small lanes and splits large ones into evenly sized files.
+            rows = rows.withColumn("lane", lane).hint("rebalance", "lane").drop("lane")
+        writer = rows.sortWithinPartitions(column, *self.keys).write.partitionBy(column)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
 class WeeklyTable(PartitionedTable):

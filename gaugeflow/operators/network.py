@@ -4,8 +4,8 @@ Every gauge has at most one link, so paths can be followed by doubling: each pas
 distance of the one before, and a chain of a million gauges takes twenty passes. The register may
 contain loops, and both walks end on them.
 
-Every pass is stored. That keeps lineage short, and it makes both sides of the next join plain
-tables, which Spark needs in order to split the task of a gauge that very many others drain to.
+Every pass is stored, which keeps lineage short. Paths converge on confluences, so those are split
+over several tasks wherever they are joined on.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import split_hot_keys_join
 
 
 def declared_links(stations: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def declared_links(stations: DataFrame) -> DataFrame:
 def listed_links(stations: DataFrame) -> DataFrame:
     """The declared links that end at a station in the register."""
     listed = stations.select(F.col("station_id").alias("downstream_id"))
-    return declared_links(stations).join(listed, "downstream_id", "left_semi")
+    return split_hot_keys_join(
+        declared_links(stations), listed, ["downstream_id"], "left_semi", spread_by=["station_id"]
+    )
 
 
 def neighbours(stations: DataFrame) -> DataFrame:
@@ -53,9 +55,8 @@ def upstream_stations(stations: DataFrame, max_hops: float = math.inf) -> DataFr
     while reach < max_hops and not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         first_legs = longest.select("upstream_id", F.col("station_id").alias("via"))
         second_legs = paths.withColumnRenamed("upstream_id", "via")
-        extended = first_legs.join(second_legs, "via").select(
-            "station_id", "upstream_id", (F.col("hops") + reach).alias("hops")
-        )
+        joined = split_hot_keys_join(first_legs, second_legs, ["via"], spread_by=["upstream_id"])
+        extended = joined.withColumn("hops", F.col("hops") + reach).drop("via")
         # Only a path that has circled a loop can return to its start or repeat a shorter one.
         paths = scratch.snapshot(
             paths.unionByName(extended)
@@ -77,7 +78,7 @@ def river_basins(stations: DataFrame) -> DataFrame:
         F.min("station_id").alias("basin_id"), F.count("*").alias("basin_size")
     )
     drains = F.col("drains")
-    return salted_join(ends, basins, ["terminus"], spread_by=["station_id"]).select(
+    return split_hot_keys_join(ends, basins, ["terminus"], spread_by=["station_id"]).select(
         "station_id",
         "basin_id",
         "basin_size",
@@ -112,7 +113,7 @@ def _follow_to_end(stations: DataFrame) -> DataFrame:
             F.struct("arrived", "hops", "smallest").alias("onward"),
         )
         walks = scratch.snapshot(
-            walks.join(onward, "arrived").select(
+            split_hot_keys_join(walks, onward, ["arrived"], spread_by=["station_id"]).select(
                 "station_id",
                 "onward.arrived",
                 (F.col("hops") + F.col("onward.hops")).alias("hops"),

@@ -9,6 +9,7 @@ from gaugeflow.functions import documents
 from gaugeflow.functions.instants import parse_instant
 from gaugeflow.functions.text import station_key
 from gaugeflow.operators.readings import typed_items
+from gaugeflow.operators.skew import split_hot_keys_join
 
 
 def reconcile(
@@ -52,19 +53,15 @@ def find_superseded(payloads: DataFrame, key: str = "payload_id") -> DataFrame:
     A payload is ``expendable`` if it has readings and all of them were. Nothing is deleted here.
     """
     reading = ["measure_id", "date_time"]
-    # Both sides of the join are stored: the JSON is parsed once, and Spark can split the join
-    # where one reading occurs in very many payloads.
     held = scratch.snapshot(
         typed_items(payloads.select(key, "ingest_date", "body"))
         .select(key, "ingest_date", *reading)
         .dropna(subset=reading)
         .distinct()
     )
-    last_sent = scratch.snapshot(
-        held.groupBy(*reading).agg(F.max("ingest_date").alias("last_sent"))
-    )
+    last_sent = held.groupBy(*reading).agg(F.max("ingest_date").alias("last_sent"))
     counts = (
-        held.join(last_sent, reading)
+        split_hot_keys_join(held, last_sent, reading, spread_by=[key])
         .groupBy(key)
         .agg(
             F.count("*").alias("key_count"),

@@ -11,7 +11,8 @@ _SALT = "_salt"
 _WAYS = "_ways"
 _SALT_WAYS = 16
 
-# Any key beyond this many of the busiest has at most that fraction of the rows.
+# This bounds the list of hot keys that is broadcast. A key that misses the list has under a
+# ten-thousandth of the rows, and is joined whole.
 _MAX_SPLIT_KEYS = 10_000
 
 
@@ -40,23 +41,19 @@ def split_hot_keys_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    rows_per_share: int,
+    rows_per_share: int = 10_000,
 ) -> DataFrame:
     """Like ``salted_join``, for an ``other`` side that is too large to copy as a whole.
 
-    The keys of ``rows`` are counted first, so it should be a stored table. Only keys with more
-    than ``rows_per_share`` rows are split, each into as many shares as it needs.
+    The keys of ``rows`` are counted first, so it should be cheap to read. Only keys with more than
+    ``rows_per_share`` rows are split, each into as many shares as it needs and there are tasks for.
     """
-    hot = scratch.checkpoint(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_share).cast("int").alias(_WAYS))
-        .where(F.col(_WAYS) > 1)
-        .orderBy(F.desc(_WAYS))
-        .limit(_MAX_SPLIT_KEYS)
-    )
+    shares = F.least(F.ceil(F.count("*") / rows_per_share), F.lit(_SALT_WAYS * _task_count(rows)))
+    hot = rows.groupBy(*on).agg(shares.cast("int").alias(_WAYS)).where(F.col(_WAYS) > 1)
     if hot.isEmpty():
         return rows.join(other, list(on), how)
-    rows, other = (side.join(F.broadcast(hot), list(on), "left") for side in (rows, other))
+    busiest = F.broadcast(scratch.checkpoint(hot.orderBy(F.desc(_WAYS)).limit(_MAX_SPLIT_KEYS)))
+    rows, other = (side.join(busiest, list(on), "left") for side in (rows, other))
     return _join_in_shares(rows, other, on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
 
 
@@ -65,9 +62,13 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes going in, so it would merge them into a few.
     """
+    return rows.repartition(_task_count(rows), *keys)
+
+
+def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
 def _join_in_shares(

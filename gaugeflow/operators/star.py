@@ -1,8 +1,8 @@
 """The water-quality star schema: a fact table with a station and a measure dimension.
 
-The functions take the output of ``clean_measures`` and ``clean_readings``. Surrogate keys are
-looked up once per listed measure, and the readings then join those few narrow columns. Lookup
-tables are stored before they are joined, which lets Spark split the task of a dominant key.
+The functions take stored output of ``clean_measures`` and ``clean_readings``. Surrogate keys are
+looked up once per listed measure, and the readings then join those few narrow columns. One
+station may have been fetched very many times, so joins from the listings split their hot keys.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from gaugeflow import scratch
 from gaugeflow.functions.text import quality_code
 from gaugeflow.operators import constraints
 from gaugeflow.operators.numbering import number_rows
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import split_hot_keys_join
 from gaugeflow.operators.water_quality import LISTING, MEASURE_FIELDS, STATION_FIELDS, join_listings
 
 NAMED_READINGS = """
@@ -41,8 +41,8 @@ class Star(NamedTuple):
 
 def with_readings(measures: DataFrame, readings: DataFrame) -> DataFrame:
     """The measures that have at least one reading. Only these enter the dimensions."""
-    answered = scratch.snapshot(readings.select("response_url").distinct())
-    return measures.join(answered, "response_url", "left_semi")
+    answered = readings.select("response_url").distinct()
+    return split_hot_keys_join(measures, answered, ["response_url"], "left_semi", spread_by=LISTING)
 
 
 def station_dimension(measures: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def measure_dimension(measures: DataFrame) -> DataFrame:
     return _dimension(measures, MEASURE_FIELDS, "parameter_id")
 
 
-def look_up_key(rows: DataFrame, dimension: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace ``fields`` by the dimension's surrogate key.
+def look_up_key(measures: DataFrame, dimension: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace the measures' ``fields`` by the dimension's surrogate key, and store the result.
 
     The fields are compared as one struct, in which a null matches a null.
     """
@@ -64,7 +64,10 @@ def look_up_key(rows: DataFrame, dimension: DataFrame, fields: Sequence[str]) ->
     def packed(table: DataFrame) -> DataFrame:
         return table.withColumn("natural_key", F.struct(*fields)).drop(*fields)
 
-    return packed(rows).join(packed(dimension), "natural_key", "left").drop("natural_key")
+    keyed = split_hot_keys_join(
+        packed(measures), packed(dimension), ["natural_key"], "left", spread_by=LISTING
+    )
+    return scratch.snapshot(keyed.drop("natural_key"))
 
 
 def build_star(measures: DataFrame, readings: DataFrame) -> Star:
@@ -73,7 +76,7 @@ def build_star(measures: DataFrame, readings: DataFrame) -> Star:
     stations, parameters = station_dimension(loaded), measure_dimension(loaded)
     keyed = look_up_key(look_up_key(loaded, stations, STATION_FIELDS), parameters, MEASURE_FIELDS)
     order = [*LISTING, "item_index"]
-    facts = join_listings(scratch.snapshot(keyed), readings).select(
+    facts = join_listings(keyed, readings).select(
         *order,
         "station_id",
         "parameter_id",
@@ -102,11 +105,10 @@ def set_aside_unloadable(
         .where("ambiguous")
     )
     fault = F.when(~dated, "bad_opening_date").when(F.col("ambiguous"), "ambiguous_notation")
-    assessed = scratch.snapshot(
-        salted_join(measures, ambiguous, ["measure_notation"], "left", spread_by=LISTING).select(
-            *measures.columns, fault.alias("fault")
-        )
+    flagged = split_hot_keys_join(
+        measures, ambiguous, ["measure_notation"], "left", spread_by=LISTING
     )
+    assessed = scratch.snapshot(flagged.select(*measures.columns, fault.alias("fault")))
 
     reason = F.when(F.isnull("measured_timestamp"), "bad_time").otherwise(F.col("fault"))
     rejected = (

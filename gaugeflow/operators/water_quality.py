@@ -115,7 +115,8 @@ def measure_outcomes(measures: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("items") == 0, "no_readings")
         .otherwise("usable")
     )
-    return measures.join(answered, "measure_url", "left").select(
+    listed = scratch.snapshot(measures.select(*LISTING, "measure_url"))
+    return split_hot_keys_join(listed, answered, ["measure_url"], "left", spread_by=LISTING).select(
         *LISTING,
         outcome.alias("outcome"),
         F.when(outcome == "usable", F.col("items")).otherwise(0).alias("reading_count"),
@@ -137,8 +138,7 @@ def latest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
 def join_listings(measures: DataFrame, readings: DataFrame) -> DataFrame:
     """Join stored, cleaned measures to their cleaned readings.
 
-    A measure that very many documents list is multiplied by its readings, which Spark cannot see
-    from the size of either side, so its listings are split over several tasks here.
+    Each listing is multiplied by its readings, so a share of a much-listed measure is kept small.
     """
     return split_hot_keys_join(
         measures, readings, ["response_url"], spread_by=LISTING, rows_per_share=1_000

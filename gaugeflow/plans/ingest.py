@@ -9,7 +9,7 @@ from gaugeflow import scratch
 from gaugeflow.defaults import LOOKBACK_DAYS, REQUEST_LIMIT
 from gaugeflow.functions import documents
 from gaugeflow.functions.text import body_digest, station_key
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import split_hot_keys_join
 from gaugeflow.operators.watermarks import plan_requests
 from gaugeflow.sources.service import Service
 from gaugeflow.sources.store import Store
@@ -41,8 +41,9 @@ def ingest(
     own_watermarks = store.measure_watermarks.read()
     requests = plan_requests(measures, watermark, own_watermarks, lookback_days, limit)
 
+    digest = F.when(F.isnull("error"), body_digest("body"))
     # The answers are stored before use, so that a retried task cannot see a different one.
-    answers = scratch.snapshot(service.fetch(requests))
+    answers = scratch.snapshot(service.fetch(requests).withColumn("body_sha256", digest))
     store.bronze.land(answers.where(F.isnull("error")), run_date)
 
     log = _reconcile(answers, store.bronze.read(run_date), limit)
@@ -86,11 +87,9 @@ def _reconcile(answers: DataFrame, payloads: DataFrame, limit: int) -> DataFrame
     landed_files = payloads.select(
         body_digest("body").alias("body_sha256"), documents.item_count("body").alias("item_count")
     ).distinct()
-    digest = F.when(F.isnull("error"), body_digest("body"))
-    requests = answers.withColumn("body_sha256", digest).drop("body")
     # Many measures can get the very same answer, such as an empty list.
-    matched = salted_join(
-        requests, landed_files, ["body_sha256"], "left", spread_by=["request_url"]
+    matched = split_hot_keys_join(
+        answers.drop("body"), landed_files, ["body_sha256"], "left", spread_by=["request_url"]
     )
     landed = F.isnotnull("item_count")
     return matched.withColumns(

@@ -35,7 +35,7 @@ def run_etl(
 
     Readings that would break a constraint go to its ``rejected`` table instead.
     """
-    discovered = scratch.snapshot(water_quality.discover_measures(station_documents, parameters))
+    discovered = water_quality.discover_measures(station_documents, parameters)
     if discovered.isEmpty():
         raise NoMeasuresDiscovered(f"no station measures any of {parameters!r}")
     measures, readings, rejected = set_aside_unloadable(*cleaned_inputs(discovered, responses))
@@ -71,9 +71,10 @@ def run_etl_from_service(
 
 
 def cleaned_inputs(discovered: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The measures and readings from which a star is built. The responses are parsed only once."""
+    """The measures and readings from which a star is built, stored so that JSON is parsed once."""
+    measures = water_quality.clean_measures(discovered)
     readings = water_quality.clean_readings(water_quality.response_readings(responses))
-    return water_quality.clean_measures(discovered), scratch.snapshot(readings)
+    return scratch.snapshot(measures), scratch.snapshot(readings)
 
 
 def load_if_sound(warehouse: Warehouse, star: Star) -> DataFrame:

@@ -82,7 +82,7 @@ def star_etl(
 def _measures_with_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = water_quality.clean_measures(discover_measures(spark, data_dir))
     readings = water_quality.clean_readings(project_readings(spark, data_dir))
-    return star.with_readings(measures, readings)
+    return star.with_readings(scratch.snapshot(measures), readings)
 
 
 def _unfiltered_star(spark: SparkSession, data_dir: str) -> star.Star:

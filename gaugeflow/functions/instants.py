@@ -47,8 +47,8 @@ def slot_number(instant: Column | str, slot_seconds: int) -> Column:
 
 
 def slot_offset(instant: Column | str, slot_seconds: int) -> Column:
-    """Microseconds since the instant's slot began; zero for an instant on the grid."""
-    return F.pmod(F.unix_micros(instant), F.lit(slot_seconds * _MICROS_PER_SECOND))
+    """Seconds since the instant's slot began; zero for an instant on the grid."""
+    return F.pmod(F.unix_micros(instant), slot_seconds * _MICROS_PER_SECOND) / _MICROS_PER_SECOND
 
 
 def day_number(instant: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Sensor faults that are not flat lines: isolated spikes, and feeds that dry up."""
+"""Sensor faults besides flat lines: spikes, feeds that dry up, bad clocks, sensors at odds."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.defaults import CADENCE_SECONDS, PER_STATION
-from gaugeflow.functions.instants import seconds_between, utc_date
+from gaugeflow.functions.instants import seconds_between, slot_offset, utc_date
 from gaugeflow.operators import days
-from gaugeflow.operators.readings import measured
+from gaugeflow.operators.readings import has_key, measured
 from gaugeflow.operators.summaries import with_silent_days
 
 
@@ -66,3 +66,54 @@ def volume_alerts(
         .withColumn("baseline", F.mean("reading_count").over(recent))
         .where(F.col("reading_count") < min_share * F.col("baseline"))
     )
+
+
+def clock_faults(deliveries: DataFrame, cadence_seconds: int = CADENCE_SECONDS) -> DataFrame:
+    """The station-days on which a logger's clock was wrong.
+
+    ``offset_seconds`` is set if most of the day's readings are off the grid by that same amount,
+    which a gauge that merely logs extra readings is not. ``ahead_count`` counts readings dated
+    after the night that first delivered them; those also push the watermark into the future.
+    """
+    by_offset = (
+        deliveries.where(has_key())
+        .groupBy("station_id", "date_time")
+        .agg((utc_date("date_time") > F.min("ingest_date")).alias("is_ahead"))
+        .groupBy(
+            "station_id",
+            utc_date("date_time").alias("date"),
+            slot_offset("date_time", cadence_seconds).alias("offset"),
+        )
+        .agg(F.count("*").alias("readings"), F.count_if("is_ahead").alias("ahead"))
+    )
+    has_majority = 2 * F.max("readings") > F.sum("readings")
+    usual_offset = F.nullif(F.max_by("offset", "readings"), F.lit(0))
+    return (
+        by_offset.groupBy("station_id", "date")
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.when(has_majority, usual_offset).alias("offset_seconds"),
+            F.sum("ahead").alias("ahead_count"),
+        )
+        .where(F.isnotnull("offset_seconds") | (F.col("ahead_count") > 0))
+    )
+
+
+def sensor_disagreement(readings: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Per station and date, how far apart its sensors were at the instants they both measured.
+
+    ``readings`` holds one row per sensor and time. A per-station series keeps only the highest of
+    such values, which is harmless only as long as ``disagreeing_count`` stays at zero.
+    """
+    spreads = (
+        measured(readings)
+        .groupBy("station_id", "date_time")
+        .agg(F.count("*").alias("sensors"), (F.max("value") - F.min("value")).alias("spread"))
+        .where(F.col("sensors") > 1)
+    )
+    return spreads.groupBy("station_id", utc_date("date_time").alias("date")).agg(
+        F.count("*").alias("compared_count"),
+        F.count_if(F.round("spread", 3) > tolerance).alias("disagreeing_count"),
+        F.mean("spread").alias("mean_spread"),
+        F.max("spread").alias("max_spread"),
+    )

@@ -9,6 +9,7 @@ over several tasks wherever they are joined on.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,28 @@ def river_basins(stations: DataFrame) -> DataFrame:
     )
 
 
+def register_faults(stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per ``station_id`` and ``fault`` that would mislead work on the river network.
+
+    The faults are self_link, unlisted_downstream, no_outlet (it drains into a loop),
+    catchment_shrinks (the next gauge downstream drains less land) and unlisted_with_readings.
+    """
+    areas = stations.select("station_id", "catchment_km2")
+    links = declared_links(stations).join(areas, "station_id")
+    below = areas.toDF("downstream_id", "area_below").withColumn("is_listed", F.lit(True))
+    linked = split_hot_keys_join(links, below, ["downstream_id"], "left", spread_by=["station_id"])
+    reporting = readings.select("station_id").dropna().distinct()
+    faulty = {
+        "self_link": stations.where(F.col("station_id") == F.col("downstream_id")),
+        "unlisted_downstream": linked.where(F.isnull("is_listed")),
+        "no_outlet": _follow_to_end(stations).where(~F.col("drains")),
+        "catchment_shrinks": linked.where(F.col("area_below") < F.col("catchment_km2")),
+        "unlisted_with_readings": reporting.join(stations, "station_id", "left_anti"),
+    }
+    found = (rows.select("station_id", F.lit(name).alias("fault")) for name, rows in faulty.items())
+    return reduce(DataFrame.union, found)
+
+
 def _follow_to_end(stations: DataFrame) -> DataFrame:
     """Each station's ``terminus``: its outlet if it ``drains``, else its loop's smallest member.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import scratch
+from gaugeflow.defaults import PER_SENSOR
 from gaugeflow.operators import anomalies, flatlines, neighbours
 from gaugeflow.operators.dedup import current_values
 from gaugeflow.sources.datasets import load
@@ -53,5 +54,16 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.volume_alerts(_levels(spark, data_dir))
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station's clock was off the quarter hours or running days ahead."""
+    return anomalies.clock_faults(load(spark, data_dir, "level_readings"))
+
+
+def sensor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For stations with several level sensors, how far apart they were each day."""
+    per_sensor = current_values(load(spark, data_dir, "level_readings"), series=PER_SENSOR)
+    return anomalies.sensor_disagreement(per_sensor)
+
+
 def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_values(load(spark, data_dir, "level_readings"))

@@ -1,6 +1,13 @@
 """The results of ``alerts`` in DuckDB SQL."""
 
-from gaugeflow.queries.common_sql import CURRENT_LEVELS, MEASURED_LEVELS, alerts
+from gaugeflow.queries.common_sql import (
+    CURRENT_LEVELS,
+    HAS_KEY,
+    LEVELS,
+    MEASURED_LEVELS,
+    alerts,
+    best_rows,
+)
 
 _ALERTS = alerts(CURRENT_LEVELS)
 
@@ -82,3 +89,28 @@ SELECT station_id, date, coalesce(n, 0) AS reading_count,
 FROM calendar LEFT JOIN daily USING (station_id, date)
 QUALIFY reading_count < baseline / 2
 """
+
+CLOCK_FAULTS = f"""
+WITH times AS (
+    SELECT station_id, date_time::DATE AS date, date_time::DATE > min(ingest_date) AS is_ahead,
+           epoch(date_time) - 900 * floor(epoch(date_time) / 900) AS shift
+    FROM {LEVELS} WHERE {HAS_KEY} GROUP BY station_id, date_time),
+shares AS (
+    SELECT *, count(*) OVER (PARTITION BY station_id, date, shift)
+              / count(*) OVER (PARTITION BY station_id, date) AS share
+    FROM times)
+SELECT station_id, date, count(*) AS reading_count,
+       max(shift) FILTER (shift > 0 AND share > 0.5) AS offset_seconds,
+       count(*) FILTER (is_ahead) AS ahead_count
+FROM shares GROUP BY ALL HAVING offset_seconds IS NOT NULL OR ahead_count > 0
+"""
+
+SENSOR_DISAGREEMENT = f"""
+WITH spreads AS (
+    SELECT station_id, date_time, max(value) - min(value) AS spread
+    FROM {best_rows(LEVELS, "station_id, measure_id")} GROUP BY ALL HAVING count(value) > 1)
+SELECT station_id, date_time::DATE AS date, count(*) AS compared_count,
+       count(*) FILTER (round(spread, 3) > 0.02) AS disagreeing_count,
+       avg(spread) AS mean_spread, max(spread) AS max_spread
+FROM spreads GROUP BY ALL
+"""

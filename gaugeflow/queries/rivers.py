@@ -58,5 +58,11 @@ def river_basins(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.river_basins(load(spark, data_dir, "gauge_stations"))
 
 
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in the register of gauges, as a list for whoever maintains it."""
+    stations = load(spark, data_dir, "gauge_stations")
+    return network.register_faults(stations, load(spark, data_dir, "level_readings"))
+
+
 def _daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return hydrology.daily_flows(load(spark, data_dir, "archive_flows"))

@@ -122,3 +122,19 @@ SELECT station_id, min(station_id) OVER w AS basin_id, count(*) OVER w AS basin_
        outlet_id, hops_to_outlet
 FROM ends WINDOW w AS (PARTITION BY terminus)
 """
+
+REGISTER_AUDIT = f"""
+SELECT station_id, 'self_link' AS fault FROM gauge_stations WHERE downstream_id = station_id
+UNION ALL
+SELECT station_id, 'unlisted_downstream' FROM gauge_stations
+WHERE downstream_id NOT IN (SELECT station_id FROM gauge_stations)
+UNION ALL
+SELECT station_id, 'no_outlet' FROM ({RIVER_BASINS}) WHERE outlet_id IS NULL
+UNION ALL
+SELECT above.station_id, 'catchment_shrinks'
+FROM gauge_stations above JOIN gauge_stations below ON below.station_id = above.downstream_id
+WHERE below.catchment_km2 < above.catchment_km2
+UNION ALL
+SELECT DISTINCT station_id, 'unlisted_with_readings'
+FROM level_readings ANTI JOIN gauge_stations USING (station_id) WHERE station_id IS NOT NULL
+"""

@@ -108,6 +108,23 @@ def test_a_silent_station_alerts_until_its_baseline_is_zero():
     ]
 
 
+def test_a_shifted_or_early_clock_is_a_fault_but_extra_readings_are_not():
+    shifted = [delivery(slot, 1.0, station="shifted") for slot in (0, 1.2, 2.2)]
+    eager = [delivery(slot, 1.0, station="eager") for slot in (0, 0.2, 0.4, 0.6, 1)]
+    early = [delivery(96 * 3, 1.0, on, station="early") for on in (1, 4)]
+    assert rows(anomalies.clock_faults(deliveries(*shifted, *eager, *early))) == [
+        ("early", night(3), 1, None, 1),
+        ("shifted", night(0), 3, 180, 0),
+    ]
+
+
+def test_sensors_are_compared_only_where_both_have_a_value():
+    both = series([1.0, 1.0, 1.0, 1.0]).union(series([1.02, 1.5, None]))
+    assert rows(anomalies.sensor_disagreement(both)) == [
+        ("a", night(0), 2, 1, pytest.approx(0.26), 0.5)
+    ]
+
+
 @pytest.mark.parametrize(("healthy", "blocked"), [(96, False), (95, True)])
 def test_only_missing_keys_above_one_percent_block(healthy, blocked):
     faulty = [delivery(None, None), delivery(0, -1.0), delivery(0, 11.0, quality=None)]

@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import hydrology, network
 from gaugeflow.operators.neighbours import travel_times
@@ -57,6 +58,20 @@ def test_basins_equal_walking_every_path(seed):
     assert rows(network.river_basins(register(links))) == expected
 
 
+def test_register_faults_are_named():
+    stations = register({"a": "b", "b": "a", "c": "a", "d": "d", "e": "x", "sound": "d"})
+    stations = stations.withColumn("catchment_km2", F.expr("if(station_id = 'c', 9.0, 1.0)"))
+    assert rows(network.register_faults(stations, series([1.0, 2.0], "x"))) == [
+        ("a", "no_outlet"),
+        ("b", "no_outlet"),
+        ("c", "catchment_shrinks"),
+        ("c", "no_outlet"),
+        ("d", "self_link"),
+        ("e", "unlisted_downstream"),
+        ("x", "unlisted_with_readings"),
+    ]
+
+
 def test_annual_maximum_is_dated_by_its_first_occurrence():
     maxima = hydrology.annual_maxima(daily(date(1969, 9, 28), [1.0, 5.0, 5.0, 2.0]), min_days=3)
     assert rows(maxima) == [

@@ -69,9 +69,10 @@ class HttpService:
         """See ``Service``. Every action on the result makes the calls again, so store it first."""
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
         queued = requests.repartition(self.connections, "request_url")
-        return _explain_failures(queued.mapInArrow(self._answer_batches, schema))
+        return _explain_failures(queued.mapInArrow(self.answer_batches, schema))
 
-    def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The work of one task: make its requests in turn, and append the answers to them."""
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 requests = batch.slice(start, _ANSWERS_PER_BATCH)

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame steps. They know nothing about where tables are kept."""
+"""DataFrame-to-DataFrame steps. They know nothing about where tables are kept.
+
+Most only build a plan. Those that use an intermediate result twice, or iterate, compute it when
+they are called and keep it in the shared scratch folder.
+"""

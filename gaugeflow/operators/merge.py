@@ -20,15 +20,11 @@ def upsert(
     return _side_by_side(target, batch, keys, contents).withColumns(merged).select(*target.columns)
 
 
-def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the size of both versions, and how many rows of ``before`` changed or vanished."""
+def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``before`` whose row is different in ``after``, or gone. Null equals null."""
     contents = [name for name in before.columns if name not in keys]
-    old, new = F.col("old"), F.col("new")
-    return _side_by_side(before, after, keys, contents).agg(
-        F.count(old).alias("rows_before"),
-        F.count(new).alias("rows_after"),
-        F.count_if(old.isNotNull() & ~old.eqNullSafe(new)).alias("changed_rows"),
-    )
+    differs = F.isnotnull("old") & ~F.col("old").eqNullSafe(F.col("new"))
+    return _side_by_side(before, after, keys, contents).where(differs).select(*keys)
 
 
 def _side_by_side(
@@ -37,5 +33,5 @@ def _side_by_side(
     """One row per key, with each side's contents as a struct that is null if the side lacks it."""
     packed = F.struct(*contents)
     return old.select(*keys, packed.alias("old")).join(
-        new.select(*keys, packed.alias("new")), list(keys), "full"
+        new.select(*keys, packed.alias("new")).hint("merge"), list(keys), "full"
     )

@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from datetime import date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,12 @@ from gaugeflow.defaults import PER_STATION
 from gaugeflow.operators import watermarks
 from gaugeflow.operators.dedup import current_readings, current_values
 from gaugeflow.operators.expectations import Expectations
-from gaugeflow.operators.merge import compare_versions
 from gaugeflow.operators.readings import has_key
 from gaugeflow.operators.revisions import newest_night
 from gaugeflow.plans import nightly
 from gaugeflow.plans.incremental import IncrementalSummary
 from gaugeflow.plans.ingest import ingest
-from gaugeflow.plans.recovery import restart_drill
+from gaugeflow.plans.recovery import repeated_upsert_drill, restart_drill
 from gaugeflow.queries.landing import landed_store
 from gaugeflow.sources.datasets import load
 from gaugeflow.sources.service import RecordedService
@@ -139,19 +137,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest night twice, and compare the stored table around each attempt."""
     table, batch, _ = _before_newest_night(spark, data_dir)
-
-    def contents() -> DataFrame:
-        return table.read().drop("ingest_date", "stored_on")
-
-    versions = []
-    for _ in range(2):
-        versions.append(scratch.snapshot(contents()))
-        table.upsert(batch, insert_only=["stored_on"])
-    first, second = (
-        compare_versions(before, after, table.keys).select(F.lit(attempt).alias("attempt"), "*")
-        for attempt, (before, after) in enumerate(pairwise([*versions, contents()]), start=1)
-    )
-    return first.union(second)
+    return repeated_upsert_drill(table, batch, contents=["measure_id", "value", "quality"])
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

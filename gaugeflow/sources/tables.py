@@ -147,6 +147,10 @@ class PartitionedTable(Table):
                 nothing = self._no_rows().drop(self.partitioning.column)
                 nothing.write.mode("overwrite").parquet(folder)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, whether or not their keys are already stored."""
+        self._write(rows, regroup=True, mode="append")
+
     def upsert(
         self, batch: DataFrame, insert_only: Sequence[str] = (), check_keys: bool = True
     ) -> None:
@@ -186,14 +190,14 @@ class PartitionedTable(Table):
     def _folder(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partitioning.column}={value}"
 
-    def _write(self, rows: DataFrame, regroup: bool) -> None:
+    def _write(self, rows: DataFrame, regroup: bool, mode: str = "overwrite") -> None:
         column, data_type, value, lane = self.partitioning
         rows = self._conform(rows).withColumn(column, value.cast(data_type))
         if regroup:
             # Rebalancing merges small lanes and splits large ones into evenly sized files.
             rows = rows.withColumn("lane", lane).hint("rebalance", "lane").drop("lane")
         writer = rows.sortWithinPartitions(column, *self.keys).write.partitionBy(column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
 class WeeklyTable(PartitionedTable):

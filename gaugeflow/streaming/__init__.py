@@ -2,6 +2,6 @@
 
 The service revises readings weeks later, so no row may be dropped as late and no result is ever
 final. That rules out event-time watermarks, and with them Spark's streaming deduplication, session
-windows and stream-to-stream joins. These jobs keep the current readings in a table instead, merge
-each batch into it by a rule that ignores order and repetition, and recompute what it touched.
+windows and stream-to-stream joins. These jobs keep the readings in a table instead, resolve them by
+a rule that ignores order and repetition, and recompute only what each batch touched.
 """

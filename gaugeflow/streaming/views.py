@@ -42,7 +42,7 @@ class FlatlineAlerts(ReadingsView):
         """Mark the touched days again, then replace the alerts of their stations."""
         footprint.replace_days(self.marks, flatlines.run_marks(readings))
         alerts = flatlines.alerts_from_marks(footprint.stations_of(self.marks))
-        footprint.replace_stations(self.output, alerts)
+        footprint.replace_onwards(self.output, alerts)
 
 
 class ReportingSessions(ReadingsView):
@@ -57,14 +57,15 @@ class ReportingSessions(ReadingsView):
         super().__init__(spark, root)
         self.max_pause_seconds = max_pause_seconds
         self.pieces = self.weekly_table("daily_pieces", schemas.SESSION, "start_time")
-        self.output = self.weekly_table("sessions", schemas.SESSION, "start_time")
+        # Filed by their end, sessions that can still grow are always in the latest weeks.
+        self.output = self.weekly_table("sessions", schemas.SESSION, "end_time")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Cut the touched days into pieces again, then replace the sessions of their stations."""
         pieces = sessions.daily_pieces(readings, self.max_pause_seconds)
         footprint.replace_days(self.pieces, pieces)
         joined = sessions.join_pieces(footprint.stations_of(self.pieces), self.max_pause_seconds)
-        footprint.replace_stations(self.output, joined)
+        footprint.replace_onwards(self.output, joined, back_seconds=self.max_pause_seconds)
 
 
 class LevelFlowPairs(ReadingsView):

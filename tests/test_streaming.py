@@ -59,6 +59,21 @@ def test_a_late_row_merges_two_sessions(feed):
     assert rows(merged) == [("a", at(-5), at(5), 3)]
 
 
+def test_a_session_that_ended_last_week_is_continued(feed):
+    feed(views.ReportingSessions, delivery(-5000, 1.0), delivery(-1, 1.0))
+    continued = feed(views.ReportingSessions, delivery(0, 1.0))
+    assert rows(continued) == [("a", at(-5000), at(-5000), 1), ("a", at(-1), at(0), 2)]
+
+
+def test_small_batches_are_appended_harmlessly_and_compacted_later(spark, tmp_path):
+    job = views.DailySummary(spark, str(tmp_path))
+    job.apply(deliveries(*(delivery(slot, 0.0, on=0) for slot in range(50))), batch_id=0)
+    for batch_id, value, stored_rows in [(1, 9.0, 51), (1, 9.0, 52), (2, 5.0, 53), (10, 1.0, 50)]:
+        job.apply(deliveries(delivery(0, value, on=batch_id)), batch_id)
+        assert rows(job.output.read(), "max_value", "reading_count") == [(value, 50)]
+        assert job.readings.read().count() == stored_rows
+
+
 def test_a_batch_without_valid_rows_changes_nothing(feed):
     assert feed(views.DailySummary, delivery(None, 1.0)).isEmpty()
 

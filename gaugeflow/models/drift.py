@@ -117,8 +117,11 @@ def _shared_days(daily: DataFrame, pairs: DataFrame) -> DataFrame:
         F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
         for own, other in [("upper", "lower"), ("lower", "upper")]
     ]
-    joined = pairs.join(upper, "upstream_id").join(lower, ["station_id", "date"])
-    return joined.select("date", F.inline(F.array(*both_ways)))
+    return (
+        pairs.join(upper.hint("merge"), "upstream_id")
+        .join(lower.hint("merge"), ["station_id", "date"])
+        .select("date", F.inline(F.array(*both_ways)))
+    )
 
 
 def _fit_ramps(shared_days: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ Both inputs are current readings with a ``quality`` column.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow import scratch
 from gaugeflow.defaults import PER_STATION, SUSPECT
 from gaugeflow.functions.statistics import correlation, varies
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import lookup_join
 
 
 def fit_rating_curves(levels: DataFrame, flows: DataFrame, min_pairs: int = 30) -> DataFrame:
@@ -21,7 +22,9 @@ def fit_rating_curves(levels: DataFrame, flows: DataFrame, min_pairs: int = 30)
         "station_id", "date_time", F.col("value").alias("level")
     )
     paired = _is_usable() & F.isnotnull("level")
-    candidates = flows.join(usable_levels, ["station_id", "date_time"], "left").select(
+    # Deduplication leaves both sides partitioned and sorted for a merge join.
+    joined = flows.join(usable_levels.hint("merge"), ["station_id", "date_time"], "left")
+    candidates = joined.select(
         "station_id",
         "date_time",
         F.when(paired, F.col("level")).alias("level"),
@@ -53,8 +56,9 @@ def provisional_flows(levels: DataFrame, curves: DataFrame) -> DataFrame:
     """
     level = F.col("value")
     log_flow = F.col("log_coefficient") + F.col("exponent") * F.log(level)
+    stored = scratch.checkpoint(curves)
     return (
-        salted_join(levels.where(_is_usable()), curves, PER_STATION, spread_by=["date_time"])
+        lookup_join(levels.where(_is_usable()), stored, PER_STATION, spread_by=["date_time"])
         .where(F.col("date_time") > F.col("published_until"))
         .select(
             "station_id",

@@ -9,7 +9,7 @@ from gaugeflow import scratch
 from gaugeflow.defaults import PER_STATION
 from gaugeflow.operators import days
 from gaugeflow.operators.readings import measured
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import lookup_join
 
 # A quantile sketch is off by at most 1/accuracy of the ranks. A bracket allows five times that.
 _SKETCH_ACCURACY = 10_000
@@ -95,13 +95,13 @@ def robust_limits(
         .agg(F.count("*").alias("total"), F.count("*").alias("kept"))
     )
     sizes = histogram.groupBy("station_id").count()
-    oversized = sizes.where(F.col("count") > max_values_per_task).select("station_id")
+    oversized = scratch.checkpoint(sizes.where(F.col("count") > max_values_per_task))
 
     if oversized.isEmpty():
         clipped = _clip_in_place(histogram, deviations, max_passes)
     else:
         ordinary, large = (
-            salted_join(histogram, oversized, PER_STATION, how, spread_by=["value"])
+            lookup_join(histogram, oversized, PER_STATION, how, spread_by=["value"])
             for how in ("left_anti", "left_semi")
         )
         clipped = _clip_in_place(ordinary, deviations, max_passes).unionByName(
@@ -119,8 +119,8 @@ def robust_limits(
 
 
 def _with_figures(readings: DataFrame, per_station: DataFrame) -> DataFrame:
-    stored = scratch.snapshot(per_station)
-    return salted_join(readings, stored, PER_STATION, spread_by=["date_time"])
+    stored = scratch.checkpoint(per_station)
+    return lookup_join(readings, stored, PER_STATION, spread_by=["date_time"])
 
 
 def _weighted(column: Column) -> Column:
@@ -153,8 +153,8 @@ def _clip_in_place(histogram: DataFrame, deviations: float, passes: int) -> Data
 def _clip_across_tasks(histogram: DataFrame, deviations: float, passes: int) -> DataFrame:
     def attach_mean(rows: DataFrame, name: str, column: Column) -> DataFrame:
         mean = F.try_divide(F.sum(_weighted(column)), F.sum("kept"))
-        means = rows.groupBy("station_id").agg(mean.alias(name))
-        return salted_join(rows, means, PER_STATION, spread_by=["value"])
+        means = scratch.checkpoint(rows.groupBy("station_id").agg(mean.alias(name)))
+        return lookup_join(rows, means, PER_STATION, spread_by=["value"])
 
     kept_before = None
     for _ in range(passes):

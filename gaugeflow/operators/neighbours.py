@@ -11,7 +11,7 @@ from gaugeflow.operators import days, network
 from gaugeflow.operators.days import DAY
 from gaugeflow.operators.flatlines import flatline_episodes
 from gaugeflow.operators.readings import measured
-from gaugeflow.operators.skew import salted_join
+from gaugeflow.operators.skew import fan_out, lookup_join, split_hot_keys_join
 
 _EPISODE = ["station_id", "start_time", "end_time"]
 _HOURS_PER_DAY = SECONDS_PER_DAY // SECONDS_PER_HOUR
@@ -27,11 +27,13 @@ def check_flatlines(
     """
     values = scratch.snapshot(measured(readings).select("station_id", "date_time", "value"))
     episodes = scratch.snapshot(flatline_episodes(values).select(*_EPISODE))
-    watches = scratch.snapshot(
-        salted_join(network.neighbours(stations), episodes, PER_STATION, spread_by=["neighbour_id"])
+    reporting = values.select(F.col("station_id").alias("neighbour_id")).distinct()
+    witnesses = split_hot_keys_join(
+        network.neighbours(stations), reporting, ["neighbour_id"], "semi", spread_by=PER_STATION
     )
+    watches = lookup_join(witnesses, episodes, PER_STATION, spread_by=["neighbour_id"])
     evidence = (
-        _neighbour_ranges(watches, values)
+        _neighbour_ranges(scratch.snapshot(watches), values)
         .where(F.col("readings") >= 2)
         .groupBy(*_EPISODE)
         .agg(F.count("*").alias("neighbour_count"), F.max("range").alias("largest_range"))
@@ -62,7 +64,7 @@ def travel_times(
     """
     day_key = [DAY, "phase"]
     packed = scratch.snapshot(_pack_days(measured(readings), max_lag_seconds))
-    upstream = salted_join(packed, network.declared_links(stations), PER_STATION, spread_by=day_key)
+    upstream = lookup_join(packed, network.declared_links(stations), PER_STATION, spread_by=day_key)
     downstream = packed.select(
         F.col("station_id").alias("downstream_id"),
         *day_key,
@@ -106,8 +108,10 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
     """Count and range of each neighbour's values during each episode that it watches.
 
     Hours wholly inside an episode are answered by hourly summaries, so that single readings are
-    joined only for its first and last hour.
+    joined only for its first and last hour. Spark underestimates exploded rows, so it is told
+    not to broadcast them.
     """
+    watches = fan_out(watches, "neighbour_id", *_EPISODE)
     neighbour_hour = ["neighbour_id", "hour"]
     single = values.select(
         F.col("station_id").alias("neighbour_id"),
@@ -128,7 +132,7 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
 
     at_edges = (
         watches.withColumn("hour", F.explode(F.array_distinct(F.array(first, last))))
-        .join(single, neighbour_hour)
+        .join(single.hint("merge"), neighbour_hour)
         .where(F.col("date_time").between(F.col("start_time"), F.col("end_time")))
         .drop("date_time")
     )
@@ -136,7 +140,7 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
         watches.withColumn(DAY, F.explode(episode_days))
         .withColumn("hour", F.explode(F.sequence(midnight, midnight + _HOURS_PER_DAY - 1)))
         .where((F.col("hour") > first) & (F.col("hour") < last))
-        .join(single.groupBy(*neighbour_hour).agg(*extent), neighbour_hour)
+        .join(single.groupBy(*neighbour_hour).agg(*extent).hint("merge"), neighbour_hour)
         .drop(DAY)
     )
     return (

@@ -94,16 +94,17 @@ def register_faults(stations: DataFrame, readings: DataFrame) -> DataFrame:
     The faults are self_link, unlisted_downstream, no_outlet (it drains into a loop),
     catchment_shrinks (the next gauge downstream drains less land) and unlisted_with_readings.
     """
-    areas = stations.select("station_id", "catchment_km2")
-    links = declared_links(stations).join(areas, "station_id")
-    below = areas.toDF("downstream_id", "area_below").withColumn("is_listed", F.lit(True))
+    links = stations.where(F.col("station_id") != F.col("downstream_id"))
+    below = stations.select(
+        F.col("station_id").alias("downstream_id"), F.struct("catchment_km2").alias("below")
+    )
     linked = split_hot_keys_join(links, below, ["downstream_id"], "left", spread_by=["station_id"])
     reporting = readings.select("station_id").dropna().distinct()
     faulty = {
         "self_link": stations.where(F.col("station_id") == F.col("downstream_id")),
-        "unlisted_downstream": linked.where(F.isnull("is_listed")),
+        "unlisted_downstream": linked.where(F.isnull("below")),
         "no_outlet": _follow_to_end(stations).where(~F.col("drains")),
-        "catchment_shrinks": linked.where(F.col("area_below") < F.col("catchment_km2")),
+        "catchment_shrinks": linked.where(F.col("below.catchment_km2") < F.col("catchment_km2")),
         "unlisted_with_readings": reporting.join(stations, "station_id", "left_anti"),
     }
     found = (rows.select("station_id", F.lit(name).alias("fault")) for name, rows in faulty.items())

@@ -1,4 +1,8 @@
-"""Keep one busy key from becoming one long task."""
+"""Joins in which one busy key does not become one long task.
+
+They also decide what is broadcast. Left to itself Spark goes by file sizes, and readings compress
+so well that a file under its threshold can expand to gigabytes.
+"""
 
 from collections.abc import Sequence
 
@@ -11,12 +15,19 @@ _SALT = "_salt"
 _WAYS = "_ways"
 _SALT_WAYS = 16
 
+_MAX_BROADCAST_ROWS = 100_000
+
 # This bounds the list of hot keys that is broadcast. A key that misses the list has under a
 # ten-thousandth of the rows, and is joined whole.
 _MAX_SPLIT_KEYS = 10_000
 
 
-def salted_join(
+def broadcast_if_short(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Mark a join side of known length to be broadcast, or else to be shuffled."""
+    return lookup.hint("broadcast" if row_count <= _MAX_BROADCAST_ROWS else "merge")
+
+
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
@@ -26,11 +37,13 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a much smaller ``lookup``.
 
-    Every key's rows are dealt to several tasks by a hash of ``spread_by``, which a retried task
-    repeats exactly, and each task gets a copy of the key's lookup rows. Both sides are shuffled
-    on the salt, so adaptive execution can split a share that is still too large, or broadcast
-    the lookup once it has measured it. ``how`` is an inner, left, semi or anti join.
+    The lookup is counted first, so it should be cheap to read, and is broadcast if it is short.
+    Otherwise every key's rows are dealt to several tasks by a hash of ``spread_by``, which a
+    retried task repeats exactly, and each task gets a copy of the key's lookup rows. Adaptive
+    execution splits a share that is still too large. ``how`` is inner, left, semi or anti.
     """
+    if lookup.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
     return _join_in_shares(rows, lookup, on, how, spread_by, F.lit(_SALT_WAYS))
 
 
@@ -43,7 +56,7 @@ def split_hot_keys_join(
     spread_by: Sequence[str],
     rows_per_share: int = 10_000,
 ) -> DataFrame:
-    """Like ``salted_join``, for an ``other`` side that is too large to copy as a whole.
+    """Like ``lookup_join``, for an ``other`` side that is too large to copy as a whole.
 
     The keys of ``rows`` are counted first, so it should be cheap to read. Only keys with more than
     ``rows_per_share`` rows are split, each into as many shares as it needs and there are tasks for.
@@ -51,7 +64,7 @@ def split_hot_keys_join(
     shares = F.least(F.ceil(F.count("*") / rows_per_share), F.lit(_SALT_WAYS * _task_count(rows)))
     hot = rows.groupBy(*on).agg(shares.cast("int").alias(_WAYS)).where(F.col(_WAYS) > 1)
     if hot.isEmpty():
-        return rows.join(other, list(on), how)
+        return rows.join(other.hint("merge"), list(on), how)
     busiest = F.broadcast(scratch.checkpoint(hot.orderBy(F.desc(_WAYS)).limit(_MAX_SPLIT_KEYS)))
     rows, other = (side.join(busiest, list(on), "left") for side in (rows, other))
     return _join_in_shares(rows, other, on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
@@ -81,4 +94,4 @@ def _join_in_shares(
 ) -> DataFrame:
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*on, _SALT], how).drop(_SALT, _WAYS)
+    return dealt.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT, _WAYS)

@@ -6,10 +6,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import merge
+from gaugeflow.operators import merge, skew
 from gaugeflow.operators.flatlines import flatline_alerts
 from gaugeflow.operators.gaps import fill_short_gaps, nearest_observations
-from gaugeflow.operators.skew import salted_join, split_hot_keys_join
+from gaugeflow.operators.skew import lookup_join, split_hot_keys_join
 from gaugeflow.queries import alerts, cleaning, landing, loading, revisions, rivers, summaries
 from gaugeflow.sources.tables import Table
 from tests.builders import frame, rows, series
@@ -84,8 +84,9 @@ def test_one_station_is_spread_over_many_tasks(operator):
     assert largest_share(operator(series({slot / 10: 2.5 for slot in range(40_000)}))) < 0.25
 
 
-@pytest.mark.parametrize("join", [salted_join, partial(split_hot_keys_join, rows_per_share=50)])
-def test_joins_spread_a_dominant_key_and_lose_nothing(join):
+@pytest.mark.parametrize("join", [lookup_join, partial(split_hot_keys_join, rows_per_share=50)])
+def test_joins_spread_a_dominant_key_and_lose_nothing(join, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 2)
     readings = series([1.0] * 2000).union(series([1.0], "rare")).union(series([1.0], "unmatched"))
     lookup = frame([("a", 7), ("a", 8), ("rare", 9)], "station_id string, limit int")
     joined = join(readings, lookup, ["station_id"], "left", spread_by=["date_time"])
@@ -93,6 +94,21 @@ def test_joins_spread_a_dominant_key_and_lose_nothing(join):
     assert rows(joined) == rows(readings.join(lookup, "station_id", "left"))
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(100_000, True), (100_001, False)])
+def test_a_lookup_is_broadcast_by_its_row_count(spark, configure, plan, length, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    joined = lookup_join(spark.range(9), spark.range(length), ["id"], spread_by=["id"])
+    assert ("Broadcast" in plan(joined)) == is_broadcast
+
+
+def test_exploded_episodes_are_not_broadcast_on_the_size_of_their_files(
+    spark, odd_data, configure, plan
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    steps = plan(alerts.flatline_neighbour_check(spark, odd_data))
+    assert not re.search("BroadcastHashJoin.*hour", steps)
+
+
 def test_the_first_upsert_into_a_table_needs_no_join(spark, tmp_path, plan):
     table = Table(spark, f"{tmp_path}/new", "station_id string, date_time timestamp, value double")
     merged = merge.upsert(table.read(), series([1.0]).repartition(2), ["station_id", "date_time"])

@@ -41,9 +41,17 @@ def discover_measures(
     first_station = F.get(documents.raw_items("body"), 0)
     measures = documents.decode_each(station["measures"], documents.MEASURE)
     status = documents.decode(F.get(station["status"], 0), documents.STATUS)
+    station_fields = {
+        "label": station["label"],
+        "river_name": station["riverName"],
+        "date_open": station["dateOpened"],
+        "status": given(status["label"]),
+        "station_url": given(station["@id"]),
+    }
     return (
         station_documents.withColumn("station", documents.decode(first_station, documents.STATION))
-        .select("doc_id", station, F.posexplode(measures).alias("measure_index", "measure"))
+        .withColumns(station_fields)
+        .select("doc_id", *station_fields, F.posexplode(measures).alias("measure_index", "measure"))
         .where(measure["parameter"].isin(list(parameters)))
         .select(
             *LISTING,
@@ -52,11 +60,7 @@ def discover_measures(
             given(measure["unitName"], "unknown").alias("unit"),
             given(measure["period"], "unknown").alias("period"),
             given(measure["@id"]).alias("measure_url"),
-            station["label"].alias("label"),
-            station["riverName"].alias("river_name"),
-            station["dateOpened"].alias("date_open"),
-            given(status["label"]).alias("status"),
-            given(station["@id"]).alias("station_url"),
+            *station_fields,
         )
     )
 

@@ -33,9 +33,15 @@ def _facts(readings: str) -> str:
 
 DISCOVER_MEASURES = f"""
 WITH stations AS (SELECT doc_id, ({ITEMS_OF_BODY})[1] AS station FROM station_documents),
-listings AS (SELECT *, json_extract(station, '$.measures[*]') AS measures FROM stations),
+listings AS (
+    SELECT doc_id, json_extract(station, '$.measures[*]') AS measures,
+           station ->> '$.label' AS label, station ->> '$.riverName' AS river_name,
+           station ->> '$.dateOpened' AS date_open,
+           coalesce(station ->> '$.status[0].label', '') AS status,
+           coalesce(station ->> '$."@id"', '') AS station_url
+    FROM stations),
 listed AS (
-    SELECT doc_id, station, unnest(measures) AS measure,
+    SELECT * EXCLUDE (measures), unnest(measures) AS measure,
            (generate_subscripts(measures, 1) - 1)::INT AS measure_index
     FROM listings)
 SELECT doc_id, measure_index, measure ->> '$.parameter' AS parameter,
@@ -43,10 +49,7 @@ SELECT doc_id, measure_index, measure ->> '$.parameter' AS parameter,
        coalesce(measure ->> '$.unitName', 'unknown') AS unit,
        coalesce(measure ->> '$.period', 'unknown') AS period,
        coalesce(measure ->> '$."@id"', '') AS measure_url,
-       station ->> '$.label' AS label, station ->> '$.riverName' AS river_name,
-       station ->> '$.dateOpened' AS date_open,
-       coalesce(station ->> '$.status[0].label', '') AS status,
-       coalesce(station ->> '$."@id"', '') AS station_url
+       label, river_name, date_open, status, station_url
 FROM listed WHERE (measure ->> '$.parameter') IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')
 """
 

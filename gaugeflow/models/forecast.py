@@ -29,6 +29,9 @@ _HISTORY_SECONDS = 2 * SECONDS_PER_HOUR
 # A river does not leave its trend by more metres than this from one reading to the next.
 _LARGEST_SURGE = 0.2
 
+# A change of more metres than this is a logger's error code, which would swamp a least-squares fit.
+_LARGEST_CHANGE = 3.0
+
 
 @dataclass(frozen=True)
 class ForecastModel:
@@ -44,12 +47,11 @@ class ForecastModel:
         the model repeats the present level.
         """
         terms = [*map(F.col, FEATURES), F.col("actual") - F.col("value")]
-        sums = training.dropna(subset="actual").select(
-            *(F.sum(F.col(feature) * term) for feature in FEATURES for term in terms)
+        plausible = F.greatest(*map(F.abs, terms)) <= _LARGEST_CHANGE
+        sums = training.where(F.isnotnull("actual") & plausible).select(
+            *(F.zeroifnull(F.sum(F.col(feature) * term)) for feature in FEATURES for term in terms)
         )
-        equations = np.array(sums.first(), dtype=float).reshape(len(FEATURES), len(terms))
-        if not np.isfinite(equations).all():
-            return cls((0.0,) * len(FEATURES))
+        equations = np.reshape(list(sums.first()), (len(FEATURES), len(terms)))
         weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0]
         return cls(tuple(weights.tolist()))
 

@@ -98,6 +98,13 @@ def test_forecasts_do_not_depend_on_later_readings():
     assert first[0] == pytest.approx(second[0])
 
 
+def test_error_codes_in_the_training_period_do_not_spoil_the_forecast():
+    levels = {slot: math.sin(slot / 20) for slot in range(960)} | {100: -9999.0, 333: -9999.0}
+    result = forecast.backtest(series(levels)).toArrow().to_pandas()
+    error, naive = (np.linalg.norm(result[name] - result.actual) for name in ("forecast", "value"))
+    assert error <= 0.5 * naive
+
+
 def test_without_training_data_the_forecast_is_the_present_level():
     assert rows(forecast.backtest(series([1.0, 2.0, 3.0, 4.0, 5.0]))) == [("a", at(0), 1, 5, 1)]
 

@@ -10,8 +10,8 @@ PER_SENSOR = ("station_id", "measure_id")
 # Gauges report every quarter hour.
 CADENCE_SECONDS = 900
 
-# A straight line is an honest estimate for four missing readings, whose measured
-# neighbours are five intervals apart. Any longer and it could cut through a flood peak.
+# Up to four missing readings are filled, so their measured neighbours may be five intervals apart.
+# Interpolating any further could flatten a flood peak.
 MAX_FILL_SECONDS = 5 * CADENCE_SECONDS
 
 # Six hours of identical readings suggest a stuck sensor.

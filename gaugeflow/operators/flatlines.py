@@ -1,4 +1,4 @@
-"""Detect stuck sensors: rows keep arriving, but they all carry the same value.
+"""Detect stuck sensors by their long runs of one value.
 
 Readings are counted rather than hours, so a run continues across nulls and outages of any length.
 Runs are first measured inside each station-day (``run_marks``). Only the seams between days, at

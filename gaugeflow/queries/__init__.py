@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs and operators over a folder of input tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. One that needs to store
+Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that needs to store
 tables does so in a new scratch folder, and returns them as read back. ``sources.datasets`` lists
 the input tables.
 

@@ -2,56 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow import scratch
 from gaugeflow.defaults import PER_SENSOR
 from gaugeflow.operators import anomalies, flatlines, neighbours
 from gaugeflow.operators.dedup import current_values
+from gaugeflow.queries.inputs import current_levels, empty_store
 from gaugeflow.sources.datasets import load
-from gaugeflow.sources.store import Store
 
 
 def flatline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an alert for every reading that ends 24 equal values."""
-    table = Store(spark, scratch.new_folder(spark)).alerts
-    table.overwrite(flatlines.flatline_alerts(_levels(spark, data_dir)))
+    table = empty_store(spark).alerts
+    table.overwrite(flatlines.flatline_alerts(current_levels(spark, data_dir)))
     return table.read()
 
 
 def alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat-line alerts condensed by station and stuck value."""
-    return flatlines.group_alerts(flatlines.flatline_alerts(_levels(spark, data_dir)))
+    return flatlines.group_alerts(flatlines.flatline_alerts(current_levels(spark, data_dir)))
 
 
 def first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest flat-line alert of any station."""
-    return flatlines.first_alert(flatlines.flatline_alerts(_levels(spark, data_dir)))
+    return flatlines.first_alert(flatlines.flatline_alerts(current_levels(spark, data_dir)))
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all stations read in the seven hours up to the earliest flat-line alert."""
-    levels = _levels(spark, data_dir)
+    levels = current_levels(spark, data_dir)
     return flatlines.alert_context(levels, flatlines.flatline_alerts(levels))
 
 
 def flatline_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each spell in which a sensor was stuck."""
-    return flatlines.flatline_episodes(_levels(spark, data_dir))
+    return flatlines.flatline_episodes(current_levels(spark, data_dir))
 
 
 def flatline_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each flat line was a stuck sensor or a calm river, going by the adjacent gauges."""
     stations = load(spark, data_dir, "gauge_stations")
-    return neighbours.check_flatlines(_levels(spark, data_dir), stations)
+    return neighbours.check_flatlines(current_levels(spark, data_dir), stations)
 
 
 def spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings that jump away from both their neighbours in time."""
-    return anomalies.spike_alerts(_levels(spark, data_dir))
+    return anomalies.spike_alerts(current_levels(spark, data_dir))
 
 
 def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a station sent under half as many values as in the week before."""
-    return anomalies.volume_alerts(_levels(spark, data_dir))
+    return anomalies.volume_alerts(current_levels(spark, data_dir))
 
 
 def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,3 @@ def sensor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For stations with several level sensors, how far apart they were each day."""
     per_sensor = current_values(load(spark, data_dir, "level_readings"), series=PER_SENSOR)
     return anomalies.sensor_disagreement(per_sensor)
-
-
-def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_values(load(spark, data_dir, "level_readings"))

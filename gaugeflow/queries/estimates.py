@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.models import drift, forecast, rating, regimes, suspects
-from gaugeflow.operators.dedup import current_values
 from gaugeflow.operators.hydrology import daily_flows
+from gaugeflow.queries.inputs import current_flows, current_levels
 from gaugeflow.sources.datasets import load
 
 
@@ -27,7 +27,7 @@ def suspect_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-ahead forecasts for the last three days, beside the levels that really followed."""
-    return forecast.backtest(current_values(load(spark, data_dir, "level_readings")))
+    return forecast.backtest(current_levels(spark, data_dir))
 
 
 def flow_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,9 @@ def flow_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each level gauge is slowly drifting away from the gauges near it."""
-    levels = current_values(load(spark, data_dir, "level_readings"), "quality")
+    levels = current_levels(spark, data_dir, "quality")
     return drift.detect_drift(levels, load(spark, data_dir, "gauge_stations"))
 
 
 def _levels_and_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        current_values(load(spark, data_dir, "level_readings"), "quality"),
-        current_values(load(spark, data_dir, "flow_readings"), "quality"),
-    )
+    return current_levels(spark, data_dir, "quality"), current_flows(spark, data_dir, "quality")

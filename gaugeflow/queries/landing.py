@@ -8,18 +8,11 @@ from gaugeflow.functions.text import body_digest
 from gaugeflow.operators import payloads
 from gaugeflow.operators.readings import split_valid, typed_items
 from gaugeflow.operators.summaries import daily_profile
+from gaugeflow.queries.inputs import landed_store
 from gaugeflow.sources.datasets import load
-from gaugeflow.sources.store import Store
 from gaugeflow.sources.tables import PartitionedTable, by_column
 
 
-def landed_store(spark: SparkSession, data_dir: str) -> Store:
-    """A new store in which every recorded payload has been landed, and nothing else done."""
-    store = Store(spark, scratch.new_folder(spark))
-    store.bronze.backfill(load(spark, data_dir, "bronze_payloads"))
-    return store
-
-
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every payload as a typed reading, traceable to its file and position."""
     return _items(spark, data_dir).select(

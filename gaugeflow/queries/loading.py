@@ -17,7 +17,7 @@ from gaugeflow.plans import nightly
 from gaugeflow.plans.incremental import IncrementalSummary
 from gaugeflow.plans.ingest import ingest
 from gaugeflow.plans.recovery import repeated_upsert_drill, restart_drill
-from gaugeflow.queries.landing import landed_store
+from gaugeflow.queries.inputs import all_deliveries, empty_store, landed_store
 from gaugeflow.sources.datasets import load
 from gaugeflow.sources.service import RecordedService
 from gaugeflow.sources.store import Store
@@ -94,7 +94,7 @@ def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored watermark to the latest valid level reading, and return the document."""
-    watermark = Store(spark, scratch.new_folder(spark)).watermark
+    watermark = empty_store(spark).watermark
     watermark.seed(_watermark(spark, data_dir))
     newest = watermarks.latest_time(load(spark, data_dir, "level_readings").where(has_key()))
     if newest is not None:
@@ -104,9 +104,8 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a watermark and a next fetch date for every level and flow measure."""
-    levels, flows = (load(spark, data_dir, name) for name in ("level_readings", "flow_readings"))
-    table = Store(spark, scratch.new_folder(spark)).measure_watermarks
-    table.overwrite(watermarks.measure_watermarks(levels.unionByName(flows)))
+    table = empty_store(spark).measure_watermarks
+    table.overwrite(watermarks.measure_watermarks(all_deliveries(spark, data_dir)))
     return table.read()
 
 
@@ -115,7 +114,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A blocked night fails that load before it writes silver or moves the watermark.
     """
-    store = Store(spark, scratch.new_folder(spark))
+    store = empty_store(spark)
     gated = nightly.Settings(gate=Expectations())
     with suppress(nightly.BatchBlocked):
         nightly.load_deliveries(store, load(spark, data_dir, "level_readings"), gated)
@@ -157,7 +156,7 @@ def _watermark(spark: SparkSession, data_dir: str) -> datetime:
 
 def _ready_to_fetch(spark: SparkSession, data_dir: str) -> tuple[Store, RecordedService, DataFrame]:
     """A new store with a seeded watermark, the recorded service and the measures to ask it for."""
-    store = Store(spark, scratch.new_folder(spark))
+    store = empty_store(spark)
     store.watermark.seed(_watermark(spark, data_dir))
     service = RecordedService(load(spark, data_dir, "feed_responses"))
     return store, service, load(spark, data_dir, "ingest_measures")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import revisions
+from gaugeflow.queries.inputs import all_deliveries
 from gaugeflow.sources.datasets import load
 
 
@@ -29,15 +30,9 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days levels and flows take to be published."""
-    return revisions.publication_lag(_levels_and_flows(spark, data_dir))
+    return revisions.publication_lag(all_deliveries(spark, data_dir))
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late and revised readings each length of refetch window would have missed."""
-    return revisions.lookback_coverage(_levels_and_flows(spark, data_dir))
-
-
-def _levels_and_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revisions.stack_kinds(
-        level=load(spark, data_dir, "level_readings"), flow=load(spark, data_dir, "flow_readings")
-    )
+    return revisions.lookback_coverage(all_deliveries(spark, data_dir))

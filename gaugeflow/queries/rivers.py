@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import hydrology, neighbours, network
-from gaugeflow.operators.dedup import current_values
 from gaugeflow.operators.pairing import pair_as_of
 from gaugeflow.operators.readings import unsuspected
+from gaugeflow.queries.inputs import current_flows, current_levels
 from gaugeflow.sources.datasets import load
 
 
@@ -32,19 +32,19 @@ def low_flow_minima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate spells in each station's top tenth of verified levels, with their peaks."""
-    levels = current_values(load(spark, data_dir, "level_readings"), "quality")
+    levels = current_levels(spark, data_dir, "quality")
     return hydrology.high_water_events(levels)
 
 
 def level_flow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow with the level last measured at its station within the hour before."""
-    levels = current_values(load(spark, data_dir, "level_readings"))
-    return pair_as_of(levels, current_values(load(spark, data_dir, "flow_readings")))
+    levels = current_levels(spark, data_dir)
+    return pair_as_of(levels, current_flows(spark, data_dir))
 
 
 def upstream_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a flood wave takes from each gauge to the next one downstream."""
-    levels = unsuspected(current_values(load(spark, data_dir, "level_readings"), "quality"))
+    levels = unsuspected(current_levels(spark, data_dir, "quality"))
     return neighbours.travel_times(levels, load(spark, data_dir, "gauge_stations"))
 
 

@@ -2,33 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow import scratch
 from gaugeflow.defaults import PER_SENSOR
 from gaugeflow.operators import distributions, summaries
 from gaugeflow.operators.dedup import current_values
 from gaugeflow.operators.gaps import fill_short_gaps
+from gaugeflow.queries.inputs import all_deliveries, current_levels, empty_store
 from gaugeflow.sources.datasets import load
-from gaugeflow.sources.store import Store
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each station's daily level statistics and completeness, after cleaning."""
-    silver = fill_short_gaps(current_values(load(spark, data_dir, "level_readings")))
-    table = Store(spark, scratch.new_folder(spark)).summary
+    silver = fill_short_gaps(current_levels(spark, data_dir))
+    table = empty_store(spark).summary
     table.overwrite(summaries.daily_summary(silver))
     return table.read()
 
 
 def daily_summary_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of levels and flows together, with each sensor as a series of its own."""
-    levels, flows = (load(spark, data_dir, name) for name in ("level_readings", "flow_readings"))
-    current = current_values(levels.unionByName(flows), series=PER_SENSOR)
+    current = current_values(all_deliveries(spark, data_dir), series=PER_SENSOR)
     return summaries.daily_summary(fill_short_gaps(current, PER_SENSOR), PER_SENSOR)
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's coverage per month, including the days on which it sent nothing."""
-    return summaries.monthly_completeness(current_values(load(spark, data_dir, "level_readings")))
+    return summaries.monthly_completeness(current_levels(spark, data_dir))
 
 
 def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +41,9 @@ def approx_overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's low, typical and high levels, from a quantile sketch."""
-    return distributions.approx_percentiles(current_values(load(spark, data_dir, "level_readings")))
+    return distributions.approx_percentiles(current_levels(spark, data_dir))
 
 
 def robust_level_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usual range of levels, once outliers have been clipped."""
-    return distributions.robust_limits(current_values(load(spark, data_dir, "level_readings")))
+    return distributions.robust_limits(current_levels(spark, data_dir))

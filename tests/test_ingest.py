@@ -7,6 +7,7 @@ from urllib.response import addinfourl
 
 import pytest
 
+from gaugeflow.plans import nightly
 from gaugeflow.plans.ingest import StationFetchFailed, fetch_gauges, ingest
 from gaugeflow.sources import service
 from gaugeflow.sources.service import HttpService
@@ -55,6 +56,14 @@ def test_failures_are_logged_and_the_other_measures_land(spark, tmp_path):
     assert store.watermark.read() == at(0)
 
 
+def test_a_night_on_which_nothing_arrives_warns_and_keeps_the_watermark(spark, tmp_path, caplog):
+    store = Store(spark, str(tmp_path))
+    store.watermark.seed(at(0))
+    nightly.load(store, client(gauge_service), listed("busy", "slow"), night(1))
+    assert "2 requests failed" in caplog.text
+    assert store.watermark.read() == at(0)
+
+
 def test_fetching_needs_a_watermark(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="seed the watermark"):
         ingest(Store(spark, str(tmp_path)), client(gauge_service), listed("idle"), night(1))

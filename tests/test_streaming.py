@@ -114,3 +114,15 @@ def test_silver_survives_a_crash_and_an_old_file_that_arrives_last(spark, tmp_pa
 
     assert rows(job.output.read(), "date_time", "value") == [(at(0), None), (at(1), 2), (at(2), 3)]
     assert rows(job.quarantine.read(), "reason") == [("bad_time",), ("no_station",)]
+
+
+def test_a_polling_job_starts_on_an_empty_folder_and_picks_up_new_nights(spark, tmp_path):
+    (tmp_path / "bronze").mkdir()
+    bronze, job = Bronze(spark, f"{tmp_path}/bronze"), BronzeToSilver(spark, f"{tmp_path}/job")
+    query = job.start(bronze.read_stream(), every="200 milliseconds")
+    try:
+        bronze.land(frame([(body(item(0, 1.5)),)], "body string"), night(1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(job.output.read(), "value", "ingest_date") == [(1.5, night(1))]

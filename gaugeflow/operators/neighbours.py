@@ -59,32 +59,11 @@ def travel_times(
     """For each gauge, the delay at which the next one downstream follows it most closely.
 
     Delays are whole reporting intervals up to ``max_lag_seconds``, and each needs ``min_pairs``
-    readings exactly that far apart. Days of readings are joined once as arrays and the delays are
-    tried afterwards, so that their number does not multiply the shuffle.
+    readings exactly that far apart.
     """
-    day_key = [DAY, "phase"]
-    packed = scratch.snapshot(_pack_days(measured(readings), max_lag_seconds))
-    upstream = lookup_join(packed, network.declared_links(stations), PER_STATION, spread_by=day_key)
-    downstream = packed.select(
-        F.col("station_id").alias("downstream_id"),
-        *day_key,
-        _by_slot(F.col("points")).alias("followers"),
-    )
-    lags = max_lag_seconds // CADENCE_SECONDS + 1
-    pairs = (
-        upstream.join(downstream.hint("merge"), ["downstream_id", *day_key])
-        .select("station_id", "downstream_id", "followers", F.inline("points"))
-        .where(F.col("slot") < SECONDS_PER_DAY // CADENCE_SECONDS)
-        .select(
-            "station_id",
-            "downstream_id",
-            "value",
-            F.posexplode(F.slice("followers", F.col("slot") + 1, lags)).alias("lag", "follower"),
-        )
-        .where(F.col("follower").isNotNull())
-    )
     candidates = (
-        pairs.groupBy("station_id", "downstream_id", "lag")
+        _delayed_pairs(readings, stations, max_lag_seconds)
+        .groupBy("station_id", "downstream_id", "lag")
         .agg(
             correlation("value", "follower").alias("correlation"),
             F.count("*").alias("pair_count"),
@@ -151,6 +130,35 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
+def _delayed_pairs(readings: DataFrame, stations: DataFrame, max_lag_seconds: int) -> DataFrame:
+    """Each ``value`` with the downstream gauge's ``follower`` exactly ``lag`` intervals later.
+
+    Days of readings are joined once as arrays and the delays are tried afterwards, so that their
+    number does not multiply the shuffle.
+    """
+    day_key = [DAY, "phase"]
+    packed = scratch.snapshot(_pack_days(measured(readings), max_lag_seconds))
+    upstream = lookup_join(packed, network.declared_links(stations), PER_STATION, spread_by=day_key)
+    downstream = packed.select(
+        F.col("station_id").alias("downstream_id"),
+        *day_key,
+        _by_slot(F.col("points")).alias("followers"),
+    )
+    lags = max_lag_seconds // CADENCE_SECONDS + 1
+    return (
+        upstream.join(downstream.hint("merge"), ["downstream_id", *day_key])
+        .select("station_id", "downstream_id", "followers", F.inline("points"))
+        .where(F.col("slot") < SECONDS_PER_DAY // CADENCE_SECONDS)
+        .select(
+            "station_id",
+            "downstream_id",
+            "value",
+            F.posexplode(F.slice("followers", F.col("slot") + 1, lags)).alias("lag", "follower"),
+        )
+        .where(F.col("follower").isNotNull())
+    )
+
+
 def _pack_days(readings: DataFrame, ahead_seconds: int) -> DataFrame:
     """One row per station, day and clock ``phase``, with its readings as ordered ``points``.
 

@@ -1,15 +1,20 @@
 """Streaming jobs under late rows, revisions, crashes and restarts."""
 
+import random
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeflow.operators.revisions import stack_kinds
+from gaugeflow.queries import streams_sql
 from gaugeflow.sources.bronze import Bronze
 from gaugeflow.sources.inbox import Inbox
 from gaugeflow.streaming import views
 from gaugeflow.streaming.job import StreamJob
 from gaugeflow.streaming.silver import BronzeToSilver
 from tests.builders import at, body, deliveries, delivery, frame, item, night, rows
+from tests.comparison import assert_matches_sql
 
 
 def crashing(job: StreamJob) -> StreamJob:
@@ -74,6 +79,23 @@ def test_small_batches_are_appended_harmlessly_and_compacted_later(spark, tmp_pa
         assert job.readings.read().count() == stored_rows
 
 
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        pytest.param(views.FlatlineAlerts, streams_sql.STREAM_FLATLINE_ALERTS, id="alerts"),
+        pytest.param(views.ReportingSessions, streams_sql.STREAM_REPORTING_SESSIONS, id="sessions"),
+    ],
+)
+def test_rows_dealt_at_random_to_uneven_batches_end_alike(spark, odd_data, tmp_path, job_type, sql):
+    levels = pq.read_table(f"{odd_data}/level_readings.parquet")
+    dealt = random.Random(0).choices(range(4), weights=[60, 1, 35, 4], k=len(levels))
+    job = job_type(spark, str(tmp_path))
+    for batch_id in range(4):
+        batch = levels.filter([number == batch_id for number in dealt])
+        job.apply(spark.createDataFrame(batch), batch_id)
+    assert_matches_sql(job.output.read(), sql, odd_data)
+
+
 def test_a_batch_without_valid_rows_changes_nothing(feed):
     assert feed(views.DailySummary, delivery(None, 1.0)).isEmpty()
 

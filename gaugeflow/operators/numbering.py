@@ -1,36 +1,61 @@
-"""Dense, repeatable row numbers without sorting a table in one task."""
+"""Row numbers and running totals without sorting a table in one task.
 
-from collections.abc import Sequence
-from itertools import accumulate
+The rows are sorted into ranges and counted within each, and every range is then shifted by the
+totals of those before it. Spark draws range boundaries from a random sample, so the ranges are
+stored before they are measured.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
 
+_RANGE = "_range"
+_OFFSETS = "_offsets"
+
 # monotonically_increasing_id keeps the partition above this bit and a row counter below it.
 _COUNTER_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Put a column ``name`` first that counts the rows from 1 in ``order``, which must be unique.
 
-    The rows are sorted into ranges and counted within each, and every range is then shifted by the
-    sizes of those before it. Only these sizes are collected. Spark draws range boundaries from a
-    random sample, so the ranges are checkpointed before they are measured.
-
-    The result's partitions are themselves in order, so writing it gives ordered files.
+    The result's partitions are themselves in order.
     """
     ranges = scratch.checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id())
+    ).withColumn(_RANGE, F.shiftright(name, _COUNTER_BITS))
+    number = F.col(_OFFSETS)[name] + F.col(name).bitwiseAND(2**_COUNTER_BITS - 1) + 1
+    return _with_offsets(ranges, {name: F.lit(1)}).select(number.alias(name), *rows.columns)
+
+
+def totals_before(
+    rows: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, the sum of an amount over all earlier rows of a unique ``order``."""
+    ranges = scratch.snapshot(
+        rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
     )
-    range_index = F.shiftright(name, _COUNTER_BITS).cast("int")
-    counter = F.col(name).bitwiseAND(2**_COUNTER_BITS - 1)
-
-    sizes = dict(ranges.groupBy(range_index).count().collect())
-    indexes = range(max(sizes, default=0))
-    starts = list(accumulate((sizes.get(index, 0) for index in indexes), initial=1))
-    number = F.get(F.lit(starts), range_index) + counter
-    return ranges.select(number.alias(name), *rows.columns)
+    in_range = Window.partitionBy(_RANGE).orderBy(*order)
+    totals = [
+        (F.col(_OFFSETS)[name] + _sum_before(amount, in_range)).alias(name)
+        for name, amount in amounts.items()
+    ]
+    return _with_offsets(ranges, amounts).select(*rows.columns, *totals)
+
+
+def _with_offsets(ranges: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Join the totals of earlier ranges. That table has one row per shuffle partition."""
+    totals = ranges.groupBy(_RANGE).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
+    earlier = (_sum_before(F.col(name), Window.orderBy(_RANGE)).alias(name) for name in amounts)
+    offsets = totals.select(_RANGE, F.struct(*earlier).alias(_OFFSETS))
+    return ranges.join(F.broadcast(offsets), _RANGE)
+
+
+def _sum_before(amount: Column, window: WindowSpec) -> Column:
+    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))

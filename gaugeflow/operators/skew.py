@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow import scratch
 
+ROWS_PER_SHARE = 10_000
+
 _SALT = "_salt"
 _WAYS = "_ways"
 _SALT_WAYS = 16
@@ -47,6 +49,44 @@ def lookup_join(
     return _join_in_shares(rows, lookup, on, how, spread_by, F.lit(_SALT_WAYS))
 
 
+class HotKeys:
+    """The keys of a table that are too busy for one task. Find them once, for any number of joins.
+
+    A key with more than ``rows_per_share`` rows is split into as many shares as it needs and there
+    are tasks for. If ``rows`` is already aggregated, ``counted`` names its column of row counts.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        rows_per_share: int = ROWS_PER_SHARE,
+        counted: str | None = None,
+    ):
+        size = F.sum(counted) if counted else F.count("*")
+        shares = F.least(F.ceil(size / rows_per_share), F.lit(_SALT_WAYS * task_count(rows)))
+        hot = rows.groupBy(*on).agg(shares.cast("int").alias(_WAYS)).where(F.col(_WAYS) > 1)
+        busiest = scratch.snapshot(hot.orderBy(F.desc(_WAYS)).limit(_MAX_SPLIT_KEYS))
+        self._on = list(on)
+        self._busiest = None if busiest.isEmpty() else F.broadcast(busiest)
+
+    def salted(self, rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
+        """Add a column ``name`` with each row's share of its key, or null if the key is not hot."""
+        if self._busiest is None:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        marked = rows.join(self._busiest, self._on, "left")
+        return marked.withColumn(name, _share(spread_by, F.col(_WAYS))).drop(_WAYS)
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", *, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """Deal each hot key's ``rows`` into shares, and give each share that key's ``other``."""
+        if self._busiest is None:
+            return rows.join(other.hint("merge"), self._on, how)
+        rows, other = (side.join(self._busiest, self._on, "left") for side in (rows, other))
+        return _join_in_shares(rows, other, self._on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
+
+
 def split_hot_keys_join(
     rows: DataFrame,
     other: DataFrame,
@@ -54,20 +94,13 @@ def split_hot_keys_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    rows_per_share: int = 10_000,
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """Like ``lookup_join``, for an ``other`` side that is too large to copy as a whole.
 
-    The keys of ``rows`` are counted first, so it should be cheap to read. Only keys with more than
-    ``rows_per_share`` rows are split, each into as many shares as it needs and there are tasks for.
+    Only ``HotKeys`` are split. The keys of ``rows`` are counted first, so it should be cheap to read.
     """
-    shares = F.least(F.ceil(F.count("*") / rows_per_share), F.lit(_SALT_WAYS * _task_count(rows)))
-    hot = rows.groupBy(*on).agg(shares.cast("int").alias(_WAYS)).where(F.col(_WAYS) > 1)
-    if hot.isEmpty():
-        return rows.join(other.hint("merge"), list(on), how)
-    busiest = F.broadcast(scratch.checkpoint(hot.orderBy(F.desc(_WAYS)).limit(_MAX_SPLIT_KEYS)))
-    rows, other = (side.join(busiest, list(on), "left") for side in (rows, other))
-    return _join_in_shares(rows, other, on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
+    return HotKeys(rows, on, rows_per_share).join(rows, other, how, spread_by=spread_by)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -75,15 +108,20 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes going in, so it would merge them into a few.
     """
-    return rows.repartition(_task_count(rows), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
-def _task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a full-size shuffle has in the session of ``rows``."""
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def _share(spread_by: Sequence[str], ways: Column) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), ways).cast("int")
+
+
 def _join_in_shares(
     rows: DataFrame,
     other: DataFrame,
@@ -92,6 +130,6 @@ def _join_in_shares(
     spread_by: Sequence[str],
     ways: Column,
 ) -> DataFrame:
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
+    dealt = rows.withColumn(_SALT, _share(spread_by, ways))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT, _WAYS)

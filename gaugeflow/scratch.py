@@ -5,8 +5,8 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ from gaugeflow.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a session on one machine may fall back to a temporary folder."""
@@ -57,6 +59,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def workspace() -> Iterator[Stage]:
+    """Yield a function that stages any number of tables, which all go when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping partitions and row order as they are."""
     shared_root(rows.sparkSession)

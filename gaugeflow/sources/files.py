@@ -55,11 +55,16 @@ def any_data_file(spark: SparkSession, folder: str) -> DataFile | None:
     return None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small document as a single file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text as a single file."""
+    write_bytes(spark, path, text.encode())

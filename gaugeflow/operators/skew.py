@@ -53,7 +53,7 @@ class HotKeys:
     """The keys of a table that are too busy for one task. Find them once, for any number of joins.
 
     A key with more than ``rows_per_share`` rows is split into as many shares as it needs and there
-    are tasks for. If ``rows`` is already aggregated, ``counted`` names its column of row counts.
+    are tasks for. If ``rows`` has one row per key, ``counted`` names its column of row counts.
     """
 
     def __init__(
@@ -63,16 +63,22 @@ class HotKeys:
         rows_per_share: int = ROWS_PER_SHARE,
         counted: str | None = None,
     ):
-        size = F.sum(counted) if counted else F.count("*")
-        shares = F.least(F.ceil(size / rows_per_share), F.lit(_SALT_WAYS * task_count(rows)))
-        hot = rows.groupBy(*on).agg(shares.cast("int").alias(_WAYS)).where(F.col(_WAYS) > 1)
-        busiest = scratch.snapshot(hot.orderBy(F.desc(_WAYS)).limit(_MAX_SPLIT_KEYS))
-        self._on = list(on)
-        self._busiest = None if busiest.isEmpty() else F.broadcast(busiest)
+        sizes = rows if counted else rows.groupBy(*on).agg(F.count("*").alias(_WAYS))
+        needed = F.ceil(F.col(counted or _WAYS) / rows_per_share)
+        ways = F.least(needed, F.lit(_SALT_WAYS * task_count(rows))).cast("int").alias(_WAYS)
+        hot = sizes.select(*on, ways).where(F.col(_WAYS) > 1)
+        self._on, self._busiest = list(on), None
+        if not hot.isEmpty():
+            busiest = hot.orderBy(F.desc(_WAYS)).limit(_MAX_SPLIT_KEYS)
+            self._busiest = F.broadcast(scratch.snapshot(busiest))
+
+    def __bool__(self) -> bool:
+        """Whether any key is hot."""
+        return self._busiest is not None
 
     def salted(self, rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
         """Add a column ``name`` with each row's share of its key, or null if the key is not hot."""
-        if self._busiest is None:
+        if not self:
             return rows.withColumn(name, F.lit(None).cast("int"))
         marked = rows.join(self._busiest, self._on, "left")
         return marked.withColumn(name, _share(spread_by, F.col(_WAYS))).drop(_WAYS)
@@ -81,7 +87,7 @@ class HotKeys:
         self, rows: DataFrame, other: DataFrame, how: str = "inner", *, spread_by: Sequence[str]
     ) -> DataFrame:
         """Deal each hot key's ``rows`` into shares, and give each share that key's ``other``."""
-        if self._busiest is None:
+        if not self:
             return rows.join(other.hint("merge"), self._on, how)
         rows, other = (side.join(self._busiest, self._on, "left") for side in (rows, other))
         return _join_in_shares(rows, other, self._on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))

@@ -1,12 +1,13 @@
 """Running numpy code over Arrow batches in tasks, in slices of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from gaugeflow.operators.skew import fan_out
 from gaugeflow.shipping import ship_package
 
 # Work arrays are several times the size of their text. At this size they stay in the CPU's cache.
@@ -32,6 +33,33 @@ def map_texts(
     return map_batches(rows, run, f"{carried.toDDL()}, {columns}")
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Call ``compute`` with many whole groups at once, and the offsets between them.
+
+    This costs far less than a call per group where most groups are tiny. Keys must not be null, and
+    the caller must have bounded the size of a group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            held = pa.concat_batches([*unfinished, batch])
+            changes = [np.asarray(pc.not_equal(held[key][1:], held[key][:-1])) for key in keys]
+            offsets = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+            if offsets[-1]:
+                yield compute(held.slice(0, offsets[-1]), offsets)
+            unfinished = [held.slice(offsets[-1])]
+        for held in unfinished:
+            yield compute(held, np.array([0, len(held)]))
+
+    return map_batches(fan_out(rows, *keys).sortWithinPartitions(*keys), run, schema)
+
+
 def map_batches(
     rows: DataFrame,
     run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -1,17 +1,29 @@
 """Each operator applied, with production settings, to its whole table in a folder of tables."""
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import corpus
+from gaugeflow.llm.batches import map_batches
+from gaugeflow.llm.chunk_dedup import remove_repeated_passages
+from gaugeflow.llm.embedding_dedup import near_duplicate_vectors
 from gaugeflow.llm.exact_dedup import group_copies
 from gaugeflow.llm.html_text import extract_main_text
+from gaugeflow.llm.jaccard_join import near_duplicates
 from gaugeflow.llm.mixing import mix_sources
+from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.personal_data import KINDS, find_personal_data
+from gaugeflow.llm.quality import MIN_SCORE, is_held_out, score_quality
 from gaugeflow.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 4096
 COUNTING_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +33,35 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    documents = corpus.load(spark, data_dir, "documents")
+    return score_quality(documents, training_labels(spark, data_dir)).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages that came before, and their byte spans as ``start:end``."""
+    cleaned = remove_repeated_passages(corpus.load(spark, data_dir, "documents"))
+    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return cleaned.select(
+        "doc_id",
+        "text",
+        F.size("removed").cast("long").alias("n_removed_spans"),
+        "removed_bytes",
+        F.array_join(spans, ",").alias("removed_spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, where five-word shingles have a similarity of 0.8 or more."""
+    return near_duplicates(corpus.load(spark, data_dir, "documents")).drop("identity")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the rules' matches, counted by kind and digested, and all spans as text."""
     found = find_personal_data(corpus.load(spark, data_dir, "documents"))
@@ -49,6 +90,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.drop("identity").withColumnRenamed("digest", "text_sha256")
 
 
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, at a cosine of 0.98 or more."""
+    return near_duplicate_vectors(corpus.load(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_manifest`` of all documents."""
+    return packing_manifest(corpus.load(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2, 3 in turn, up to three passes."""
     return mix_sources(corpus.load(spark, data_dir, "documents")).documents.drop("identity")
@@ -58,3 +109,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length in code points."""
     texts = extract_main_text(corpus.load(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return corpus.load(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with the CRC-32 of its 32-bit ids."""
+    pieces = pack_documents(documents, corpus.tokenizer_file(PACKING_TOKENIZER), CONTEXT_TOKENS)
+    schema = f"{pieces.drop('ids').schema.toDDL()}, ids_crc32 long"
+    return map_batches(pieces, _ids_to_checksums, schema).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def _ids_to_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        checksums = [
+            zlib.crc32(np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4"))
+            for ids, length in zip(batch["ids"].to_pylist(), batch["length"].to_pylist(), strict=True)
+        ]
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))

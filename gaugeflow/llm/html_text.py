@@ -117,9 +117,11 @@ class _Node:
         return self.labelled and not (self.has_landmark and 2 * self.chars > page_chars)
 
     def is_menu(self, threshold: float) -> bool:
-        mostly_links = self.links > 1 and self.link_chars > _MENU_LINK_SHARE * self.chars
-        is_container = self.tag and self.tag not in _PARAGRAPHS
-        return bool(mostly_links and is_container and self.density <= threshold)
+        """A thin container of links. One with a paragraph of its own words is not."""
+        if self.links < 2 or not self.tag or self.tag in _PARAGRAPHS or self.density > threshold:
+            return False
+        has_prose = any(at.tag == "p" and at.link_chars < at.chars for at in self.children)
+        return self.link_chars > _MENU_LINK_SHARE * self.chars and not has_prose
 
 
 def _measure(body: _Node, link_share: float | None) -> None:
@@ -187,7 +189,7 @@ class _TreeBuilder(HTMLParser):
         self._in_link, self._links, self._link_chars = False, 0, 0
 
     def build(self, html: str) -> _Node:
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         self.close()
         self._end_run()
         return self._open[0]

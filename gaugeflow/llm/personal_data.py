@@ -97,22 +97,20 @@ def _matches(documents: DataFrame) -> DataFrame:
 
 
 def _search(text: Column, kind: str) -> Column:
-    gaps = F.split(text, _SHAPES[kind])
-    parts = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(_SHAPES[kind]), 0).alias("value"),
-        gaps.alias("before"),
-        F.filter(gaps, lambda _, index: index > 0).alias("after"),
-    )
-    return F.transform(
-        F.filter(parts, lambda part: part["value"].isNotNull()),
-        lambda part: F.struct(
-            F.lit(kind).alias("kind"),
-            part["value"].alias("value"),
-            F.length(part["before"]).alias("gap"),
-            F.right(part["before"], F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(part["after"], F.lit(_CONTEXT_CHARS)).alias("after"),
-        ),
-    )
+    def with_context(gaps: Column) -> Column:
+        return F.transform(
+            F.regexp_extract_all(text, F.lit(_SHAPES[kind]), 0),
+            lambda value, index: F.struct(
+                F.lit(kind).alias("kind"),
+                value.alias("value"),
+                F.length(gaps[index]).alias("gap"),
+                F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
+                F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+            ),
+        )
+
+    # Passing the gaps through a lambda splits the text once, however often they are referred to.
+    return F.flatten(F.transform(F.array(F.split(text, _SHAPES[kind])), with_context))
 
 
 def _mentions(matches: DataFrame) -> DataFrame:

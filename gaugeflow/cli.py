@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.defaults import CONNECTIONS, PER_SENSOR, PER_STATION, WATER_QUALITY_PARAMETERS
 from gaugeflow.operators.expectations import Expectations
-from gaugeflow.plans import nightly, star
+from gaugeflow.plans import nightly, quarantine, star
+from gaugeflow.plans.settings import Settings
 from gaugeflow.session import build_session
 from gaugeflow.sources.bronze import Bronze
 from gaugeflow.sources.datasets import load
@@ -51,6 +52,12 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     nightly.publish(store, settings)
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recover the quarantined readings that lack only their measure."""
+    store = _store(spark, options)
+    quarantine.replay_quarantine(store, quarantine.logged_lineage(store), _settings(options))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge newly landed files into a silver table."""
     payloads = Bronze(spark, options.bronze).read_stream(options.max_files)
@@ -64,6 +71,14 @@ def _star(spark: SparkSession, options: argparse.Namespace) -> None:
     star.run_etl(Warehouse(spark, options.warehouse), documents, responses, options.parameters)
 
 
+def _fetch_star(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch stations and all their readings, and load the water-quality star schema."""
+    service = HttpService(options.service_url, options.connections)
+    stations = spark.read.text(options.stations).toDF("request_url").where("request_url <> ''")
+    warehouse = Warehouse(spark, options.warehouse)
+    star.run_etl_from_service(warehouse, service, stations, options.parameters)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = options.query(spark, options.data_dir)
@@ -77,9 +92,12 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return Store(spark, options.store, PER_SENSOR if options.per_sensor else PER_STATION)
 
 
-def _settings(options: argparse.Namespace) -> nightly.Settings:
-    return nightly.Settings(
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings(
         gate=Expectations() if options.gate else None,
+        complete_grid=options.grid,
+        episodes=options.episodes,
+        fail_on_new_alerts=options.fail_on_alerts,
         incremental=options.incremental,
         per_measure_watermarks=options.per_sensor,
     )
@@ -113,19 +131,35 @@ def _parser() -> argparse.ArgumentParser:
     option("--store", required=True, help="root folder of the bronze, silver and gold tables")
     option("--per-sensor", action="store_true", help="keep a series and watermark per measure")
     option("--gate", action="store_true", help="fail on a batch with too many missing keys")
-    option("--incremental", action="store_true", help="refresh gold only where silver changed")
+    option("--grid", action="store_true", help="store a null row for each absent quarter hour")
+    option("--episodes", action="store_true", help="store one row per stuck-sensor spell")
+    option("--fail-on-alerts", action="store_true", help="fail once when there are new alerts")
+    option(
+        "--incremental",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="refresh gold only where silver changed",
+    )
+
+    on_service = argparse.ArgumentParser(add_help=False)
+    on_service.add_argument("--service-url", required=True, help="base address, ending in a slash")
+    on_service.add_argument("--connections", type=int, default=CONNECTIONS)
+
+    on_warehouse = argparse.ArgumentParser(add_help=False)
+    option = on_warehouse.add_argument
+    option("--warehouse", required=True, help="root folder of the star schema")
+    option("--parameters", default=WATER_QUALITY_PARAMETERS, help="comma-separated")
 
-    option = command("nightly", _nightly, on_store)
+    option = command("nightly", _nightly, on_store, on_service)
     option("--run-date", required=True, type=date.fromisoformat)
-    option("--service-url", required=True, help="base address, ending in a slash")
     option("--measures", required=True, help="text file with one measure notation per line")
-    option("--connections", type=int, default=CONNECTIONS)
     option("--first-watermark", type=_utc_instant, help="used only if the store has none")
 
     option = command("refine", _refine, on_store)
     option("--run-date", type=date.fromisoformat, help="default: the newest landed night")
 
     command("rebuild", _rebuild, on_store)
+    command("replay", _replay, on_store)
 
     option = command("stream", _stream)
     option("--bronze", required=True, help="folder that holds the ingest_date folders")
@@ -133,10 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help="keep polling at an interval such as '5 minutes'")
     option("--max-files", type=int, help="most files in one batch")
 
-    option = command("star", _star)
+    option = command("star", _star, on_warehouse)
     option("--data-dir", required=True)
-    option("--warehouse", required=True)
-    option("--parameters", default=WATER_QUALITY_PARAMETERS, help="comma-separated")
+
+    option = command("fetch-star", _fetch_star, on_warehouse, on_service)
+    option("--stations", required=True, help="text file with one station address per line")
 
     option = command("query", _query)
     option("query", type=_named_query, help="such as summaries.daily_summary")

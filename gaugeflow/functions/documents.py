@@ -46,7 +46,14 @@ def reading_items(body: Column | str) -> Column:
 
     A single pass is twice as fast, so items are decoded one by one only if some do not fit.
     """
-    return F.coalesce(_items(body, f"struct<{READING}>"), decode_each(raw_items(body), READING))
+
+    def unless_text(raw: Column, typed: Column) -> Column:
+        # A JSON string loses its quotes as a raw item, and could then pass for an object.
+        return F.when(~F.schema_of_variant(typed).eqNullSafe("STRING"), decode(raw, READING))
+
+    typed = F.try_variant_get(F.try_parse_json(body), "$.items", "array<variant>")
+    one_by_one = F.zip_with(raw_items(body), F.coalesce(typed, F.array()), unless_text)
+    return F.coalesce(_items(body, f"struct<{READING}>"), one_by_one)
 
 
 def item_count(body: Column | str) -> Column:
@@ -58,14 +65,18 @@ def _items(body: Column | str, item_type: str) -> Column:
     """A body's items, or null if it is malformed or if any item is not of the given type.
 
     Spark's parser stops after the first value and ignores what follows. The body is therefore
-    framed as the head of a two-element array, in which anything trailing it is an error.
+    framed as the head of a two-element array, in which anything trailing it is an error. The second
+    element holds a hash of the body, which a body that closes the frame by itself cannot contain.
     """
-    framed = F.concat(F.lit('{"frame":['), body, F.lit(",null]}"))
-    parsed = decode(framed, f"frame array<struct<items array<{item_type}>>>, misfit string")
+    seal = F.xxhash64(body).cast("string")
+    framed = F.concat(F.lit('{"frame":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    frame_type = f"array<struct<items array<{item_type}>, seal string>>"
+    parsed = decode(framed, f"frame {frame_type}, misfit string")
 
     def if_sound(document: Column) -> Column:
         frame = document["frame"]
-        return F.when(document["misfit"].isNull() & (F.size(frame) == 2), frame[0]["items"])
+        is_sealed = F.get(frame, 1)["seal"] == seal
+        return F.when(document["misfit"].isNull() & is_sealed, frame[0]["items"])
 
     # Passing the document through a lambda parses it once, however often it is referred to.
     return F.transform(F.array(parsed), if_sound)[0]

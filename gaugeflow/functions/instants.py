@@ -61,6 +61,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
+def start_of_day(day: str) -> Column:
+    """The instant at which a UTC date, given as text, begins."""
+    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

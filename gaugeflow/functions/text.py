@@ -46,5 +46,5 @@ def quality_code(
 
 
 def body_digest(body: Column | str) -> Column:
-    """SHA-256 of a response, ignoring trailing line feeds because landing a body adds one."""
+    """SHA-256 of a response, ignoring trailing line feeds."""
     return F.sha2(F.rtrim(body, F.lit("\n")), 256)

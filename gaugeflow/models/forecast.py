@@ -29,9 +29,6 @@ _HISTORY_SECONDS = 2 * SECONDS_PER_HOUR
 # A river does not leave its trend by more metres than this from one reading to the next.
 _LARGEST_SURGE = 0.2
 
-# A change of more metres than this is a logger's error code, which would swamp a least-squares fit.
-_LARGEST_CHANGE = 3.0
-
 
 @dataclass(frozen=True)
 class ForecastModel:
@@ -40,16 +37,19 @@ class ForecastModel:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "ForecastModel":
-        """Least squares over the rows of ``with_features`` that have an ``actual`` level.
+    def fit(cls, training: DataFrame, half_weight_metres: float = 1.0) -> "ForecastModel":
+        """Weighted least squares over all rows of ``with_features`` that have an ``actual`` level.
 
-        One aggregation gives the normal equations. Without usable rows the weights are zero, and
-        the model repeats the present level.
+        A row's weight falls smoothly with its largest change, and is a half at
+        ``half_weight_metres``. A flood thus counts, while a logger's error code of thousands of
+        metres cannot swamp the fit. One aggregation gives the normal equations. Without usable
+        rows the weights are zero, and the model repeats the present level.
         """
         terms = [*map(F.col, FEATURES), F.col("actual") - F.col("value")]
-        plausible = F.greatest(*map(F.abs, terms)) <= _LARGEST_CHANGE
-        sums = training.where(F.isnotnull("actual") & plausible).select(
-            *(F.zeroifnull(F.sum(F.col(feature) * term)) for feature in FEATURES for term in terms)
+        weight = 1 / (1 + (F.greatest(*map(F.abs, terms)) / half_weight_metres) ** 4)
+        products = (weight * F.col(feature) * term for feature in FEATURES for term in terms)
+        sums = training.where(F.isnotnull("actual")).select(
+            *(F.zeroifnull(F.sum(product)) for product in products)
         )
         equations = np.reshape(list(sums.first()), (len(FEATURES), len(terms)))
         weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0]

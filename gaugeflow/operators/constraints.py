@@ -1,44 +1,61 @@
 """Database constraints for tables kept in files, which cannot enforce them themselves.
 
-Each check gives a DataFrame whose ``violations`` column adds up to the number of violations.
+Each check gives claims: rows that make ``uses`` of a ``key`` and say how many are ``allowed``. Uses
+beyond a key's largest allowance are violations, so one aggregation settles any number of checks.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ANY_NUMBER = 2**62
+
 
 def not_null(table: DataFrame, *columns: str) -> DataFrame:
     """Nulls in any of the columns."""
-    return table.agg(sum(F.count_if(F.isnull(name)) for name in columns).alias("violations"))
+    nulls = sum(F.isnull(name).cast("int") for name in columns)
+    return _claims(table.where(nulls > 0), F.lit(None), nulls, allowed=0)
 
 
 def unique(table: DataFrame, column: str) -> DataFrame:
     """Rows beyond the first with each value. As in SQL, nulls may repeat."""
-    return primary_key(table.where(F.col(column).isNotNull()), column)
+    return primary_key(table.dropna(subset=column), column)
 
 
 def primary_key(table: DataFrame, column: str) -> DataFrame:
     """Rows without a key, and rows beyond the first with each key."""
-    allowed = F.col(column).isNotNull().cast("int")
-    return table.groupBy(column).count().select((F.col("count") - allowed).alias("violations"))
+    return _claims(table, F.col(column), uses=1, allowed=F.isnotnull(column))
 
 
 def foreign_key(table: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Rows whose non-null key is missing from ``parent``. Only distinct keys are joined."""
-    uses = table.dropna(subset=column).groupBy(column).agg(F.count("*").alias("violations"))
-    return uses.join(parent.select(column), column, "left_anti").select("violations")
+    """Rows whose non-null key is missing from ``parent``."""
+    children = _claims(table.dropna(subset=column), F.col(column), uses=1, allowed=0)
+    return children.union(_claims(parent, F.col(column), uses=0, allowed=_ANY_NUMBER))
 
 
-def report(rules: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
-    """One row per ``rule_name`` with the total ``violations`` of its checks, as a single query."""
-    totals = (
-        reduce(DataFrame.union, checks).select(
-            F.lit(name).alias("rule_name"),
-            F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"),
-        )
+def count_violations(rules: Mapping[str, Sequence[DataFrame]]) -> dict[str, int]:
+    """The total violations of each rule's checks."""
+    labelled = (
+        check.withColumns({"rule": F.lit(name), "check": F.lit(number)})
         for name, checks in rules.items()
+        for number, check in enumerate(checks)
+    )
+    totals = (
+        reduce(DataFrame.union, labelled)
+        .groupBy("rule", "check", "key")
+        .agg((F.sum("uses") - F.max("allowed")).alias("excess"))
+        .where(F.col("excess") > 0)
+        .groupBy("rule")
+        .agg(F.sum("excess"))
+    )
+    return dict.fromkeys(rules, 0) | dict(totals.collect())
+
+
+def _claims(table: DataFrame, key: Column, uses: Column | int, allowed: Column | int) -> DataFrame:
+    return table.select(
+        key.cast("string").alias("key"),
+        F.lit(uses).cast("bigint").alias("uses"),
+        F.lit(allowed).cast("bigint").alias("allowed"),
     )
-    return reduce(DataFrame.union, totals)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from gaugeflow.defaults import PER_STATION
 from gaugeflow.operators.readings import has_key
 
-# Newest delivery, then largest value, then smallest quality and measure; nulls always lose.
-_PRECEDENCE = ("ingest_date", "value", "quality", "measure_id")
+# A delivered row before one added to the grid; then the newest delivery, the largest value, and the
+# smallest quality and measure. Nulls always lose.
+_PRECEDENCE = ("is_added", "ingest_date", "value", "quality", "measure_id")
 
 
 def current_readings(deliveries: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:

@@ -1,6 +1,7 @@
 """Percentiles and outlier limits of each station's values, however many one station has."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,6 @@ from gaugeflow.operators.skew import lookup_join
 _SKETCH_ACCURACY = 10_000
 _BRACKET = 5 / _SKETCH_ACCURACY
 
-# Adds to each row of a histogram, under a name, the weighted mean of a column in its station.
-_AttachMean = Callable[[DataFrame, str, Column], DataFrame]
-
 
 def nearest_rank(percent: Column | int, count: Column) -> Column:
     """The rank, from 1, of a percentile among ``count`` values: ceil(percent * count / 100)."""
@@ -76,91 +74,70 @@ def above_percentile(readings: DataFrame, percent: int) -> DataFrame:
     return compared.where(F.col("value") > F.col("threshold"))
 
 
-def robust_limits(
-    readings: DataFrame,
-    deviations: float = 4.0,
-    max_passes: int = 10,
-    max_values_per_task: int = 200_000,
-) -> DataFrame:
+def robust_limits(readings: DataFrame, deviations: float = 4.0, max_passes: int = 10) -> DataFrame:
     """Each station's usual range, found by repeatedly dropping values far from the mean.
 
     A pass drops the values more than ``deviations`` standard deviations from the mean of those
-    still kept. The work is done on a histogram of distinct values, which gauge resolution keeps
-    small, so all passes share one shuffle. A station with more than ``max_values_per_task``
-    distinct values goes through the same passes as distributed aggregations instead.
+    still kept. What is kept is always a range, so each pass is one aggregation of a histogram of
+    distinct values, and only the stations that lost a value in the last pass take part in it.
     """
-    histogram = scratch.snapshot(
-        measured(readings)
-        .groupBy("station_id", "value")
-        .agg(F.count("*").alias("total"), F.count("*").alias("kept"))
-    )
-    sizes = histogram.groupBy("station_id").count()
-    oversized = scratch.checkpoint(sizes.where(F.col("count") > max_values_per_task))
-
-    if oversized.isEmpty():
-        clipped = _clip_in_place(histogram, deviations, max_passes)
-    else:
-        ordinary, large = (
-            lookup_join(histogram, oversized, PER_STATION, how, spread_by=["value"])
-            for how in ("left_anti", "left_semi")
-        )
-        clipped = _clip_in_place(ordinary, deviations, max_passes).unionByName(
-            _clip_across_tasks(large, deviations, max_passes)
+    if deviations < 1:
+        raise ValueError("under one deviation, a pass could drop all of a station's values")
+    value = F.col("value")
+    # The small allowance keeps floating-point noise from dropping a value right on the limit.
+    is_near = F.abs(value - F.col("mean_value")) <= deviations * F.col("deviation") + 1e-9
+    is_kept = value.between(F.col("low_limit"), F.col("high_limit")) & is_near
+
+    with scratch.workspace() as stage:
+        histogram = stage(measured(readings).groupBy("station_id", "value").count())
+
+        def with_figures(figures: DataFrame) -> DataFrame:
+            return lookup_join(histogram, figures, PER_STATION, spread_by=["value"])
+
+        sizes = (F.sum("count").alias(name) for name in ("total", "kept_count"))
+        start = stage(histogram.groupBy("station_id").agg(*sizes, _mode()))
+        unsettled, settled = stage(_describe(with_figures(start))), []
+        for _ in range(max_passes):
+            figures = stage(_describe(with_figures(unsettled).where(is_kept)))
+            settled.append(figures.where(~F.col("shrank")))
+            unsettled = figures.where("shrank")
+            if unsettled.isEmpty():
+                break
+        return scratch.snapshot(
+            reduce(DataFrame.union, settled, unsettled).select(
+                "station_id",
+                "kept_count",
+                (F.col("total") - F.col("kept_count")).alias("dropped_count"),
+                "low_limit",
+                "high_limit",
+                "mean_value",
+            )
         )
 
-    kept_value = F.when(F.col("kept") > 0, F.col("value"))
-    return clipped.groupBy("station_id").agg(
-        F.sum("kept").alias("kept_count"),
-        (F.sum("total") - F.sum("kept")).alias("dropped_count"),
-        F.min(kept_value).alias("low_limit"),
-        F.max(kept_value).alias("high_limit"),
-        F.try_divide(F.sum(_weighted(F.col("value"))), F.sum("kept")).alias("mean_value"),
-    )
-
 
 def _with_figures(readings: DataFrame, per_station: DataFrame) -> DataFrame:
     stored = scratch.checkpoint(per_station)
     return lookup_join(readings, stored, PER_STATION, spread_by=["date_time"])
 
 
-def _weighted(column: Column) -> Column:
-    return F.when(F.col("kept") > 0, F.col("kept") * column)
+def _mode() -> Column:
+    return F.max_by("value", F.struct("count", "value")).alias("mode")
 
 
-def _clip(histogram: DataFrame, deviations: float, attach_mean: _AttachMean) -> DataFrame:
-    """One pass: set ``kept`` to zero for the values too far from their station's mean."""
-    distance = F.abs(F.col("value") - F.col("mean"))
-    centred = attach_mean(histogram, "mean", F.col("value"))
-    spread = attach_mean(centred, "variance", distance * distance)
-    # The small allowance keeps floating-point noise from dropping a value right on the limit.
-    near = distance <= deviations * F.sqrt("variance") + 1e-9
-    kept = F.when(near, F.col("kept")).otherwise(0)
-    return spread.select("station_id", "value", "total", kept.alias("kept"))
-
-
-def _clip_in_place(histogram: DataFrame, deviations: float, passes: int) -> DataFrame:
-    station = Window.partitionBy("station_id")
-
-    def attach_mean(rows: DataFrame, name: str, column: Column) -> DataFrame:
-        mean = F.try_divide(F.sum(_weighted(column)).over(station), F.sum("kept").over(station))
-        return rows.withColumn(name, mean)
+def _describe(histogram: DataFrame) -> DataFrame:
+    """Each station's figures. Moments are taken about its last ``mode``, to keep their precision."""
 
-    for _ in range(passes):
-        histogram = _clip(histogram, deviations, attach_mean)
-    return histogram
+    def mean(column: Column) -> Column:
+        return F.sum(F.col("count") * column) / F.sum("count")
 
-
-def _clip_across_tasks(histogram: DataFrame, deviations: float, passes: int) -> DataFrame:
-    def attach_mean(rows: DataFrame, name: str, column: Column) -> DataFrame:
-        mean = F.try_divide(F.sum(_weighted(column)), F.sum("kept"))
-        means = scratch.checkpoint(rows.groupBy("station_id").agg(mean.alias(name)))
-        return lookup_join(rows, means, PER_STATION, spread_by=["value"])
-
-    kept_before = None
-    for _ in range(passes):
-        histogram = scratch.snapshot(_clip(histogram, deviations, attach_mean))
-        kept = histogram.select(F.sum("kept")).first()[0]
-        if kept == kept_before:
-            break
-        kept_before = kept
-    return histogram
+    offset = F.col("value") - F.col("mode")
+    variance = mean(offset * offset) - mean(offset) ** 2
+    return histogram.groupBy("station_id", "total").agg(
+        (F.sum("count") < F.max("kept_count")).alias("shrank"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        F.sum("count").alias("kept_count"),
+        F.min("value").alias("low_limit"),
+        F.max("value").alias("high_limit"),
+        mean(F.col("value")).alias("mean_value"),
+        _mode(),
+    )

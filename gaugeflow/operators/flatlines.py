@@ -23,24 +23,14 @@ def flatline_alerts(
 
     ``readings`` must hold one row per series and time.
     """
-    return alerts_from_marks(run_marks(readings, series, length), series, length)
+    return alerts_of(whole_runs(run_marks(readings, series, length), series), series, length)
 
 
 def flatline_episodes(
     readings: DataFrame, series: Sequence[str] = PER_STATION, length: int = FLATLINE_READINGS
 ) -> DataFrame:
     """One row per maximal run of at least ``length`` equal values, in place of its many alerts."""
-    return (
-        _join_runs_across_days(run_marks(readings, series, length), series)
-        .where(F.col("whole_run_place") >= length)
-        .groupBy(*series, F.col("whole_run_start").alias("start_time"))
-        .agg(
-            F.max("date_time").alias("end_time"),
-            F.min("date_time").alias("first_alert"),
-            F.min_by("value", "date_time").alias("stuck_value"),
-            F.max("whole_run_place").alias("reading_count"),
-        )
-    )
+    return episodes_of(whole_runs(run_marks(readings, series, length), series), series, length)
 
 
 def run_marks(
@@ -84,18 +74,67 @@ def run_marks(
     )
 
 
-def alerts_from_marks(
-    marks: DataFrame, series: Sequence[str] = PER_STATION, length: int = FLATLINE_READINGS
+def alerts_of(
+    runs: DataFrame, series: Sequence[str] = PER_STATION, length: int = FLATLINE_READINGS
 ) -> DataFrame:
-    """The alerts of every series whose ``run_marks`` are all in ``marks``."""
+    """The alerts in the result of ``whole_runs``."""
     return (
-        _join_runs_across_days(marks, series)
-        .where(F.coalesce("whole_run_place", "place_in_run") >= length)
+        runs.where((F.coalesce("whole_run_place", "place_in_run") >= length) & ~F.isnan("value"))
         .select(*series, "date_time", "value")
         .withColumnsRenamed({"date_time": "window_end", "value": "stuck_value"})
     )
 
 
+def episodes_of(
+    runs: DataFrame, series: Sequence[str] = PER_STATION, length: int = FLATLINE_READINGS
+) -> DataFrame:
+    """The episodes in the result of ``whole_runs``."""
+    return (
+        runs.where((F.col("whole_run_place") >= length) & ~F.isnan("value"))
+        .groupBy(*series, F.col("whole_run_start").alias("start_time"))
+        .agg(
+            F.max("date_time").alias("end_time"),
+            F.min("date_time").alias("first_alert"),
+            F.min_by("value", "date_time").alias("stuck_value"),
+            F.max("whole_run_place").alias("reading_count"),
+        )
+    )
+
+
+def with_episode_start(
+    readings: DataFrame, episodes: DataFrame, series: Sequence[str] = PER_STATION
+) -> DataFrame:
+    """Add ``episode_start`` to each measured reading that lies within one of ``episodes``.
+
+    An episode is set before its readings in each day that it covers, and handed down to them.
+    """
+    covered = F.explode(F.sequence(day_number("start_time"), day_number("end_time")))
+    openings = episodes.select(
+        *series,
+        covered.alias(days.DAY),
+        F.col("start_time").alias("date_time"),
+        F.struct("start_time", "end_time").alias("episode"),
+    )
+    in_day = days.within_day(series).orderBy("date_time", F.isnull("episode"))
+    latest = F.col("latest")
+    is_inside = F.isnotnull("value") & (F.col("date_time") <= latest["end_time"])
+    return (
+        days.with_day(readings)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("latest", days.previous_non_null("episode", in_day))
+        .where(F.isnull("episode"))
+        .select(*readings.columns, F.when(is_inside, latest["start_time"]).alias("episode_start"))
+    )
+
+
+def open_runs(runs: DataFrame) -> DataFrame:
+    """For each day of ``whole_runs``, one mark that can stand for all marks up to that day's end."""
+    length = F.col("whole_run_place").cast("int")
+    return runs.where("ends_day").withColumns(
+        {"place_in_run": length, "place_in_day": length + 1, "run_start": F.col("whole_run_start")}
+    )
+
+
 def group_alerts(alerts: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:
     """One row per series and stuck value. Separate runs at the same value share a row."""
     return alerts.groupBy(*series, "stuck_value").agg(
@@ -128,7 +167,7 @@ def alert_context(
     return context.withColumn("alert_time", alert_time)
 
 
-def _join_runs_across_days(marks: DataFrame, series: Sequence[str]) -> DataFrame:
+def whole_runs(marks: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add each mark's place in its whole run, and that run's start.
 
     The seams of a series share one window, while all other marks stay spread by day. Both columns
@@ -156,4 +195,4 @@ def _join_runs_across_days(marks: DataFrame, series: Sequence[str]) -> DataFrame
             "whole_run_place": F.col("place") - since_run_began(F.col("place") - place_in_run),
             "whole_run_start": since_run_began(F.col("run_start")),
         }
-    ).where(~F.isnan("value"))
+    )

@@ -1,5 +1,6 @@
 """Find and fill holes in a series. Every function expects one row per series and time."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,37 +39,51 @@ def fill_short_gaps(
     it is filled wholly or not at all. No rows are added and no measured value changes.
     """
     placed = days.with_margins(readings, back=max_seconds, ahead=max_seconds)
-    surrounded = days.without_margins(_with_neighbours(placed, series))
+    return days.without_margins(_filled(placed, series, max_seconds))
 
-    width = seconds_between("prev_time", "next_time")
-    progress = seconds_between("prev_time", "date_time") / width
-    on_line = F.col("prev_value") + progress * (F.col("next_value") - F.col("prev_value"))
-    estimate = F.when(F.isnull("value") & (width <= max_seconds), on_line)
-    return surrounded.withColumns(
-        {"value": F.coalesce("value", estimate), "is_imputed": estimate.isNotNull()}
-    ).drop(*NEIGHBOUR_COLUMNS)
+
+def fill_each_night(
+    deliveries: DataFrame,
+    series: Sequence[str] = PER_STATION,
+    max_seconds: int = MAX_FILL_SECONDS,
+) -> DataFrame:
+    """``fill_short_gaps`` within each ``ingest_date``. The result is partitioned by series and day.
+
+    It keeps that day as a column, so that the nights can be compared without another shuffle.
+    """
+    placed = days.with_margins(deliveries, back=max_seconds, ahead=max_seconds)
+    filled = _filled(placed.repartition(*series, DAY), [*series, "ingest_date"], max_seconds)
+    return filled.where(F.col(DAY) == day_number("date_time"))
 
 
 def complete_grid(
     readings: DataFrame,
     series: Sequence[str] = PER_STATION,
     cadence_seconds: int = CADENCE_SECONDS,
+    max_seconds: float = math.inf,
 ) -> DataFrame:
     """Add a null row, flagged ``is_added``, at each expected time that a series has skipped.
 
-    Times are expected from the series' first reading to its last. Readings off the grid stay.
+    Times are expected between consecutive readings at most ``max_seconds`` apart, which must be a
+    day or more. Readings off the grid stay.
     """
+    if max_seconds < SECONDS_PER_DAY:
+        raise ValueError("max_seconds must be at least a day")
+    resumes = F.lead("first").over(Window.partitionBy(*series).orderBy(DAY))
+    until = F.when(seconds_between("last", resumes) <= max_seconds, resumes).otherwise(F.col("last"))
     calendar = (
-        readings.groupBy(*series)
+        days.with_day(readings)
+        .groupBy(*series, DAY)
         .agg(F.min("date_time").alias("first"), F.max("date_time").alias("last"))
-        .withColumn(DAY, F.explode(F.sequence(day_number("first"), day_number("last"))))
+        .withColumn("until", until)
+        .withColumn(DAY, F.explode(F.sequence(DAY, day_number("until"))))
     )
     clock = F.sequence(F.lit(0), F.lit(SECONDS_PER_DAY - 1), F.lit(cadence_seconds))
     expected = (
         fan_out(calendar, *series, DAY)
         .withColumn("clock", F.explode(clock))
         .withColumn("date_time", F.timestamp_seconds(F.col(DAY) * SECONDS_PER_DAY + F.col("clock")))
-        .where(F.col("date_time").between(F.col("first"), F.col("last")))
+        .where((F.col("date_time") > F.col("first")) & (F.col("date_time") < F.col("until")))
         .select(*series, "date_time")
     )
     return (
@@ -104,6 +119,15 @@ def list_gaps(
     )
 
 
+def _filled(placed: DataFrame, series: Sequence[str], max_seconds: int) -> DataFrame:
+    width = seconds_between("prev_time", "next_time")
+    progress = seconds_between("prev_time", "date_time") / width
+    on_line = F.col("prev_value") + progress * (F.col("next_value") - F.col("prev_value"))
+    estimate = F.when(F.isnull("value") & (width <= max_seconds), on_line)
+    filled = {"value": F.coalesce("value", estimate), "is_imputed": estimate.isNotNull()}
+    return _with_neighbours(placed, series).withColumns(filled).drop(*NEIGHBOUR_COLUMNS)
+
+
 def _measured_at() -> Column:
     return F.when(F.col("value").isNotNull(), F.col("date_time"))
 

@@ -6,7 +6,7 @@ The archive statistics work on ``daily_flows``, in which a station has at most o
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.defaults import GOOD, SECONDS_PER_HOUR
@@ -80,6 +80,51 @@ def flood_frequency(
     )
 
 
+def flood_trend(maxima: DataFrame, min_years: int = 5, critical_z: float = 1.96) -> DataFrame:
+    """The Mann-Kendall test and Sen's slope of each station's usable annual maxima.
+
+    Both are defined on all pairs of a station's years. A station has one maximum a year, so those
+    pairs are formed in an array within its row, and are never shuffled.
+    """
+    years, slopes, count = F.col("years"), F.col("slopes"), F.col("year_count")
+
+    def slopes_to(later: Column, index: Column) -> Column:
+        return F.transform(
+            F.slice(years, 1, index),
+            lambda earlier: (later["max_flow"] - earlier["max_flow"])
+            / (later["water_year"] - earlier["water_year"]),
+        )
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def share_of_ties(year: Column) -> Column:
+        tied = F.size(F.filter(years, lambda other: other["max_flow"] == year["max_flow"]))
+        return (tied - 1.0) * (2 * tied + 5)
+
+    kendall_s, z_score = F.col("kendall_s"), F.col("z_score")
+    variance = (count * (count - 1) * (2 * count + 5) - total(F.transform(years, share_of_ties))) / 18
+    middle = [F.get(slopes, F.shiftright(F.size(slopes) - end, 1)) for end in (0, 1)]
+    trend = F.when(z_score > critical_z, "rising").when(z_score < -critical_z, "falling")
+    return (
+        maxima.where("usable")
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("year_count"),
+            F.sort_array(F.collect_list(F.struct("water_year", "max_flow"))).alias("years"),
+        )
+        .where(count >= min_years)
+        .withColumn("slopes", F.sort_array(F.flatten(F.transform(years, slopes_to))))
+        .withColumn("kendall_s", total(F.transform(slopes, lambda x: F.signum(x))).cast("bigint"))
+        .withColumn("slope_per_year", sum(middle) / 2)
+        .withColumn(
+            "z_score", F.zeroifnull(F.try_divide(kendall_s - F.signum(kendall_s), F.sqrt(variance)))
+        )
+        .withColumn("trend", trend.otherwise("none"))
+        .drop("years", "slopes")
+    )
+
+
 def flow_duration_curve(
     flows: DataFrame, percents: Sequence[int] = EXCEEDANCE_PERCENTS
 ) -> DataFrame:

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 
 def upsert(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    insert_only: Sequence[str] = (),
+    stand_in: str | None = None,
 ) -> DataFrame:
     """Replace the rows of ``target`` that ``batch`` matches, add its other rows, keep the rest.
 
     The batch wins even with nulls, except in the ``insert_only`` columns, which keep the value
-    they were first given. Both sides must be unique on ``keys``, so the join cannot be skewed.
+    they were first given. A row whose flag ``stand_in`` is set replaces only another such row. Both
+    sides must be unique on ``keys``, so the join cannot be skewed.
     """
     contents = [name for name in target.columns if name not in keys]
     winner, first = F.coalesce("new", "old"), F.coalesce("old", "new")
+    if stand_in:
+        gives_way = F.col("new")[stand_in] & ~F.col("old")[stand_in].eqNullSafe(True)
+        winner = F.when(gives_way, first).otherwise(winner)
     merged = {name: (first if name in insert_only else winner)[name] for name in contents}
     return _side_by_side(target, batch, keys, contents).withColumns(merged).select(*target.columns)
 

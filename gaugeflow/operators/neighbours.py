@@ -11,11 +11,14 @@ from gaugeflow.operators import days, network
 from gaugeflow.operators.days import DAY
 from gaugeflow.operators.flatlines import flatline_episodes
 from gaugeflow.operators.readings import measured
-from gaugeflow.operators.skew import fan_out, lookup_join, split_hot_keys_join
+from gaugeflow.operators.skew import HotKeys, fan_out, lookup_join, split_hot_keys_join
 
 _EPISODE = ["station_id", "start_time", "end_time"]
 _HOURS_PER_DAY = SECONDS_PER_DAY // SECONDS_PER_HOUR
 
+# A gauge at which many rivers end is compared with this many of them in one task.
+NEIGHBOURS_PER_SHARE = 8
+
 
 def check_flatlines(
     readings: DataFrame, stations: DataFrame, calm_range: float = 0.02
@@ -87,11 +90,11 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
     """Count and range of each neighbour's values during each episode that it watches.
 
     Hours wholly inside an episode are answered by hourly summaries, so that single readings are
-    joined only for its first and last hour. Spark underestimates exploded rows, so it is told
-    not to broadcast them.
+    joined only for its first and last hour.
     """
+    watchers = watches.select("neighbour_id", "station_id").distinct()
+    hubs = HotKeys(watchers, ["neighbour_id"], NEIGHBOURS_PER_SHARE)
     watches = fan_out(watches, "neighbour_id", *_EPISODE)
-    neighbour_hour = ["neighbour_id", "hour"]
     single = values.select(
         F.col("station_id").alias("neighbour_id"),
         slot_number("date_time", SECONDS_PER_HOUR).alias("hour"),
@@ -109,19 +112,22 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
     episode_days = F.sequence(day_number("start_time"), day_number("end_time"))
     midnight = F.col(DAY) * _HOURS_PER_DAY
 
+    def join_hours(hours: DataFrame, figures: DataFrame) -> DataFrame:
+        return hubs.join(hours, figures, spread_by=PER_STATION, also_on=["hour"])
+
+    edge_hours = watches.withColumn("hour", F.explode(F.array_distinct(F.array(first, last))))
     at_edges = (
-        watches.withColumn("hour", F.explode(F.array_distinct(F.array(first, last))))
-        .join(single.hint("merge"), neighbour_hour)
+        join_hours(edge_hours, single)
         .where(F.col("date_time").between(F.col("start_time"), F.col("end_time")))
         .drop("date_time")
     )
-    inside = (
+    inner_hours = (
         watches.withColumn(DAY, F.explode(episode_days))
         .withColumn("hour", F.explode(F.sequence(midnight, midnight + _HOURS_PER_DAY - 1)))
         .where((F.col("hour") > first) & (F.col("hour") < last))
-        .join(single.groupBy(*neighbour_hour).agg(*extent).hint("merge"), neighbour_hour)
         .drop(DAY)
     )
+    inside = join_hours(inner_hours, single.groupBy("neighbour_id", "hour").agg(*extent))
     return (
         at_edges.unionByName(inside)
         .groupBy(*_EPISODE, "neighbour_id")
@@ -138,7 +144,9 @@ def _delayed_pairs(readings: DataFrame, stations: DataFrame, max_lag_seconds: in
     """
     day_key = [DAY, "phase"]
     packed = scratch.snapshot(_pack_days(measured(readings), max_lag_seconds))
-    upstream = lookup_join(packed, network.declared_links(stations), PER_STATION, spread_by=day_key)
+    links = network.declared_links(stations)
+    hubs = HotKeys(links, ["downstream_id"], NEIGHBOURS_PER_SHARE)
+    upstream = lookup_join(packed, links, PER_STATION, spread_by=day_key)
     downstream = packed.select(
         F.col("station_id").alias("downstream_id"),
         *day_key,
@@ -146,7 +154,7 @@ def _delayed_pairs(readings: DataFrame, stations: DataFrame, max_lag_seconds: in
     )
     lags = max_lag_seconds // CADENCE_SECONDS + 1
     return (
-        upstream.join(downstream.hint("merge"), ["downstream_id", *day_key])
+        hubs.join(upstream, downstream, spread_by=PER_STATION, also_on=day_key)
         .select("station_id", "downstream_id", "followers", F.inline("points"))
         .where(F.col("slot") < SECONDS_PER_DAY // CADENCE_SECONDS)
         .select(

@@ -50,12 +50,8 @@ def join_pieces(
     maxima: Sequence[str] = (),
 ) -> DataFrame:
     """Merge a series' disjoint pieces wherever the pause between two is short enough."""
-    window = Window.partitionBy(*series).orderBy("start_time")
-    pause = seconds_between(F.lag("end_time").over(window), "start_time")
-    opening = F.when(pause <= max_pause_seconds, None).otherwise(F.col("start_time"))
     return (
-        pieces.withColumn("opening", opening)
-        .withColumn("start_time", F.max("opening").over(days.so_far(window)))
+        _with_session_starts(pieces, max_pause_seconds, series)
         .groupBy(*series, "start_time")
         .agg(
             F.max("end_time").alias("end_time"),
@@ -63,3 +59,22 @@ def join_pieces(
             *(F.max(name).alias(name) for name in maxima),
         )
     )
+
+
+def sessions_so_far(
+    pieces: DataFrame, max_pause_seconds: int, series: Sequence[str] = PER_STATION
+) -> DataFrame:
+    """For each piece, its session up to the end of that piece, which can stand for those before."""
+    in_session = days.so_far(Window.partitionBy(*series, "start_time").orderBy("end_time"))
+    started = _with_session_starts(pieces, max_pause_seconds, series)
+    return started.withColumn("reading_count", F.sum("reading_count").over(in_session))
+
+
+def _with_session_starts(
+    pieces: DataFrame, max_pause_seconds: int, series: Sequence[str]
+) -> DataFrame:
+    window = Window.partitionBy(*series).orderBy("start_time")
+    pause = seconds_between(F.lag("end_time").over(window), "start_time")
+    opening = F.when(pause <= max_pause_seconds, None).otherwise(F.col("start_time"))
+    marked = pieces.withColumn("opening", opening)
+    return marked.withColumn("start_time", F.max("opening").over(days.so_far(window)))

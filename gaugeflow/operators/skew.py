@@ -84,13 +84,20 @@ class HotKeys:
         return marked.withColumn(name, _share(spread_by, F.col(_WAYS))).drop(_WAYS)
 
     def join(
-        self, rows: DataFrame, other: DataFrame, how: str = "inner", *, spread_by: Sequence[str]
+        self,
+        rows: DataFrame,
+        other: DataFrame,
+        how: str = "inner",
+        *,
+        spread_by: Sequence[str],
+        also_on: Sequence[str] = (),
     ) -> DataFrame:
         """Deal each hot key's ``rows`` into shares, and give each share that key's ``other``."""
+        on = [*self._on, *also_on]
         if not self:
-            return rows.join(other.hint("merge"), self._on, how)
+            return rows.join(other.hint("merge"), on, how)
         rows, other = (side.join(self._busiest, self._on, "left") for side in (rows, other))
-        return _join_in_shares(rows, other, self._on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
+        return _join_in_shares(rows, other, on, how, spread_by, F.coalesce(_WAYS, F.lit(1)))
 
 
 def split_hot_keys_join(

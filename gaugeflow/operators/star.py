@@ -1,22 +1,24 @@
-"""The water-quality star schema: a fact table with a station and a measure dimension.
-
-The functions take stored output of ``clean_measures`` and ``clean_readings``. Surrogate keys are
-looked up once per listed measure, and the readings then join those few narrow columns. One
-station may have been fetched very many times, so joins from the listings split their hot keys.
-"""
+"""The water-quality star schema: a fact table with a station and a measure dimension."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
 from gaugeflow.functions.text import quality_code
-from gaugeflow.operators import constraints
-from gaugeflow.operators.numbering import number_rows
-from gaugeflow.operators.skew import split_hot_keys_join
-from gaugeflow.operators.water_quality import LISTING, MEASURE_FIELDS, STATION_FIELDS, join_listings
+from gaugeflow.operators import constraints, water_quality
+from gaugeflow.operators.numbering import totals_before
+from gaugeflow.operators.skew import HotKeys, lookup_join
+from gaugeflow.operators.water_quality import (
+    LISTING,
+    LISTINGS_PER_SHARE,
+    MEASURE_FIELDS,
+    STATION_FIELDS,
+)
+
+_RESPONSE, _NOTATION = ("response_url",), ("measure_notation",)
 
 NAMED_READINGS = """
     SELECT station_name, parameter, measured_timestamp, measured_value, unit
@@ -39,94 +41,99 @@ class Star(NamedTuple):
             table.createOrReplaceTempView(name)
 
 
-def with_readings(measures: DataFrame, readings: DataFrame) -> DataFrame:
-    """The measures that have at least one reading. Only these enter the dimensions."""
-    answered = readings.select("response_url").distinct()
-    return split_hot_keys_join(measures, answered, ["response_url"], "left_semi", spread_by=LISTING)
-
-
-def station_dimension(measures: DataFrame) -> DataFrame:
-    """The distinct stations, with a ``station_id`` that counts them in order of first listing."""
-    return _dimension(measures, STATION_FIELDS, "station_id")
-
-
-def measure_dimension(measures: DataFrame) -> DataFrame:
-    """The distinct measures, with a ``parameter_id`` that counts them in order of first listing."""
-    return _dimension(measures, MEASURE_FIELDS, "parameter_id")
-
-
-def look_up_key(measures: DataFrame, dimension: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace the measures' ``fields`` by the dimension's surrogate key, and store the result.
-
-    The fields are compared as one struct, in which a null matches a null.
-    """
-
-    def packed(table: DataFrame) -> DataFrame:
-        return table.withColumn("natural_key", F.struct(*fields)).drop(*fields)
-
-    keyed = split_hot_keys_join(
-        packed(measures), packed(dimension), ["natural_key"], "left", spread_by=LISTING
-    )
-    return scratch.snapshot(keyed.drop("natural_key"))
-
-
-def build_star(measures: DataFrame, readings: DataFrame) -> Star:
-    """Build all three tables. Facts, repeats included, are numbered by listing and item."""
-    loaded = scratch.snapshot(with_readings(measures, readings))
-    stations, parameters = station_dimension(loaded), measure_dimension(loaded)
-    keyed = look_up_key(look_up_key(loaded, stations, STATION_FIELDS), parameters, MEASURE_FIELDS)
-    order = [*LISTING, "item_index"]
-    facts = join_listings(keyed, readings).select(
-        *order,
-        "station_id",
-        "parameter_id",
-        "measured_timestamp",
-        "measured_value",
-        quality_code("measured_quality").alias("measured_quality"),
-    )
-    return Star(stations, parameters, number_rows(facts, order, "fact_id").drop(*order))
-
-
-def set_aside_unloadable(
-    measures: DataFrame, readings: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The measures and readings that satisfy the constraints, and the rejected readings.
+class StarBuilder:
+    """Builds a star from discovered measures and their responses, parsing each document once.
 
-    A rejected reading has all its enriched fields and a ``reason``: bad_time, bad_opening_date,
-    or ambiguous_notation if different measures that would otherwise be loaded share its notation.
+    All numbering is done on the listed measures. A fact's id is the number of facts listed before
+    its measure plus its place in its response, so the facts themselves are never sorted. One
+    station may have been fetched very many times, so the hot keys of all joins from the listings are
+    found first, in one count. ``stage`` stores the intermediate tables.
     """
-    timed = readings.where(F.col("measured_timestamp").isNotNull())
-    dated = F.col("date_opened").isNotNull()
-    identity = F.struct(*MEASURE_FIELDS)
-    ambiguous = (
-        with_readings(measures.where(dated), timed)
-        .groupBy("measure_notation")
-        .agg((F.min(identity) != F.max(identity)).alias("ambiguous"))
-        .where("ambiguous")
-    )
-    fault = F.when(~dated, "bad_opening_date").when(F.col("ambiguous"), "ambiguous_notation")
-    flagged = split_hot_keys_join(
-        measures, ambiguous, ["measure_notation"], "left", spread_by=LISTING
-    )
-    assessed = scratch.snapshot(flagged.select(*measures.columns, fault.alias("fault")))
-
-    reason = F.when(F.isnull("measured_timestamp"), "bad_time").otherwise(F.col("fault"))
-    rejected = (
-        join_listings(assessed, readings)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .drop("response_url", "fault")
-    )
-    return assessed.where(F.isnull("fault")).drop("fault"), timed, rejected
-
 
-def check_constraints(star: Star) -> DataFrame:
+    def __init__(
+        self, discovered: DataFrame, responses: DataFrame, stage: scratch.Stage = scratch.snapshot
+    ) -> None:
+        self._stage = stage
+        self._measures = stage(water_quality.clean_measures(discovered))
+        self._readings = stage(water_quality.clean_readings(water_quality.response_readings(responses)))
+        keys = (_RESPONSE, _NOTATION, STATION_FIELDS, MEASURE_FIELDS)
+        hashes = F.explode(F.array(*(F.xxhash64(*fields) for fields in keys))).alias("key_hash")
+        self._hot = HotKeys(self._measures.select(hashes), ["key_hash"], LISTINGS_PER_SHARE)
+
+    def whole_star(self) -> Star:
+        """The star of all readings, repeats included, whether or not they meet the constraints."""
+        return self._build(self._counted(self._readings), self._readings)
+
+    def loadable_star(self) -> tuple[Star, DataFrame]:
+        """The star of the readings that meet the constraints, and the rejected readings.
+
+        A rejected reading has all its enriched fields and a ``reason``: bad_time, bad_opening_date,
+        or ambiguous_notation if different measures that would otherwise be loaded share its notation.
+        """
+        timed = self._readings.dropna(subset="measured_timestamp")
+        listings, dated = self._counted(timed), F.isnotnull("date_opened")
+        identity = F.when(dated & (F.col("facts") > 0), F.struct(*MEASURE_FIELDS))
+        ambiguous = (
+            listings.groupBy(*_NOTATION)
+            .agg((F.min(identity) != F.max(identity)).alias("ambiguous"))
+            .where("ambiguous")
+        )
+        fault = F.when(~dated, "bad_opening_date").when(F.col("ambiguous"), "ambiguous_notation")
+        assessed = self._stage(
+            self._join(listings, _keyed(ambiguous, _NOTATION), _NOTATION, "left").withColumn(
+                "fault", fault
+            )
+        )
+        reason = F.when(F.isnull("measured_timestamp"), "bad_time").otherwise(F.col("fault"))
+        rejected = self._join(assessed, _keyed(self._readings, _RESPONSE), _RESPONSE)
+        rejected = rejected.withColumn("reason", reason).dropna(subset="reason")
+        return self._build(assessed.where(F.isnull("fault")), timed), rejected
+
+    def _counted(self, readings: DataFrame) -> DataFrame:
+        """The listings with their number of ``facts``, which is null if they have none."""
+        counts = _keyed(readings, _RESPONSE).groupBy("key_hash", "key").agg(F.count("*").alias("facts"))
+        return self._join(self._measures, counts, _RESPONSE, "left")
+
+    def _build(self, listings: DataFrame, readings: DataFrame) -> Star:
+        numbered = self._stage(_numbered(listings.dropna(subset="facts")))
+
+        def of_kind(kind: str, number: str, *fields: str) -> DataFrame:
+            return numbered.where(F.col("kind") == kind).select(F.col("number").alias(number), *fields)
+
+        stations = of_kind("station", "station_id", *STATION_FIELDS)
+        measures = of_kind("measure", "parameter_id", *MEASURE_FIELDS)
+        keyed = of_kind("listing", "first_fact", *LISTING, *_RESPONSE, *STATION_FIELDS, *MEASURE_FIELDS)
+        for dimension, fields in ((stations, STATION_FIELDS), (measures, MEASURE_FIELDS)):
+            keyed = self._join(keyed, _keyed(dimension, fields), fields, "left")
+
+        in_response = Window.partitionBy("key_hash", "key").orderBy("item_index")
+        placed = _keyed(readings, _RESPONSE).withColumn("place", F.row_number().over(in_response))
+        facts = self._join(keyed, placed, _RESPONSE).select(
+            (F.col("first_fact") + F.col("place") - 1).alias("fact_id"),
+            "station_id",
+            "parameter_id",
+            "measured_timestamp",
+            "measured_value",
+            quality_code("measured_quality").alias("measured_quality"),
+        )
+        return Star(stations, measures, facts)
+
+    def _join(
+        self, listings: DataFrame, keyed: DataFrame, fields: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        joined = self._hot.join(
+            _keyed(listings, fields), keyed.drop(*fields), how, spread_by=LISTING, also_on=["key"]
+        )
+        return joined.drop("key_hash", "key")
+
+
+def count_violations(star: Star) -> dict[str, int]:
     """Count the violations of the star's not-null, unique, primary-key and foreign-key rules.
 
     The first three rules can be broken by the source's data, the others only by a faulty build.
     """
     stations, measures, facts = star
-    return constraints.report(
+    return constraints.count_violations(
         {
             "date_opened_not_null": [constraints.not_null(stations, "date_opened")],
             "measured_timestamp_not_null": [constraints.not_null(facts, "measured_timestamp")],
@@ -154,6 +161,34 @@ def named_readings(spark: SparkSession) -> DataFrame:
     return spark.sql(NAMED_READINGS)
 
 
-def _dimension(measures: DataFrame, fields: Sequence[str], key: str) -> DataFrame:
-    distinct = measures.groupBy(*fields).agg(F.min(F.struct(*LISTING)).alias("first_listed"))
-    return number_rows(distinct.select(*fields, "first_listed.*"), LISTING, key).drop(*LISTING)
+def with_dimensions(star: Star) -> DataFrame:
+    """Every stored fact with all the fields of its station and its measure."""
+    facts = lookup_join(star.fact_readings, star.dim_stations, ["station_id"], spread_by=["fact_id"])
+    return lookup_join(facts, star.dim_measures, ["parameter_id"], spread_by=["fact_id"])
+
+
+def _keyed(table: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the fields as one ``key``, in which a null matches a null, and its ``key_hash``."""
+    return table.withColumns({"key_hash": F.xxhash64(*fields), "key": F.struct(*fields)})
+
+
+def _numbered(listings: DataFrame) -> DataFrame:
+    """Rows of three kinds, each with a ``number`` from 1 in order of first listing.
+
+    It is the surrogate key of a distinct station or measure, and the first fact's id of a listing.
+    """
+    whole = [*LISTING, *_RESPONSE, *STATION_FIELDS, *MEASURE_FIELDS]
+    kind = (
+        F.when(F.grouping(LISTING[0]) == 0, "listing")
+        .when(F.grouping(STATION_FIELDS[0]) == 0, "station")
+        .otherwise("measure")
+    )
+    grouped = (
+        listings.withColumn("listed", F.struct(*LISTING))
+        .groupingSets([whole, list(STATION_FIELDS), list(MEASURE_FIELDS)], *whole)
+        .agg(kind.alias("kind"), F.min("listed").alias("listed"), F.sum("facts").alias("facts"))
+    )
+    steps = {"listing": F.col("facts"), "station": F.lit(1), "measure": F.lit(1)}
+    amounts = {name: F.when(F.col("kind") == name, step) for name, step in steps.items()}
+    earlier = F.coalesce(*(F.when(F.col("kind") == name, F.col(name)) for name in steps))
+    return totals_before(grouped, ["listed", "kind"], amounts).withColumn("number", earlier + 1)

@@ -20,6 +20,9 @@ READING_FIELDS = ("measured_timestamp", "measured_value", "measured_quality")
 # Where a measure is listed: the document, and the position among its station's measures.
 LISTING = ("doc_id", "measure_index")
 
+# Each listing is multiplied by its readings, so a share of a much-listed measure is kept small.
+LISTINGS_PER_SHARE = 1_000
+
 _HTTP_OK = 200
 
 
@@ -139,19 +142,15 @@ def latest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def join_listings(measures: DataFrame, readings: DataFrame) -> DataFrame:
-    """Join stored, cleaned measures to their cleaned readings.
-
-    Each listing is multiplied by its readings, so a share of a much-listed measure is kept small.
-    """
-    return split_hot_keys_join(
-        measures, readings, ["response_url"], spread_by=LISTING, rows_per_share=1_000
-    )
-
-
 def enrich(measures: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per discovered measure and reading, with cleaned station and measure fields."""
-    joined = join_listings(scratch.snapshot(clean_measures(measures)), clean_readings(readings))
+    joined = split_hot_keys_join(
+        scratch.snapshot(clean_measures(measures)),
+        clean_readings(readings),
+        ["response_url"],
+        spread_by=LISTING,
+        rows_per_share=LISTINGS_PER_SHARE,
+    )
     return joined.select(*STATION_FIELDS, *MEASURE_FIELDS, *READING_FIELDS)
 
 

@@ -17,17 +17,23 @@ from gaugeflow.operators.readings import has_key
 READINGS_URL = "id/measures/%s/readings.json?mineq-date=%s&_limit=%d"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EARLIEST, _LATEST = (limit.replace(tzinfo=UTC) - _EPOCH for limit in (datetime.min, datetime.max))
 
 
 def latest_time(rows: DataFrame, column: str = "date_time") -> datetime | None:
-    """The latest instant in ``column``, in UTC, or ``None`` if there is none."""
+    """The latest instant in ``column``, in UTC, or ``None`` if there is none.
+
+    A zone offset can carry a time just outside the years 1 to 9999. It is held to their limits.
+    """
     micros = rows.select(F.unix_micros(F.max(column))).first()[0]
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+    if micros is None:
+        return None
+    return _EPOCH + min(max(timedelta(microseconds=micros), _EARLIEST), _LATEST)
 
 
 def fetch_since(watermark: datetime, lookback_days: int = LOOKBACK_DAYS) -> date:
     """The first UTC date of the refetch window below a watermark."""
-    return watermark.astimezone(UTC).date() - timedelta(days=lookback_days)
+    return date.fromordinal(max(watermark.astimezone(UTC).toordinal() - lookback_days, 1))
 
 
 def within_lookback(
@@ -44,11 +50,12 @@ def plan_requests(
     own_watermarks: DataFrame | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     limit: int = REQUEST_LIMIT,
+    not_after: date | None = None,
 ) -> DataFrame:
     """One ``request_url`` per distinct, non-empty ``measure_notation``.
 
     A measure found in ``own_watermarks`` (see ``measure_watermarks``) is fetched from its own
-    date, and every other from the shared ``watermark``.
+    date, and every other from the shared ``watermark``. Either counts as ``not_after`` if it is later.
     """
     wanted = measures.select("measure_notation").where(F.col("measure_notation") != "").distinct()
     since = F.lit(fetch_since(watermark, lookback_days))
@@ -57,21 +64,25 @@ def plan_requests(
         own = own_watermarks.groupBy(notation).agg(F.min("fetch_since").alias("fetch_since"))
         wanted = wanted.join(own, "measure_notation", "left")
         since = F.coalesce("fetch_since", since)
+    if not_after is not None:
+        since = F.least(since, F.date_sub(F.lit(not_after), lookback_days))
     url = F.format_string(READINGS_URL, "measure_notation", since.cast("string"), F.lit(limit))
     return wanted.select("measure_notation", url.alias("request_url"))
 
 
-def measure_watermarks(deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def measure_watermarks(
+    deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS, earlier: DataFrame | None = None
+) -> DataFrame:
     """One watermark per measure, with the date its next fetch should start from.
 
     Flows are published weeks after levels. ``outside_global_window`` marks the measures so far
-    behind that a single shared watermark would skip some of their readings for good.
+    behind that a single shared watermark would skip some of their readings for good. With an
+    ``earlier`` result, only the deliveries since then are needed.
     """
-    marks = (
-        deliveries.where(has_key(PER_SENSOR))
-        .groupBy("measure_id")
-        .agg(F.max("date_time").alias("last_loaded"))
-    )
+    times = deliveries.where(has_key(PER_SENSOR)).select("measure_id", "date_time")
+    if earlier is not None:
+        times = times.union(earlier.select("measure_id", "last_loaded"))
+    marks = times.groupBy("measure_id").agg(F.max("date_time").alias("last_loaded"))
     days_behind = F.date_diff(utc_date("newest"), utc_date("last_loaded"))
     return marks.withColumn("newest", marks.select(F.max("last_loaded")).scalar()).select(
         "measure_id",

@@ -1,6 +1,6 @@
 """Export the clean record as ordered, numbered files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.numbering import number_rows
@@ -11,12 +11,19 @@ TIME_ORDER = ("date_time", "station_id")
 def export_in_time_order(readings: DataFrame, path: str) -> DataFrame:
     """Write readings, unique by station and time, to a new folder, and return them as read back.
 
-    ``row_no`` counts them by time and then station. Each task writes one range to one file, so the
-    files hold the rows in that order when they are taken by part number.
+    ``row_no`` counts them by time and then station. Each task writes one range to one file, in a
+    folder of its own, so the paths hold the rows in that order when they are taken by name.
     """
     numbered = number_rows(readings, TIME_ORDER, "row_no")
-    numbered.write.option("maxRecordsPerFile", 0).parquet(path)
-    return readings.sparkSession.read.schema(numbered.schema).parquet(path)
+    ranges = numbered.withColumn("range", range_name(F.spark_partition_id()))
+    writer = ranges.sortWithinPartitions("range", "row_no").write.partitionBy("range")
+    writer.option("maxRecordsPerFile", 0).parquet(path)
+    return readings.sparkSession.read.schema(numbered.schema).parquet(path).drop("range")
+
+
+def range_name(index: Column) -> Column:
+    """A name that sorts as its index does, which Spark's five-digit part numbers stop doing."""
+    return F.format_string("%010d", index)
 
 
 def page(export: DataFrame, size: int, index: int = 0) -> DataFrame:

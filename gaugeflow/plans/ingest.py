@@ -1,6 +1,9 @@
 """Fetch readings from the gauge service and land them in bronze."""
 
-from datetime import date, datetime
+import logging
+from datetime import date
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,18 @@ from gaugeflow.functions import documents
 from gaugeflow.functions.text import body_digest, station_key
 from gaugeflow.operators.skew import split_hot_keys_join
 from gaugeflow.operators.watermarks import plan_requests
+from gaugeflow.sources import bronze
 from gaugeflow.sources.service import Service
 from gaugeflow.sources.store import Store
 
-# The service's address for a station's description.
+log = logging.getLogger(__name__)
+
+# The service's address for a station's description, and what asks it for a further page.
 STATION_URL = "id/stations/%s.json"
+PAGE_SUFFIX = "&_offset=%d"
+
+# A page that fails does not say whether more follow. A measure is given up after this many in a row.
+_MAX_FAILED_PAGES = 2
 
 
 class StationFetchFailed(ConnectionError):
@@ -29,73 +39,136 @@ def ingest(
     run_date: date,
     lookback_days: int = LOOKBACK_DAYS,
     limit: int = REQUEST_LIMIT,
+    distrust_future: bool = True,
 ) -> DataFrame:
-    """Land each listed measure's recent readings under ``run_date``, and return the fetch log.
+    """Land each listed measure's recent readings under ``run_date``, in pages of ``limit`` items.
 
-    A failed request is logged with its error and does not stop the others. Running a night again
-    replaces its files. The watermark is only read, and the clock is not read at all.
+    Returns one row per measure, on its first page. ``store.fetch_log`` has all pages. A failed
+    request is logged and does not stop the others. Running a night again replaces the files for
+    which it gets an answer and keeps the rest. The watermark is only read, and the clock is not
+    read at all. With ``distrust_future``, a watermark beyond ``run_date`` counts as that date.
     """
     watermark = store.watermark.read()
     if watermark is None:
         raise FileNotFoundError(f"seed the watermark at {store.watermark.path} before fetching")
-    own_watermarks = store.measure_watermarks.read()
-    requests = plan_requests(measures, watermark, own_watermarks, lookback_days, limit)
-
-    digest = F.when(F.isnull("error"), body_digest("body"))
-    # The answers are stored before use, so that a retried task cannot see a different one.
-    answers = scratch.snapshot(service.fetch(requests).withColumn("body_sha256", digest))
-    store.bronze.land(answers.where(F.isnull("error")), run_date)
-
-    log = _reconcile(answers, store.bronze.read(run_date), limit)
-    store.fetch_log.replace_partitions(log.withColumn("ingest_date", F.lit(run_date)), [run_date])
-    return store.fetch_log.read([run_date])
+    if watermark.date() > run_date:
+        log.warning("the watermark %s lies beyond %s: a clock is wrong", watermark, run_date)
+    requests = plan_requests(
+        measures,
+        watermark,
+        store.measure_watermarks.read(),
+        lookback_days,
+        limit,
+        not_after=run_date if distrust_future else None,
+    )
+    with scratch.workspace() as stage:
+        pages = _land_all_pages(store, service, requests, run_date, limit, stage)
+        store.fetch_log.replace_partitions(pages.withColumn("ingest_date", F.lit(run_date)), [run_date])
+    return store.fetch_log.read([run_date]).where(F.col("page_offset") == 0).drop("page_offset")
 
 
 def fetch_stations(service: Service, requests: DataFrame) -> DataFrame:
-    """Fetch station descriptions, raising ``StationFetchFailed`` unless every one arrives."""
-    answers = scratch.snapshot(service.fetch(requests))
-    failure = answers.where(F.isnotnull("error")).select("request_url", "error").first()
-    if failure is not None:
-        raise StationFetchFailed(f"{failure.request_url}: {failure.error}")
-    return answers
+    """Fetch and store station descriptions. One that lists no station has an ``error`` too."""
+    items = documents.item_count("body")
+    error = F.coalesce("error", F.when(items == 0, "no station in the answer"))
+    counted = {"item_count": F.when(F.isnull("error"), items), "error": error}
+    return scratch.snapshot(service.fetch(requests).withColumns(counted))
 
 
-def fetch_gauges(service: Service, measures: DataFrame, watermark: datetime) -> DataFrame:
-    """Fetch the listed measures' station descriptions and then their recent readings.
+def fetch_gauges(
+    store: Store, service: Service, measures: DataFrame, run_date: date, all_or_none: bool = True
+) -> DataFrame:
+    """Ask for the listed measures' stations, and ``ingest`` the measures of those that answer.
 
-    Returns one row per request, whose ``kind`` is station or readings. A station failure aborts
-    before any readings are asked for; a readings failure is reported in ``error``.
+    A station that fails is aborted: none of its readings are asked for. With ``all_or_none`` the
+    whole run is, by ``StationFetchFailed``. Returns one row per request, of ``kind`` station or
+    readings, whose ``outcome`` is fetched, aborted or failed.
     """
-    reading_requests = plan_requests(measures, watermark).select("request_url")
-    station_requests = (
-        reading_requests.select(station_key(F.col("request_url")).alias("station_id"))
-        .dropna()
-        .distinct()
-        .select(F.format_string(STATION_URL, "station_id").alias("request_url"))
+    station = station_key(F.concat(F.lit("measures/"), "measure_notation"))
+    address = F.when(station.isNotNull(), F.format_string(STATION_URL, station)).otherwise("")
+    listed = measures.select("measure_notation", address.alias("request_url"))
+    addresses = listed.select("request_url").where(F.col("request_url") != "").distinct()
+
+    stations = fetch_stations(service, addresses)
+    aborted = stations.where(F.isnotnull("error")).select("request_url", "error")
+    if all_or_none and (failure := aborted.first()):
+        raise StationFetchFailed(f"{failure.request_url}: {failure.error}")
+    wanted = split_hot_keys_join(
+        listed, aborted, ["request_url"], "left_anti", spread_by=["measure_notation"]
     )
-    stations = fetch_stations(service, station_requests)
-    readings = scratch.snapshot(service.fetch(reading_requests))
-    return (
-        stations.select(F.lit("station").alias("kind"), "*")
-        .unionByName(readings.withColumn("kind", F.lit("readings")))
-        .withColumn("item_count", F.when(F.isnull("error"), documents.item_count("body")))
+    ingest(store, service, wanted, run_date)
+
+    def report(answers: DataFrame, kind: str, on_error: str) -> DataFrame:
+        outcome = F.when(F.isnull("error"), "fetched").otherwise(on_error).alias("outcome")
+        details = ("http_status", "error", "item_count")
+        return answers.select(F.lit(kind).alias("kind"), "request_url", outcome, *details)
+
+    readings = store.fetch_log.read([run_date])
+    return report(stations, "station", "aborted").union(report(readings, "readings", "failed"))
+
+
+def _land_all_pages(
+    store: Store,
+    service: Service,
+    requests: DataFrame,
+    run_date: date,
+    limit: int,
+    stage: scratch.Stage,
+) -> DataFrame:
+    """Land one page of every unfinished measure at a time, until each has had a short one."""
+    unfinished = requests.select(
+        "measure_notation",
+        F.col("request_url").alias("first_url"),
+        F.lit(0).alias("failures"),
+        F.lit(None).cast("string").alias("page_before"),
     )
+    pages = []
+    for offset in count(0, limit):
+        asked = unfinished.withColumns(
+            {
+                "page_offset": F.lit(offset),
+                "request_url": F.concat("first_url", F.lit(PAGE_SUFFIX % offset if offset else "")),
+                "file_name": bronze.file_name("measure_notation", F.lit(offset)),
+            }
+        )
+        # The answers are stored before use, so that a retried task cannot see a different one.
+        with scratch.staged(service.fetch(asked)) as answers:
+            store.bronze.land(answers.where(F.isnull("error")), run_date)
+            pages.append(stage(_reconcile(answers, store.bronze.read(run_date, offset), limit)))
+
+        in_doubt = F.isnotnull("error") & (F.col("page_offset") > 0)
+        failures = F.when(in_doubt, F.col("failures") + 1).otherwise(0)
+        unfinished = (
+            pages[-1]
+            .where((F.col("at_limit") | in_doubt) & (failures < _MAX_FAILED_PAGES))
+            .withColumns({"failures": failures, "page_before": F.col("body_sha256")})
+            .select(*unfinished.columns)
+        )
+        if unfinished.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, pages)
 
 
 def _reconcile(answers: DataFrame, payloads: DataFrame, limit: int) -> DataFrame:
-    """Describe each request by the landed file that has its answer's digest, if there is one."""
+    """Describe each request by the file that is now landed under its name, if there is one."""
     landed_files = payloads.select(
-        body_digest("body").alias("body_sha256"), documents.item_count("body").alias("item_count")
-    ).distinct()
-    # Many measures can get the very same answer, such as an empty list.
-    matched = split_hot_keys_join(
-        answers.drop("body"), landed_files, ["body_sha256"], "left", spread_by=["request_url"]
+        bronze.name_of("source_file").alias("file_name"),
+        body_digest("body").alias("body_sha256"),
+        F.array_size(documents.raw_items("body")).cast("bigint").alias("items"),
     )
-    landed = F.isnotnull("item_count")
-    return matched.withColumns(
-        {
-            "landed": landed,
-            "at_limit": landed & (F.col("item_count") >= limit),
-            "body_sha256": F.when(landed, F.col("body_sha256")),
-        }
+    landed = F.isnotnull("body_sha256")
+    fault = F.when(F.isnull("items"), "malformed").when(
+        F.col("body_sha256") == F.col("page_before"), "same as the page before"
+    )
+    return (
+        answers.drop("body")
+        .join(landed_files.hint("merge"), "file_name", "left")
+        .withColumns(
+            {
+                "landed": landed,
+                "item_count": F.when(landed, F.zeroifnull("items")),
+                "at_limit": F.zeroifnull("items") >= limit,
+                "error": F.coalesce("error", fault),
+            }
+        )
     )

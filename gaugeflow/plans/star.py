@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from gaugeflow import scratch
 from gaugeflow.defaults import WATER_QUALITY_PARAMETERS
 from gaugeflow.operators import water_quality
-from gaugeflow.operators.star import Star, build_star, check_constraints, set_aside_unloadable
+from gaugeflow.operators.numbering import number_rows
+from gaugeflow.operators.star import Star, StarBuilder, count_violations
 from gaugeflow.plans.ingest import fetch_stations
 from gaugeflow.sources.service import Service
 from gaugeflow.sources.store import Warehouse
 
-# The service's address for a measure's newest readings.
-LATEST_READINGS_URL = "%s/readings.json?_limit=%d&_sort=-dateTime"
+# The service's address for all of a measure's readings.
+MEASURE_READINGS_URL = "%s/readings.json"
 
 
 class NoMeasuresDiscovered(ValueError):
@@ -38,60 +39,58 @@ def run_etl(
     discovered = water_quality.discover_measures(station_documents, parameters)
     if discovered.isEmpty():
         raise NoMeasuresDiscovered(f"no station measures any of {parameters!r}")
-    measures, readings, rejected = set_aside_unloadable(*cleaned_inputs(discovered, responses))
-    report = load_if_sound(warehouse, build_star(measures, readings))
-    broken = report.where(F.col("violations") > 0).collect()
-    if broken:
-        raise ConstraintsViolated({rule.rule_name: rule.violations for rule in broken})
-    warehouse.rejected.overwrite(rejected)
+    with scratch.workspace() as stage:
+        star, rejected = StarBuilder(discovered, responses, stage).loadable_star()
+        violations = load_if_sound(warehouse, star, rejected)
+    if broken := {rule: count for rule, count in violations.items() if count}:
+        raise ConstraintsViolated(broken)
 
 
 def run_etl_from_service(
     warehouse: Warehouse,
     service: Service,
-    station_requests: DataFrame,
+    stations: DataFrame,
     parameters: str | Sequence[str] = WATER_QUALITY_PARAMETERS,
-    readings_per_measure: int = 10,
-) -> DataFrame:
-    """Fetch stations (``doc_id``, ``request_url``) and their newest readings, and load them.
+) -> None:
+    """Fetch each station's ``request_url`` and all readings of its wanted measures, and load them.
 
-    Returns the outcome of every discovered measure. Only wanted measures are fetched, once each.
+    A station that cannot be fetched is aborted, and the others go on. ``warehouse.fetch_report``
+    gets a row for each such station and for each wanted measure, even if the load then fails.
     """
-    documents = fetch_stations(service, station_requests)
+    requests = number_rows(stations.select("request_url").distinct(), ["request_url"], "doc_id")
+    answers = fetch_stations(service, requests)
+    documents = answers.where(F.isnull("error"))
     discovered = water_quality.discover_measures(documents, parameters)
-    address = F.format_string(LATEST_READINGS_URL, "measure_url", F.lit(readings_per_measure))
-    requests = (
-        discovered.where(F.col("measure_url") != "")
-        .select("measure_url", address.alias("request_url"))
-        .distinct()
-    )
-    responses = scratch.snapshot(service.fetch(requests))
-    run_etl(warehouse, documents, responses, parameters)
-    return water_quality.measure_outcomes(discovered, responses)
-
+    address = F.format_string(MEASURE_READINGS_URL, "measure_url").alias("request_url")
+    wanted = discovered.where(F.col("measure_url") != "").select("measure_url", address).distinct()
 
-def cleaned_inputs(discovered: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The measures and readings from which a star is built, stored so that JSON is parsed once."""
-    measures = water_quality.clean_measures(discovered)
-    readings = water_quality.clean_readings(water_quality.response_readings(responses))
-    return scratch.snapshot(measures), scratch.snapshot(readings)
+    with scratch.staged(service.fetch(wanted)) as responses:
+        outcomes = water_quality.measure_outcomes(discovered, responses)
+        report = answers.drop("body").join(outcomes.hint("merge"), "doc_id", "left")
+        outcome = F.when(F.isnotnull("error"), "station_aborted").otherwise(F.col("outcome"))
+        warehouse.fetch_report.overwrite(report.withColumn("outcome", outcome).dropna(subset="outcome"))
+        run_etl(warehouse, documents, responses, parameters)
 
 
-def load_if_sound(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Replace the three tables, dimensions first, unless the star violates a constraint.
+def load_if_sound(
+    warehouse: Warehouse, star: Star, rejected: DataFrame | None = None
+) -> dict[str, int]:
+    """Write the star, dimensions first, and publish its tables together.
 
-    Returns the violations per rule and whether it was ``loaded``. If not, nothing was written.
+    Returns the violations of each constraint. If there are any, nothing was written.
     """
-    report = scratch.checkpoint(check_constraints(star))
-    sound = report.where(F.col("violations") > 0).isEmpty()
-    if sound:
-        warehouse.dim_stations.overwrite(star.dim_stations)
-        warehouse.dim_measures.overwrite(star.dim_measures)
-        warehouse.fact_readings.overwrite(star.fact_readings)
-    return report.withColumn("loaded", F.lit(sound))
+    with scratch.staged(star.fact_readings) as facts:
+        violations = count_violations(star._replace(fact_readings=facts))
+        if not any(violations.values()):
+            with warehouse.next_load() as load:
+                load.dim_stations.overwrite(star.dim_stations)
+                load.dim_measures.overwrite(star.dim_measures)
+                load.fact_readings.overwrite(facts)
+                load.rejected.overwrite(load.rejected.no_rows() if rejected is None else rejected)
+    return violations
 
 
 def read_star(warehouse: Warehouse) -> Star:
-    """The loaded tables."""
-    tables = (warehouse.dim_stations, warehouse.dim_measures, warehouse.fact_readings)
-    return Star(*(table.read() for table in tables))
+    """The three tables of the latest load that finished."""
+    load = warehouse.current()
+    return Star(load.dim_stations.read(), load.dim_measures.read(), load.fact_readings.read())

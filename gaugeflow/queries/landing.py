@@ -1,6 +1,7 @@
 """What the landed responses contain."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas, scratch
 from gaugeflow.functions import documents
@@ -49,7 +50,9 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items per reading day in all landed files, before any cleaning."""
-    return daily_profile(typed_items(landed_store(spark, data_dir).bronze.read()))
+    nights = landed_store(spark, data_dir).bronze.read_by_night()
+    with scratch.staged_parts(daily_profile(typed_items(night)) for night in nights) as profiles:
+        return scratch.snapshot(profiles.groupBy("d").agg(F.sum("row_count").alias("row_count")))
 
 
 def run_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas, scratch
 from gaugeflow.defaults import PER_STATION
-from gaugeflow.operators import watermarks
-from gaugeflow.operators.dedup import current_readings, current_values
+from gaugeflow.operators import flatlines, watermarks
+from gaugeflow.operators.dedup import current_readings
 from gaugeflow.operators.expectations import Expectations
 from gaugeflow.operators.readings import has_key
 from gaugeflow.operators.revisions import newest_night
 from gaugeflow.plans import nightly
 from gaugeflow.plans.incremental import IncrementalSummary
-from gaugeflow.plans.ingest import ingest
-from gaugeflow.plans.recovery import repeated_upsert_drill, restart_drill
+from gaugeflow.plans.ingest import fetch_gauges, ingest
+from gaugeflow.plans.quarantine import replay_quarantine
+from gaugeflow.plans.recovery import alert_gate_drill, repeated_upsert_drill, restart_drill
+from gaugeflow.plans.settings import Settings
 from gaugeflow.queries.inputs import all_deliveries, empty_store, landed_store
 from gaugeflow.sources.datasets import load
-from gaugeflow.sources.service import RecordedService
+from gaugeflow.sources.service import RecordedService, ReplayedService
 from gaugeflow.sources.store import Store
 from gaugeflow.sources.tables import WeeklyTable
 from gaugeflow.sources.watermark import parse_watermark
@@ -29,12 +31,36 @@ RECORDED_NIGHT = date(2025, 4, 2)
 
 
 def nightly_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nightly refinement for every landed night in turn, and return the daily summary."""
+    """Run the nightly refinement for every landed night in turn, and return the daily summary.
+
+    Each night overwrites the whole summary, not only the weeks that it touched.
+    """
     store = landed_store(spark, data_dir)
-    nightly.replay(store)
+    nightly.replay(store, Settings(incremental=False))
     return store.summary.read()
 
 
+def nightly_grid_refine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after nights that turn absent rows into nulls, with the start of any stuck spell."""
+    store = landed_store(spark, data_dir)
+    nightly.replay(store, Settings(complete_grid=True, episodes=True))
+    silver = store.silver.read().select("station_id", "date_time", "value", "is_added", "is_imputed")
+    return flatlines.with_episode_start(silver, store.episodes.read())
+
+
+def nightly_alert_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after each attempt at a night, where new stuck-sensor alerts fail the first."""
+    return alert_gate_drill(spark, landed_store(spark, data_dir).root)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all payloads, then give quarantined items their file's measure, and report on each."""
+    store = landed_store(spark, data_dir)
+    nightly.rebuild_silver(store)
+    replay_quarantine(store, load(spark, data_dir, "bronze_payloads"))
+    return store.replay_outcomes.read().drop("source_file")
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts that each nightly run recorded at each of its stages."""
     store = landed_store(spark, data_dir)
@@ -51,7 +77,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as the nightly runs would have left it, rebuilt in one pass over all landed files."""
     store = landed_store(spark, data_dir)
     nightly.rebuild_silver(store)
-    return store.silver.read()
+    return store.silver.read().drop("is_added")
 
 
 def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,26 +90,35 @@ def incremental_ingest(
     spark: SparkSession, data_dir: str, run_date: date = RECORDED_NIGHT
 ) -> DataFrame:
     """Fetch and land every listed measure from the recorded service, and report on each request."""
-    store, service, measures = _ready_to_fetch(spark, data_dir)
-    return ingest(store, service, measures, run_date).drop("ingest_date", "error")
+    store, measures = _ready_to_fetch(spark, data_dir)
+    service = RecordedService(load(spark, data_dir, "feed_responses"))
+    report = ingest(store, service, measures, run_date, distrust_future=False)
+    return report.drop("ingest_date", "error")
+
+
+def live_fetch(spark: SparkSession, data_dir: str, run_date: date = RECORDED_NIGHT) -> DataFrame:
+    """Run the HTTP client on recorded answers: every station, then all pages of its readings.
+
+    One row per request. A station that fails is aborted, and its readings are not asked for.
+    """
+    store, measures = _ready_to_fetch(spark, data_dir)
+    answers = _all_pages(spark, data_dir).unionByName(load(spark, data_dir, "station_responses"))
+    return fetch_gauges(store, ReplayedService(answers), measures, run_date, all_or_none=False)
 
 
 def nightly_load(spark: SparkSession, data_dir: str, run_date: date = RECORDED_NIGHT) -> DataFrame:
-    """Run a whole night from fetch to watermark, and report what is stored for each station."""
-    store, service, measures = _ready_to_fetch(spark, data_dir)
-    nightly.load(store, service, measures, run_date)
+    """Run a whole night from fetch to watermark, and report what is stored for each station.
 
-    silver = store.silver.read().groupBy("station_id")
-    stored = silver.agg(
-        F.count("*").alias("silver_rows"),
-        F.count_if("is_imputed").alias("imputed_rows"),
-        F.max("date_time").alias("last_time"),
-    )
-    summarised = store.summary.read().groupBy("station_id").agg(F.count("*").alias("gold_days"))
-    last_loaded = store.watermark.document().scalar().alias("last_loaded")
-    return stored.join(summarised, "station_id").select(
-        "station_id", "silver_rows", "imputed_rows", "gold_days", "last_time", last_loaded
-    )
+    The recorded service has only first pages, so requests for further ones are logged as failed.
+    """
+    return _load_night(spark, data_dir, load(spark, data_dir, "feed_responses"), run_date)
+
+
+def nightly_paged_load(
+    spark: SparkSession, data_dir: str, run_date: date = RECORDED_NIGHT
+) -> DataFrame:
+    """``nightly_load`` from a service that also answers for the further pages of long series."""
+    return _load_night(spark, data_dir, _all_pages(spark, data_dir), run_date)
 
 
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +150,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     A blocked night fails that load before it writes silver or moves the watermark.
     """
     store = empty_store(spark)
-    gated = nightly.Settings(gate=Expectations())
+    gated = Settings(gate=Expectations())
     with suppress(nightly.BatchBlocked):
         nightly.load_deliveries(store, load(spark, data_dir, "level_readings"), gated)
     return store.findings.read()
@@ -144,8 +179,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = load(spark, data_dir, "level_readings")
     night = newest_night(levels)
     summary = IncrementalSummary(spark, f"{scratch.new_folder(spark)}/daily_summary")
-    summary.rebuild(current_values(levels.where(F.col("ingest_date") < night)))
-    summary.refresh(current_values(levels), levels.where(F.col("ingest_date") == night), night)
+    summary.rebuild(levels.where(F.col("ingest_date") < night))
+    summary.refresh(levels, night)
     stored = summary.table.read()
     return stored.withColumn("refreshed", F.isnotnull("refreshed_on")).drop("refreshed_on")
 
@@ -154,12 +189,32 @@ def _watermark(spark: SparkSession, data_dir: str) -> datetime:
     return parse_watermark(load(spark, data_dir, "load_watermark"))
 
 
-def _ready_to_fetch(spark: SparkSession, data_dir: str) -> tuple[Store, RecordedService, DataFrame]:
-    """A new store with a seeded watermark, the recorded service and the measures to ask it for."""
+def _ready_to_fetch(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
+    """A new store with a seeded watermark, and the measures to fetch for it."""
     store = empty_store(spark)
     store.watermark.seed(_watermark(spark, data_dir))
-    service = RecordedService(load(spark, data_dir, "feed_responses"))
-    return store, service, load(spark, data_dir, "ingest_measures")
+    return store, load(spark, data_dir, "ingest_measures")
+
+
+def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "feed_responses").unionByName(load(spark, data_dir, "feed_pages"))
+
+
+def _load_night(spark: SparkSession, data_dir: str, answers: DataFrame, run_date: date) -> DataFrame:
+    store, measures = _ready_to_fetch(spark, data_dir)
+    nightly.load(store, RecordedService(answers), measures, run_date, Settings(distrust_future=False))
+
+    silver = store.silver.read().groupBy("station_id")
+    stored = silver.agg(
+        F.count("*").alias("silver_rows"),
+        F.count_if("is_imputed").alias("imputed_rows"),
+        F.max("date_time").alias("last_time"),
+    )
+    summarised = store.summary.read().groupBy("station_id").agg(F.count("*").alias("gold_days"))
+    last_loaded = store.watermark.document().scalar().alias("last_loaded")
+    return stored.join(summarised, "station_id").select(
+        "station_id", "silver_rows", "imputed_rows", "gold_days", "last_time", last_loaded
+    )
 
 
 def _before_newest_night(

@@ -65,6 +65,68 @@ SELECT stage,
 FROM stages
 """
 
+_ON_GRID = f"""(
+    WITH delivered AS (
+        SELECT station_id, ingest_date, date_time, value, quality, measure_id, false AS is_added,
+               lead(date_time) OVER (PARTITION BY {_PER_NIGHT} ORDER BY date_time) AS resumed
+        FROM {best_rows(BRONZE_ITEMS, _PER_NIGHT)})
+    SELECT * EXCLUDE (resumed) FROM delivered
+    UNION ALL BY NAME
+    SELECT station_id, ingest_date, true AS is_added,
+           unnest(range(time_bucket(INTERVAL 15 MINUTE, date_time) + INTERVAL 15 MINUTE, resumed,
+                        INTERVAL 15 MINUTE)) AS date_time
+    FROM delivered WHERE resumed <= date_time + INTERVAL 35 DAY)"""
+
+NIGHTLY_GRID_REFINE = f"""
+WITH silver AS {best_rows(filled(_ON_GRID, _PER_NIGHT), first="is_added, ingest_date DESC,")},
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id, value IS NULL ORDER BY date_time)
+              - row_number() OVER (PARTITION BY station_id, value ORDER BY date_time) AS run
+    FROM silver)
+SELECT station_id, date_time, value, is_added, is_imputed,
+       CASE WHEN count(value) OVER w >= 24 THEN min(date_time) OVER w END AS episode_start
+FROM runs WINDOW w AS (PARTITION BY station_id, value, run)
+"""
+
+NIGHTLY_ALERT_GATE = f"""
+WITH nights AS (
+    SELECT night, lag(night) OVER (ORDER BY night) AS eve
+    FROM (SELECT DISTINCT ingest_date AS night FROM bronze_payloads)),
+loaded AS (SELECT * FROM nights JOIN {_BATCHES} ON ingest_date <= night),
+silver AS {best_rows("loaded", "night, station_id")},
+stuck AS {alerts("silver", "night, station_id")},
+latest AS (SELECT night, strftime(max(date_time), {_WATERMARK_FORMAT}) AS t FROM silver GROUP BY 1),
+first_attempts AS (
+    SELECT n.night, eve, count(s.night) AS alerts, count(s.night) - count(known.night) AS fresh
+    FROM nights n LEFT JOIN stuck s ON s.night = n.night
+    LEFT JOIN stuck known
+        ON known.night = eve AND known.station_id = s.station_id AND known.window_end = s.window_end
+    GROUP BY ALL),
+attempts AS (SELECT *, unnest(if(fresh > 0, [1, 2], [1])) AS attempt FROM first_attempts)
+SELECT night AS ingest_date, attempt,
+       (SELECT count(*) FROM silver WHERE silver.night = a.night) AS silver_rows, alerts,
+       if(attempt = 1, fresh, 0) AS new_alerts, attempt = 1 AND fresh > 0 AS failed,
+       (SELECT t FROM latest
+        WHERE latest.night = if(attempt = 1 AND fresh > 0, a.eve, a.night)) AS last_loaded
+FROM attempts a
+"""
+
+QUARANTINE_REPLAY = f"""
+WITH items AS {BRONZE_ITEMS},
+repaired AS (
+    SELECT * REPLACE (nullif(regexp_extract(coalesce(measure_id, 'measures/' || measure_notation),
+        '(?s)measures/(.+?)-(?:level|flow)', 1), '') AS station_id)
+    FROM items WHERE NOT {HAS_KEY}),
+silver AS (SELECT DISTINCT station_id, date_time, true AS held FROM items WHERE {HAS_KEY})
+SELECT payload_id, item_index, station_id, date_time, value,
+       CASE WHEN NOT {HAS_KEY} THEN 'still_invalid' WHEN held THEN 'already_stored'
+            WHEN row_number() OVER (
+                PARTITION BY station_id, date_time
+                ORDER BY ingest_date DESC, value DESC NULLS LAST, payload_id, item_index) = 1
+            THEN 'inserted' ELSE 'duplicate' END AS outcome
+FROM repaired LEFT JOIN silver USING (station_id, date_time)
+"""
+
 FETCH_PLAN = f"""
 SELECT DISTINCT measure_notation,
        'id/measures/' || measure_notation || '/readings.json?mineq-date=' || {_SINCE}
@@ -85,13 +147,29 @@ SELECT measure_notation, request_url, http_status, body IS NOT NULL AS landed,
 FROM {_ANSWERS}
 """
 
-NIGHTLY_LOAD = f"""
+
+def _stored_by_station(answers: str) -> str:
+    return f"""
 SELECT station_id, count(*) AS silver_rows, count(*) FILTER (is_imputed) AS imputed_rows,
        count(DISTINCT date_time::DATE) AS gold_days, max(date_time) AS last_time,
        strftime(max(max(date_time)) OVER (), {_WATERMARK_FORMAT}) AS last_loaded
-FROM {filled(best_rows(typed_items(_ANSWERS), first=""))} GROUP BY station_id
+FROM {filled(best_rows(typed_items(answers), first=""))} GROUP BY station_id
 """
 
+
+NIGHTLY_LOAD = _stored_by_station(_ANSWERS)
+
+NIGHTLY_PAGED_LOAD = _stored_by_station(f"""(
+    WITH RECURSIVE further AS (
+        SELECT request_url, body, len({ITEMS_OF_BODY}) AS n FROM feed_pages WHERE http_status = 200),
+    pages(url, skipped, body, n, failures) AS (
+        SELECT request_url, 0, body, len({ITEMS_OF_BODY}), 0 FROM {_ANSWERS}
+        UNION ALL
+        SELECT url, skipped + 5000, further.body, further.n, if(further.n IS NULL, failures + 1, 0)
+        FROM pages LEFT JOIN further ON request_url = url || '&_offset=' || (skipped + 5000)
+        WHERE pages.n >= 5000 OR failures = 1)
+    SELECT url, body FROM pages)""")
+
 LOOKBACK_FILTER = f"SELECT * FROM {LEVELS} WHERE date_time >= {_SINCE}"
 
 WATERMARK_ADVANCE = f"""

@@ -20,6 +20,11 @@ def flood_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return hydrology.flood_frequency(annual_maxima(spark, data_dir), stations)
 
 
+def flood_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each station's annual maxima rise or fall, which would unsettle a design flood."""
+    return hydrology.flood_trend(annual_maxima(spark, data_dir))
+
+
 def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows that each station reaches on given shares of its days."""
     return hydrology.flow_duration_curve(_daily_flows(spark, data_dir))

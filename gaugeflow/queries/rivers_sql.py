@@ -30,6 +30,22 @@ SELECT station_id, return_years, year_count,
 FROM moments LEFT JOIN gauge_stations USING (station_id)
 """
 
+FLOOD_TREND = f"""
+WITH maxima AS (SELECT * FROM ({ANNUAL_MAXIMA}) WHERE usable),
+ties AS (
+    SELECT station_id, sum(t)::BIGINT AS n, sum(t * (t - 1) * (2 * t + 5)) AS tied
+    FROM (SELECT station_id, count(*) AS t FROM maxima GROUP BY station_id, max_flow) GROUP BY 1),
+pairs AS (
+    SELECT station_id, sum(sign(b.max_flow - a.max_flow))::BIGINT AS s,
+           median((b.max_flow - a.max_flow) / (b.water_year - a.water_year)) AS slope
+    FROM maxima a JOIN maxima b USING (station_id) WHERE a.water_year < b.water_year GROUP BY 1)
+SELECT station_id, n AS year_count, s AS kendall_s, slope AS slope_per_year,
+       if(s = 0, 0, (s - sign(s)) / sqrt((n * (n - 1) * (2 * n + 5) - tied) / 18)) AS z_score,
+       CASE WHEN z_score > 1.96 THEN 'rising' WHEN z_score < -1.96 THEN 'falling' ELSE 'none' END
+           AS trend
+FROM ties JOIN pairs USING (station_id) WHERE n >= 5
+"""
+
 FLOW_DURATION_CURVE = f"""
 WITH records AS (
     SELECT station_id, list(flow ORDER BY flow DESC) AS flows, count(*) AS day_count,

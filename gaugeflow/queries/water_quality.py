@@ -1,12 +1,15 @@
 """Dissolved oxygen and conductivity: from fetched documents to a star schema and its reports."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow import scratch
 from gaugeflow.defaults import WATER_QUALITY_PARAMETERS
 from gaugeflow.operators import star, water_quality
-from gaugeflow.plans.star import cleaned_inputs, load_if_sound, run_etl
+from gaugeflow.plans import star as loading
 from gaugeflow.sources.datasets import load
+from gaugeflow.sources.service import ReplayedService
 from gaugeflow.sources.store import Warehouse
 
 
@@ -44,12 +47,12 @@ def water_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension, with dense keys in order of first appearance."""
-    return star.station_dimension(_measures_with_readings(spark, data_dir))
+    return _unfiltered_star(spark, data_dir).dim_stations
 
 
 def dim_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measure dimension, with dense keys in order of first appearance."""
-    return star.measure_dimension(_measures_with_readings(spark, data_dir))
+    return _unfiltered_star(spark, data_dir).dim_measures
 
 
 def fact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,9 @@ def star_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the unfiltered star to a warehouse, and report the violations that keep it out."""
     warehouse = Warehouse(spark, scratch.new_folder(spark))
-    return load_if_sound(warehouse, _unfiltered_star(spark, data_dir))
+    violations = loading.load_if_sound(warehouse, _unfiltered_star(spark, data_dir))
+    report = pa.table({"rule_name": list(violations), "violations": list(violations.values())})
+    return spark.createDataFrame(report).withColumn("loaded", F.lit(not any(violations.values())))
 
 
 def star_etl(
@@ -75,16 +80,32 @@ def star_etl(
     """Load a warehouse, setting aside the readings it cannot take, and return its facts."""
     warehouse = Warehouse(spark, scratch.new_folder(spark))
     documents = load(spark, data_dir, "station_documents")
-    run_etl(warehouse, documents, load(spark, data_dir, "measure_responses"), parameters)
-    return warehouse.fact_readings.read()
+    loading.run_etl(warehouse, documents, load(spark, data_dir, "measure_responses"), parameters)
+    return loading.read_star(warehouse).fact_readings
 
 
-def _measures_with_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    measures = water_quality.clean_measures(discover_measures(spark, data_dir))
-    readings = water_quality.clean_readings(project_readings(spark, data_dir))
-    return star.with_readings(scratch.snapshot(measures), readings)
+def star_service_load(
+    spark: SparkSession, data_dir: str, parameters: str = WATER_QUALITY_PARAMETERS
+) -> DataFrame:
+    """Load a warehouse through the HTTP client from recorded answers, and return named facts."""
+    stations = load(spark, data_dir, "station_responses")
+    address = F.format_string(loading.MEASURE_READINGS_URL, "measure_url")
+    readings = load(spark, data_dir, "measure_responses").withColumn("request_url", address)
+    service = ReplayedService(stations.unionByName(readings.drop("measure_url")))
+
+    warehouse = Warehouse(spark, scratch.new_folder(spark))
+    loading.run_etl_from_service(warehouse, service, stations.select("request_url"), parameters)
+    return star.with_dimensions(loading.read_star(warehouse)).select(
+        "fact_id",
+        "station_name",
+        "station_url",
+        "parameter",
+        "unit",
+        "measure_notation",
+        *water_quality.READING_FIELDS,
+    )
 
 
 def _unfiltered_star(spark: SparkSession, data_dir: str) -> star.Star:
     responses = load(spark, data_dir, "measure_responses")
-    return star.build_star(*cleaned_inputs(discover_measures(spark, data_dir), responses))
+    return star.StarBuilder(discover_measures(spark, data_dir), responses).whole_star()

@@ -23,16 +23,23 @@ def _with_keys(readings: str) -> str:
             FROM {readings})))"""
 
 
-def _facts(readings: str) -> str:
+def _facts(readings: str, keys: str = "station_id, parameter_id") -> str:
     return f"""
-    SELECT fact_id, station_id, parameter_id, measured_timestamp, measured_value,
+    SELECT fact_id, {keys}, measured_timestamp, measured_value,
            CASE measured_quality WHEN 'unchecked' THEN 0 WHEN 'checked' THEN 1 ELSE -1 END
                AS measured_quality
     FROM {_with_keys(readings)}"""
 
 
-DISCOVER_MEASURES = f"""
-WITH stations AS (SELECT doc_id, ({ITEMS_OF_BODY})[1] AS station FROM station_documents),
+def _loadable(readings: str) -> str:
+    return f"""(
+    SELECT * FROM {readings} WHERE measured_timestamp IS NOT NULL AND date_opened IS NOT NULL
+    QUALIFY count(DISTINCT ({_MEASURE})) OVER (PARTITION BY measure_notation) = 1)"""
+
+
+def _discovered(documents: str) -> str:
+    return f"""
+WITH stations AS (SELECT doc_id, ({ITEMS_OF_BODY})[1] AS station FROM {documents}),
 listings AS (
     SELECT doc_id, json_extract(station, '$.measures[*]') AS measures,
            station ->> '$.label' AS label, station ->> '$.riverName' AS river_name,
@@ -53,6 +60,9 @@ SELECT doc_id, measure_index, measure ->> '$.parameter' AS parameter,
 FROM listed WHERE (measure ->> '$.parameter') IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')
 """
 
+
+DISCOVER_MEASURES = _discovered("station_documents")
+
 _ANSWERED = "(SELECT measure_url, body FROM measure_responses WHERE http_status = 200)"
 
 PROJECT_READINGS = f"""
@@ -80,16 +90,21 @@ SELECT measure_url,
 FROM ({PROJECT_READINGS}) QUALIFY recency <= 10
 """
 
-_ENRICHED = f"""(
+
+def _enriched(measures: str) -> str:
+    return f"""(
     SELECT doc_id, measure_index, item_index, {_stripped("label")} AS station_name,
            {_stripped("river_name")} AS river_name, {instant("date_open")} AS date_opened,
            lower({_stripped("status")}) AS status, {_stripped("station_url")} AS station_url,
            parameter, {_stripped("unit")} AS unit, measure_notation,
            {_stripped("measure_url")} AS measure_url, measured_timestamp, measured_value,
            lower({_stripped("quality")}) AS measured_quality
-    FROM ({DISCOVER_MEASURES}) m JOIN ({PROJECT_READINGS}) USING (measure_url)
+    FROM ({measures}) m JOIN ({PROJECT_READINGS}) USING (measure_url)
     WHERE m.measure_url <> '')"""
 
+
+_ENRICHED = _enriched(DISCOVER_MEASURES)
+
 ENRICH_READINGS = f"SELECT * EXCLUDE (doc_id, measure_index, item_index) FROM {_ENRICHED}"
 
 WATER_QUALITY_ROLLUP = f"""
@@ -126,6 +141,11 @@ rules(rule_name, violations) AS (
 SELECT *, max(violations) OVER () = 0 AS loaded FROM rules
 """
 
-STAR_ETL = _facts(f"""(
-    SELECT * FROM {_ENRICHED} WHERE measured_timestamp IS NOT NULL AND date_opened IS NOT NULL
-    QUALIFY count(DISTINCT ({_MEASURE})) OVER (PARTITION BY measure_notation) = 1)""")
+STAR_ETL = _facts(_loadable(_ENRICHED))
+
+_FETCHED = "(SELECT request_url AS doc_id, body FROM station_responses WHERE http_status = 200)"
+
+STAR_SERVICE_LOAD = _facts(
+    _loadable(_enriched(_discovered(_FETCHED))),
+    "station_name, station_url, parameter, unit, measure_notation",
+)

@@ -7,7 +7,7 @@ READING = "station_id string, measure_id string, date_time timestamp, value doub
 # One row per time that the service sent a reading.
 DELIVERY = f"{READING}, ingest_date date"
 
-SILVER = f"{READING}, is_imputed boolean"
+SILVER = f"{READING}, is_imputed boolean, is_added boolean"
 
 # A rejected item. Each quarantine table adds a column that identifies the item's response.
 REJECT = (
@@ -15,6 +15,11 @@ REJECT = (
     " reason string"
 )
 
+REPLAY_OUTCOME = (
+    "source_file string, payload_id bigint, item_index int, station_id string,"
+    " date_time timestamp, value double, outcome string"
+)
+
 # These follow the columns that identify a series; see ``per_series``.
 CURRENT_VALUE = "date_time timestamp, value double, ingest_date date"
 
@@ -27,6 +32,8 @@ RUN_MARK = (
 
 SESSION = "start_time timestamp, end_time timestamp, reading_count bigint"
 
+EPISODE = f"{SESSION}, stuck_value double"
+
 LEVEL_FLOW_PAIR = "date_time timestamp, level_value double, flow_value double, updated_on date"
 
 DAILY_SUMMARY = (
@@ -42,8 +49,9 @@ MEASURED_DAILY_SUMMARY = (
 
 # Bookkeeping of the nightly load.
 FETCH_LOG = (
-    "ingest_date date, measure_notation string, request_url string, http_status int,"
-    " error string, landed boolean, item_count bigint, at_limit boolean, body_sha256 string"
+    "ingest_date date, measure_notation string, page_offset bigint, request_url string,"
+    " http_status int, error string, landed boolean, item_count bigint, at_limit boolean,"
+    " body_sha256 string"
 )
 
 FINDINGS = (
@@ -57,6 +65,11 @@ RUN_AUDIT = (
     " deduped bigint, imputed bigint, silver_rows bigint, alerts bigint"
 )
 
+GATED_ATTEMPT = (
+    "ingest_date date, attempt int, silver_rows bigint, alerts bigint, new_alerts bigint,"
+    " failed boolean, last_loaded string"
+)
+
 MEASURE_WATERMARK = (
     "measure_id string, last_loaded timestamp, fetch_since date, seconds_behind bigint,"
     " outside_global_window boolean"
@@ -84,6 +97,9 @@ REJECTED_FACT = (
     f"doc_id bigint, measure_index int, item_index int, {_STATION}, {_MEASURE}, {_MEASUREMENT},"
     " measured_quality string, reason string"
 )
+STAR_FETCH = (
+    "request_url string, error string, measure_index int, outcome string, reading_count bigint"
+)
 
 
 def per_series(series: Sequence[str], schema: str) -> str:

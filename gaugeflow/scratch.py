@@ -5,8 +5,8 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +47,23 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession))
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """A ``snapshot`` that lasts only for a ``with`` block, for jobs that make one per batch."""
-    folder = new_folder(rows.sparkSession)
+    return staged_parts([rows])
+
+
+@contextmanager
+def staged_parts(parts: Iterable[DataFrame]) -> Iterator[DataFrame]:
+    """Like ``staged``, for the union of one or more parts, which are computed one at a time."""
+    parts = iter(parts)
+    first = next(parts)
+    folder = new_folder(first.sparkSession)
     try:
-        yield _write_and_read(rows, folder)
+        for part in parts:
+            part.write.mode("append").parquet(f"{folder}/rows")
+        yield _write_and_read(first, folder)
     finally:
-        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system, location = files.locate(first.sparkSession, folder)
         file_system.cancelDeleteOnExit(location)
         file_system.delete(location, True)
 
@@ -82,5 +91,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.mode("append").parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,14 +1,21 @@
-"""The landing zone: responses exactly as they came, one file each, in a folder per night.
+"""The landing zone: responses exactly as they came, one JSON file each, in a folder per night.
 
-Nothing is parsed on the way in, so a parsing bug can always be repaired from these files.
+Nothing is parsed on the way in, so a parsing bug can always be repaired from these files. Spark's
+writers cannot name a file, so tasks write these themselves, through Arrow's file systems.
 """
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.shipping import ship_package
 from gaugeflow.sources import files
 
 _WHOLE_FILES = {
@@ -19,6 +26,21 @@ _WHOLE_FILES = {
 _NIGHT_OF_PATH = r".*/ingest_date=([^/]+)/"
 
 
+def file_name(measure_notation: Column | str, part: Column | str) -> Column:
+    """The lasting name of one ``part``, a number, of what a night fetched for a measure.
+
+    It shows the notation as far as any storage allows. A digest keeps apart what that makes alike.
+    """
+    notation = F.coalesce(measure_notation, F.lit("unknown"))
+    shown = F.left(F.regexp_replace(notation, "[^A-Za-z0-9-]", "-"), F.lit(120))
+    return F.format_string("%s-%s.%d.json", shown, F.left(F.sha2(notation, 256), F.lit(16)), part)
+
+
+def name_of(source_file: Column | str) -> Column:
+    """The ``file_name`` at the end of a payload's path."""
+    return F.substring_index(source_file, "/", -1)
+
+
 @dataclass(frozen=True)
 class Bronze:
     """JSON response files under ``path/ingest_date=<night>/``.
@@ -31,13 +53,16 @@ class Bronze:
     path: str
 
     def land(self, responses: DataFrame, ingest_date: date) -> None:
-        """Make the ``body`` of each response the night's files, in place of any landed before."""
-        _one_file_each(responses.select("body")).mode("overwrite").text(self._folder(ingest_date))
+        """Store each ``body`` under its ``file_name``, in place of an earlier file of that name.
+
+        The night's other files stay. A file appears whole or not at all, so tasks can be repeated.
+        """
+        files.make_folder(self.spark, self._folder(ingest_date))
+        self._write(responses.withColumn("ingest_date", F.lit(ingest_date)))
 
     def backfill(self, payloads: DataFrame) -> None:
-        """Land many nights at once, each ``body`` under its own ``ingest_date``."""
-        writer = _one_file_each(payloads.select("ingest_date", "body")).partitionBy("ingest_date")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
+        """Land recorded payloads of any nights, named by measure and ``payload_id``."""
+        self._write(payloads.withColumn("file_name", file_name("measure_notation", "payload_id")))
 
     def ingest_dates(self) -> list[date]:
         """The landed nights, oldest first, taken from the folder names alone."""
@@ -51,13 +76,24 @@ class Bronze:
             raise FileNotFoundError(f"nothing has been landed in {self.path}")
         return nights[-1]
 
-    def read(self, ingest_date: date | None = None) -> DataFrame:
-        """The payloads of one night, without listing any other, or by default of all nights."""
-        folder = self.path if ingest_date is None else self._folder(ingest_date)
-        return _as_payloads(self.spark.read.load(folder, **_WHOLE_FILES))
+    def read(self, ingest_date: date, part: int | None = None) -> DataFrame:
+        """The payloads of one night, or only those named with one ``part``."""
+        names = "*" if part is None else f"*.{part}.json"
+        folder = self._folder(ingest_date)
+        return _as_payloads(self.spark.read.load(folder, pathGlobFilter=names, **_WHOLE_FILES))
+
+    def read_by_night(self) -> Iterator[DataFrame]:
+        """The payloads of each night in turn, so that only one night's files are listed at once.
+
+        A landing zone without nights gives one empty table.
+        """
+        nights = self.ingest_dates()
+        yield from map(self.read, nights)
+        if not nights:
+            yield _as_payloads(self.spark.read.load(self.path, **_WHOLE_FILES))
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The payloads of all nights, as they are landed."""
+        """The payloads of all nights, each when its name is first landed."""
         reader = self.spark.readStream
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -66,9 +102,29 @@ class Bronze:
     def _folder(self, ingest_date: date) -> str:
         return f"{self.path}/ingest_date={ingest_date.isoformat()}"
 
-
-def _one_file_each(bodies: DataFrame) -> DataFrameWriter:
-    return bodies.write.option("maxRecordsPerFile", 1)
+    def _write(self, payloads: DataFrame) -> None:
+        ship_package(self.spark)
+        contents = payloads.select(
+            F.concat(F.lit("ingest_date="), "ingest_date").alias("folder"),
+            "file_name",
+            F.col("body").cast("binary"),
+        )
+        write = partial(_write_files, files.make_folder(self.spark, self.path))
+        contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for folder in batch["folder"].unique():
+            storage.create_dir(f"{root}/{folder}")
+        for folder, name, body in zip(*batch.columns, strict=True):
+            # Spark's readers skip names that begin with an underscore.
+            draft = f"{root}/{folder}/_{uuid.uuid4().hex}"
+            with storage.open_output_stream(draft) as stream:
+                stream.write(body.as_py())
+            storage.move(draft, f"{root}/{folder}/{name}")
+        yield batch.select(["file_name"])
 
 
 def _as_payloads(landed: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
-from gaugeflow.sources import files
+
+_ANSWERS = "request_url string, http_status int, body string"
 
 SCHEMAS = {
     "level_readings": schemas.DELIVERY,
@@ -15,25 +16,15 @@ SCHEMAS = {
     ),
     "bronze_payloads": "payload_id bigint, ingest_date date, measure_notation string, body string",
     "ingest_measures": "measure_notation string, added_on date",
-    "feed_responses": "request_url string, http_status int, body string",
+    "feed_responses": _ANSWERS,
+    "feed_pages": _ANSWERS,
+    "station_responses": _ANSWERS,
     "load_watermark": "last_loaded string",
     "station_documents": "doc_id bigint, body string",
     "measure_responses": "measure_url string, http_status int, body string",
 }
 
-# By default, Spark gives a scan task at least this many bytes.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema.
-
-    Response bodies compress so well that a few splits can hold a lot of parsing. A table of them
-    that is too small to occupy every core is spread out first; a larger one is not shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if "body" in table.columns and files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores, table.columns[0])
-    return table
+    """Read one input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -1,18 +1,11 @@
 """The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
 
-from typing import NamedTuple
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    """A file, and when it was written by the storage's own clock, in epoch milliseconds."""
-
-    path: str
-    written_at: int
-
-
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,10 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its full URI."""
     file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -42,23 +36,35 @@ def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(marker) for name in names if name.startswith(marker))
 
 
-def any_data_file(spark: SparkSession, folder: str) -> DataFile | None:
-    """One of the data files in ``folder``, or ``None`` if it holds none."""
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the data files in ``folder``, or ``None`` if it holds none."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return None
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        entry = entries.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            return DataFile(entry.getPath().toString(), entry.getModificationTime())
+        path = entries.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            return path.toString()
     return None
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or ``None`` if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small document as a single file."""
+    """Write a small, new file."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
@@ -66,5 +72,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text as a single file."""
-    write_bytes(spark, path, text.encode())
+    """Write a small text beside ``path`` and then swap it in, so a failure leaves the old one."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    (file_system, source), (_, target) = locate(spark, draft), locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.defaults import CONNECTIONS, REQUEST_TIMEOUT_SECONDS
 from gaugeflow.operators.skew import fan_out
+from gaugeflow.shipping import ship_package
 
 # Takes an absolute URL and a timeout in seconds, and returns the status and body. It raises
 # OSError if no answer came.
@@ -67,6 +69,7 @@ class HttpService:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """See ``Service``. Every action on the result makes the calls again, so store it first."""
+        ship_package(requests.sparkSession)
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
         queued = requests.repartition(self.connections, "request_url")
         return _explain_failures(queued.mapInArrow(self.answer_batches, schema))
@@ -76,7 +79,8 @@ class HttpService:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 requests = batch.slice(start, _ANSWERS_PER_BATCH)
-                answers = map(self._answer, requests["request_url"].to_pylist())
+                urls = requests["request_url"].to_pylist()
+                answers = map(self._answer, urls, self._transports(requests))
                 statuses, bodies, errors = zip(*answers, strict=True)
                 yield (
                     requests.append_column("http_status", pa.array(statuses, pa.int32()))
@@ -84,13 +88,16 @@ class HttpService:
                     .append_column("error", pa.array(errors, pa.string()))
                 )
 
-    def _answer(self, url: str) -> tuple[int | None, str | None, str | None]:
+    def _transports(self, requests: pa.RecordBatch) -> list[Transport]:
+        return [self.transport] * len(requests)
+
+    def _answer(self, url: str, transport: Transport) -> tuple[int | None, str | None, str | None]:
         answer = (None, None, None)
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
-                status, body = self.transport(urljoin(self.base_url, url), self.timeout_seconds)
+                status, body = transport(urljoin(self.base_url, url), self.timeout_seconds)
             except ValueError as bad_address:
                 return None, None, repr(bad_address)
             except (OSError, HTTPException) as failure:
@@ -117,6 +124,33 @@ class RecordedService:
         return _explain_failures(joined.select(*requests.columns, "http_status", "body", no_error))
 
 
+@dataclass(frozen=True)
+class ReplayedService:
+    """The live client run against recorded ``responses``, to rehearse a job without a network.
+
+    Only the socket is replaced. Queueing, timeouts, retries and errors are those of ``HttpService``.
+    """
+
+    responses: DataFrame
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """See ``Service``. A request without a recorded status times out."""
+        recorded = RecordedService(self.responses).fetch(requests)
+        primed = recorded.select(*requests.columns, F.struct("http_status", "body").alias("recorded"))
+        return _ReplayingClient("", first_pause_seconds=0).fetch(primed).drop("recorded")
+
+
+class _ReplayingClient(HttpService):
+    def _transports(self, requests: pa.RecordBatch) -> list[Transport]:
+        return [partial(_replay, **answer) for answer in requests["recorded"].to_pylist()]
+
+
+def _replay(url: str, timeout: float, http_status: int | None, body: str) -> tuple[int, str]:
+    if http_status is None:
+        raise TimeoutError(f"no answer within {timeout} s")
+    return http_status, body
+
+
 def _explain_failures(answers: DataFrame) -> DataFrame:
     status = F.col("http_status")
     explanation = (

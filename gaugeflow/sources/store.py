@@ -1,12 +1,15 @@
 """Where each table of a deployment lives, and how it is laid out."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from gaugeflow import schemas
 from gaugeflow.defaults import PER_STATION
+from gaugeflow.sources import files
 from gaugeflow.sources.bronze import Bronze
+from gaugeflow.sources.ledger import Ledger
 from gaugeflow.sources.tables import PartitionedTable, Table, WeeklyTable, by_column
 from gaugeflow.sources.watermark import Watermark
 
@@ -31,7 +34,13 @@ class Store:
     @property
     def quarantine(self) -> PartitionedTable:
         """The items that could not be placed in a series."""
-        return self._nightly("silver/quarantine", f"source_file string, {schemas.REJECT}")
+        schema = f"source_file string, {schemas.REJECT}, quality string"
+        return self._nightly("silver/quarantine", schema)
+
+    @property
+    def replay_outcomes(self) -> Table:
+        """What the last replay of the quarantine made of each of its items."""
+        return self._whole("silver/replay_outcomes", schemas.REPLAY_OUTCOME)
 
     @property
     def silver(self) -> WeeklyTable:
@@ -45,18 +54,23 @@ class Store:
         return self._weekly("gold/daily_summary", schema, "date")
 
     @property
-    def alerts(self) -> Table:
+    def alerts(self) -> WeeklyTable:
         """The flat-line alerts of silver."""
-        return self._whole("gold/quality_alerts", self._per_series(schemas.ALERT))
+        return self._weekly("gold/quality_alerts", self._per_series(schemas.ALERT), "window_end")
 
-    def run_marks(self, length: int) -> WeeklyTable:
-        """The digest of silver from which alerts on runs of ``length`` are refreshed."""
-        schema = self._per_series(schemas.RUN_MARK)
-        return self._weekly(f"gold/run_marks_{length}", schema, "date_time")
+    @property
+    def episodes(self) -> Table:
+        """The spells of silver in which a sensor was stuck."""
+        return self._whole("gold/flatline_episodes", self._per_series(schemas.EPISODE))
+
+    @property
+    def ledger(self) -> Ledger:
+        """How far gold has followed silver, as stored now."""
+        return Ledger(self.spark, f"{self.root}/meta/ledger.json")
 
     @property
     def fetch_log(self) -> PartitionedTable:
-        """What became of each night's requests."""
+        """What became of each night's requests, page by page."""
         return self._nightly("meta/fetch_log", schemas.FETCH_LOG)
 
     @property
@@ -93,11 +107,38 @@ class Store:
         return WeeklyTable(self.spark, f"{self.root}/{path}", schema, self.series, time_key)
 
 
-class Warehouse:
-    """The water-quality star schema under one ``root``, with the readings it could not take."""
+class StarLoad:
+    """The tables of one load of the star schema, with the readings that it could not take."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.dim_stations = Table(spark, f"{root}/dim_stations", schemas.DIM_STATION)
         self.dim_measures = Table(spark, f"{root}/dim_measures", schemas.DIM_MEASURE)
         self.fact_readings = Table(spark, f"{root}/fact_readings", schemas.FACT)
         self.rejected = Table(spark, f"{root}/rejected_readings", schemas.REJECTED_FACT)
+
+
+class Warehouse:
+    """The water-quality star schema under one ``root``.
+
+    Surrogate keys start again with every load, so its tables must change together. Loads therefore
+    take turns in two folders, and the file ``current`` names the one that readers are to use.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        self.fetch_report = Table(spark, f"{root}/fetch_report", schemas.STAR_FETCH)
+
+    def current(self) -> StarLoad:
+        """The latest load that finished. Before the first, its tables are empty."""
+        return StarLoad(self.spark, f"{self.root}/{self._current_folder()}")
+
+    @contextmanager
+    def next_load(self) -> Iterator[StarLoad]:
+        """Tables to overwrite, which become current if the ``with`` block ends without an error."""
+        folder = "green" if self._current_folder() == "blue" else "blue"
+        yield StarLoad(self.spark, f"{self.root}/{folder}")
+        files.write_text(self.spark, f"{self.root}/current", folder)
+
+    def _current_folder(self) -> str:
+        return files.read_text(self.spark, f"{self.root}/current") or "blue"

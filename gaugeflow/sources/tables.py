@@ -1,27 +1,27 @@
 """Parquet tables with a declared schema, and upserts that rewrite only the partitions they touch.
 
-A partition rewrite is staged and swapped in when its job commits, so failed tasks and lost
+Every write is staged and swapped in when its job commits, so failed tasks and lost
 executors leave the table as it was. Plain files have no transactions, though: a table takes one
 writer at a time, and a DataFrame read before a write must be read again after it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from gaugeflow.functions.instants import utc_date, week_start
+from gaugeflow.defaults import SECONDS_PER_DAY
+from gaugeflow.functions.instants import add_seconds, start_of_day, utc_date, week_start
 from gaugeflow.operators import merge
 from gaugeflow.sources import files
 
 PartitionValue = date | int | str
 
-# Up to this many partitions, a file per task and partition is cheaper than another shuffle.
-_FEW_PARTITIONS = 12
-
 
 class InvalidBatch(ValueError):
     """A batch repeats a key or lacks one, so an upsert would be ambiguous."""
@@ -30,13 +30,14 @@ class InvalidBatch(ValueError):
 class Partitioning(NamedTuple):
     """The name and type of a table's partition column, and how a row's ``value`` of it is found.
 
-    Rows of one partition that differ in their ``lane`` can be written by different tasks.
+    Rows of one partition that differ in their ``lane`` can be written by different tasks. Without
+    a lane, rows are written by the tasks that have them.
     """
 
     column: str
     data_type: str
     value: Column
-    lane: Column
+    lane: Column | None
 
 
 def by_column(name: str, data_type: str) -> Partitioning:
@@ -49,39 +50,8 @@ def by_hash(name: str, buckets: int = 8) -> Partitioning:
     return Partitioning("bucket", "bigint", F.pmod(F.xxhash64(name), buckets), lane=F.col(name))
 
 
-class Table:
-    """A table that is written as a whole. Until then it reads as empty."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the declared columns."""
-        return self.schema.fieldNames()
-
-    def read(self) -> DataFrame:
-        """The rows stored now."""
-        if not files.exists(self.spark, self.path):
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows, also with none."""
-        self._conform(rows).write.mode("overwrite").parquet(self.path)
-
-    def _no_rows(self) -> DataFrame:
-        # The limit tells the optimizer that there are none, so that it drops joins with them.
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self.schema)
-
-
-class PartitionedTable(Table):
-    """A table that is changed a few partitions at a time.
+class PartitionedTable:
+    """A table that is changed a few partitions at a time. Until it is written, it reads as empty.
 
     ``keys`` identify a row, and must determine its partition.
     """
@@ -94,17 +64,28 @@ class PartitionedTable(Table):
         partitioning: Partitioning,
         keys: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema)
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
         self.keys = list(keys)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return self.schema.fieldNames()
+
+    def no_rows(self) -> DataFrame:
+        """An empty table of these columns. The optimizer knows it, and drops joins with it."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def read(self, partitions: Sequence[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
         names = self.partition_names()
         if partitions is not None:
             names = sorted(set(names) & set(map(str, partitions)))
         if not names:
-            return self._no_rows()
+            return self.no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, names)).select(*self.columns)
 
@@ -112,14 +93,14 @@ class PartitionedTable(Table):
         """The stored partitions' values, as text."""
         return files.partition_names(self.spark, self.path, self.partitioning.column)
 
-    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        """The partitions into which ``rows`` fall."""
-        return sorted(rows.select(F.collect_set(self.partitioning.value)).first()[0])
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions into which ``rows`` fall."""
+        return sorted(rows.select(F.collect_set(self._name())).first()[0])
 
-    def written_at(self, partition: PartitionValue) -> int:
-        """When a partition was last replaced, in epoch milliseconds; 0 if it does not exist."""
-        data_file = files.any_data_file(self.spark, self._folder(partition))
-        return data_file.written_at if data_file else 0
+    def row_counts(self, partitions: Sequence[str]) -> dict[str, int]:
+        """How many rows each of these partitions has."""
+        counts = self.read(partitions).groupBy(self._name()).count().collect()
+        return dict.fromkeys(partitions, 0) | dict(counts)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows. If the table already has a partition, do nothing."""
@@ -139,28 +120,22 @@ class PartitionedTable(Table):
         """
         folders = [self._folder(value) for value in partitions]
         old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        self._write(rows, regroup=True)
+        self._write(rows)
 
         # Spark skips a partition that got no rows, which would leave withdrawn rows in place.
         for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file.path):
-                nothing = self._no_rows().drop(self.partitioning.column)
+            if old_file and files.exists(self.spark, old_file):
+                nothing = self.no_rows().drop(self.partitioning.column)
                 nothing.write.mode("overwrite").parquet(folder)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, whether or not their keys are already stored."""
-        self._write(rows, regroup=True, mode="append")
-
-    def upsert(
-        self, batch: DataFrame, insert_only: Sequence[str] = (), check_keys: bool = True
-    ) -> None:
+    def upsert(self, batch: DataFrame, insert_only: Sequence[str] = ()) -> None:
         """Replace the stored rows whose keys are in ``batch`` and add its other rows.
 
         Raises ``InvalidBatch``, before anything is written, unless the batch's keys are unique and
-        complete. A caller that has just deduplicated it can skip that check. The batch is read
-        twice, so store a costly one first. For ``insert_only``, see ``merge.upsert``.
+        complete. The batch is read twice, so store a costly one first. For ``insert_only``, see
+        ``merge.upsert``.
         """
-        partitions = self._checked_partitions(batch) if check_keys else self.partitions_of(batch)
+        partitions = self._checked_partitions(batch)
         rows = self._conform(batch)
         self.rewrite(partitions, lambda stored: merge.upsert(stored, rows, self.keys, insert_only))
 
@@ -168,9 +143,16 @@ class PartitionedTable(Table):
         self, partitions: Sequence[PartitionValue], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace ``partitions`` by what ``combine`` makes of their rows. It must lose no key."""
-        self._write(combine(self.read(partitions)), regroup=len(partitions) > _FEW_PARTITIONS)
+        self._write(combine(self.read(partitions)))
+
+    def _name(self) -> Column:
+        # Text, because a bad clock can give a date that Python has no value for.
+        return self.partitioning.value.cast("string")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).to(self.schema)
 
-    def _checked_partitions(self, batch: DataFrame) -> list[PartitionValue]:
+    def _checked_partitions(self, batch: DataFrame) -> list[str]:
         faulty = F.col("count") > 1
         for name in self.keys:
             faulty |= F.isnull(name)
@@ -178,7 +160,7 @@ class PartitionedTable(Table):
             batch.groupBy(*self.keys)
             .count()
             .select(
-                F.collect_set(self.partitioning.value),
+                F.collect_set(self._name()),
                 F.min(F.when(faulty, F.struct(*self.keys).cast("string"))),
             )
             .first()
@@ -190,14 +172,21 @@ class PartitionedTable(Table):
     def _folder(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partitioning.column}={value}"
 
-    def _write(self, rows: DataFrame, regroup: bool, mode: str = "overwrite") -> None:
+    def _write(self, rows: DataFrame) -> None:
         column, data_type, value, lane = self.partitioning
         rows = self._conform(rows).withColumn(column, value.cast(data_type))
-        if regroup:
+        if lane is not None:
             # Rebalancing merges small lanes and splits large ones into evenly sized files.
             rows = rows.withColumn("lane", lane).hint("rebalance", "lane").drop("lane")
         writer = rows.sortWithinPartitions(column, *self.keys).write.partitionBy(column)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+class Table(PartitionedTable):
+    """A table that is written as a whole. It is one partition, so that this too is staged."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, schema, Partitioning("part", "string", F.lit("all"), None))
 
 
 class WeeklyTable(PartitionedTable):
@@ -213,3 +202,15 @@ class WeeklyTable(PartitionedTable):
         self.day = F.col(time_key) if is_date else utc_date(time_key)
         by_week = Partitioning("week", "date", week_start(self.day), lane=self.day)
         super().__init__(spark, path, schema, by_week, keys=[*series, time_key])
+
+    def weeks_from(self, week: str) -> list[str]:
+        """The stored weeks that are not before ``week``."""
+        return [name for name in self.partition_names() if name >= week]
+
+    def replace_from(self, week: str, rows: DataFrame, back_seconds: int = 0) -> None:
+        """From ``back_seconds`` before ``week`` on, make the table hold just what ``rows`` has."""
+        is_recent = F.col(self.keys[-1]) >= add_seconds(start_of_day(week), -back_seconds)
+        days_back = 7 * math.ceil(back_seconds / (7 * SECONDS_PER_DAY))
+        weeks = self.weeks_from(str(np.datetime64(week) - days_back))
+        kept = self.read([name for name in weeks if name < week]).where(~is_recent)
+        self.replace_partitions(kept.unionByName(self._conform(rows).where(is_recent)), weeks)

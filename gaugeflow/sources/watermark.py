@@ -43,7 +43,7 @@ class Watermark:
         return self.spark.read.schema("last_loaded string").json(self.path, multiLine=True)
 
     def write(self, instant: datetime) -> None:
-        """Replace the stored instant. No Spark task is involved, so none can fail halfway."""
+        """Replace the stored instant. A failure leaves the earlier one in place."""
         document = {"last_loaded": format_watermark(instant)}
         files.write_text(self.spark, self.path, json.dumps(document))
 

@@ -9,7 +9,7 @@ from gaugeflow.operators.pairing import pair_simultaneous
 from gaugeflow.operators.revisions import PER_KIND
 from gaugeflow.operators.summaries import daily_summary
 from gaugeflow.operators.watermarks import measure_board
-from gaugeflow.plans.incremental import Footprint
+from gaugeflow.plans.incremental import Footprint, RunTracker, WeekEnds
 from gaugeflow.sources.tables import PartitionedTable, by_hash
 from gaugeflow.streaming.job import ReadingsView, StreamJob
 
@@ -30,25 +30,26 @@ class FlatlineAlerts(ReadingsView):
     """Stuck-sensor alerts.
 
     One late reading can make or break a run that ends any time later. Each day's run marks are
-    therefore stored, and a station's alerts are derived from those instead of its whole record.
+    therefore stored, and alerts are derived from those of the first touched week onwards.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.marks = self.weekly_table("run_marks", schemas.RUN_MARK, "date_time")
+        self.runs = RunTracker(spark, root)
         self.output = self.weekly_table("quality_alerts", schemas.ALERT, "window_end")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
-        """Mark the touched days again, then replace the alerts of their stations."""
-        footprint.replace_days(self.marks, flatlines.run_marks(readings))
-        alerts = flatlines.alerts_from_marks(footprint.stations_of(self.marks))
-        footprint.replace_onwards(self.output, alerts)
+        """Mark the touched days again, then replace the alerts from their first week on."""
+        footprint.replace_days(self.runs.marks, flatlines.run_marks(readings))
+        with self.runs.runs_since(footprint.weeks[0]) as runs:
+            self.output.replace_from(footprint.weeks[0], flatlines.alerts_of(runs))
 
 
 class ReportingSessions(ReadingsView):
     """Each station's unbroken periods of reporting, merged when late rows close an outage.
 
-    Sessions are stored in daily pieces, from which a station's sessions are joined again.
+    Sessions are stored in daily pieces. Those from the first touched week on are joined again, to
+    the session that was open when that week began.
     """
 
     def __init__(
@@ -57,15 +58,20 @@ class ReportingSessions(ReadingsView):
         super().__init__(spark, root)
         self.max_pause_seconds = max_pause_seconds
         self.pieces = self.weekly_table("daily_pieces", schemas.SESSION, "start_time")
+        self.open_sessions = WeekEnds(
+            spark, f"{root}/open_sessions", schemas.SESSION, self.series, "end_time"
+        )
         # Filed by their end, sessions that can still grow are always in the latest weeks.
         self.output = self.weekly_table("sessions", schemas.SESSION, "end_time")
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
-        """Cut the touched days into pieces again, then replace the sessions of their stations."""
-        pieces = sessions.daily_pieces(readings, self.max_pause_seconds)
-        footprint.replace_days(self.pieces, pieces)
-        joined = sessions.join_pieces(footprint.stations_of(self.pieces), self.max_pause_seconds)
-        footprint.replace_onwards(self.output, joined, back_seconds=self.max_pause_seconds)
+        """Cut the touched days into pieces again, then replace the sessions that they can reach."""
+        since, pause = footprint.weeks[0], self.max_pause_seconds
+        footprint.replace_days(self.pieces, sessions.daily_pieces(readings, pause))
+        weeks = self.pieces.weeks_from(since)
+        pieces = self.open_sessions.before(since).unionByName(self.pieces.read(weeks))
+        self.open_sessions.record(sessions.sessions_so_far(pieces, pause), weeks)
+        self.output.replace_from(since, sessions.join_pieces(pieces, pause), back_seconds=pause)
 
 
 class LevelFlowPairs(ReadingsView):

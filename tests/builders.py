@@ -3,8 +3,10 @@
 import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,6 +78,19 @@ def body(*items, indent: int | None = None) -> str:
     return json.dumps({"items": items}, indent=indent, ensure_ascii=False)
 
 
+def named(*bodies: str) -> DataFrame:
+    """Responses that are ready to be landed."""
+    records = [(f"{number}.json", text) for number, text in enumerate(bodies)]
+    return frame(records, "file_name string, body string").coalesce(1)
+
+
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write input tables for the ready-made queries, and return their folder."""
+    for name, records in tables.items():
+        pq.write_table(arrow_table(records, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, sorted by them from left to right with nulls first."""
     chosen = result.select(*columns) if columns else result

@@ -8,10 +8,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
-from gaugeflow.sources.datasets import SCHEMAS
-from tests.builders import arrow_table, at, body, item, measure_id, night
+from tests.builders import at, body, item, measure_id, night, write_tables
 
 # A confluence, a chain, a loop with a tail, a self link, and links to and from unlisted gauges.
 LINKS = {
@@ -67,9 +64,33 @@ def write(folder: Path, seed: int) -> None:
             for url in ["", " m0", *(f"m{number}" for number in range(30))]
         ],
     }
-    for name, records in tables.items():
+    for records in tables.values():
         chance.shuffle(records)
-        pq.write_table(arrow_table(records, SCHEMAS[name]), folder / f"{name}.parquet")
+    tables["station_responses"] = [
+        (f"id/stations/{station}.json", chance.choice([200] * 6 + [404, None]), document)
+        for station, (_, document) in zip([*GAUGES, *range(31)], tables["station_documents"], strict=True)
+    ]
+    first_page, *tables["feed_pages"] = _long_answer("long-level")
+    tables["feed_responses"].append(first_page)
+    tables["ingest_measures"].append(("long-level", None))
+    tables["bronze_payloads"] = [
+        (number, landed_on, [*notations[:2], "unseen-level", None][number % 4], text)
+        for number, landed_on, _, text in tables["bronze_payloads"]
+    ]
+    write_tables(folder, **tables)
+
+
+def _long_answer(notation: str) -> list[tuple]:
+    """A full page, one that is cut off, a short one, and one past the end that is never asked for."""
+    url = f"id/measures/{notation}/readings.json?mineq-date=2025-02-02&_limit=5000"
+    pages = [
+        body(*(item(tick / 30, tick, "long") for tick in range(5_000))),
+        '{"items": [',
+        body(item(400, 1, "long")),
+        body(item(401, 1, "long")),
+    ]
+    suffixes = ["", "&_offset=5000", "&_offset=10000", "&_offset=15000"]
+    return [(url + suffix, 200, page) for suffix, page in zip(suffixes, pages, strict=True)]
 
 
 def _gauge_record(chance: random.Random, station: str) -> list[tuple]:

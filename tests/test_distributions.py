@@ -24,15 +24,14 @@ def test_the_bracketed_percentile_is_exact(count, decimals):
     ]
 
 
-@pytest.mark.parametrize("max_values_per_task", [1_000, 5])
-def test_clipping_is_the_same_in_one_task_and_across_tasks(max_values_per_task):
+def test_clipping_equals_brute_force_and_stops_at_the_last_pass():
     values = np.array([1.0, 1.1, 1.2] * 30 + [10.0**power for power in range(1, 6)])
     kept = values
     for _ in range(3):
         kept = kept[abs(kept - kept.mean()) <= 4 * kept.std() + 1e-9]
 
     readings = series(values.tolist()).union(series([0.1] * 7 + [None], "constant"))
-    limits = distributions.robust_limits(readings, 4, 3, max_values_per_task)
+    limits = distributions.robust_limits(readings, 4, 3)
     assert rows(limits) == [
         ("a", len(kept), 3, kept.min(), kept.max(), pytest.approx(kept.mean())),
         ("constant", 7, 0, 0.1, 0.1, pytest.approx(0.1)),

@@ -1,6 +1,7 @@
 """Fetching and landing. The service is a made-up transport; no socket is opened."""
 
 import io
+import json
 from unittest.mock import Mock
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -9,10 +10,11 @@ import pytest
 
 from gaugeflow.plans import nightly
 from gaugeflow.plans.ingest import StationFetchFailed, fetch_gauges, ingest
+from gaugeflow.queries import loading
 from gaugeflow.sources import service
 from gaugeflow.sources.service import HttpService
 from gaugeflow.sources.store import Store
-from tests.builders import at, body, frame, item, night, rows
+from tests.builders import at, body, frame, item, night, rows, write_tables
 
 BASE_URL = "https://gauges.example/api/"
 
@@ -35,12 +37,59 @@ def gauge_service(url: str, timeout: float) -> tuple[int, str]:
         raise TimeoutError("timed out")
     if "busy" in url:
         return 503, body(item(0, 1))
-    return 200, body(item(0, 1), item(1, 1)) if "full" in url else body()
+    return 200, body(item(0, 1), item(1, 1)) if "full" in url and "offset" not in url else body()
 
 
-def test_failures_are_logged_and_the_other_measures_land(spark, tmp_path):
+def long_series(url: str, timeout: float) -> tuple[int, str]:
+    """12,000 readings, half a minute apart, in pages of 5,000."""
+    offset = int(url.partition("&_offset=")[2] or 0)
+    return 200, body(*(item(tick / 30, tick) for tick in range(12_000)[offset : offset + 5_000]))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.watermark.seed(at(0))
+    return store
+
+
+def test_a_series_of_several_pages_reaches_silver_whole(store):
+    nightly.load(store, client(long_series), listed("a"), night(5))
+    assert store.silver.read().count() == 12_000
+    pages = rows(store.fetch_log.read(), "page_offset", "item_count")
+    assert pages == [(0, 5_000), (5_000, 5_000), (10_000, 2_000)]
+
+
+def test_paging_ends_if_the_service_ignores_the_offset(store):
+    stuck = client(lambda url, timeout: (200, '{"items": [1]}'))
+    ingest(store, stuck, listed("a"), night(1), limit=1)
+    assert rows(store.fetch_log.read(), "error") == [(None,), *[("same as the page before",)] * 2]
+
+
+def test_a_rerun_replaces_only_the_files_for_which_it_gets_an_answer(store, tmp_path):
+    def landed() -> dict:
+        return {path.name: json.loads(path.read_text()) for path in tmp_path.glob("bronze/*/*/*")}
+
+    measures = listed("_a/b", "_a.b")
+    ingest(store, client(lambda url, timeout: (200, '{"items": [1]}')), measures, night(1))
+    before = landed()
+    half_down = client(lambda url, timeout: (503 if "_a/b" in url else 200, '{"items": [1, 2]}'))
+    report = ingest(store, half_down, measures, night(1))
+
+    assert rows(report, "error", "landed", "item_count") == [(None, True, 2), ("HTTP 503", True, 1)]
+    assert sorted(content["items"] for content in landed().values()) == [[1], [1, 2]]
+    assert landed().keys() == before.keys()
+    assert all("a-b-level" in name and name.endswith(".json") for name in before)
+
+
+def test_a_watermark_in_the_future_does_not_stop_the_fetching(store, caplog):
+    store.watermark.write(at(0).replace(year=2099))
+    [(url,)] = rows(ingest(store, client(gauge_service), listed("idle"), night(35)), "request_url")
+    assert f"mineq-date={night(0)}" in url
+    assert "a clock is wrong" in caplog.text
+
+
+def test_failures_are_logged_and_the_other_measures_land(store):
     measures = listed("busy", "full", "full", "idle", "quiet", "slow")
     for _ in range(2):
         log = ingest(store, client(gauge_service), measures, night(1), limit=2)
@@ -52,13 +101,11 @@ def test_failures_are_logged_and_the_other_measures_land(spark, tmp_path):
         ("quiet-level", 200, None, True, 0, False),
         ("slow-level", None, "TimeoutError('timed out')", False, None, False),
     ]
-    assert store.bronze.read().count() == 3
+    assert store.bronze.read(night(1)).count() == 3
     assert store.watermark.read() == at(0)
 
 
-def test_a_night_on_which_nothing_arrives_warns_and_keeps_the_watermark(spark, tmp_path, caplog):
-    store = Store(spark, str(tmp_path))
-    store.watermark.seed(at(0))
+def test_a_night_on_which_nothing_arrives_warns_and_keeps_the_watermark(store, caplog):
     nightly.load(store, client(gauge_service), listed("busy", "slow"), night(1))
     assert "2 requests failed" in caplog.text
     assert store.watermark.read() == at(0)
@@ -69,14 +116,34 @@ def test_fetching_needs_a_watermark(spark, tmp_path):
         ingest(Store(spark, str(tmp_path)), client(gauge_service), listed("idle"), night(1))
 
 
-def test_a_station_failure_aborts_while_a_readings_failure_is_reported():
-    answers = fetch_gauges(client(gauge_service), listed("busy"), at(0))
+def test_a_station_failure_aborts_while_a_readings_failure_is_reported(store):
+    answers = fetch_gauges(store, client(gauge_service), listed("busy"), night(1))
     assert rows(answers, "kind", "error", "item_count") == [
         ("readings", "HTTP 503", None),
         ("station", None, 1),
     ]
     with pytest.raises(StationFetchFailed, match="gone.json: HTTP 404"):
-        fetch_gauges(client(gauge_service), listed("idle", "gone"), at(0))
+        fetch_gauges(store, client(gauge_service), listed("idle", "gone"), night(1))
+
+
+def test_the_recorded_fetch_asks_for_no_readings_of_a_failed_station(spark, tmp_path):
+    url = "id/measures/{}-level/readings.json?mineq-date=2025-02-03&_limit=5000".format
+    stations = {"empty": (200, body()), "gone": (404, body({})), "up": (200, body({}))}
+    data_dir = write_tables(
+        tmp_path,
+        load_watermark=[("2025-03-10",)],
+        ingest_measures=[(f"{name}-level", None) for name in [*stations, "mute"]],
+        station_responses=[(f"id/stations/{name}.json", *stations[name]) for name in stations],
+        feed_responses=[(url(name), 200, body(item(0, 1))) for name in stations],
+        feed_pages=[],
+    )
+    assert rows(loading.live_fetch(spark, data_dir), "request_url", "outcome", "error") == [
+        (url("up"), "fetched", None),
+        ("id/stations/empty.json", "aborted", "no station in the answer"),
+        ("id/stations/gone.json", "aborted", "HTTP 404"),
+        ("id/stations/mute.json", "aborted", "TimeoutError('no answer within 30 s')"),
+        ("id/stations/up.json", "fetched", None),
+    ]
 
 
 @pytest.mark.parametrize(

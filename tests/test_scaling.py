@@ -6,13 +6,15 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import merge, skew
+from gaugeflow.models.drift import detect_drift
+from gaugeflow.operators import merge, neighbours, skew
 from gaugeflow.operators.flatlines import flatline_alerts
 from gaugeflow.operators.gaps import fill_short_gaps, nearest_observations
 from gaugeflow.operators.skew import lookup_join, split_hot_keys_join
+from gaugeflow.plans.incremental import Footprint, IncrementalSummary
 from gaugeflow.queries import alerts, cleaning, landing, loading, revisions, rivers, summaries
 from gaugeflow.sources.tables import Table
-from tests.builders import frame, rows, series
+from tests.builders import deliveries, delivery, frame, night, register, rows, series
 
 LAZY_QUERIES = [
     alerts.flatline_episodes,
@@ -113,3 +115,41 @@ def test_the_first_upsert_into_a_table_needs_no_join(spark, tmp_path, plan):
     table = Table(spark, f"{tmp_path}/new", "station_id string, date_time timestamp, value double")
     merged = merge.upsert(table.read(), series([1.0]).repartition(2), ["station_id", "date_time"])
     assert "Join" not in plan(merged)
+
+
+def test_a_refresh_deduplicates_only_the_touched_days(spark, tmp_path, plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(Footprint, "replace_days", lambda _, table, rows: plans.append(plan(rows)))
+    IncrementalSummary(spark, str(tmp_path)).refresh(deliveries(delivery(0, 1.0)), night(1))
+    assert plans[0].index("partial_min(struct") < plans[0].index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "operator", [partial(neighbours.travel_times, min_pairs=9), neighbours.check_flatlines, detect_drift]
+)
+def test_a_gauge_at_which_all_rivers_end_is_spread_over_tasks(operator, monkeypatch):
+    names = ["hub", *map(str, range(200))]
+    stations = register(dict.fromkeys(names, "hub"))
+    readings = deliveries(
+        *(
+            delivery(slot, float(slot if name == "hub" else slot // 24), station=name)
+            for name in names
+            for slot in range(26)
+        )
+    )
+    join, shares = skew.HotKeys.join, []
+
+    def watched(hot, *arguments, also_on=(), **options):
+        joined = join(hot, *arguments, also_on=also_on, **options)
+        if also_on:
+            shares.append(largest_share(joined))
+        return joined
+
+    with monkeypatch.context() as patch:
+        patch.setattr(skew.HotKeys, "join", watched)
+        split = rows(operator(readings, stations))
+    monkeypatch.setattr(skew.HotKeys, "__bool__", lambda _: False)
+    assert max(shares) < 0.25
+    assert len(split) >= 200
+    assert split == rows(operator(readings, stations))

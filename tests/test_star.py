@@ -8,6 +8,7 @@ from gaugeflow.plans import star as loading
 from gaugeflow.sources.datasets import SCHEMAS
 from gaugeflow.sources.service import RecordedService
 from gaugeflow.sources.store import Warehouse
+from gaugeflow.sources.tables import Table
 from tests.builders import at, body, frame, item, rows
 
 
@@ -71,9 +72,9 @@ def test_unloadable_readings_are_set_aside_and_the_rest_replace_the_earlier_load
     )
     for _ in range(2):
         loading.run_etl(warehouse, listed, readings)
-        assert rows(warehouse.fact_readings.read()) == [(1, 1, 1, at(1), 5.0, -1)]
-        assert rows(warehouse.dim_stations.read(), "station_name") == [("Sound",)]
-        assert rows(warehouse.rejected.read(), "measured_value", "reason") == [
+        assert rows(warehouse.current().fact_readings.read()) == [(1, 1, 1, at(1), 5.0, -1)]
+        assert rows(warehouse.current().dim_stations.read(), "station_name") == [("Sound",)]
+        assert rows(warehouse.current().rejected.read(), "measured_value", "reason") == [
             (1, "bad_opening_date"),
             (2, "ambiguous_notation"),
             (3, "ambiguous_notation"),
@@ -96,19 +97,41 @@ def test_every_rule_is_checked_and_a_violation_keeps_the_earlier_load(warehouse)
         measures.union(measures),
         facts.withColumns({"measured_timestamp": F.lit(None), "station_id": F.lit(99)}),
     )
-    report = loading.load_if_sound(warehouse, broken)
-    assert rows(report, "violations", "loaded") == [(1, False)] * 6
+    assert list(loading.load_if_sound(warehouse, broken).values()) == [1] * 6
     assert stored(warehouse) == before
 
 
-def test_loading_from_the_service_fetches_the_newest_readings_of_wanted_measures(spark, tmp_path):
-    listed = station("Weir", measure("m"), measure("down"), measure(""))
-    newest_ten = "m/readings.json?_limit=10&_sort=-dateTime"
-    answers = [("s", 200, listed), (newest_ten, 200, body(item(0, 1)))]
+def test_a_load_that_stops_after_the_dimensions_leaves_the_earlier_star(warehouse, monkeypatch):
+    before, overwrite = stored(warehouse), Table.overwrite
+
+    def fail_on_facts(table, rows):
+        if table.path.endswith("fact_readings"):
+            raise OSError("disk full")
+        overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", fail_on_facts)
+    with pytest.raises(OSError, match="disk full"):
+        loading.run_etl(warehouse, documents(station("Mill", measure("n"))), responses(n=[item(5, 1)]))
+    assert stored(warehouse) == before
+
+
+def test_loading_from_the_service_fetches_all_readings_of_wanted_measures(spark, tmp_path):
+    listed = station("Weir", measure("m"), measure("down"), measure(""), measure("idle"))
+    answers = [
+        ("gone", 404, listed),
+        ("s", 200, listed),
+        ("m/readings.json", 200, body(*(item(slot, 1) for slot in range(25)))),
+        ("idle/readings.json", 200, body()),
+    ]
     service = RecordedService(frame(answers, SCHEMAS["feed_responses"]))
     warehouse = Warehouse(spark, str(tmp_path))
 
-    requests = frame([(1, "s")], "doc_id bigint, request_url string")
-    outcomes = loading.run_etl_from_service(warehouse, service, requests)
-    assert rows(outcomes) == [(1, 0, "usable", 1), (1, 1, "fetch_failed", 0), (1, 2, "no_url", 0)]
-    assert warehouse.fact_readings.read().count() == 1
+    loading.run_etl_from_service(warehouse, service, frame([("s",), ("gone",)], "request_url string"))
+    assert rows(warehouse.fetch_report.read()) == [
+        ("gone", "HTTP 404", None, "station_aborted", None),
+        ("s", None, 0, "usable", 25),
+        ("s", None, 1, "fetch_failed", 0),
+        ("s", None, 2, "no_url", 0),
+        ("s", None, 3, "no_readings", 0),
+    ]
+    assert loading.read_star(warehouse).fact_readings.count() == 25

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas, scratch
 from gaugeflow.defaults import PER_STATION
-from gaugeflow.plans.export import export_in_time_order, page
+from gaugeflow.plans.export import export_in_time_order, page, range_name
 from gaugeflow.plans.incremental import IncrementalSummary
 from gaugeflow.sources import files
 from gaugeflow.sources.bronze import Bronze
-from gaugeflow.sources.tables import InvalidBatch, WeeklyTable
+from gaugeflow.sources.tables import InvalidBatch, Table, WeeklyTable
 from gaugeflow.sources.watermark import Watermark
-from tests.builders import at, deliveries, delivery, frame, in_time_order, night, rows, series
+from tests.builders import at, deliveries, delivery, frame, in_time_order, named, night, rows, series
 
 # Slot -1 and slot 0 lie in these two weeks.
 LAST_WEEK, THIS_WEEK = night(-7), night(0)
@@ -42,10 +42,10 @@ def test_upsert_replaces_inserts_and_keeps_and_can_be_repeated(table):
 
 
 def test_upsert_rewrites_only_the_weeks_it_touches(table):
-    before = table.written_at(LAST_WEEK), table.written_at(THIS_WEEK)
+    before = table.read([LAST_WEEK]).inputFiles(), table.read([THIS_WEEK]).inputFiles()
     table.upsert(deliveries(delivery(0, 5.0)))
-    assert table.written_at(LAST_WEEK) == before[0]
-    assert table.written_at(THIS_WEEK) > before[1]
+    assert table.read([LAST_WEEK]).inputFiles() == before[0]
+    assert table.read([THIS_WEEK]).inputFiles() != before[1]
 
 
 @pytest.mark.parametrize("batch", [[delivery(7, 1.0), delivery(7, 1.0)], [delivery(None, 1.0)]])
@@ -62,6 +62,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert in_time_order(table.read()) == [1.0, 2.0, 3.0]
 
 
+def test_a_whole_table_survives_a_failed_overwrite_and_can_be_emptied(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "value double")
+    table.overwrite(series([1.0]))
+    with pytest.raises(PySparkException):
+        table.overwrite(spark.range(1).select(F.raise_error("lost").cast("double").alias("value")))
+    assert rows(table.read()) == [(1.0,)]
+    table.overwrite(series([]))
+    assert rows(table.read()) == []
+
+
 def test_tasks_that_fail_halfway_and_are_retried_double_nothing(spark, table, tmp_path_factory):
     def lost_on_first_attempt(batches):
         yield from batches
@@ -74,8 +84,9 @@ def test_tasks_that_fail_halfway_and_are_retried_double_nothing(spark, table, tm
     assert in_time_order(table.read()) == [1.0, 2.0, *[9.0] * 8]
 
     bronze = Bronze(spark, str(tmp_path_factory.mktemp("bronze")))
-    bronze.land(flaky.withColumnRenamed("quality", "body"), night(1))
-    assert bronze.read().count() == 8
+    name = F.format_string("%d.json", F.unix_seconds("date_time"))
+    bronze.land(flaky.withColumns({"body": F.col("quality"), "file_name": name}), night(1))
+    assert bronze.read(night(1)).count() == 8
 
 
 def test_a_partition_that_gets_no_rows_is_emptied(table):
@@ -87,8 +98,9 @@ def test_a_partition_that_gets_no_rows_is_emptied(table):
 
 def test_refreshing_a_summary_recomputes_only_touched_days(spark, tmp_path):
     summary = IncrementalSummary(spark, str(tmp_path))
-    summary.rebuild(series({0: 9.0, 1: 1.0, 96: 2.0}))
-    summary.refresh(series({0: None, 1: 1.0, 96: 100.0}), series({0: None}), night(3))
+    summary.rebuild(deliveries(delivery(0, 9.0), delivery(1, 1.0), delivery(96, 2.0)))
+    known = deliveries(delivery(0, 9.0), delivery(0, None, on=3), delivery(1, 1.0), delivery(96, 100))
+    summary.refresh(known, night(3))
     assert rows(summary.table.read(), "date", "max_value", "refreshed_on") == [
         (night(0), 1.0, night(3)),
         (night(1), 2.0, None),
@@ -98,16 +110,16 @@ def test_refreshing_a_summary_recomputes_only_touched_days(spark, tmp_path):
 def test_bodies_are_landed_unparsed_one_per_file_and_once_per_night(spark, tmp_path):
     # The broken responses are made up for the test.
     bodies = ["", "<html>\r\n</html>", '{\n "items": ["é"]\n}', '{"items": [']
-    responses = frame([(text,) for text in bodies], "body string").coalesce(1)
+    responses = named(*bodies)
     bronze = Bronze(spark, str(tmp_path))
-    assert bronze.read().isEmpty()
+    assert [payloads.count() for payloads in bronze.read_by_night()] == [0]
     for number in (2, 1, 1):
         bronze.land(responses, night(number))
 
     assert bronze.ingest_dates() == [night(1), night(2)]
-    assert rows(bronze.read(night(1)), "body") == [(f"{text}\n",) for text in bodies]
+    assert rows(bronze.read(night(1)), "body") == [(text,) for text in bodies]
     assert len(bronze.read(night(1)).inputFiles()) == 4
-    assert bronze.read().count() == 8
+    assert [payloads.count() for payloads in bronze.read_by_night()] == [4, 4]
 
 
 def test_watermark_is_seeded_once_and_then_overwritten(spark, tmp_path):
@@ -120,6 +132,27 @@ def test_watermark_is_seeded_once_and_then_overwritten(spark, tmp_path):
     assert (tmp_path / "watermark.json").read_text() == '{"last_loaded": "2025-03-09T23:45:00Z"}'
 
 
+def test_a_watermark_survives_a_write_that_fails_halfway(spark, tmp_path, monkeypatch):
+    watermark, write_bytes = Watermark(spark, str(tmp_path / "watermark.json")), files.write_bytes
+    watermark.seed(at(0))
+
+    def write_half(spark, path, content):
+        write_bytes(spark, path, content[:9])
+        raise OSError("disk full")
+
+    monkeypatch.setattr(files, "write_bytes", write_half)
+    with pytest.raises(OSError, match="disk full"):
+        watermark.write(at(1))
+    assert watermark.read() == at(0)
+
+
+def test_a_small_file_is_swapped_in_on_storage_other_than_the_local_disk(spark, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.swap.link./store", tmp_path.as_uri())
+    for text in ("first", "second"):
+        files.write_text(spark, "viewfs://swap/store/note", text)
+        assert files.read_text(spark, "viewfs://swap/store/note") == text
+
+
 def test_an_unreadable_watermark_is_an_error(spark, tmp_path):
     (tmp_path / "watermark.json").write_text('{"last_loaded": "yesterday"}')
     with pytest.raises(ValueError, match="no readable time"):
@@ -131,13 +164,22 @@ def test_exported_files_in_name_order_hold_the_rows_in_time_order(configure, tmp
     readings = series([1.0] * 200, "é").union(series([None] * 200, "Z"))
     export = export_in_time_order(readings, str(tmp_path / "export"))
 
-    parts = sorted(tmp_path.glob("export/part-*"))
+    parts = sorted(tmp_path.glob("export/*/part-*"))
     stored = [tuple(row.values())[:3] for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(parts) > 1
     assert stored == [(index + 1, "Zé"[index % 2], at(index // 2)) for index in range(400)]
     assert rows(page(export, size=2, index=1), "row_no") == [(3,), (4,)]
 
 
+def test_ranges_sort_by_name_beyond_five_digits():
+    indexes = frame([(9,), (10_001,), (100_000,)], "index int")
+    assert rows(indexes.select(range_name(F.col("index")).alias("name"), "index")) == [
+        ("0000000009", 9),
+        ("0000010001", 10_001),
+        ("0000100000", 100_000),
+    ]
+
+
 def test_scratch_folders_are_made_in_the_configured_shared_folder(spark, tmp_path):
     session = SimpleNamespace(
         conf={scratch.CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext

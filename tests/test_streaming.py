@@ -11,10 +11,12 @@ from gaugeflow.queries import streams_sql
 from gaugeflow.sources.bronze import Bronze
 from gaugeflow.sources.inbox import Inbox
 from gaugeflow.streaming import views
+from gaugeflow.streaming.backfill import backfill
 from gaugeflow.streaming.job import StreamJob
 from gaugeflow.streaming.silver import BronzeToSilver
-from tests.builders import at, body, deliveries, delivery, frame, item, night, rows
+from tests.builders import at, body, deliveries, delivery, item, named, night, rows
 from tests.comparison import assert_matches_sql
+from tests.history import unreadable_before
 
 
 def crashing(job: StreamJob) -> StreamJob:
@@ -70,13 +72,36 @@ def test_a_session_that_ended_last_week_is_continued(feed):
     assert rows(continued) == [("a", at(-5000), at(-5000), 1), ("a", at(-1), at(0), 2)]
 
 
-def test_small_batches_are_appended_harmlessly_and_compacted_later(spark, tmp_path):
+def test_small_and_repeated_batches_keep_the_readings_unique(spark, tmp_path):
     job = views.DailySummary(spark, str(tmp_path))
     job.apply(deliveries(*(delivery(slot, 0.0, on=0) for slot in range(50))), batch_id=0)
-    for batch_id, value, stored_rows in [(1, 9.0, 51), (1, 9.0, 52), (2, 5.0, 53), (10, 1.0, 50)]:
+    for batch_id, value in [(1, 9.0), (1, 9.0), (2, 5.0)]:
         job.apply(deliveries(delivery(0, value, on=batch_id)), batch_id)
         assert rows(job.output.read(), "max_value", "reading_count") == [(value, 50)]
-        assert job.readings.read().count() == stored_rows
+        assert job.readings.read().count() == 50
+
+
+@pytest.mark.parametrize(
+    ("job_type", "last_row"),
+    [
+        (views.FlatlineAlerts, ("a", at(0), 2.5)),
+        (views.ReportingSessions, ("a", at(-20 * 672), at(0), 20 * 168 + 1)),
+    ],
+)
+def test_a_batch_opens_no_older_readings_marks_or_pieces(spark, tmp_path, job_type, last_row):
+    job = job_type(spark, str(tmp_path))
+    job.apply(deliveries(*(delivery(slot, 2.5) for slot in range(-20 * 672, 0, 4))), batch_id=0)
+    with unreadable_before(tmp_path, night(0), "readings", "run_marks", "daily_pieces") as hidden:
+        job.apply(deliveries(delivery(0, 2.5)), batch_id=1)
+    assert hidden >= 40
+    assert rows(job.output.read())[-1] == last_row
+
+
+def test_a_single_night_is_backfilled_in_several_batches(spark, tmp_path):
+    inbox, job = Inbox(spark, f"{tmp_path}/inbox"), views.MeasureBoard(spark, str(tmp_path))
+    one_night = deliveries(*(delivery(slot, 1.0) for slot in range(30)))
+    assert rows(backfill(job, inbox.read_stream, {inbox: one_night}), "row_count") == [(30,)]
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
 
 
 @pytest.mark.parametrize(
@@ -123,7 +148,7 @@ def test_silver_survives_a_crash_and_an_old_file_that_arrives_last(spark, tmp_pa
     bronze = Bronze(spark, f"{tmp_path}/bronze")
 
     def land(number: int, *bodies: str) -> None:
-        bronze.land(frame([(text,) for text in bodies], "body string"), night(number))
+        bronze.land(named(*bodies), night(number))
 
     # The unreadable items are made up for the test.
     land(2, body(item(0, None), item(0, 1, dateTime="?")), body(item(1, 2.0), {}))
@@ -138,12 +163,25 @@ def test_silver_survives_a_crash_and_an_old_file_that_arrives_last(spark, tmp_pa
     assert rows(job.quarantine.read(), "reason") == [("bad_time",), ("no_station",)]
 
 
+def test_landing_again_doubles_no_reject_and_extreme_times_pass(spark, tmp_path):
+    bronze, job = Bronze(spark, f"{tmp_path}/bronze"), BronzeToSilver(spark, f"{tmp_path}/job")
+    times = ["?", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
+    for _ in range(2):
+        bronze.land(named(body(*(item(0, 1, dateTime=time) for time in times))), night(1))
+        job.start(bronze.read_stream()).awaitTermination()
+    assert (job.quarantine.read().count(), job.output.read().count()) == (1, 2)
+
+    view = views.ReportingSessions(spark, f"{tmp_path}/view")
+    view.apply(job.output.read(), batch_id=0)
+    assert view.output.read().count() == 2
+
+
 def test_a_polling_job_starts_on_an_empty_folder_and_picks_up_new_nights(spark, tmp_path):
     (tmp_path / "bronze").mkdir()
     bronze, job = Bronze(spark, f"{tmp_path}/bronze"), BronzeToSilver(spark, f"{tmp_path}/job")
     query = job.start(bronze.read_stream(), every="200 milliseconds")
     try:
-        bronze.land(frame([(body(item(0, 1.5)),)], "body string"), night(1))
+        bronze.land(named(body(item(0, 1.5))), night(1))
         query.processAllAvailable()
     finally:
         query.stop()

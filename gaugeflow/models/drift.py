@@ -1,10 +1,10 @@
 """Find gauges that creep away from the gauges near them on the same river.
 
-Weather moves neighbouring gauges together, so a gauge's daily level is regressed on a neighbour's
-level and on a ramp that rises by one a day from some onset. What the ramp explains is movement
-that the river does not account for. Several onsets are tried and the most convincing one is kept.
-A divergence looks the same from both ends, so it is blamed on the gauge whose own trend makes up
-most of it.
+Weather moves neighbouring gauges together, so a gauge's daily low is regressed on a neighbour's low
+and on a ramp that rises by one a day from some onset. What the ramp explains is movement that the
+river does not account for. Two gauges agree best between floods, so dry days weigh most. Several
+onsets are tried and the most convincing one is kept. A divergence looks the same from both ends, so
+it is blamed on the gauge whose own trend makes up most of it.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from gaugeflow import scratch
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators import network
+from gaugeflow.operators.neighbours import NEIGHBOURS_PER_SHARE
 from gaugeflow.operators.readings import unsuspected
+from gaugeflow.operators.skew import HotKeys
 
 # The shares of a gauge's record, counted back from its end, over which it may have been drifting.
 _DRIFTING_SHARES = [0.8**step for step in range(12)]
@@ -23,14 +25,18 @@ _DRIFTING_SHARES = [0.8**step for step in range(12)]
 # Gauges read whole millimetres, so no fit is really closer than that.
 _RESOLUTION = 0.001
 
+# A day's low is this quantile of its levels, which a few downward spikes do not move.
+_LOW_QUANTILE = 0.1
+
 
 @dataclass(frozen=True)
 class DriftCriteria:
     """What counts as evidence of drift.
 
     Attributes:
-        max_hops: How many links up or down the river a neighbour may be.
-        min_daily_readings: How many readings make a day's median trustworthy.
+        nearest: How many gauges with enough days, up or down the river, count as neighbours. Those
+            without are passed over, however many there are.
+        min_daily_share: The share of a gauge's own usual readings that make a day trustworthy.
         min_days: How many such days a gauge and its neighbour must share after the onset.
         min_coupling: The least correlation of their levels once the ramp is taken out. It rules
             out neighbours that follow something else, such as the tide.
@@ -39,12 +45,12 @@ class DriftCriteria:
         min_total_drift: How many metres it must add up to over the shared days.
     """
 
-    max_hops: int = 3
-    min_daily_readings: int = 48
+    nearest: int = 3
+    min_daily_share: float = 0.5
     min_days: int = 10
     min_coupling: float = 0.7
-    min_t_score: float = 6.0
-    min_total_drift: float = 0.1
+    min_t_score: float = 5.0
+    min_total_drift: float = 0.07
 
 
 def detect_drift(
@@ -53,75 +59,101 @@ def detect_drift(
     """One row per station with levels, whose ``verdict`` is drifting, steady or unknown.
 
     A station is drifting if it is diverging from at least half of the ``neighbour_count`` gauges
-    that it can be compared with, and unknown if there is none. ``drift_per_day`` (metres, since
-    ``onset``) and ``t_score`` average those comparisons, each weighted by its precision.
+    that it can be compared with. ``drift_per_day`` (metres, since ``onset``) and ``t_score`` average
+    those comparisons, each weighted by its precision. If there is none the verdict is unknown, and
+    its ``reason`` is short_record, no_reporting_neighbour, too_few_shared_days or
+    neighbours_move_differently.
     """
-    daily = scratch.snapshot(_daily_levels(readings))
-    full_days = daily.where(F.col("readings") >= criteria.min_daily_readings)
-    pairs = network.upstream_stations(stations, criteria.max_hops)
-    fits = _fit_ramps(_shared_days(full_days, pairs)).where(
-        (F.col("ramp_days") >= criteria.min_days) & (F.col("coupling") >= criteria.min_coupling)
-    )
+    with scratch.workspace() as stage:
+        daily = stage(_daily_lows(readings, criteria.min_daily_share))
+        long_enough = (F.count("*") >= criteria.min_days).alias("long_enough")
+        records = stage(daily.groupBy("station_id").agg(long_enough))
+        comparable = network.links_among(stations, records.where("long_enough"))
+        pairs = network.upstream_stations(comparable, criteria.nearest)
+        fits = _fit_ramps(_shared_days(daily, pairs))
+        findings = _findings(fits.where(F.col("ramp_days") >= criteria.min_days), criteria)
+
+        paired = pairs.select(F.explode(F.array("station_id", "upstream_id")).alias("station_id"))
+        reason = (
+            F.when(~F.col("long_enough"), "short_record")
+            .when(F.isnull("count"), "no_reporting_neighbour")
+            .when(F.isnull("finding"), "too_few_shared_days")
+            .when(F.col("finding.neighbour_count") == 0, "neighbours_move_differently")
+        )
+        verdict = (
+            F.when(F.isnotnull("reason"), "unknown")
+            .when(2 * F.col("diverging_count") >= F.col("neighbour_count"), "drifting")
+            .otherwise("steady")
+        )
+        return scratch.snapshot(
+            records.join(paired.groupBy("station_id").count(), "station_id", "left")
+            .join(findings, "station_id", "left")
+            .select("station_id", "finding.*", reason.alias("reason"))
+            .fillna(0, ["neighbour_count", "diverging_count"])
+            .withColumn("verdict", verdict)
+        )
+
 
-    drift, t_score = F.col("drift"), F.col("drift") / F.col("error")
+def _findings(fits: DataFrame, criteria: DriftCriteria) -> DataFrame:
+    """Each station's ``finding`` for its most convincing onset, from its coupled neighbours."""
+    coupled = F.col("coupling") >= criteria.min_coupling
+    drift, t_score = F.col("drift"), F.try_divide("drift", "error")
     diverges = (
-        (F.abs(t_score) >= criteria.min_t_score)
+        coupled
+        & (F.abs(t_score) >= criteria.min_t_score)
         & (F.abs(drift) * F.col("ramp_height") >= criteria.min_total_drift)
         & (F.try_divide("own_trend", drift) > 0.5)
     )
-    precision = F.col("error") ** -2
+    precision = F.when(coupled, F.col("error") ** -2)
     per_onset = fits.groupBy("station_id", "onset").agg(
-        F.count("*").alias("neighbour_count"),
+        F.count_if(coupled).alias("neighbour_count"),
         F.count_if(diverges).alias("diverging_count"),
         (F.sum(drift * precision) / F.sum(precision)).alias("drift_per_day"),
         (F.sum(t_score * precision) / F.sum(precision)).alias("t_score"),
     )
     finding = F.struct("neighbour_count", "diverging_count", "onset", "drift_per_day", "t_score")
     strongest = F.max_by(finding, F.struct(F.abs("t_score"), "onset"))
-    findings = per_onset.groupBy("station_id").agg(strongest.alias("finding"))
-
-    verdict = (
-        F.when(F.col("neighbour_count") == 0, "unknown")
-        .when(2 * F.col("diverging_count") >= F.col("neighbour_count"), "drifting")
-        .otherwise("steady")
-    )
-    return (
-        daily.select("station_id")
-        .distinct()
-        .join(findings, "station_id", "left")
-        .select("station_id", "finding.*")
-        .fillna(0, ["neighbour_count", "diverging_count"])
-        .withColumn("verdict", verdict)
-    )
+    return per_onset.groupBy("station_id").agg(strongest.alias("finding"))
 
 
-def _daily_levels(readings: DataFrame) -> DataFrame:
-    """Each station's median level per date, with the first and last date of its record."""
-    record = Window.partitionBy("station_id")
+def _daily_lows(readings: DataFrame, min_daily_share: float) -> DataFrame:
+    """Each station's low ``level`` on its trustworthy dates, their range, and their ``dryness``."""
+    record, level = Window.partitionBy("station_id"), F.col("level")
+    rise = F.try_divide(level - F.min(level).over(record), F.stddev_pop(level).over(record))
     return (
         unsuspected(readings)
         .withColumn("date", utc_date("date_time"))
         .repartition("station_id", "date")
         .groupBy("station_id", "date")
-        .agg(F.median("value").alias("level"), F.count("value").alias("readings"))
-        .withColumns({"first": F.min("date").over(record), "last": F.max("date").over(record)})
+        .agg(F.percentile("value", _LOW_QUANTILE).alias("level"), F.count("*").alias("readings"))
+        .withColumn("usual_readings", F.median("readings").over(record))
+        .where(F.col("readings") >= min_daily_share * F.col("usual_readings"))
+        .withColumns(
+            {
+                "first": F.min("date").over(record),
+                "last": F.max("date").over(record),
+                "dryness": (1 + 2 * F.zeroifnull(rise)) ** -2,
+            }
+        )
     )
 
 
 def _shared_days(daily: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every date that both gauges of a pair have, a row with each as ``own`` and ``other``."""
-    day = F.struct("station_id", "level", "first", "last")
+    day = F.struct("station_id", "level", "first", "last", "dryness")
     upper = daily.select(F.col("station_id").alias("upstream_id"), "date", day.alias("upper"))
     lower = daily.select("station_id", "date", day.alias("lower"))
     both_ways = [
         F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
         for own, other in [("upper", "lower"), ("lower", "upper")]
     ]
-    return (
-        pairs.join(upper.hint("merge"), "upstream_id")
-        .join(lower.hint("merge"), ["station_id", "date"])
-        .select("date", F.inline(F.array(*both_ways)))
+    shared = HotKeys(pairs, ["station_id"], NEIGHBOURS_PER_SHARE).join(
+        pairs.join(upper.hint("merge"), "upstream_id"),
+        lower,
+        spread_by=["upstream_id"],
+        also_on=["date"],
     )
+    return shared.select("date", F.inline(F.array(*both_ways)))
 
 
 def _fit_ramps(shared_days: DataFrame) -> DataFrame:
@@ -130,18 +162,24 @@ def _fit_ramps(shared_days: DataFrame) -> DataFrame:
     since_onset = duration - F.date_diff("own.last", "date")
     own, other, ramp = F.col("own.level"), F.col("other.level"), F.greatest(since_onset, F.lit(0))
 
+    def mean(column: Column) -> Column:
+        return F.sum(F.col("other.dryness") * column) / F.sum("other.dryness")
+
+    def covariance(left: Column, right: Column) -> Column:
+        return mean(left * right) - mean(left) * mean(right)
+
     def trend(level: Column) -> Column:
-        return F.try_divide(F.covar_pop(level, ramp), F.var_pop(ramp))
+        return F.try_divide(covariance(level, ramp), covariance(ramp, ramp))
 
     def detrended(left: Column, right: Column) -> Column:
         """The covariance of two levels after the ramp has been taken out of both."""
-        return F.covar_pop(left, right) - trend(left) * F.covar_pop(right, ramp)
+        return covariance(left, right) - trend(left) * covariance(right, ramp)
 
     gain = F.try_divide(detrended(own, other), detrended(other, other))
     unexplained = detrended(own, own) - gain * detrended(own, other)
     drift_variance = F.try_divide(
-        F.greatest(unexplained, F.lit(_RESOLUTION**2)) * F.var_pop(other),
-        (F.count("*") - 3) * F.var_pop(ramp) * detrended(other, other),
+        F.greatest(unexplained, F.lit(_RESOLUTION**2)) * covariance(other, other),
+        (F.count("*") - 3) * covariance(ramp, ramp) * detrended(other, other),
     )
     spread = F.sqrt(F.greatest(detrended(own, own) * detrended(other, other), F.lit(0.0)))
     return (

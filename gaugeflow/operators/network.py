@@ -39,34 +39,31 @@ def neighbours(stations: DataFrame) -> DataFrame:
     return links.union(reversed_links).toDF("station_id", "neighbour_id").distinct()
 
 
+def links_among(stations: DataFrame, members: DataFrame) -> DataFrame:
+    """The register of only the ``members``, whose links pass over all other stations."""
+    flags = members.select("station_id", F.lit(True).alias("is_member"))
+    flagged = stations.select("station_id", "downstream_id").join(flags, "station_id", "left")
+    onward = F.when(F.isnull("is_member"), F.col("downstream_id"))
+    ends = _follow_to_end(flagged.withColumn("downstream_id", onward))
+    next_members = ends.select(F.col("station_id").alias("downstream_id"), "terminus")
+    linked = split_hot_keys_join(
+        flagged.where("is_member").fillna("", ["downstream_id"]),
+        next_members.where(F.col("downstream_id") != ""),
+        ["downstream_id"],
+        "left",
+        spread_by=["station_id"],
+    )
+    return scratch.snapshot(linked.select("station_id", F.col("terminus").alias("downstream_id")))
+
+
 def upstream_stations(stations: DataFrame, max_hops: float = math.inf) -> DataFrame:
     """Every ``upstream_id`` that drains to each ``station_id``, with the fewest ``hops`` between.
 
     A pass appends all known paths to those of the greatest known length. That forms every new path
     exactly once, so the work is proportional to the size of the answer.
     """
-    paths = scratch.snapshot(
-        listed_links(stations).select(
-            F.col("downstream_id").alias("station_id"),
-            F.col("station_id").alias("upstream_id"),
-            F.lit(1).alias("hops"),
-        )
-    )
-    reach = 1
-    while reach < max_hops and not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        first_legs = longest.select("upstream_id", F.col("station_id").alias("via"))
-        second_legs = paths.withColumnRenamed("upstream_id", "via")
-        joined = split_hot_keys_join(first_legs, second_legs, ["via"], spread_by=["upstream_id"])
-        extended = joined.withColumn("hops", F.col("hops") + reach).drop("via")
-        # Only a path that has circled a loop can return to its start or repeat a shorter one.
-        paths = scratch.snapshot(
-            paths.unionByName(extended)
-            .where((F.col("station_id") != F.col("upstream_id")) & (F.col("hops") <= max_hops))
-            .groupBy("station_id", "upstream_id")
-            .agg(F.min("hops").alias("hops"))
-        )
-        reach *= 2
-    return paths
+    with scratch.workspace() as stage:
+        return scratch.snapshot(_all_paths(stations, max_hops, stage))
 
 
 def river_basins(stations: DataFrame) -> DataFrame:
@@ -111,6 +108,31 @@ def register_faults(stations: DataFrame, readings: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _all_paths(stations: DataFrame, max_hops: float, stage: scratch.Stage) -> DataFrame:
+    paths = stage(
+        listed_links(stations).select(
+            F.col("downstream_id").alias("station_id"),
+            F.col("station_id").alias("upstream_id"),
+            F.lit(1).alias("hops"),
+        )
+    )
+    reach = 1
+    while reach < max_hops and not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+        first_legs = longest.select("upstream_id", F.col("station_id").alias("via"))
+        second_legs = paths.withColumnRenamed("upstream_id", "via")
+        joined = split_hot_keys_join(first_legs, second_legs, ["via"], spread_by=["upstream_id"])
+        extended = joined.withColumn("hops", F.col("hops") + reach).drop("via")
+        # Only a path that has circled a loop can return to its start or repeat a shorter one.
+        paths = stage(
+            paths.unionByName(extended)
+            .where((F.col("station_id") != F.col("upstream_id")) & (F.col("hops") <= max_hops))
+            .groupBy("station_id", "upstream_id")
+            .agg(F.min("hops").alias("hops"))
+        )
+        reach *= 2
+    return paths
+
+
 def _follow_to_end(stations: DataFrame) -> DataFrame:
     """Each station's ``terminus``: its outlet if it ``drains``, else its loop's smallest member.
 
@@ -119,8 +141,13 @@ def _follow_to_end(stations: DataFrame) -> DataFrame:
     over when a pass neither merges any of them nor finds a smaller station: all have then reached
     an outlet or a loop, and have seen the whole of that loop.
     """
+    with scratch.workspace() as stage:
+        return scratch.snapshot(_walk(stations, stage))
+
+
+def _walk(stations: DataFrame, stage: scratch.Stage) -> DataFrame:
     is_outlet = F.isnull("downstream_id")
-    walks = scratch.snapshot(
+    walks = stage(
         stations.select("station_id")
         .join(listed_links(stations), "station_id", "left")
         .select(
@@ -136,7 +163,7 @@ def _follow_to_end(stations: DataFrame) -> DataFrame:
             F.col("station_id").alias("arrived"),
             F.struct("arrived", "hops", "smallest").alias("onward"),
         )
-        walks = scratch.snapshot(
+        walks = stage(
             split_hot_keys_join(walks, onward, ["arrived"], spread_by=["station_id"]).select(
                 "station_id",
                 "onward.arrived",

@@ -1,9 +1,14 @@
 """Fitted models, by planted signals and by accuracy on held-out readings."""
 
 import math
+import shutil
+import zlib
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +110,13 @@ def test_error_codes_in_the_training_period_do_not_spoil_the_forecast():
     assert error <= 0.5 * naive
 
 
+def test_large_real_changes_are_learnt_from():
+    tide = {slot: 300 * math.sin(slot / 20) for slot in range(960)}
+    result = forecast.backtest(series(tide)).toArrow().to_pandas()
+    error, naive = (np.linalg.norm(result[name] - result.actual) for name in ("forecast", "value"))
+    assert error <= 0.5 * naive
+
+
 def test_without_training_data_the_forecast_is_the_present_level():
     assert rows(forecast.backtest(series([1.0, 2.0, 3.0, 4.0, 5.0]))) == [("a", at(0), 1, 5, 1)]
 
@@ -142,8 +154,8 @@ def test_there_are_no_more_regimes_than_distinct_profiles(wet_months, expected):
     assert [cluster for _, cluster in rows(result, "station_id", "cluster_id")] == expected
 
 
-@pytest.mark.parametrize("onset_day", [0, 20])
-def test_drift_is_blamed_on_the_gauge_that_moves(onset_day):
+@pytest.mark.parametrize(("onset_day", "slots_apart"), [(0, 1), (20, 1), (20, 4)])
+def test_drift_is_blamed_on_the_gauge_that_moves(onset_day, slots_apart):
     chance = np.random.default_rng(0)
     slots = np.arange(96 * 40)
     # The whole river rises a little, which is not drift.
@@ -159,9 +171,11 @@ def test_drift_is_blamed_on_the_gauge_that_moves(onset_day):
             delivery(int(slot), level + chance.normal(0, 0.005), station=station)
             for station, values in levels.items()
             for slot, level in zip(slots, values, strict=True)
+            if slot % slots_apart == 0
         )
     )
-    stations = register({"top": "middle", "middle": "bottom", "bottom": "tidal", "tidal": None})
+    # The numbered gauges report nothing.
+    stations = register(dict(pairwise(["top", *"12345", "middle", "bottom", "tidal", None])))
     found = drift.detect_drift(readings, stations)
     assert dict(rows(found, "station_id", "verdict")) == {
         "top": "steady",
@@ -169,7 +183,31 @@ def test_drift_is_blamed_on_the_gauge_that_moves(onset_day):
         "bottom": "steady",
         "tidal": "unknown",
     }
+    assert rows(found.where("verdict = 'unknown'"), "reason") == [("neighbours_move_differently",)]
     drifting = found.where("verdict = 'drifting'")
     [(rate, onset)] = rows(drifting, "drift_per_day", "onset")
     assert rate == pytest.approx(-0.04, abs=0.002)
     assert abs((onset - night(onset_day)).days) <= 2
+
+
+def test_a_centimetre_a_day_is_found_in_stations_not_used_for_tuning(spark, large_data, tmp_path):
+    """The criteria were chosen on the stations whose name has an even checksum."""
+    table = pq.read_table(f"{large_data}/level_readings.parquet")
+    levels = table.to_pandas()
+    dates = levels.date_time.dt.floor("D").groupby(levels.station_id).nunique()
+    held_out = [name for name in dates.index if zlib.crc32(name.encode()) % 2]
+    planted = [name for name in held_out if dates[name] >= 20][::2]
+    rates = levels.station_id.map({name: 0.01 * (-1) ** n for n, name in enumerate(planted)})
+    to_end = levels.groupby("station_id").date_time.transform("max") - levels.date_time
+    ramp = (20 - to_end.dt.total_seconds() / 86_400).clip(lower=0)
+    values = pa.array(levels.value + (rates * ramp).fillna(0), from_pandas=True)
+    pq.write_table(table.drop("value").append_column("value", values), tmp_path / "level_readings.parquet")
+    shutil.copy(f"{large_data}/gauge_stations.parquet", tmp_path)
+
+    found = estimates.sensor_drift_detection(spark, str(tmp_path)).toArrow().to_pandas()
+    assert (found.reason.notna() == (found.verdict == "unknown")).all()
+    judged = found[found.station_id.isin(held_out) & (found.verdict != "unknown")]
+    flagged = (judged.verdict == "drifting").groupby(judged.station_id.isin(planted))
+    assert flagged.size()[True] >= 0.7 * len(planted)
+    assert flagged.mean()[True] >= 0.7
+    assert flagged.mean()[False] <= 0.05

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.models.drift import detect_drift
+from gaugeflow.models.drift import DriftCriteria, detect_drift
 from gaugeflow.operators import merge, neighbours, skew
 from gaugeflow.operators.flatlines import flatline_alerts
 from gaugeflow.operators.gaps import fill_short_gaps, nearest_observations
@@ -126,7 +126,12 @@ def test_a_refresh_deduplicates_only_the_touched_days(spark, tmp_path, plan, mon
 
 
 @pytest.mark.parametrize(
-    "operator", [partial(neighbours.travel_times, min_pairs=9), neighbours.check_flatlines, detect_drift]
+    "operator",
+    [
+        partial(neighbours.travel_times, min_pairs=9),
+        neighbours.check_flatlines,
+        partial(detect_drift, criteria=DriftCriteria(min_days=1)),
+    ],
 )
 def test_a_gauge_at_which_all_rivers_end_is_spread_over_tasks(operator, monkeypatch):
     names = ["hub", *map(str, range(200))]

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of input tables. All but the last return whole rows of ``docs``, with
-whatever columns they have. Null texts count as empty, null ids are allowed, and no rows give no rows.
+whatever columns they have. Null texts count as empty, null ids are allowed, and no rows give no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

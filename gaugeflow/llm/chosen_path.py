@@ -1,10 +1,10 @@
 """Find the sets that may be similar, by the chosen-path method.
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A set is stood
-for by its MinHash tokens. A bucket of sets is split by sampling token positions, and sets that share
-the sampled token go on together. Enough positions are sampled that a pair at the threshold expects
-to stay together in one child, while dissimilar pairs die out. Small buckets are brute-forced, and
-the whole is run as often as the target recall needs, all runs in the same jobs.
+for by its MinHash tokens. A bucket of sets is split by sampling token positions, and sets that
+share the sampled token go on together. Enough positions are sampled that a pair at the threshold
+expects to stay together in one child, while dissimilar pairs die out. Small buckets are
+brute-forced, and the whole is run as often as the target recall needs, all runs in the same jobs.
 
 Spark splits buckets until they fit a task, and the task carries on. A bucket that is too large even
 at the last level, as a crowd of near copies is, is cut into tiles that cover all its pairs.
@@ -56,14 +56,13 @@ class ChosenPath:
         first_paths = F.explode(F.sequence(F.lit(1), F.lit(self.runs(depth))))
         splitting = sets.select("node", "signature", first_paths.alias("path"))
 
-        settled = []
+        settled, too_large = [], F.col("count") > self.task_sets
         for level in range(1, spark_levels + 1):
             children = stage(self._split(splitting))
             sizes = stage(children.groupBy("path").count().where(F.col("count") > 1))
             busy = HotKeys(sizes, ["path"], self.task_sets, counted="count")
             members = busy.join(children, sizes, spread_by=["node"])
             members = members.withColumn("levels_left", F.lit(depth - level))
-            too_large = F.col("count") > self.task_sets
             if level == spark_levels or not busy:
                 settled.append(members)
                 break
@@ -73,7 +72,7 @@ class ChosenPath:
 
         sketches = sets.select("node", "sketch").hint("merge")
         buckets = reduce(DataFrame.unionByName, settled).join(sketches, "node")
-        blocks = F.when(F.col("count") > self.task_sets, F.ceil(2 * F.col("count") / self.task_sets))
+        blocks = F.when(too_large, F.ceil(2 * F.col("count") / self.task_sets))
         tiles = into_tiles(buckets, blocks.otherwise(1)).select(
             F.xxhash64("path", *TILE).alias("path"), "node", "sketch", "levels_left"
         )
@@ -127,7 +126,8 @@ class ChosenPath:
             members, levels_left = np.repeat(members, samples), np.repeat(levels_left, samples) - 1
             draws = scramble(np.repeat(paths, samples) + positions_in_runs(samples).view("u8") + 1)
             paths = scramble(draws + sketches[members, draws % TOKENS])
-        return pa.record_batch({"node": nodes, "parent": nodes[roots]}).filter(nodes[roots] != nodes)
+        parents = nodes[roots]
+        return pa.record_batch({"node": nodes, "parent": parents}).filter(parents != nodes)
 
     def _brute_force(
         self, members: np.ndarray, buckets: np.ndarray, sketches: np.ndarray, roots: np.ndarray

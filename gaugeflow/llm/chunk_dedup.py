@@ -2,8 +2,8 @@
 
 A gear hash rolls over each text, and a chunk starts wherever the hash is the highest in its
 neighbourhood. Such cuts depend only on the bytes nearby, so a passage is cut alike wherever it
-stands, and an insertion disturbs only the chunks around it. Of the chunks with one digest, the first
-stays. Only digests are shuffled to find them.
+stands, and an insertion disturbs only the chunks around it. Of the chunks with one digest, the
+first stays. Only digests are shuffled to find them.
 """
 
 from collections.abc import Iterator
@@ -35,9 +35,9 @@ def remove_repeated_passages(
     """For every row: ``doc_id``, the cleaned ``text``, the ``removed`` spans and ``removed_bytes``.
 
     Chunks average twice ``radius`` bytes, and start at a word wherever there is one. A chunk is a
-    repeat if it occurs in a document with a smaller id, or earlier in its own. A run of repeats goes
-    if it has ``min_passage_bytes``, so common phrases stay. The partial chunks at the two ends of a
-    passage stay too. Spans are ``start`` and ``end`` in UTF-8 bytes of the original text.
+    repeat if it occurs in a document with a smaller id, or earlier in its own. A run of repeats
+    goes if it has ``min_passage_bytes``, so common phrases stay. The partial chunks at the two ends
+    of a passage stay too. Spans are ``start`` and ``end`` in UTF-8 bytes of the original text.
 
     A null text comes back empty. Rows with the same id and text are one document and get the same
     result, and a null id is the smallest. No rows give no rows.

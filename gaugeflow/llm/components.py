@@ -53,5 +53,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
+    roles = ends.groupBy("end").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("edges")
+    )
     return roles.where((F.col("is_child") == 1) & (F.col("edges") > 1)).isEmpty()

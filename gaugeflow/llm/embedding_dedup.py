@@ -7,7 +7,8 @@ recomputed exactly only if the bound lets it reach the threshold.
 
 So that a large label does not cost the square of its size, its vectors are first hashed by random
 hyperplanes into buckets of about one block, in as many bands as the target recall needs. A pair is
-judged in the first band that holds both. A crowded bucket is cut into tiles that cover all its pairs.
+judged in the first band that holds both. A crowded bucket is cut into tiles that cover all its
+pairs.
 """
 
 import math
@@ -39,9 +40,10 @@ def near_duplicate_vectors(
     """For every row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Rows are linked if they have the same ``label`` and the cosine of their ``embedding``, in double
-    precision, is at least ``threshold``. No link is below it. A pair just at it shares a bucket with
-    probability ``recall``, and is then lost only if its estimate is ``deviations`` standard errors
-    too low. ``component_id`` is the smallest id that links lead to, and that row is ``kept``.
+    precision, is at least ``threshold``. No link is below it. A pair just at it shares a bucket
+    with probability ``recall``, and is then lost only if its estimate is ``deviations`` standard
+    errors too low. ``component_id`` is the smallest id that links lead to, and that row is
+    ``kept``.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. Repeated rows link with each
@@ -50,11 +52,10 @@ def near_duplicate_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     label, vector = F.col("label"), F.col("embedding")
+    usable = label.isNotNull() & _has_direction(vector)
     members = embeddings.select(
         F.struct("vec_id").alias("identity"),
-        F.when(label.isNotNull() & _has_direction(vector), links.content_digest(label, vector)).alias(
-            "digest"
-        ),
+        F.when(usable, links.content_digest(label, vector)).alias("digest"),
         label,
         F.size(vector).alias("dimensions"),
         vector,
@@ -85,7 +86,7 @@ def near_duplicate_vectors(
 
 
 def encode(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's packed code, and its factor: the cosine between it and what its code stands for."""
+    """Each row's packed code, and its factor: its cosine with what the code stands for."""
     rotated = _rotated(vectors, seed)
     factors = np.abs(rotated).sum(axis=1) / math.sqrt(vectors.shape[1])
     return np.packbits(rotated > 0, axis=1), factors

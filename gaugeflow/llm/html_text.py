@@ -59,8 +59,8 @@ _MENU_LINK_SHARE = 0.6
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of ``main_text`` for every row.
 
-    Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Rows are
-    independent, whatever their length and whether or not they repeat. No rows give no rows.
+    Null or empty ``html`` gives an empty text, and broken markup is read as far as it goes. Rows
+    are independent, whatever their length and whether or not they repeat. No rows give no rows.
     """
 
     def extract(markup: pa.Array) -> list[pa.Array]:

@@ -89,8 +89,8 @@ def classify(
 ) -> DataFrame:
     """For each of ``members``: ``identity``, ``n_links``, and ``leader``, the least of its class.
 
-    ``findings`` come from ``link_in_tiles``. Copies are linked with each other, and a member without
-    a digest with nothing. The result is stored, and so outlives what ``stage`` holds.
+    ``findings`` come from ``link_in_tiles``. Copies are linked with each other, and a member
+    without a digest with nothing. The result is stored, and so outlives what ``stage`` holds.
     """
     findings = stage(findings)
     linked = stage(
@@ -104,8 +104,9 @@ def classify(
     )
     leaders = linked.groupBy("component").agg(F.min("identity").alias("leader"))
     classes = split_hot_keys_join(linked, leaders, ["component"], spread_by=["node"])
+    never_null = F.coalesce("digest", content_digest(F.col("identity")))
     classified = HotKeys(linked, ["digest"], counted="copies").join(
-        members.select("identity", F.coalesce("digest", content_digest("identity")).alias("digest")),
+        members.select("identity", never_null.alias("digest")),
         classes.select("digest", "leader", "n_links"),
         "left",
         spread_by=["identity"],

@@ -44,10 +44,10 @@ def mix_sources(
 ) -> Mix:
     """Take ``share`` of the corpus's words, divided between the sources by weight.
 
-    ``weights`` go to the sources in code point order, repeating as needed; a null source is a source
-    and comes last. No target exceeds ``max_epochs`` times its source's size, and the excess is
-    shared out again by weight. Each source gives its target, rounded to a whole word, so one of its
-    documents may be cut short. The same input and ``seed`` give the same mix.
+    ``weights`` go to the sources in code point order, repeating as needed; a null source is a
+    source and comes last. No target exceeds ``max_epochs`` times its source's size, and the excess
+    is shared out again by weight. Each source gives its target, rounded to a whole word, so one of
+    its documents may be cut short. The same input and ``seed`` give the same mix.
 
     A null or blank text has size 0 and nothing is taken of it. Every row is a document of its own,
     even if its id is null or the row is repeated. No rows give no rows.

@@ -66,7 +66,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, padded with zeros to ``window``, and its piece ``lengths``."""
+    """Per ``sequence_id``: its ``ids``, padded with zeros to ``window``, and its ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     id_bytes = F.max(F.length("ids") / F.col("length")).cast("int")
     joined = F.aggregate(parts["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail))

@@ -184,7 +184,7 @@ def _patterns(before: Column, after: Column) -> Column:
 def _bootstrap(
     mentions: DataFrame, seeds: DataFrame, min_confidence: float, min_support: int, max_passes: int
 ) -> DataFrame:
-    """``kind`` and ``confidence`` for each ``identifier`` that is a seed or has been vouched for."""
+    """``kind`` and ``confidence`` for each ``identifier`` that is a seed or is vouched for."""
     with scratch.workspace() as stage:
         edges = mentions.select("identifier", F.explode("patterns").alias("pattern"))
         edges = stage(edges.distinct())

@@ -58,10 +58,10 @@ def score_quality(
 ) -> DataFrame:
     """``doc_id``, ``score`` and ``identity`` for every row: the chance that its ``quality`` is 1.
 
-    The model learns from all of ``labels``, and sees nothing of a document but its text. A null text
-    is scored as an empty one. Null labels are ignored, and several for one id are averaged. With no
-    usable label every score is 0.5. Rows with null or repeated ids are scored one by one. No rows
-    give no rows.
+    The model learns from all of ``labels``, and sees nothing of a document but its text. A null
+    text is scored as an empty one. Null labels are ignored, and several for one id are averaged.
+    With no usable label every score is 0.5. Rows with null or repeated ids are scored one by one.
+    No rows give no rows.
     """
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     described = scratch.snapshot(_described(documents))

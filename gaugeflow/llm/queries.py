@@ -58,7 +58,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links, where five-word shingles have a similarity of 0.8 or more."""
+    """Each document's class and links, at a five-word shingle similarity of 0.8 or more."""
     return near_duplicates(corpus.load(spark, data_dir, "documents")).drop("identity")
 
 
@@ -72,8 +72,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(written, ",")
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(texts, ",")
 
     return found.select(
         "doc_id",
@@ -117,7 +117,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with the CRC-32 of its 32-bit ids."""
+    """Where each piece of a document lies in the sequences, with the CRC-32 of its 32-bit ids."""
     pieces = pack_documents(documents, corpus.tokenizer_file(PACKING_TOKENIZER), CONTEXT_TOKENS)
     schema = f"{pieces.drop('ids').schema.toDDL()}, ids_crc32 long"
     return map_batches(pieces, _ids_to_checksums, schema).select(
@@ -127,8 +127,9 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 
 def _ids_to_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        lengths = batch["length"].to_pylist()
         checksums = [
             zlib.crc32(np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4"))
-            for ids, length in zip(batch["ids"].to_pylist(), batch["length"].to_pylist(), strict=True)
+            for ids, length in zip(batch["ids"].to_pylist(), lengths, strict=True)
         ]
         yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))

@@ -29,7 +29,9 @@ _MAX_TABLE_BYTES = 2**27
 _STATE_BITS = 32
 
 
-def count_tokens(documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, as SentencePiece would count them.
 
     ``model_path`` is a BPE model with byte fallback, no normalisation and no user-defined symbols.

@@ -35,7 +35,8 @@ def odd_rows(first_id: int) -> list[tuple[int | None, str | None]]:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table of ids, texts and optional sources, in two partitions and with clashing columns."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    named = [dict(zip(schema.names, row, strict=False)) for row in rows]
+    table = pa.Table.from_pylist(named, schema)
     extras = {name: F.lit("extra") for name in CLASHING_COLUMNS}
     return spark.createDataFrame(table).coalesce(2).withColumns(extras)
 

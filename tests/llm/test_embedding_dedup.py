@@ -8,12 +8,12 @@ import pytest
 
 from gaugeflow.llm import queries, queries_sql
 from gaugeflow.llm.embedding_dedup import encode, estimate, near_duplicate_vectors, standard_error
+from tests.builders import arrow_table
 from tests.llm.support import CLASHING_COLUMNS, classes_by_brute_force, rows_by_sql
 
 
 def embeddings(rows: list[tuple]) -> pa.Table:
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = arrow_table(rows, "vec_id long, embedding array<float>, label int")
     for name in CLASHING_COLUMNS:
         table = table.append_column(name, table["label"])
     return table

@@ -25,8 +25,10 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>{prose(9, 7)}</table>",
     "long comments": f'<div class="post">{STORY}</div><div id="comments">{CHATTER}</div>',
     "furniture inside": f'<article><div class="ad-slot">{prose(30, 8)}</div>{STORY}<ul>{LINKS}</ul>'
-    f'<form><label>Mail</label><input></form><div style="display: none">{prose(9, 9)}</div></article>',
-    "labelled wrappers": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{STORY}</div></div>',
+    "<form><label>Mail</label><input></form>"
+    f'<div style="display: none">{prose(9, 9)}</div></article>',
+    "labelled wrappers": f'<form><div class="has-sidebar"><nav>{LINKS}</nav>'
+    f"<div>{STORY}</div></div>",
     "headline apart": "<article>" + STORY.replace("</h1>", "</h1><div>") + "</div></article>",
     "bare": STORY,
 }
@@ -42,7 +44,10 @@ def test_only_the_article_is_kept(layout):
     ("markup", "text"),
     [
         ("<p>a &amp; b&#233;&nbsp;&lt;i&gt;\n\t c </p>", "a & bé <i> c"),
-        ("<p>in<b>li</b>ne<br>break<p><b>unclosed<p>next<!-- no -->", "inline break\n\nunclosed\n\nnext"),
+        (
+            "<p>in<b>li</b>ne<br>break<p><b>unclosed<p>next<!-- no -->",
+            "inline break\n\nunclosed\n\nnext",
+        ),
         ('<p>see <a href="/">this</a></p><p><a href="/">and this</a></p>', "see this\n\nand this"),
         ("<p>before</p><ul><li>one<li>two</ul><p>after it</p>", "before\n\none\n\ntwo\n\nafter it"),
         ("plain text", "plain text"),

@@ -64,7 +64,7 @@ def test_every_stretch_of_the_schedule_has_the_blend(mix):
         assert piece.offset == sum(earlier.length for earlier in slots[piece.slot])
         slots[piece.slot].append(piece)
     owners = [pieces[0].source for pieces in slots.values()]
-    short = [pieces[0].source for pieces in slots.values() if sum(p.length for p in pieces) != BLOCK]
+    short = [slot[0].source for slot in slots.values() if sum(at.length for at in slot) != BLOCK]
     assert all(len({piece.source for piece in pieces}) == 1 for pieces in slots.values())
     assert len(short) == len(set(short))
 

@@ -43,7 +43,7 @@ def spans_by_plain_rules(text: str | None) -> list[tuple[str, int, int]]:
 def test_rule_matches_equal_plain_regular_expressions(spark):
     parts = [
         *"@ . - _ + ( ) 0 7 255 256 007 a é 😀 \n".split(" "),
-        *[" ", " ", "x@y.z", "1.2.3.4", "4111 1111-1111 1111", "+1 (017) 555-7713", "00000000000000"],
+        *[" ", " ", "x@y.z", "1.2.3.4", "4111 1111-1111 1111", "+1 (017) 555-7713", "0" * 14],
     ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(400)]
@@ -66,7 +66,7 @@ def test_contexts_find_unseen_identifiers_in_turn(spark):
         *(f"the order user{number}@example.com" for number in range(20)),
         "call me on Tuesday",
     ]
-    texts = [f"{prose(3, key)} {phrase} {prose(3, key + 9000)}" for key, phrase in enumerate(phrases)]
+    texts = [f"{prose(3, key)} {said} {prose(3, key + 9000)}" for key, said in enumerate(phrases)]
     learned = {
         (span.kind, texts[row.doc_id][span.start : span.end])
         for row in find_personal_data(documents(spark, enumerate(texts))).collect()

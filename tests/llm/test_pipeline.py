@@ -1,16 +1,16 @@
 from collections import Counter
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tests.builders import arrow_table
 from tests.llm.support import documents, odd_rows, prose
 
 
 def write_tables(spark, folder, rows, labels) -> str:
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.table([list(labels), list(labels.values())], schema=schema), folder / "labels.parquet")
+    labelled = arrow_table(labels.items(), "doc_id long, quality int")
+    pq.write_table(labelled, folder / "labels.parquet")
     return str(folder)
 
 

@@ -32,7 +32,8 @@ def test_summed_normal_equations_give_the_single_machine_fit(spark, monkeypatch)
     model = fit(examples, feature_count=64, ridge=0.5, seed=0)
 
     design = model.features(inputs)
-    expected = np.linalg.solve(design.T @ design + np.eye(64) / 2, (labels - labels.mean()) @ design)
+    gram = design.T @ design + np.eye(64) / 2
+    expected = np.linalg.solve(gram, (labels - labels.mean()) @ design)
     np.testing.assert_allclose(model.weights, expected, atol=1e-8)
     assert (np.diff(model.chances) >= 0).all()
     assert model.score(inputs).mean() == pytest.approx(labels.mean(), abs=0.03)
@@ -42,7 +43,8 @@ def test_odd_rows_and_labels(spark):
     # The junk is made up: one word, shouted over and over.
     good = [(key, prose(50 + 5 * key, key)) for key in range(30)]
     junk = [(key, f"BUY{key}!!! " * key) for key in range(30, 45)]
-    labels = [(key, int(key < 30)) for key in range(2, 43)] + [(2, 1), (3, None), (None, 0), (77, 0)]
+    labels = [(key, int(key < 30)) for key in range(2, 43)]
+    labels += [(2, 1), (3, None), (None, 0), (77, 0)]
     rows = [*good, *junk, *odd_rows(100)]
     scored = score_quality(documents(spark, rows), spark.createDataFrame(labels, LABELS)).collect()
     scores = {row.doc_id: row.score for row in scored}

@@ -59,9 +59,9 @@ def detect_drift(
     """One row per station with levels, whose ``verdict`` is drifting, steady or unknown.
 
     A station is drifting if it is diverging from at least half of the ``neighbour_count`` gauges
-    that it can be compared with. ``drift_per_day`` (metres, since ``onset``) and ``t_score`` average
-    those comparisons, each weighted by its precision. If there is none the verdict is unknown, and
-    its ``reason`` is short_record, no_reporting_neighbour, too_few_shared_days or
+    that it can be compared with. ``drift_per_day`` (metres, since ``onset``) and ``t_score``
+    average those comparisons, each weighted by its precision. If there is none the verdict is
+    unknown, and its ``reason`` is short_record, no_reporting_neighbour, too_few_shared_days or
     neighbours_move_differently.
     """
     with scratch.workspace() as stage:

@@ -125,7 +125,7 @@ def _mode() -> Column:
 
 
 def _describe(histogram: DataFrame) -> DataFrame:
-    """Each station's figures. Moments are taken about its last ``mode``, to keep their precision."""
+    """Each station's figures. Moments are taken about its last ``mode``, for precision."""
 
     def mean(column: Column) -> Column:
         return F.sum(F.col("count") * column) / F.sum("count")

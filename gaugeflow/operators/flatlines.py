@@ -128,7 +128,7 @@ def with_episode_start(
 
 
 def open_runs(runs: DataFrame) -> DataFrame:
-    """For each day of ``whole_runs``, one mark that can stand for all marks up to that day's end."""
+    """For each day of ``whole_runs``, one mark that can stand for all marks up to its end."""
     length = F.col("whole_run_place").cast("int")
     return runs.where("ends_day").withColumns(
         {"place_in_run": length, "place_in_day": length + 1, "run_start": F.col("whole_run_start")}

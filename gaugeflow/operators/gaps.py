@@ -70,7 +70,7 @@ def complete_grid(
     if max_seconds < SECONDS_PER_DAY:
         raise ValueError("max_seconds must be at least a day")
     resumes = F.lead("first").over(Window.partitionBy(*series).orderBy(DAY))
-    until = F.when(seconds_between("last", resumes) <= max_seconds, resumes).otherwise(F.col("last"))
+    until = F.coalesce(F.when(seconds_between("last", resumes) <= max_seconds, resumes), "last")
     calendar = (
         days.with_day(readings)
         .groupBy(*series, DAY)

@@ -103,7 +103,8 @@ def flood_trend(maxima: DataFrame, min_years: int = 5, critical_z: float = 1.96)
         return (tied - 1.0) * (2 * tied + 5)
 
     kendall_s, z_score = F.col("kendall_s"), F.col("z_score")
-    variance = (count * (count - 1) * (2 * count + 5) - total(F.transform(years, share_of_ties))) / 18
+    ties = total(F.transform(years, share_of_ties))
+    variance = (count * (count - 1) * (2 * count + 5) - ties) / 18
     middle = [F.get(slopes, F.shiftright(F.size(slopes) - end, 1)) for end in (0, 1)]
     trend = F.when(z_score > critical_z, "rising").when(z_score < -critical_z, "falling")
     return (

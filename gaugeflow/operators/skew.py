@@ -111,7 +111,8 @@ def split_hot_keys_join(
 ) -> DataFrame:
     """Like ``lookup_join``, for an ``other`` side that is too large to copy as a whole.
 
-    Only ``HotKeys`` are split. The keys of ``rows`` are counted first, so it should be cheap to read.
+    Only ``HotKeys`` are split. The keys of ``rows`` are counted first, so it should be cheap to
+    read.
     """
     return HotKeys(rows, on, rows_per_share).join(rows, other, how, spread_by=spread_by)
 

@@ -19,6 +19,7 @@ from gaugeflow.operators.water_quality import (
 )
 
 _RESPONSE, _NOTATION = ("response_url",), ("measure_notation",)
+_LISTING_FIELDS = (*LISTING, *_RESPONSE, *STATION_FIELDS, *MEASURE_FIELDS)
 
 NAMED_READINGS = """
     SELECT station_name, parameter, measured_timestamp, measured_value, unit
@@ -46,8 +47,8 @@ class StarBuilder:
 
     All numbering is done on the listed measures. A fact's id is the number of facts listed before
     its measure plus its place in its response, so the facts themselves are never sorted. One
-    station may have been fetched very many times, so the hot keys of all joins from the listings are
-    found first, in one count. ``stage`` stores the intermediate tables.
+    station may have been fetched very many times, so the hot keys of all joins from the listings
+    are found first, in one count. ``stage`` stores the intermediate tables.
     """
 
     def __init__(
@@ -55,7 +56,8 @@ class StarBuilder:
     ) -> None:
         self._stage = stage
         self._measures = stage(water_quality.clean_measures(discovered))
-        self._readings = stage(water_quality.clean_readings(water_quality.response_readings(responses)))
+        readings = water_quality.response_readings(responses)
+        self._readings = stage(water_quality.clean_readings(readings))
         keys = (_RESPONSE, _NOTATION, STATION_FIELDS, MEASURE_FIELDS)
         hashes = F.explode(F.array(*(F.xxhash64(*fields) for fields in keys))).alias("key_hash")
         self._hot = HotKeys(self._measures.select(hashes), ["key_hash"], LISTINGS_PER_SHARE)
@@ -68,7 +70,8 @@ class StarBuilder:
         """The star of the readings that meet the constraints, and the rejected readings.
 
         A rejected reading has all its enriched fields and a ``reason``: bad_time, bad_opening_date,
-        or ambiguous_notation if different measures that would otherwise be loaded share its notation.
+        or ambiguous_notation if different measures that would otherwise be loaded share its
+        notation.
         """
         timed = self._readings.dropna(subset="measured_timestamp")
         listings, dated = self._counted(timed), F.isnotnull("date_opened")
@@ -91,18 +94,20 @@ class StarBuilder:
 
     def _counted(self, readings: DataFrame) -> DataFrame:
         """The listings with their number of ``facts``, which is null if they have none."""
-        counts = _keyed(readings, _RESPONSE).groupBy("key_hash", "key").agg(F.count("*").alias("facts"))
+        responses = _keyed(readings, _RESPONSE).groupBy("key_hash", "key")
+        counts = responses.agg(F.count("*").alias("facts"))
         return self._join(self._measures, counts, _RESPONSE, "left")
 
     def _build(self, listings: DataFrame, readings: DataFrame) -> Star:
         numbered = self._stage(_numbered(listings.dropna(subset="facts")))
 
         def of_kind(kind: str, number: str, *fields: str) -> DataFrame:
-            return numbered.where(F.col("kind") == kind).select(F.col("number").alias(number), *fields)
+            rows = numbered.where(F.col("kind") == kind)
+            return rows.select(F.col("number").alias(number), *fields)
 
         stations = of_kind("station", "station_id", *STATION_FIELDS)
         measures = of_kind("measure", "parameter_id", *MEASURE_FIELDS)
-        keyed = of_kind("listing", "first_fact", *LISTING, *_RESPONSE, *STATION_FIELDS, *MEASURE_FIELDS)
+        keyed = of_kind("listing", "first_fact", *_LISTING_FIELDS)
         for dimension, fields in ((stations, STATION_FIELDS), (measures, MEASURE_FIELDS)):
             keyed = self._join(keyed, _keyed(dimension, fields), fields, "left")
 
@@ -163,8 +168,9 @@ def named_readings(spark: SparkSession) -> DataFrame:
 
 def with_dimensions(star: Star) -> DataFrame:
     """Every stored fact with all the fields of its station and its measure."""
-    facts = lookup_join(star.fact_readings, star.dim_stations, ["station_id"], spread_by=["fact_id"])
-    return lookup_join(facts, star.dim_measures, ["parameter_id"], spread_by=["fact_id"])
+    stations, measures, facts = star
+    with_station = lookup_join(facts, stations, ["station_id"], spread_by=["fact_id"])
+    return lookup_join(with_station, measures, ["parameter_id"], spread_by=["fact_id"])
 
 
 def _keyed(table: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -177,7 +183,7 @@ def _numbered(listings: DataFrame) -> DataFrame:
 
     It is the surrogate key of a distinct station or measure, and the first fact's id of a listing.
     """
-    whole = [*LISTING, *_RESPONSE, *STATION_FIELDS, *MEASURE_FIELDS]
+    sets = [list(fields) for fields in (_LISTING_FIELDS, STATION_FIELDS, MEASURE_FIELDS)]
     kind = (
         F.when(F.grouping(LISTING[0]) == 0, "listing")
         .when(F.grouping(STATION_FIELDS[0]) == 0, "station")
@@ -185,7 +191,7 @@ def _numbered(listings: DataFrame) -> DataFrame:
     )
     grouped = (
         listings.withColumn("listed", F.struct(*LISTING))
-        .groupingSets([whole, list(STATION_FIELDS), list(MEASURE_FIELDS)], *whole)
+        .groupingSets(sets, *_LISTING_FIELDS)
         .agg(kind.alias("kind"), F.min("listed").alias("listed"), F.sum("facts").alias("facts"))
     )
     steps = {"listing": F.col("facts"), "station": F.lit(1), "measure": F.lit(1)}

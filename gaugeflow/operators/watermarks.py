@@ -54,8 +54,8 @@ def plan_requests(
 ) -> DataFrame:
     """One ``request_url`` per distinct, non-empty ``measure_notation``.
 
-    A measure found in ``own_watermarks`` (see ``measure_watermarks``) is fetched from its own
-    date, and every other from the shared ``watermark``. Either counts as ``not_after`` if it is later.
+    A measure found in ``own_watermarks`` (see ``measure_watermarks``) is fetched from its own date,
+    and every other from the shared ``watermark``. Either counts as ``not_after`` if it is later.
     """
     wanted = measures.select("measure_notation").where(F.col("measure_notation") != "").distinct()
     since = F.lit(fetch_since(watermark, lookback_days))

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 STATION_URL = "id/stations/%s.json"
 PAGE_SUFFIX = "&_offset=%d"
 
-# A page that fails does not say whether more follow. A measure is given up after this many in a row.
+# A page that fails does not say whether more follow. Paging ends after this many in a row.
 _MAX_FAILED_PAGES = 2
 
 
@@ -63,7 +63,8 @@ def ingest(
     )
     with scratch.workspace() as stage:
         pages = _land_all_pages(store, service, requests, run_date, limit, stage)
-        store.fetch_log.replace_partitions(pages.withColumn("ingest_date", F.lit(run_date)), [run_date])
+        dated = pages.withColumn("ingest_date", F.lit(run_date))
+        store.fetch_log.replace_partitions(dated, [run_date])
     return store.fetch_log.read([run_date]).where(F.col("page_offset") == 0).drop("page_offset")
 
 

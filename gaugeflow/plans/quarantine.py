@@ -21,8 +21,7 @@ from gaugeflow.sources.store import Store
 
 def logged_lineage(store: Store) -> DataFrame:
     """The lineage of the files that the store fetched itself, numbered by their page offset."""
-    landed = store.fetch_log.read().where("landed")
-    return landed.select("ingest_date", "measure_notation", F.col("page_offset").alias("payload_id"))
+    return store.fetch_log.read().where("landed").withColumnRenamed("page_offset", "payload_id")
 
 
 def replay_quarantine(store: Store, lineage: DataFrame, settings: Settings = Settings()) -> None:
@@ -50,7 +49,7 @@ def replay_quarantine(store: Store, lineage: DataFrame, settings: Settings = Set
             .when(F.struct(*ranking) == F.col("first"), "inserted")
             .otherwise("duplicate")
         )
-        judged = split_hot_keys_join(repaired, claims, keys, spread_by=["source_file", "item_index"])
+        judged = split_hot_keys_join(repaired, claims, keys, spread_by=ranking)
         outcomes = stage(
             judged.select(*items.columns, outcome.alias("outcome")).unionByName(
                 items.where(~has_key()).withColumn("outcome", F.lit("still_invalid"))

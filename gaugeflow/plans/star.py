@@ -68,7 +68,8 @@ def run_etl_from_service(
         outcomes = water_quality.measure_outcomes(discovered, responses)
         report = answers.drop("body").join(outcomes.hint("merge"), "doc_id", "left")
         outcome = F.when(F.isnotnull("error"), "station_aborted").otherwise(F.col("outcome"))
-        warehouse.fetch_report.overwrite(report.withColumn("outcome", outcome).dropna(subset="outcome"))
+        report = report.withColumn("outcome", outcome).dropna(subset="outcome")
+        warehouse.fetch_report.overwrite(report)
         run_etl(warehouse, documents, responses, parameters)
 
 

@@ -44,8 +44,10 @@ def nightly_grid_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after nights that turn absent rows into nulls, with the start of any stuck spell."""
     store = landed_store(spark, data_dir)
     nightly.replay(store, Settings(complete_grid=True, episodes=True))
-    silver = store.silver.read().select("station_id", "date_time", "value", "is_added", "is_imputed")
-    return flatlines.with_episode_start(silver, store.episodes.read())
+    silver = store.silver.read().drop("measure_id", "quality")
+    return flatlines.with_episode_start(silver, store.episodes.read()).select(
+        "station_id", "date_time", "value", "is_added", "is_imputed", "episode_start"
+    )
 
 
 def nightly_alert_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,9 +202,12 @@ def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "feed_responses").unionByName(load(spark, data_dir, "feed_pages"))
 
 
-def _load_night(spark: SparkSession, data_dir: str, answers: DataFrame, run_date: date) -> DataFrame:
+def _load_night(
+    spark: SparkSession, data_dir: str, answers: DataFrame, run_date: date
+) -> DataFrame:
     store, measures = _ready_to_fetch(spark, data_dir)
-    nightly.load(store, RecordedService(answers), measures, run_date, Settings(distrust_future=False))
+    as_recorded = Settings(distrust_future=False)
+    nightly.load(store, RecordedService(answers), measures, run_date, as_recorded)
 
     silver = store.silver.read().groupBy("station_id")
     stored = silver.agg(

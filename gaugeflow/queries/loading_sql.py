@@ -161,7 +161,8 @@ NIGHTLY_LOAD = _stored_by_station(_ANSWERS)
 
 NIGHTLY_PAGED_LOAD = _stored_by_station(f"""(
     WITH RECURSIVE further AS (
-        SELECT request_url, body, len({ITEMS_OF_BODY}) AS n FROM feed_pages WHERE http_status = 200),
+        SELECT request_url, body, len({ITEMS_OF_BODY}) AS n
+        FROM feed_pages WHERE http_status = 200),
     pages(url, skipped, body, n, failures) AS (
         SELECT request_url, 0, body, len({ITEMS_OF_BODY}), 0 FROM {_ANSWERS}
         UNION ALL

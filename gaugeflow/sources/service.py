@@ -128,7 +128,8 @@ class RecordedService:
 class ReplayedService:
     """The live client run against recorded ``responses``, to rehearse a job without a network.
 
-    Only the socket is replaced. Queueing, timeouts, retries and errors are those of ``HttpService``.
+    Only the socket is replaced. Queueing, timeouts, retries and errors are those of
+    ``HttpService``.
     """
 
     responses: DataFrame
@@ -136,7 +137,8 @@ class ReplayedService:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """See ``Service``. A request without a recorded status times out."""
         recorded = RecordedService(self.responses).fetch(requests)
-        primed = recorded.select(*requests.columns, F.struct("http_status", "body").alias("recorded"))
+        answer = F.struct("http_status", "body").alias("recorded")
+        primed = recorded.select(*requests.columns, answer)
         return _ReplayingClient("", first_pause_seconds=0).fetch(primed).drop("recorded")
 
 

@@ -66,9 +66,10 @@ def write(folder: Path, seed: int) -> None:
     }
     for records in tables.values():
         chance.shuffle(records)
+    stations = [*GAUGES, *range(31)]
     tables["station_responses"] = [
         (f"id/stations/{station}.json", chance.choice([200] * 6 + [404, None]), document)
-        for station, (_, document) in zip([*GAUGES, *range(31)], tables["station_documents"], strict=True)
+        for station, (_, document) in zip(stations, tables["station_documents"], strict=True)
     ]
     first_page, *tables["feed_pages"] = _long_answer("long-level")
     tables["feed_responses"].append(first_page)
@@ -81,7 +82,7 @@ def write(folder: Path, seed: int) -> None:
 
 
 def _long_answer(notation: str) -> list[tuple]:
-    """A full page, one that is cut off, a short one, and one past the end that is never asked for."""
+    """A full page, one that is cut off, a short one, and one that is never asked for."""
     url = f"id/measures/{notation}/readings.json?mineq-date=2025-02-02&_limit=5000"
     pages = [
         body(*(item(tick / 30, tick, "long") for tick in range(5_000))),

@@ -201,7 +201,8 @@ def test_a_centimetre_a_day_is_found_in_stations_not_used_for_tuning(spark, larg
     to_end = levels.groupby("station_id").date_time.transform("max") - levels.date_time
     ramp = (20 - to_end.dt.total_seconds() / 86_400).clip(lower=0)
     values = pa.array(levels.value + (rates * ramp).fillna(0), from_pandas=True)
-    pq.write_table(table.drop("value").append_column("value", values), tmp_path / "level_readings.parquet")
+    drifting = table.drop("value").append_column("value", values)
+    pq.write_table(drifting, tmp_path / "level_readings.parquet")
     shutil.copy(f"{large_data}/gauge_stations.parquet", tmp_path)
 
     found = estimates.sensor_drift_detection(spark, str(tmp_path)).toArrow().to_pandas()

@@ -109,9 +109,10 @@ def test_a_load_that_stops_after_the_dimensions_leaves_the_earlier_star(warehous
             raise OSError("disk full")
         overwrite(table, rows)
 
+    mill = documents(station("Mill", measure("n")))
     monkeypatch.setattr(Table, "overwrite", fail_on_facts)
     with pytest.raises(OSError, match="disk full"):
-        loading.run_etl(warehouse, documents(station("Mill", measure("n"))), responses(n=[item(5, 1)]))
+        loading.run_etl(warehouse, mill, responses(n=[item(5, 1)]))
     assert stored(warehouse) == before
 
 
@@ -126,7 +127,8 @@ def test_loading_from_the_service_fetches_all_readings_of_wanted_measures(spark,
     service = RecordedService(frame(answers, SCHEMAS["feed_responses"]))
     warehouse = Warehouse(spark, str(tmp_path))
 
-    loading.run_etl_from_service(warehouse, service, frame([("s",), ("gone",)], "request_url string"))
+    requests = frame([("s",), ("gone",)], "request_url string")
+    loading.run_etl_from_service(warehouse, service, requests)
     assert rows(warehouse.fetch_report.read()) == [
         ("gone", "HTTP 404", None, "station_aborted", None),
         ("s", None, 0, "usable", 25),

@@ -16,7 +16,17 @@ from gaugeflow.sources import files
 from gaugeflow.sources.bronze import Bronze
 from gaugeflow.sources.tables import InvalidBatch, Table, WeeklyTable
 from gaugeflow.sources.watermark import Watermark
-from tests.builders import at, deliveries, delivery, frame, in_time_order, named, night, rows, series
+from tests.builders import (
+    at,
+    deliveries,
+    delivery,
+    frame,
+    in_time_order,
+    named,
+    night,
+    rows,
+    series,
+)
 
 # Slot -1 and slot 0 lie in these two weeks.
 LAST_WEEK, THIS_WEEK = night(-7), night(0)
@@ -99,7 +109,8 @@ def test_a_partition_that_gets_no_rows_is_emptied(table):
 def test_refreshing_a_summary_recomputes_only_touched_days(spark, tmp_path):
     summary = IncrementalSummary(spark, str(tmp_path))
     summary.rebuild(deliveries(delivery(0, 9.0), delivery(1, 1.0), delivery(96, 2.0)))
-    known = deliveries(delivery(0, 9.0), delivery(0, None, on=3), delivery(1, 1.0), delivery(96, 100))
+    revision = delivery(0, None, on=3)
+    known = deliveries(delivery(0, 9.0), revision, delivery(1, 1.0), delivery(96, 100.0))
     summary.refresh(known, night(3))
     assert rows(summary.table.read(), "date", "max_value", "refreshed_on") == [
         (night(0), 1.0, night(3)),

@@ -5,7 +5,15 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from gaugeflow.queries import cleaning, landing, loading, revisions, rivers, summaries, water_quality
+from gaugeflow.queries import (
+    cleaning,
+    landing,
+    loading,
+    revisions,
+    rivers,
+    summaries,
+    water_quality,
+)
 from tests.builders import at, body, delivery, item, night, rows, write_tables
 
 # Slot 0 is corrected, slot 1 withdrawn, slot 2 supplied and slot 3 sent again unchanged.
@@ -133,7 +141,8 @@ def test_high_water_events(spark, tmp_path):
     # Of 40 levels the 36th is the threshold. Slot 34 is six hours after slot 10, and 59 is later.
     high = {9: 2.0, 10: 3.0, 34: 3.0, 59: 5.0}
     levels = [delivery(slot, high.get(slot, 1.0)) for slot in [*range(39), 59]]
-    data_dir = write_tables(tmp_path, level_readings=[*levels, delivery(45, 9.0, quality="Suspect")])
+    levels.append(delivery(45, 9.0, quality="Suspect"))
+    data_dir = write_tables(tmp_path, level_readings=levels)
     assert rows(rivers.high_water_events(spark, data_dir)) == [
         ("a", at(9), at(34), 3, 3.0, at(10), 1.0),
         ("a", at(59), at(59), 1, 5.0, at(59), 1.0),

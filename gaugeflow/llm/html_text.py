@@ -3,7 +3,9 @@
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 Every node gets a density: its characters per tag, lowered by its links. The node whose children's
 densities sum highest is the core of the content. The lowest density on the path from the body to
-that core is the threshold for any further content. Pages are independent, so nothing is shuffled.
+that core is the threshold for any further content. Density cannot tell an article from long reader
+comments, so what a page itself labels as furniture is removed first, and the paragraphs beside its
+headline count extra. Pages are independent, so nothing is shuffled.
 """
 
 import math
@@ -43,13 +45,16 @@ _ENDED_BY = {
 }
 # Words in a class, id or role by which pages label what is not their article.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ad|advert|advertisement|alert|banner|breadcrumb|comment|complementary|consent"
-    r"|contentinfo|cookie|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor|sponsored"
+    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])"
+    r"(?:ad|advert|advertisement|alert|banner|breadcrumb|comment|complementary|consent|contentinfo"
+    r"|cookie|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
+    r"|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor|sponsored"
     r"|subscribe)s?(?![a-z])"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# How many times a paragraph counts in a density sum, and one in an article or beside the headline.
+_PARAGRAPH_WEIGHT, _STORY_WEIGHT = 2, 8
 # Content apart from the core needs this share of the core's density sum.
 _FURTHER_CONTENT_SHARE = 0.5
 # Within the content, a thin container with this share of its text in links is a menu.
@@ -92,6 +97,7 @@ class _Node:
 
     tag: str = ""
     text: str = ""
+    css_class: str | None = None
     labelled: bool = False
     children: list["_Node"] = field(default_factory=list)
     chars: int = 0
@@ -129,13 +135,15 @@ def _measure(body: _Node, link_share: float | None) -> None:
     for node in reversed(list(body.walk())):
         if node.tag:
             node.chars = node.link_chars = node.links = node.tags = 0
+            is_story = node.tag == "article" or any(child.tag == "h1" for child in node.children)
+            weight = _STORY_WEIGHT if is_story else _PARAGRAPH_WEIGHT
             for child in node.children:
                 node.chars += child.chars
                 node.link_chars += child.link_chars
                 node.links += child.links
                 node.tags += child.tags + bool(child.tag)
                 node.has_landmark |= child.has_landmark
-                node.density_sum += child.density
+                node.density_sum += child.density * (weight if child.tag == "p" else 1)
                 node.best_sum = max(node.best_sum, child.best_sum)
             node.has_landmark &= node.tag != "header"
             if node.tag not in _PARAGRAPHS:
@@ -162,18 +170,25 @@ def _path_to_core(root: _Node) -> list[_Node]:
 
 
 def _content(path: list[_Node], threshold: float) -> Iterator[_Node]:
-    """The article element around the core, or else every dense subtree that rivals the core."""
+    """The article element around the core, or else every dense block of text that rivals it.
+
+    A sibling with the core's tag and class continues it, however short it is.
+    """
     if articles := [node for node in path if node.tag == "article"]:
         yield articles[-1]
         return
-    needed = _FURTHER_CONTENT_SHARE * path[-1].density_sum
+    core, needed = path[-1], _FURTHER_CONTENT_SHARE * path[-1].density_sum
+    siblings = path[-2].children if core.css_class else []
+    sequels = {at for at in siblings if (at.tag, at.css_class) == (core.tag, core.css_class)}
     pending = [path[0]]
     while pending:
         node = pending.pop()
-        if node.density >= threshold and node.best_sum >= needed:
+        if node in sequels:
+            yield node
+        elif node.density >= threshold and node.best_sum >= needed:
             if any(child.best_sum == node.best_sum > 0 for child in node.children):
                 pending += node.children[::-1]
-            else:
+            elif node is core or any(child.tag in ("p", "") for child in node.children):
                 yield node
 
 
@@ -208,6 +223,7 @@ class _TreeBuilder(HTMLParser):
                 self._pop()
             labelled = tag in _FURNITURE or _is_hidden(attrs) or _names_furniture(attrs)
             node = _Node(tag, labelled=labelled, has_landmark=tag in ("h1", "main"))
+            node.css_class = dict(attrs).get("class")
             self._open[-1].children.append(node)
             self._open.append(node)
             self._open_tags[tag] += 1

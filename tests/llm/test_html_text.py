@@ -24,6 +24,9 @@ LAYOUTS = {
     f"<div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>{prose(12, 6)}</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>{prose(9, 7)}</table>",
     "long comments": f'<div class="post">{STORY}</div><div id="comments">{CHATTER}</div>',
+    "unlabelled comments": f"<div>{STORY}</div><div>{CHATTER}</div>",
+    "in two parts": f"<ul>{LINKS}</ul><div class=part>"
+    + STORY.replace("<p>Yes.", f"</div><div>{prose(20, 10)}</div><div class=part><p>Yes."),
     "furniture inside": f'<article><div class="ad-slot">{prose(30, 8)}</div>{STORY}<ul>{LINKS}</ul>'
     "<form><label>Mail</label><input></form>"
     f'<div style="display: none">{prose(9, 9)}</div></article>',

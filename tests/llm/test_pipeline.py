@@ -40,7 +40,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path, monkey
     assert set(range(40, 60)) <= rejected <= {*range(40, 60), *range(100, 107)}
     assert set(inputs["exact_dedup"] - inputs["jaccard_join"]) - {100} == {0, 107}
     assert inputs["jaccard_join"] - inputs["source_mixing"] == {61: 1}
-    assert all(inputs["packing"][key] == 3 for key in range(1, 40))
+    # Beside the long text without a source, b reaches its cap and a is taken nearly twice.
+    assert {inputs["packing"][key] for key in range(1, 40, 2)} == {3}
+    assert {inputs["packing"][key] for key in range(2, 40, 2)} == {1, 2}
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == inputs["packing"]
 
 

@@ -63,8 +63,7 @@ def ingest(
     )
     with scratch.workspace() as stage:
         pages = _land_all_pages(store, service, requests, run_date, limit, stage)
-        dated = pages.withColumn("ingest_date", F.lit(run_date))
-        store.fetch_log.replace_partitions(dated, [run_date])
+        store.fetch_log.replace_partitions(pages, [run_date])
     return store.fetch_log.read([run_date]).where(F.col("page_offset") == 0).drop("page_offset")
 
 
@@ -132,10 +131,8 @@ def _land_all_pages(
                 "file_name": bronze.file_name("measure_notation", F.lit(offset)),
             }
         )
-        # The answers are stored before use, so that a retried task cannot see a different one.
-        with scratch.staged(service.fetch(asked)) as answers:
-            store.bronze.land(answers.where(F.isnull("error")), run_date)
-            pages.append(stage(_reconcile(answers, store.bronze.read(run_date, offset), limit)))
+        answers = service.fetch(asked).withColumn("body", F.when(F.isnull("error"), F.col("body")))
+        pages.append(stage(_describe(store.bronze.land_and_read_back(answers, run_date), limit)))
 
         in_doubt = F.isnotnull("error") & (F.col("page_offset") > 0)
         failures = F.when(in_doubt, F.col("failures") + 1).otherwise(0)
@@ -150,26 +147,18 @@ def _land_all_pages(
     return reduce(DataFrame.unionByName, pages)
 
 
-def _reconcile(answers: DataFrame, payloads: DataFrame, limit: int) -> DataFrame:
-    """Describe each request by the file that is now landed under its name, if there is one."""
-    landed_files = payloads.select(
-        bronze.name_of("source_file").alias("file_name"),
-        body_digest("body").alias("body_sha256"),
-        F.array_size(documents.raw_items("body")).cast("bigint").alias("items"),
-    )
-    landed = F.isnotnull("body_sha256")
-    fault = F.when(F.isnull("items"), "malformed").when(
-        F.col("body_sha256") == F.col("page_before"), "same as the page before"
-    )
-    return (
-        answers.drop("body")
-        .join(landed_files.hint("merge"), "file_name", "left")
-        .withColumns(
-            {
-                "landed": landed,
-                "item_count": F.when(landed, F.zeroifnull("items")),
-                "at_limit": F.zeroifnull("items") >= limit,
-                "error": F.coalesce("error", fault),
-            }
-        )
-    )
+def _describe(landed: DataFrame, limit: int) -> DataFrame:
+    """Replace the ``body`` that each request now has in bronze, if any, by what the log keeps."""
+    parsed = {
+        "landed": F.isnotnull("body"),
+        "body_sha256": body_digest("body"),
+        "items": F.array_size(documents.raw_items("body")).cast("bigint"),
+    }
+    is_repeat = F.col("body_sha256") == F.col("page_before")
+    fault = F.when(F.isnull("items"), "malformed").when(is_repeat, "same as the page before")
+    judged = {
+        "item_count": F.when(F.col("landed"), F.zeroifnull("items")),
+        "at_limit": F.zeroifnull("items") >= limit,
+        "error": F.coalesce("error", fault),
+    }
+    return landed.withColumns(parsed).drop("body").withColumns(judged)

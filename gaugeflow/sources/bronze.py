@@ -57,12 +57,20 @@ class Bronze:
 
         The night's other files stay. A file appears whole or not at all, so tasks can be repeated.
         """
+        _run(self.land_and_read_back(responses, ingest_date))
+
+    def land_and_read_back(self, responses: DataFrame, ingest_date: date) -> DataFrame:
+        """A table that lands ``responses`` as it is computed, and has what is then in their files.
+
+        A null ``body`` lands nothing, and becomes that of an earlier file if there is one.
+        """
         files.make_folder(self.spark, self._folder(ingest_date))
-        self._write(responses.withColumn("ingest_date", F.lit(ingest_date)))
+        return self._landing(responses.withColumn("ingest_date", F.lit(ingest_date)))
 
     def backfill(self, payloads: DataFrame) -> None:
         """Land recorded payloads of any nights, named by measure and ``payload_id``."""
-        self._write(payloads.withColumn("file_name", file_name("measure_notation", "payload_id")))
+        name = file_name("measure_notation", "payload_id")
+        _run(self._landing(payloads.withColumn("file_name", name)))
 
     def ingest_dates(self) -> list[date]:
         """The landed nights, oldest first, taken from the folder names alone."""
@@ -76,11 +84,9 @@ class Bronze:
             raise FileNotFoundError(f"nothing has been landed in {self.path}")
         return nights[-1]
 
-    def read(self, ingest_date: date, part: int | None = None) -> DataFrame:
-        """The payloads of one night, or only those named with one ``part``."""
-        names = "*" if part is None else f"*.{part}.json"
-        folder = self._folder(ingest_date)
-        return _as_payloads(self.spark.read.load(folder, pathGlobFilter=names, **_WHOLE_FILES))
+    def read(self, ingest_date: date) -> DataFrame:
+        """The payloads of one night, without listing any other."""
+        return _as_payloads(self.spark.read.load(self._folder(ingest_date), **_WHOLE_FILES))
 
     def read_by_night(self) -> Iterator[DataFrame]:
         """The payloads of each night in turn, so that only one night's files are listed at once.
@@ -102,29 +108,39 @@ class Bronze:
     def _folder(self, ingest_date: date) -> str:
         return f"{self.path}/ingest_date={ingest_date.isoformat()}"
 
-    def _write(self, payloads: DataFrame) -> None:
+    def _landing(self, payloads: DataFrame) -> DataFrame:
         ship_package(self.spark)
-        contents = payloads.select(
-            F.concat(F.lit("ingest_date="), "ingest_date").alias("folder"),
-            "file_name",
-            F.col("body").cast("binary"),
-        )
-        write = partial(_write_files, files.make_folder(self.spark, self.path))
-        contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+        schema = f"{payloads.drop('body').schema.toDDL()}, body string"
+        return payloads.mapInArrow(partial(_land, files.make_folder(self.spark, self.path)), schema)
+
+
+def _run(landing: DataFrame) -> None:
+    landing.write.format("noop").mode("append").save()
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _land(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = FileSystem.from_uri(uri)
-    for batch in batches:
-        for folder in batch["folder"].unique():
-            storage.create_dir(f"{root}/{folder}")
-        for folder, name, body in zip(*batch.columns, strict=True):
+
+    def land(ingest_date: date, file_name: str, body: str | None) -> bytes | None:
+        folder = f"{root}/ingest_date={ingest_date}"
+        if body is not None:
             # Spark's readers skip names that begin with an underscore.
-            draft = f"{root}/{folder}/_{uuid.uuid4().hex}"
+            draft = f"{folder}/_{uuid.uuid4().hex}"
             with storage.open_output_stream(draft) as stream:
-                stream.write(body.as_py())
-            storage.move(draft, f"{root}/{folder}/{name}")
-        yield batch.select(["file_name"])
+                stream.write(body.encode())
+            storage.move(draft, f"{folder}/{file_name}")
+        try:
+            with storage.open_input_stream(f"{folder}/{file_name}") as stream:
+                return stream.readall()
+        except FileNotFoundError:
+            return None
+
+    for batch in batches:
+        for night in batch["ingest_date"].unique():
+            storage.create_dir(f"{root}/ingest_date={night}")
+        rows = batch.select(["ingest_date", "file_name", "body"]).to_pylist()
+        bodies = pa.array([land(**row) for row in rows], batch["body"].type)
+        yield batch.drop_columns("body").append_column("body", bodies)
 
 
 def _as_payloads(landed: DataFrame) -> DataFrame:

@@ -124,10 +124,10 @@ def _land(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def land(ingest_date: date, file_name: str, body: str | None) -> bytes | None:
         folder = f"{root}/ingest_date={ingest_date}"
         if body is not None:
-            # Spark's readers skip names that begin with an underscore.
+            # Spark's readers skip names that begin with an underscore, and files of no bytes.
             draft = f"{folder}/_{uuid.uuid4().hex}"
             with storage.open_output_stream(draft) as stream:
-                stream.write(body.encode())
+                stream.write(body.encode() or b"\n")
             storage.move(draft, f"{folder}/{file_name}")
         try:
             with storage.open_input_stream(f"{folder}/{file_name}") as stream:

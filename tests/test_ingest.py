@@ -101,7 +101,7 @@ def test_failures_are_logged_and_the_other_measures_land(store):
         ("quiet-level", 200, None, True, 0, False),
         ("slow-level", None, "TimeoutError('timed out')", False, None, False),
     ]
-    assert store.bronze.read(night(1)).count() == 3
+    assert store.bronze.read(night(1)).count() == 4, "three first pages and one second page"
     assert store.watermark.read() == at(0)
 
 

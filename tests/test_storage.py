@@ -128,7 +128,7 @@ def test_bodies_are_landed_unparsed_one_per_file_and_once_per_night(spark, tmp_p
         bronze.land(responses, night(number))
 
     assert bronze.ingest_dates() == [night(1), night(2)]
-    assert rows(bronze.read(night(1)), "body") == [(text,) for text in bodies]
+    assert rows(bronze.read(night(1)), "body") == [(text or "\n",) for text in bodies]
     assert len(bronze.read(night(1)).inputFiles()) == 4
     assert [payloads.count() for payloads in bronze.read_by_night()] == [4, 4]
 

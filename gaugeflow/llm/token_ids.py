@@ -1,5 +1,8 @@
 """Token ids from the ``tokenizers`` library, with each distinct word encoded only once."""
 
+import re
+import string
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -7,38 +10,48 @@ from tokenizers import Tokenizer
 
 _MAX_WORDS = 2**20
 _MAX_WORD_BYTES = 32
-_CLOSING_MARKS = b".,;:!?"
+
+# Latin letters combine with no other letter, so a word of them is normalised letter by letter.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x250)))).replace("İ", "")
+_PLAIN_WORD = re.compile(f"([{_LATIN}]++)([{re.escape(string.punctuation)}]*+)")
 
 # A tokenizer that encodes this text word by word as it does whole is taken to work on words.
-_PROBE = " It's  a\ttest, isn't it?!\n\nYes: naïve 12.5% é. ΣΑΣ 世界\r\nEnd...\x0b\x0cx "
+_PROBE = f" It's  a\ttest, isn't it?!\n\nYes: naïve 12.5% é. ΣΑΣ 世界\r\nEnd...\x0b\x0cx_ {_LATIN} "
 
 
 class Encoder(dict[bytes, bytes]):
     """Encodes texts as little-endian ids of ``dtype``, the narrowest that holds the vocabulary.
 
     The library spends most of its time normalising and splitting. For a tokenizer that drops white
-    space and parts letters from punctuation, this keeps a bounded map from words to their ids. Any
-    other tokenizer is given whole texts.
+    space and parts letters from punctuation, this keeps a bounded map from words to their ids, and
+    hands plain words straight to the library's model. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._works_on_words = self._by_word(_PROBE) == self._whole(_PROBE)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        self._model = tokenizer.model
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        has_added_words = any(content[:1].isalpha() for content in added)
+        self.works_on_words = not has_added_words and self._by_word(_PROBE) == self._whole(_PROBE)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without added special tokens."""
-        return self._by_word(text) if self._works_on_words else self._whole(text)
+        return self._by_word(text) if self.works_on_words else self._whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
+        text = word.decode()
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = self._whole(text)
+        elif marks := len(plain[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
         else:
-            ids = self._whole(word.decode())
+            tokens = self._model.tokenize(text.translate(self._spelling))
+            ids = self._packed([token.id for token in tokens])
         if len(self) >= _MAX_WORDS:
             self.clear()
         if len(word) <= _MAX_WORD_BYTES:
@@ -49,8 +62,17 @@ class Encoder(dict[bytes, bytes]):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
     def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        if splitter is None:
+            return text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
 
 @lru_cache(maxsize=1)

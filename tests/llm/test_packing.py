@@ -54,6 +54,13 @@ def test_encoding_by_word_gives_the_ids_of_the_library(encoders, text):
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_latin_letter_and_mark_is_encoded_as_in_the_library():
+    encoder = Encoder(LIBRARY.to_str())
+    text = " ".join(f"{sign}b{sign}c ab{sign} a{sign}." for sign in map(chr, range(0x300)))
+    assert encoder.works_on_words
+    assert [*np.frombuffer(encoder.encode(text), encoder.dtype), 2] == library_ids(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_least_squares_solution_is_optimal(seed):
     draw = np.random.default_rng(seed)
@@ -90,7 +97,8 @@ def test_sequences_give_back_every_document(spark):
     assert padding_share(pieces, 256) < 0.01
 
     found = [
-        (at.doc_id, at.start, *ids[at.sequence_id][at.offset : at.offset + at.length]) for at in pieces
+        (at.doc_id, at.start, *ids[at.sequence_id][at.offset : at.offset + at.length])
+        for at in pieces
     ]
     expected = [
         (key, start, *whole[start : start + 256])

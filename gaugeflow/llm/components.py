@@ -44,10 +44,20 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at the least that its batch connects it with.
+
+    The last node's edges may go on in the next batch, so its edge is carried over to meet them.
+    """
+    carried = []
     for batch in batches:
-        nodes, ends = np.unique(np.append(batch["node"], batch["parent"]), return_inverse=True)
+        edges = pa.concat_batches([*carried, batch])
+        nodes, ends = np.unique(np.append(edges["node"], edges["parent"]), return_inverse=True)
         parents = nodes[unite(np.arange(len(nodes)), *np.split(ends, 2))]
-        yield pa.record_batch({"node": nodes, "parent": parents}).filter(parents != nodes)
+        stars = pa.record_batch([nodes, parents], schema=batch.schema)
+        has_parent, is_last = parents != nodes, nodes == batch["node"][-1].as_py()
+        carried = [stars.filter(has_parent & is_last)]
+        yield stars.filter(has_parent & ~is_last)
+    yield from carried
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

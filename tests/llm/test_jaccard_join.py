@@ -69,3 +69,10 @@ def test_components_when_no_task_sees_much_of_the_graph(spark, configure):
         found = dict(connected_components(edges, stage).collect())
     expected = classes_by_brute_force(90, pairs)
     assert found == {node: first for node, (_, first) in enumerate(expected) if node != first}
+
+
+def test_a_node_whose_edges_are_cut_between_batches_still_connects_them(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    edges = spark.createDataFrame([(3, 1), (3, 2)], "node long, parent long")
+    with scratch.workspace() as stage:
+        assert dict(connected_components(edges, stage).collect()) == {2: 1, 3: 1}

@@ -7,7 +7,10 @@ READING = "station_id string, measure_id string, date_time timestamp, value doub
 # One row per time that the service sent a reading.
 DELIVERY = f"{READING}, ingest_date date"
 
-SILVER = f"{READING}, is_imputed boolean, is_added boolean"
+SILVER = f"{READING}, is_imputed boolean"
+
+# As stored, silver also flags the rows that were added to complete the grid.
+STORED_SILVER = f"{SILVER}, is_added boolean"
 
 # A rejected item. Each quarantine table adds a column that identifies the item's response.
 REJECT = (

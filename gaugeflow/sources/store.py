@@ -45,7 +45,7 @@ class Store:
     @property
     def silver(self) -> WeeklyTable:
         """The clean readings, one per series and time."""
-        return self._weekly("silver/readings", schemas.SILVER, "date_time")
+        return self._weekly("silver/readings", schemas.STORED_SILVER, "date_time")
 
     @property
     def summary(self) -> WeeklyTable:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gaugeflow import scratch
 from gaugeflow.llm import links
 from gaugeflow.llm.batches import flat_bytes, map_batches
-from gaugeflow.operators.skew import lookup_join, split_hot_keys_join
+from gaugeflow.operators.skew import lookup_join
 
 _SPACE = ["label", "dimensions"]
 _PAIRS_AT_ONCE = 4096
@@ -69,11 +69,11 @@ def near_duplicate_vectors(
 
         bucket = [*_SPACE, "band", "bucket"]
         placed = coded.select("*", F.posexplode("buckets").alias("band", "bucket"))
-        sizes = placed.groupBy(*bucket).count().where(F.col("count") > 1)
+        crowded = stage(placed.groupBy(*bucket).count().where(F.col("count") > 2 * block_vectors))
         findings = links.link_in_tiles(
-            split_hot_keys_join(placed, sizes, bucket, spread_by=["node"]),
+            lookup_join(placed, crowded, bucket, "left", spread_by=["node"]),
             bucket,
-            F.ceil(F.col("count") / block_vectors),
+            F.coalesce(F.ceil(F.col("count") / block_vectors), F.lit(1)),
             partial(_compare, threshold=threshold, deviations=deviations, seed=seed),
         )
         classes = links.classify(members, items, findings, stage)

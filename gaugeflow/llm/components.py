@@ -16,6 +16,9 @@ from gaugeflow.llm.batches import map_batches
 from gaugeflow.operators.skew import split_hot_keys_join
 from gaugeflow.scratch import Stage
 
+# Few rows have links at all, so a component of even this size stands out among them and is split.
+NODES_PER_SHARE = 100
+
 
 def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
     """From edges between ``node`` and ``parent``, give each ``node`` its ``component``.
@@ -28,7 +31,9 @@ def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
         if _is_forest_of_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         upward = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        edges = split_hot_keys_join(edges, upward, ["parent"], "left", spread_by=["node"])
+        edges = split_hot_keys_join(
+            edges, upward, ["parent"], "left", spread_by=["node"], rows_per_share=NODES_PER_SHARE
+        )
         edges = edges.withColumn("parent", F.coalesce("grandparent", "parent"))
 
 

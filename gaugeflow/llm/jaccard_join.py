@@ -15,7 +15,7 @@ from gaugeflow.llm.batches import map_texts
 from gaugeflow.llm.chosen_path import TOKENS, ChosenPath
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.shingles import jaccard, shingles, signatures
-from gaugeflow.operators.skew import HotKeys, broadcast_if_short
+from gaugeflow.operators.skew import broadcast_if_short
 
 # A text of up to this many shingles counts as one towards a block, and a longer one as several.
 _SHINGLES_PER_TEXT = 256
@@ -102,8 +102,7 @@ def _with_block_counts(
         )
     )
     bulk = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_TEXT))
-    sizes = clustered.groupBy("component").agg(F.ceil(bulk / block_texts).alias("blocks"))
-    return HotKeys(clustered, ["component"]).join(clustered, sizes, spread_by=["node"])
+    return links.with_component_figure(clustered, F.ceil(bulk / block_texts).alias("blocks"), stage)
 
 
 def _shingle_sets(block: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow import scratch
 from gaugeflow.llm.batches import map_groups
-from gaugeflow.llm.components import connected_components, unite
-from gaugeflow.operators.skew import HotKeys, split_hot_keys_join
+from gaugeflow.llm.components import NODES_PER_SHARE, connected_components, unite
+from gaugeflow.operators.skew import HotKeys
 
 TILE = ("low_block", "high_block")
 
@@ -84,6 +84,13 @@ def link_in_tiles(
     return map_groups(tiles, [*group, *TILE], link, "node long, parent long, links long")
 
 
+def with_component_figure(nodes: DataFrame, figure: Column, stage: scratch.Stage) -> DataFrame:
+    """Add an aggregate of its ``component`` to each stored node, splitting large components."""
+    figures = stage(nodes.groupBy("component").agg(figure, F.count("*").alias("nodes")))
+    large = HotKeys(figures, ["component"], NODES_PER_SHARE, counted="nodes")
+    return large.join(nodes, figures.drop("nodes"), spread_by=["node"])
+
+
 def classify(
     members: DataFrame, items: DataFrame, findings: DataFrame, stage: scratch.Stage
 ) -> DataFrame:
@@ -102,8 +109,7 @@ def classify(
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
     )
-    leaders = linked.groupBy("component").agg(F.min("identity").alias("leader"))
-    classes = split_hot_keys_join(linked, leaders, ["component"], spread_by=["node"])
+    classes = with_component_figure(linked, F.min("identity").alias("leader"), stage)
     never_null = F.coalesce("digest", content_digest(F.col("identity")))
     classified = HotKeys(linked, ["digest"], counted="copies").join(
         members.select("identity", never_null.alias("digest")),

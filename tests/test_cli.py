@@ -6,17 +6,20 @@ import pytest
 
 from gaugeflow import cli
 from gaugeflow.sources.service import HttpService
-from gaugeflow.sources.store import Store
+from gaugeflow.sources.store import Store, Warehouse
 from tests.builders import at, body, item, rows
 
 
-def one_reading(url: str, timeout: float) -> tuple[int, str]:
-    """A made-up service."""
-    return 200, body(item(3, 1.5))
+def gauge_service(url: str, timeout: float) -> tuple[int, str]:
+    """A made-up service, in which one item of a hundred does not name its measure."""
+    measures = [{"@id": "m", "parameter": "CONDUCTIVITY"}]
+    if "stations" in url:
+        return 200, body({"dateOpened": "2020-01-01", "measures": measures})
+    return 200, body(*[item(3, 1.5)] * 99, item(2, 2.5, measure=None))
 
 
 def test_a_night_from_the_command_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "HttpService", partial(HttpService, transport=one_reading))
+    monkeypatch.setattr(cli, "HttpService", partial(HttpService, transport=gauge_service))
     (tmp_path / "measures.txt").write_text("a-level\n")
     command = (
         f"nightly --store {tmp_path} --run-date 2025-03-11 --service-url https://gauges.example/"
@@ -28,6 +31,21 @@ def test_a_night_from_the_command_line(spark, tmp_path, monkeypatch):
     assert rows(store.summary.read(), "station_id", "mean_value") == [("a", 1.5)]
     assert store.watermark.read() == at(3)
 
+    cli.main(["replay", "--store", str(tmp_path)], spark)
+    assert rows(store.summary.read(), "station_id", "mean_value") == [("a", 2.0)]
+
+
+def test_a_star_is_loaded_from_the_service(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpService", partial(HttpService, transport=gauge_service))
+    (tmp_path / "stations.txt").write_text("id/stations/a.json\n")
+    command = (
+        f"fetch-star --warehouse {tmp_path} --stations {tmp_path}/stations.txt"
+        " --service-url https://gauges.example/"
+    )
+    cli.main(command.split(), spark)
+    facts = Warehouse(spark, str(tmp_path)).current().fact_readings.read()
+    assert rows(facts, "fact_id", "measured_value")[-2:] == [(99, 1.5), (100, 2.5)]
+
 
 def test_a_query_is_written_to_parquet(spark, small_data, tmp_path):
     command = f"query rivers.annual_maxima --data-dir {small_data} --output {tmp_path}/maxima"

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
+# A void element has nothing to hide, and a whole page is hidden only until its scripts have run.
+_NEVER_HIDDEN = _VOID | {"body", "html"}
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
 _BLOCKS = _FURNITURE.union(
@@ -48,9 +51,12 @@ _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])"
     r"(?:ad|advert|advertisement|alert|banner|breadcrumb|comment|complementary|consent|contentinfo"
     r"|cookie|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor|sponsored"
+    r"|pagination|popup|promo|related|replies|reply|share|side-?bar|social|sponsor|sponsored"
     r"|subscribe)s?(?![a-z])"
 )
+# Blogs put an article's topics among its classes, and a topic can be any word.
+_TOPIC_NAME = re.compile(r"(?<!\S)(?:category|tag)-\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How many times a paragraph counts in a density sum, and one in an article or beside the headline.
@@ -78,10 +84,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """A page's article: its blocks in order, with single spaces, and a blank line between them."""
     body = _TreeBuilder().build(html)
-    _measure(body, link_share=None)
-    page_chars, link_share = body.chars, body.link_chars / max(body.chars, 1)
-    for node in body.walk():
-        node.children = [child for child in node.children if not child.is_furniture(page_chars)]
+    runs = [node for node in body.walk() if node.text]
+    link_share = sum(run.link_chars for run in runs) / max(sum(run.chars for run in runs), 1)
+    _remove_furniture(body)
     _measure(body, link_share)
 
     path = _path_to_core(body)
@@ -118,10 +123,6 @@ class _Node:
                 yield node
                 pending += node.children[::-1]
 
-    def is_furniture(self, page_chars: int) -> bool:
-        """Labels are believed, except on a wrapper around the headline and most of the page."""
-        return self.labelled and not (self.has_landmark and 2 * self.chars > page_chars)
-
     def is_menu(self, threshold: float) -> bool:
         """A thin container of links. One with a paragraph of its own words is not."""
         if self.links < 2 or not self.tag or self.tag in _PARAGRAPHS or self.density > threshold:
@@ -130,8 +131,30 @@ class _Node:
         return self.link_chars > _MENU_LINK_SHARE * self.chars and not has_prose
 
 
-def _measure(body: _Node, link_share: float | None) -> None:
-    """Total each subtree from the leaves up, with densities once the page's link share is known."""
+def _remove_furniture(body: _Node) -> None:
+    """Labels are believed, except on a wrapper around the headline and most of the other text.
+
+    Of an article's own header, the headline stays.
+    """
+    for node in reversed(list(body.walk())):
+        if node.tag:
+            node.children = [at for at in node.children if at.has_landmark or not at.labelled]
+            for child in node.children:
+                if child.tag != "header" or node.tag == "article":
+                    node.chars += child.chars
+                    node.has_landmark |= child.has_landmark
+
+    for node in body.walk():
+        children, node.children = node.children, []
+        for child in children:
+            if not child.labelled or (child.tag != "header" and 2 * child.chars > body.chars):
+                node.children.append(child)
+            elif node.tag == "article" and child.tag not in ("article", "aside"):
+                node.children += [at for at in child.walk() if at.tag == "h1"][:1]
+
+
+def _measure(body: _Node, link_share: float) -> None:
+    """Give each subtree its totals and its density, from the leaves up."""
     for node in reversed(list(body.walk())):
         if node.tag:
             node.chars = node.link_chars = node.links = node.tags = 0
@@ -142,13 +165,11 @@ def _measure(body: _Node, link_share: float | None) -> None:
                 node.link_chars += child.link_chars
                 node.links += child.links
                 node.tags += child.tags + bool(child.tag)
-                node.has_landmark |= child.has_landmark
                 node.density_sum += child.density * (weight if child.tag == "p" else 1)
                 node.best_sum = max(node.best_sum, child.best_sum)
-            node.has_landmark &= node.tag != "header"
             if node.tag not in _PARAGRAPHS:
                 node.best_sum = max(node.best_sum, node.density_sum)
-        if link_share is not None and node.chars:
+        if node.chars:
             node.density = _composite_density(node, link_share)
 
 
@@ -199,7 +220,10 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._open = [_Node("body")]
         self._open_tags: Counter[str] = Counter()
-        self._unseen: list[str] = []
+        # The element whose content is being skipped, and the tags open in it, with its own.
+        self._unseen: str | None = None
+        self._unseen_tags: Counter[str] = Counter()
+        self._after_headline = False
         self._parts: list[str] = []
         self._in_link, self._links, self._link_chars = False, 0, 0
 
@@ -215,34 +239,28 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
-            if tag == self._unseen[0]:
-                self._unseen.append(tag)
+            self._unseen_tags[tag] += 1
         elif tag in _BLOCKS:
-            self._end_run()
-            while self._open[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
-                self._pop()
-            labelled = tag in _FURNITURE or _is_hidden(attrs) or _names_furniture(attrs)
-            node = _Node(tag, labelled=labelled, has_landmark=tag in ("h1", "main"))
-            node.css_class = dict(attrs).get("class")
-            self._open[-1].children.append(node)
-            self._open.append(node)
-            self._open_tags[tag] += 1
+            self._start_block(tag, attrs)
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "hr":
             self._end_run()
-        elif tag in _UNSEEN or (tag not in _VOID and _is_hidden(attrs)):
-            self._unseen.append(tag)
+        elif tag in _UNSEEN or (tag not in _NEVER_HIDDEN and _is_hidden(attrs)):
+            self._unseen, self._unseen_tags = tag, Counter([tag])
         elif tag == "a" and any(name == "href" for name, _ in attrs):
             self._in_link, self._links = True, self._links + 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag == self._unseen[0]:
-                self._unseen.pop()
+        if self._unseen and self._unseen_tags[tag]:
+            self._unseen_tags[tag] -= 1
+            if not self._unseen_tags[self._unseen]:
+                self._unseen = None
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
+            # A block's end also ends whatever was left open in it.
+            self._unseen = None
             self._end_run()
             while self._pop() != tag:
                 pass
@@ -253,6 +271,21 @@ class _TreeBuilder(HTMLParser):
             if self._in_link:
                 self._link_chars += len(data.strip())
 
+    def _start_block(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_run()
+        while self._open[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
+            self._pop()
+        # An article within one that has a headline is how HTML marks up a comment on it.
+        in_article = self._open_tags["article"] > 0
+        self._after_headline = in_article and (self._after_headline or tag == "h1")
+        is_comment = tag == "article" and self._after_headline
+        labelled = tag in _FURNITURE or is_comment or _is_hidden(attrs) or _names_furniture(attrs)
+        node = _Node(tag, labelled=labelled, has_landmark=tag in ("h1", "main"))
+        node.css_class = dict(attrs).get("class")
+        self._open[-1].children.append(node)
+        self._open.append(node)
+        self._open_tags[tag] += 1
+
     def _pop(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
@@ -276,6 +309,12 @@ def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
 
 def _names_furniture(attrs: list[tuple[str, str | None]]) -> bool:
     return any(
-        name in ("class", "id", "role") and value and _FURNITURE_NAME.search(value.lower())
+        name in ("class", "id", "role") and value and _is_furniture_name(value)
         for name, value in attrs
     )
+
+
+@lru_cache(maxsize=4096)
+def _is_furniture_name(names: str) -> bool:
+    words = _CAMEL_HUMP.sub("-", _TOPIC_NAME.sub("", names))
+    return bool(_FURNITURE_NAME.search(words.lower()))

@@ -33,6 +33,15 @@ LAYOUTS = {
     "labelled wrappers": f'<form><div class="has-sidebar"><nav>{LINKS}</nav>'
     f"<div>{STORY}</div></div>",
     "headline apart": "<article>" + STORY.replace("</h1>", "</h1><div>") + "</div></article>",
+    "headline in a header": "<header><h1>Site</h1></header><article><header>"
+    + STORY.replace("</h1>", "</h1><p>By a writer</p></header>"),
+    "filed by topic": '<div class="tag-social category-legal-notices">' + STORY.replace("h1", "h2"),
+    "wrapper beside comments": f'<div class="sidebar-right">{STORY}</div><aside>{CHATTER}</aside>',
+    "labels in camel case": f'<article>{STORY}<div id="commentList">{CHATTER}</div></article>',
+    "comments as articles": f"<article>{STORY}{CHATTER.replace('div', 'article')}</article>",
+    "article in an article": f"<article><article>{STORY.replace('h1', 'h2')}</article></article>",
+    "unclosed button": f"<nav><button><div>Menu</div></nav><div><span hidden>x</div>{STORY}",
+    "shown by a script": f'<body style="visibility: hidden">{STORY}',
     "bare": STORY,
 }
 

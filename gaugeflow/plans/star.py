@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow import scratch
+from gaugeflow.concurrency import alongside
 from gaugeflow.defaults import WATER_QUALITY_PARAMETERS
 from gaugeflow.operators import water_quality
 from gaugeflow.operators.numbering import number_rows
@@ -84,10 +85,11 @@ def load_if_sound(
         violations = count_violations(star._replace(fact_readings=facts))
         if not any(violations.values()):
             with warehouse.next_load() as load:
-                load.dim_stations.overwrite(star.dim_stations)
-                load.dim_measures.overwrite(star.dim_measures)
-                load.fact_readings.overwrite(facts)
-                load.rejected.overwrite(load.rejected.no_rows() if rejected is None else rejected)
+                set_aside = load.rejected.no_rows() if rejected is None else rejected
+                with alongside(warehouse.spark, lambda: load.rejected.overwrite(set_aside)):
+                    load.dim_stations.overwrite(star.dim_stations)
+                    load.dim_measures.overwrite(star.dim_measures)
+                    load.fact_readings.overwrite(facts)
     return violations
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # The whole name at once is one call to the JVM, instead of one for each of its parts.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 

@@ -96,14 +96,22 @@ def resample(documents: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``documents``, with all their columns, each as often as ``mix`` takes it.
 
     Texts stay whole: the one copy per source that the mix cuts short is kept if at least half of it
-    is taken. Copies keep their id.
+    is taken. Copies keep their id. One aggregate both combines repeated rows and brings them their
+    number of copies, so at any size the texts are shuffled once.
     """
-    copies = F.round(F.try_divide("taken", "size")).cast("long")
-    wanted = mix.documents.groupBy("identity", "source").agg(F.sum(copies).alias("copies"))
-    chosen = corpus.join_decisions(documents, wanted.where(F.col("copies") > 0), "inner")
-    chosen = chosen.where(F.col("source").eqNullSafe(F.col("document.source")))
-    once = chosen.dropDuplicates(["identity", "source"])
-    return once.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    origin = F.struct("source").alias("origin")
+    copies = F.round(F.try_divide("taken", "size")).cast("long").alias("copies")
+    wrapped = documents.select(
+        corpus.identity().alias("identity"), origin, F.struct("*").alias("document")
+    )
+    wanted = scratch.snapshot(mix.documents.select("identity", origin, copies))
+    chosen = (
+        wrapped.unionByName(wanted, allowMissingColumns=True)
+        .groupBy("identity", "origin")
+        .agg(F.any_value("document", True).alias("document"), F.sum("copies").alias("copies"))
+        .where(F.isnotnull("document") & (F.col("copies") > 0))
+    )
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def _weighted_sources(sized: DataFrame, weights: Sequence[float]) -> DataFrame:

@@ -93,3 +93,8 @@ def test_the_order_of_the_input_does_not_matter(spark, amounts):
 
 def test_no_rows(spark):
     assert mix_sources(documents(spark, [])).documents.collect() == []
+
+
+def test_resampling_shuffles_the_texts_once_and_broadcasts_nothing(spark, mix):
+    plan = resample(documents(spark, ROWS), mix)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w*Exchange", plan) == ["Exchange"]

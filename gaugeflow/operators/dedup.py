@@ -35,9 +35,12 @@ def current_by_date(deliveries: DataFrame, series: Sequence[str] = PER_STATION)
 def current_values(
     deliveries: DataFrame, *extra: str, series: Sequence[str] = PER_STATION
 ) -> DataFrame:
-    """The current readings with only their key, ``value`` and the ``extra`` columns."""
+    """The current readings with only their key, ``value`` and the ``extra`` columns.
+
+    They stay ``days.gathered``, so work on single days needs no further shuffle.
+    """
     needed = deliveries.select(*series, "date_time", "value", *extra, "ingest_date")
-    return current_readings(needed, series).drop("ingest_date")
+    return current_readings(days.gathered(needed, series), [*series, DAY]).drop("ingest_date", DAY)
 
 
 def apply_deliveries(

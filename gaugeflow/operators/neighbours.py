@@ -11,6 +11,7 @@ from gaugeflow.operators import days, network
 from gaugeflow.operators.days import DAY
 from gaugeflow.operators.flatlines import flatline_episodes
 from gaugeflow.operators.readings import measured
+from gaugeflow.operators.sieve import possibly_among
 from gaugeflow.operators.skew import HotKeys, fan_out, lookup_join, split_hot_keys_join
 
 _EPISODE = ["station_id", "start_time", "end_time"]
@@ -29,7 +30,8 @@ def check_flatlines(
     neighbour with at least two readings during the episode can tell.
     """
     values = scratch.snapshot(measured(readings).select("station_id", "date_time", "value"))
-    episodes = scratch.snapshot(flatline_episodes(values).select(*_EPISODE))
+    by_day = days.gathered(values, PER_STATION)
+    episodes = scratch.snapshot(flatline_episodes(by_day).select(*_EPISODE))
     reporting = values.select(F.col("station_id").alias("neighbour_id")).distinct()
     witnesses = split_hot_keys_join(
         network.neighbours(stations), reporting, ["neighbour_id"], "semi", spread_by=PER_STATION
@@ -90,13 +92,19 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
     """Count and range of each neighbour's values during each episode that it watches.
 
     Hours wholly inside an episode are answered by hourly summaries, so that single readings are
-    joined only for its first and last hour.
+    joined only for its first and last hour. Days that no episode touches are dropped at the scan.
     """
     watchers = watches.select("neighbour_id", "station_id").distinct()
     hubs = HotKeys(watchers, ["neighbour_id"], NEIGHBOURS_PER_SHARE)
+    episode_days = F.sequence(day_number("start_time"), day_number("end_time"))
+    watched = possibly_among(
+        days.with_day(values).withColumnRenamed("station_id", "neighbour_id"),
+        watches.withColumn(DAY, F.explode(episode_days)),
+        ["neighbour_id", DAY],
+    )
     watches = fan_out(watches, "neighbour_id", *_EPISODE)
-    single = values.select(
-        F.col("station_id").alias("neighbour_id"),
+    single = watched.select(
+        "neighbour_id",
         slot_number("date_time", SECONDS_PER_HOUR).alias("hour"),
         "date_time",
         F.lit(1).alias("readings"),
@@ -109,15 +117,13 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
     ]
     first, last = (slot_number(name, SECONDS_PER_HOUR) for name in ("start_time", "end_time"))
-    episode_days = F.sequence(day_number("start_time"), day_number("end_time"))
     midnight = F.col(DAY) * _HOURS_PER_DAY
 
-    def join_hours(hours: DataFrame, figures: DataFrame) -> DataFrame:
-        return hubs.join(hours, figures, spread_by=PER_STATION, also_on=["hour"])
-
     edge_hours = watches.withColumn("hour", F.explode(F.array_distinct(F.array(first, last))))
+    # Only busy hours are split, since every share gets a copy of its key's single readings.
+    busy_hours = HotKeys(edge_hours, ["neighbour_id", "hour"], NEIGHBOURS_PER_SHARE)
     at_edges = (
-        join_hours(edge_hours, single)
+        busy_hours.join(edge_hours, single, spread_by=PER_STATION)
         .where(F.col("date_time").between(F.col("start_time"), F.col("end_time")))
         .drop("date_time")
     )
@@ -127,7 +133,8 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
         .where((F.col("hour") > first) & (F.col("hour") < last))
         .drop(DAY)
     )
-    inside = join_hours(inner_hours, single.groupBy("neighbour_id", "hour").agg(*extent))
+    hourly = single.groupBy("neighbour_id", "hour").agg(*extent)
+    inside = hubs.join(inner_hours, hourly, spread_by=PER_STATION, also_on=["hour"])
     return (
         at_edges.unionByName(inside)
         .groupBy(*_EPISODE, "neighbour_id")

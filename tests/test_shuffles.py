@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import days, merge, sieve, skew
-from gaugeflow.queries import loading
-from tests.builders import at, deliveries, delivery, rows, series, write_tables
+from gaugeflow.operators import days, merge, neighbours, sieve, skew
+from gaugeflow.queries import alerts, loading
+from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
 KEYS = ["station_id", "date_time"]
 
 QUERIES = [
     loading.merge_idempotency,
+    alerts.flatline_neighbour_check,
 ]
 
 # An exchange that sends the readings of one day to many tasks.
@@ -84,3 +85,37 @@ def test_changes_that_could_cancel_out_within_a_day_are_found(plan):
     changed = merge.changed_keys(deliveries(*old, *same), deliveries(*new, *same), KEYS)
     assert rows(changed, "date_time") == [(at(slot),) for slot in (0, 1, 96, 200)]
     assert not SCATTERED.search(plan(changed))
+
+
+def test_only_the_days_of_an_episode_are_fetched_from_a_neighbour(monkeypatch):
+    join, sizes = skew.HotKeys.join, []
+
+    def watched(hot, hours, figures, *arguments, **options):
+        sizes.append(figures.count())
+        return join(hot, hours, figures, *arguments, **options)
+
+    monkeypatch.setattr(skew.HotKeys, "join", watched)
+    readings = series([1.0] * 24).union(series(list(map(float, range(960))), "b"))
+    checked = neighbours.check_flatlines(readings, register({"a": "b", "b": None}))
+    assert rows(checked, "largest_range", "verdict") == [(23.0, "stuck")]
+    assert max(sizes) == 96
+
+
+@pytest.mark.parametrize(("slots_apart", "is_split"), [(0, True), (4, False)])
+def test_the_readings_of_a_hub_are_copied_only_for_busy_hours(monkeypatch, slots_apart, is_split):
+    join, splits = skew.HotKeys.join, []
+
+    def watched(hot, hours, figures, *arguments, **options):
+        if "date_time" in figures.columns:
+            splits.append(bool(hot))
+        return join(hot, hours, figures, *arguments, **options)
+
+    monkeypatch.setattr(skew.HotKeys, "join", watched)
+    names = ["hub", *map(str, range(12))]
+    sent = [
+        delivery(place * slots_apart + slot, float(slot if name == "hub" else 1), station=name)
+        for place, name in enumerate(names)
+        for slot in range(24)
+    ]
+    neighbours.check_flatlines(deliveries(*sent), register(dict.fromkeys(names, "hub")))
+    assert splits == [is_split]

@@ -25,6 +25,10 @@ _WHOLE_FILES = {
 }
 _NIGHT_OF_PATH = r".*/ingest_date=([^/]+)/"
 
+# Bodies are large, so a Python worker is handed only about this many bytes of them at a time.
+_BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def file_name(measure_notation: Column | str, part: Column | str) -> Column:
     """The lasting name of one ``part``, a number, of what a night fetched for a measure.
@@ -57,20 +61,21 @@ class Bronze:
 
         The night's other files stay. A file appears whole or not at all, so tasks can be repeated.
         """
-        _run(self.land_and_read_back(responses, ingest_date))
+        self._land(self._of_night(responses, ingest_date))
 
     def land_and_read_back(self, responses: DataFrame, ingest_date: date) -> DataFrame:
         """A table that lands ``responses`` as it is computed, and has what is then in their files.
 
         A null ``body`` lands nothing, and becomes that of an earlier file if there is one.
         """
-        files.make_folder(self.spark, self._folder(ingest_date))
-        return self._landing(responses.withColumn("ingest_date", F.lit(ingest_date)))
+        payloads = self._of_night(responses, ingest_date)
+        schema = f"{payloads.drop('body').schema.toDDL()}, body string"
+        return payloads.mapInArrow(partial(_write_and_read_back, self._prepared()), schema)
 
     def backfill(self, payloads: DataFrame) -> None:
         """Land recorded payloads of any nights, named by measure and ``payload_id``."""
         name = file_name("measure_notation", "payload_id")
-        _run(self._landing(payloads.withColumn("file_name", name)))
+        self._land(payloads.withColumn("file_name", name))
 
     def ingest_dates(self) -> list[date]:
         """The landed nights, oldest first, taken from the folder names alone."""
@@ -108,41 +113,66 @@ class Bronze:
     def _folder(self, ingest_date: date) -> str:
         return f"{self.path}/ingest_date={ingest_date.isoformat()}"
 
-    def _landing(self, payloads: DataFrame) -> DataFrame:
+    def _of_night(self, responses: DataFrame, ingest_date: date) -> DataFrame:
+        files.make_folder(self.spark, self._folder(ingest_date))
+        return responses.withColumn("ingest_date", F.lit(ingest_date))
+
+    def _prepared(self) -> str:
+        """Make the landing zone ready for tasks to write to, and return its URI."""
         ship_package(self.spark)
-        schema = f"{payloads.drop('body').schema.toDDL()}, body string"
-        return payloads.mapInArrow(partial(_land, files.make_folder(self.spark, self.path)), schema)
+        return files.make_folder(self.spark, self.path)
+
+    def _land(self, payloads: DataFrame) -> None:
+        needed = payloads.select("ingest_date", "file_name", "body")
+        landing = needed.mapInArrow(partial(_write, self._prepared()), "responses bigint")
+        settings = landing.sparkSession.conf
+        usual = settings.get(_BATCH_SETTING)
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+        try:
+            landing.write.format("noop").mode("append").save()
+        finally:
+            settings.set(_BATCH_SETTING, usual)
 
 
-def _run(landing: DataFrame) -> None:
-    landing.write.format("noop").mode("append").save()
+def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        yield pa.record_batch({"responses": [len(_write_batch(storage, root, batch))]})
 
 
-def _land(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_and_read_back(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = FileSystem.from_uri(uri)
 
-    def land(ingest_date: date, file_name: str, body: str | None) -> bytes | None:
-        folder = f"{root}/ingest_date={ingest_date}"
-        if body is not None:
-            # Spark's readers skip names that begin with an underscore, and files of no bytes.
-            draft = f"{folder}/_{uuid.uuid4().hex}"
-            with storage.open_output_stream(draft) as stream:
-                stream.write(body.encode() or b"\n")
-            storage.move(draft, f"{folder}/{file_name}")
+    def read(path: str) -> bytes | None:
         try:
-            with storage.open_input_stream(f"{folder}/{file_name}") as stream:
+            with storage.open_input_stream(path) as stream:
                 return stream.readall()
         except FileNotFoundError:
             return None
 
     for batch in batches:
-        for night in batch["ingest_date"].unique():
-            storage.create_dir(f"{root}/ingest_date={night}")
-        rows = batch.select(["ingest_date", "file_name", "body"]).to_pylist()
-        bodies = pa.array([land(**row) for row in rows], batch["body"].type)
+        paths = _write_batch(storage, root, batch)
+        bodies = pa.array([read(path) for path in paths], batch["body"].type)
         yield batch.drop_columns("body").append_column("body", bodies)
 
 
+def _write_batch(storage: FileSystem, root: str, batch: pa.RecordBatch) -> list[str]:
+    """Write each body straight from the batch's memory, and return the path of every row."""
+    for night in batch["ingest_date"].unique():
+        storage.create_dir(f"{root}/ingest_date={night}")
+    paths = []
+    for night, name, body in zip(batch["ingest_date"], batch["file_name"], batch["body"]):
+        folder = f"{root}/ingest_date={night}"
+        paths.append(f"{folder}/{name}")
+        if body.is_valid:
+            # Spark's readers skip names that begin with an underscore, and files of no bytes.
+            draft = f"{folder}/_{uuid.uuid4().hex}"
+            with storage.open_output_stream(draft) as stream:
+                stream.write(body.as_buffer() or b"\n")
+            storage.move(draft, paths[-1])
+    return paths
+
+
 def _as_payloads(landed: DataFrame) -> DataFrame:
     return landed.select(
         F.col("path").alias("source_file"),

@@ -15,6 +15,7 @@ KEYS = ["station_id", "date_time"]
 QUERIES = [
     loading.merge_idempotency,
     alerts.flatline_neighbour_check,
+    loading.merge_upsert,
 ]
 
 # An exchange that sends the readings of one day to many tasks.
@@ -119,3 +120,8 @@ def test_the_readings_of_a_hub_are_copied_only_for_busy_hours(monkeypatch, slots
     ]
     neighbours.check_flatlines(deliveries(*sent), register(dict.fromkeys(names, "hub")))
     assert splits == [is_split]
+
+
+def test_creating_and_upserting_shuffle_a_table_once_each(spark, data, written):
+    loading.merge_upsert(spark, data)
+    assert [steps.count("Exchange") for steps in written] == [1, 1, 1]

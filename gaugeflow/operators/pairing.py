@@ -54,10 +54,12 @@ def pair_simultaneous(readings: DataFrame) -> DataFrame:
         for kind in ("level", "flow")
     }
     return (
-        readings.groupBy("station_id", "date_time")
+        days.gathered(readings, PER_STATION)
+        .groupBy("station_id", days.DAY, "date_time")
         .agg(
             *(value.alias(name) for name, value in values.items()),
             F.max("ingest_date").alias("updated_on"),
         )
         .dropna(subset=list(values))
+        .drop(days.DAY)
     )

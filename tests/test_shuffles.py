@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import days, merge, neighbours, sieve, skew
-from gaugeflow.queries import alerts, loading
+from gaugeflow.operators.revisions import stack_kinds
+from gaugeflow.queries import alerts, loading, streams
+from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
 KEYS = ["station_id", "date_time"]
@@ -16,6 +18,7 @@ QUERIES = [
     loading.merge_idempotency,
     alerts.flatline_neighbour_check,
     loading.merge_upsert,
+    streams.stream_level_flow_pairs,
 ]
 
 # An exchange that sends the readings of one day to many tasks.
@@ -125,3 +128,26 @@ def test_the_readings_of_a_hub_are_copied_only_for_busy_hours(monkeypatch, slots
 def test_creating_and_upserting_shuffle_a_table_once_each(spark, data, written):
     loading.merge_upsert(spark, data)
     assert [steps.count("Exchange") for steps in written] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    "view",
+    [
+        views.LevelFlowPairs,
+    ],
+)
+def test_a_large_batch_refreshes_a_view_without_a_join(spark, tmp_path, written, monkeypatch, view):
+    first = [delivery(slot, 1.0, station=name) for name in "ab" for slot in range(-30, 130)]
+    batches = [deliveries(*first), deliveries(delivery(5, None, on=2), delivery(9, 2.0, on=2))]
+
+    def follow(folder: str) -> list[tuple]:
+        job = view(spark, str(tmp_path / folder))
+        for number, batch in enumerate(batches):
+            job.apply(stack_kinds(level=batch, flow=batch), number)
+        return rows(job.output.read())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+        by_week = follow("large")
+    assert "Join" not in "".join(written)
+    assert by_week and by_week == follow("small")

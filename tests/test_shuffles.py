@@ -19,6 +19,7 @@ QUERIES = [
     alerts.flatline_neighbour_check,
     loading.merge_upsert,
     streams.stream_level_flow_pairs,
+    loading.quality_gate,
 ]
 
 # An exchange that sends the readings of one day to many tasks.

@@ -2,13 +2,14 @@
 
 import pytest
 
-from gaugeflow.queries import landing
+from gaugeflow.queries import landing, loading
 from tests.builders import body, item, night, write_tables
 
 MEGABYTE = 2**20
 
 QUERIES = [
     landing.run_partition_scan,
+    loading.silver_rebuild,
 ]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import scratch
 from gaugeflow.defaults import CADENCE_SECONDS, PER_STATION, SECONDS_PER_DAY, SECONDS_PER_HOUR
-from gaugeflow.functions.instants import day_number, slot_number, slot_offset
+from gaugeflow.functions.instants import add_seconds, day_number, slot_number, slot_offset
 from gaugeflow.functions.statistics import correlation, varies
 from gaugeflow.operators import days, network
 from gaugeflow.operators.days import DAY
@@ -17,6 +17,11 @@ from gaugeflow.operators.skew import HotKeys, fan_out, lookup_join, split_hot_ke
 _EPISODE = ["station_id", "start_time", "end_time"]
 _HOURS_PER_DAY = SECONDS_PER_DAY // SECONDS_PER_HOUR
 
+# Readings are joined as arrays that each cover this long. Every array repeats a margin of the next
+# and leaves partial sums for every delay, so short ones cost more than their readings do.
+_SPAN_SECONDS = 7 * SECONDS_PER_DAY
+_SLOTS_PER_SPAN = _SPAN_SECONDS // CADENCE_SECONDS
+
 # A gauge at which many rivers end is compared with this many of them in one task.
 NEIGHBOURS_PER_SHARE = 8
 
@@ -146,24 +151,26 @@ def _neighbour_ranges(watches: DataFrame, values: DataFrame) -> DataFrame:
 def _delayed_pairs(readings: DataFrame, stations: DataFrame, max_lag_seconds: int) -> DataFrame:
     """Each ``value`` with the downstream gauge's ``follower`` exactly ``lag`` intervals later.
 
-    Days of readings are joined once as arrays and the delays are tried afterwards, so that their
+    Weeks of readings are joined once as arrays and the delays are tried afterwards, so that their
     number does not multiply the shuffle.
     """
-    day_key = [DAY, "phase"]
-    packed = scratch.snapshot(_pack_days(measured(readings), max_lag_seconds))
+    span_key = ["span", "phase"]
+    packed = scratch.snapshot(_pack_spans(measured(readings), max_lag_seconds))
     links = network.declared_links(stations)
-    hubs = HotKeys(links, ["downstream_id"], NEIGHBOURS_PER_SHARE)
-    upstream = lookup_join(packed, links, PER_STATION, spread_by=day_key)
+    upstream = lookup_join(packed, links, PER_STATION, spread_by=span_key)
+    # A hub's readings are copied to every share, so each phase is split only as far as it is used.
+    clocks = upstream.select("downstream_id", "phase", "station_id").distinct()
+    hubs = HotKeys(clocks, ["downstream_id", "phase"], NEIGHBOURS_PER_SHARE)
     downstream = packed.select(
         F.col("station_id").alias("downstream_id"),
-        *day_key,
+        *span_key,
         _by_slot(F.col("points")).alias("followers"),
     )
     lags = max_lag_seconds // CADENCE_SECONDS + 1
     return (
-        hubs.join(upstream, downstream, spread_by=PER_STATION, also_on=day_key)
+        hubs.join(upstream, downstream, spread_by=PER_STATION, also_on=["span"])
         .select("station_id", "downstream_id", "followers", F.inline("points"))
-        .where(F.col("slot") < SECONDS_PER_DAY // CADENCE_SECONDS)
+        .where(F.col("slot") < _SLOTS_PER_SPAN)
         .select(
             "station_id",
             "downstream_id",
@@ -174,19 +181,19 @@ def _delayed_pairs(readings: DataFrame, stations: DataFrame, max_lag_seconds: in
     )
 
 
-def _pack_days(readings: DataFrame, ahead_seconds: int) -> DataFrame:
-    """One row per station, day and clock ``phase``, with its readings as ordered ``points``.
+def _pack_spans(readings: DataFrame, ahead_seconds: int) -> DataFrame:
+    """One row per station, ``span`` and clock ``phase``, with its readings as ordered ``points``.
 
     Two readings can be whole intervals apart only if they are equally far off the grid, which is
-    their phase. A row thus has at most one point per slot of its day and of the margin after it.
+    their phase. A row thus has at most one point per slot of its span and of the margin after it.
     """
-    slots_per_day = SECONDS_PER_DAY // CADENCE_SECONDS
-    slot = slot_number("date_time", CADENCE_SECONDS) - F.col(DAY) * slots_per_day
+    first = slot_number(add_seconds("date_time", -ahead_seconds), _SPAN_SECONDS)
+    spans = F.explode(F.sequence(first, slot_number("date_time", _SPAN_SECONDS)))
+    slot = slot_number("date_time", CADENCE_SECONDS) - F.col("span") * _SLOTS_PER_SPAN
     point = F.struct(slot.cast("int").alias("slot"), "value")
     return (
-        days.with_margins(readings, ahead=ahead_seconds)
-        .repartition("station_id", DAY)
-        .groupBy("station_id", DAY, slot_offset("date_time", CADENCE_SECONDS).alias("phase"))
+        fan_out(readings.withColumn("span", spans), "station_id", "span")
+        .groupBy("station_id", "span", slot_offset("date_time", CADENCE_SECONDS).alias("phase"))
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import days, merge, neighbours, sieve, skew
 from gaugeflow.operators.revisions import stack_kinds
-from gaugeflow.queries import alerts, loading, streams
+from gaugeflow.queries import alerts, loading, rivers, streams
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -20,6 +20,7 @@ QUERIES = [
     loading.merge_upsert,
     streams.stream_level_flow_pairs,
     loading.quality_gate,
+    rivers.upstream_travel_time,
 ]
 
 # An exchange that sends the readings of one day to many tasks.
@@ -152,3 +153,24 @@ def test_a_large_batch_refreshes_a_view_without_a_join(spark, tmp_path, written,
         by_week = follow("large")
     assert "Join" not in "".join(written)
     assert by_week and by_week == follow("small")
+
+
+def test_a_delay_pairs_every_reading_once_across_weeks():
+    wave = [float(slot * slot % 101) for slot in range(1500)]
+    readings = series(wave).union(series(wave, "b", first_slot=24))
+    found = neighbours.travel_times(readings, register({"a": "b", "b": None}))
+    assert rows(found, "lag_minutes", "pair_count") == [(360, 1500)]
+
+
+def test_readings_of_a_hub_that_no_tributary_can_match_are_not_copied(monkeypatch):
+    join, copied = skew.HotKeys.join, []
+
+    def watched(hot, upstream, downstream, **options):
+        copied.extend(rows(hot.salted(downstream, "share", ["span"]).dropna(), "phase"))
+        return join(hot, upstream, downstream, **options)
+
+    monkeypatch.setattr(skew.HotKeys, "join", watched)
+    names = ["hub", *map(str, range(12))]
+    sent = [delivery(0.5, 1.0, station="hub"), *(delivery(0, 1.0, station=name) for name in names)]
+    neighbours.travel_times(deliveries(*sent), register(dict.fromkeys(names, "hub")))
+    assert copied == [(0.0,)]

@@ -10,6 +10,7 @@ MEGABYTE = 2**20
 QUERIES = [
     landing.run_partition_scan,
     loading.silver_rebuild,
+    landing.source_profile,
 ]
 
 

@@ -11,6 +11,7 @@ QUERIES = [
     landing.run_partition_scan,
     loading.silver_rebuild,
     landing.source_profile,
+    loading.nightly_refine_restart,
 ]
 
 

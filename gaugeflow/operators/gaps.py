@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.defaults import CADENCE_SECONDS, MAX_FILL_SECONDS, PER_STATION, SECONDS_PER_DAY
-from gaugeflow.functions.instants import day_number, seconds_between
+from gaugeflow.functions.instants import day_number, seconds_between, slot_offset
 from gaugeflow.operators import days
 from gaugeflow.operators.days import DAY, next_non_null, previous_non_null
 from gaugeflow.operators.skew import fan_out
@@ -75,21 +75,19 @@ def complete_grid(
         .groupBy(*series, DAY)
         .agg(F.min("date_time").alias("first"), F.max("date_time").alias("last"))
         .withColumn("until", until)
+        .where(F.col("until") > F.col("last"))
         .withColumn(DAY, F.explode(F.sequence(DAY, day_number("until"))))
     )
     clock = F.sequence(F.lit(0), F.lit(SECONDS_PER_DAY - 1), F.lit(cadence_seconds))
-    expected = (
+    between_days = (
         fan_out(calendar, *series, DAY)
         .withColumn("clock", F.explode(clock))
         .withColumn("date_time", F.timestamp_seconds(F.col(DAY) * SECONDS_PER_DAY + F.col("clock")))
-        .where((F.col("date_time") > F.col("first")) & (F.col("date_time") < F.col("until")))
-        .select(*series, "date_time")
-    )
-    return (
-        readings.withColumn("is_added", F.lit(False))
-        .join(expected, [*series, "date_time"], "full")
-        .select(*readings.columns, F.isnull("is_added").alias("is_added"))
+        .where((F.col("date_time") > F.col("last")) & (F.col("date_time") < F.col("until")))
+        .select(*series, "date_time", F.lit(True).alias("is_added"))
     )
+    within_days = _grid_within_days(readings, series, cadence_seconds)
+    return within_days.unionByName(between_days, allowMissingColumns=True)
 
 
 def list_gaps(
@@ -118,6 +116,25 @@ def list_gaps(
     )
 
 
+def _grid_within_days(readings: DataFrame, series: Sequence[str], cadence: int) -> DataFrame:
+    """Each reading, and a null row for each expected time before the next one of its day."""
+    following = F.lead("date_time").over(days.within_day(series))
+    first = F.floor(slot_offset("date_time", SECONDS_PER_DAY) / cadence) + 1
+    last = F.ceil(slot_offset("following", SECONDS_PER_DAY) / cadence) - 1
+    skipped = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    is_added = F.isnotnull("tick")
+    expected = F.timestamp_seconds(F.col(DAY) * SECONDS_PER_DAY + F.col("tick") * cadence)
+    blanked = (name for name in readings.columns if name not in series)
+    contents = {name: F.when(~is_added, F.col(name)) for name in blanked}
+    return (
+        days.with_day(readings)
+        .withColumn("following", following)
+        .withColumn("tick", F.explode(F.array_prepend(skipped, F.lit(None).cast("bigint"))))
+        .withColumns(contents | {"date_time": F.coalesce(expected, "date_time")})
+        .select(*readings.columns, is_added.alias("is_added"))
+    )
+
+
 def _filled(placed: DataFrame, series: Sequence[str], max_seconds: int) -> DataFrame:
     width = seconds_between("prev_time", "next_time")
     progress = seconds_between("prev_time", "date_time") / width

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import days, merge, neighbours, sieve, skew
+from gaugeflow.operators import days, gaps, merge, neighbours, sieve, skew
 from gaugeflow.operators.revisions import stack_kinds
 from gaugeflow.queries import alerts, loading, rivers, streams
 from gaugeflow.streaming import views
@@ -174,3 +174,13 @@ def test_readings_of_a_hub_that_no_tributary_can_match_are_not_copied(monkeypatc
     sent = [delivery(0.5, 1.0, station="hub"), *(delivery(0, 1.0, station=name) for name in names)]
     neighbours.travel_times(deliveries(*sent), register(dict.fromkeys(names, "hub")))
     assert copied == [(0.0,)]
+
+
+def test_the_grid_is_completed_without_a_join(plan):
+    slots = [0, 1, 3, 4.5, 4.75, 6.001, 94, 98.5, 300]
+    grid = gaps.complete_grid(series(dict.fromkeys(slots, 1.0)))
+    assert "Join" not in plan(grid)
+    assert rows(grid, "date_time", "value", "is_added") == [
+        (at(slot), 1.0, False) if slot in slots else (at(slot), None, True)
+        for slot in sorted({*slots, *range(300)})
+    ]

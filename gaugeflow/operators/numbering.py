@@ -19,18 +19,30 @@ _OFFSETS = "_offsets"
 _COUNTER_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    *,
+    tasks: int | None = None,
+    piece: str | None = None,
+) -> DataFrame:
     """Put a column ``name`` first that counts the rows from 1 in ``order``, which must be unique.
 
-    The result's partitions are themselves in order.
+    The result's partitions are themselves in order, unless a ``piece`` column is asked for. The
+    ranges are then stored as Parquet, which is far smaller, and that column has the ``range`` and
+    ``start`` that order the pieces: stretches of consecutive rows that each lie in one partition.
     """
-    ranges = scratch.checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-    ).withColumn(_RANGE, F.shiftright(name, _COUNTER_BITS))
+    dealt = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    counted = dealt.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    store = scratch.snapshot if piece else scratch.checkpoint
+    ranges = store(counted).withColumn(_RANGE, F.shiftright(name, _COUNTER_BITS))
+    if piece:
+        start = F.col("_metadata.file_block_start").alias("start")
+        ranges = ranges.withColumn(piece, F.struct(F.col(_RANGE).alias("range"), start))
     number = F.col(_OFFSETS)[name] + F.col(name).bitwiseAND(2**_COUNTER_BITS - 1) + 1
-    return _with_offsets(ranges, {name: F.lit(1)}).select(number.alias(name), *rows.columns)
+    others = ranges.drop(name, _RANGE).columns
+    return _with_offsets(ranges, {name: F.lit(1)}).select(number.alias(name), *others)
 
 
 def totals_before(

@@ -8,17 +8,19 @@ from gaugeflow.operators.numbering import number_rows
 TIME_ORDER = ("date_time", "station_id")
 
 
-def export_in_time_order(readings: DataFrame, path: str) -> DataFrame:
+def export_in_time_order(readings: DataFrame, path: str, tasks: int | None = None) -> DataFrame:
     """Write readings, unique by station and time, to a new folder, and return them as read back.
 
-    ``row_no`` counts them by time and then station. Each task writes one range to one file, in a
-    folder of its own, so the paths hold the rows in that order when they are taken by name.
+    ``row_no`` counts them by time and then station, which is sorted in that many ``tasks``. Each
+    stretch of rows goes to one file, in a folder of its own, so the paths hold the rows in that
+    order when they are taken by name.
     """
-    numbered = number_rows(readings, TIME_ORDER, "row_no")
-    ranges = numbered.withColumn("range", range_name(F.spark_partition_id()))
+    numbered = number_rows(readings, TIME_ORDER, "row_no", tasks=tasks, piece="piece")
+    name = F.format_string("%s-%019d", range_name(F.col("piece.range")), "piece.start")
+    ranges = numbered.withColumn("range", name).drop("piece")
     writer = ranges.sortWithinPartitions("range", "row_no").write.partitionBy("range")
     writer.option("maxRecordsPerFile", 0).parquet(path)
-    return readings.sparkSession.read.schema(numbered.schema).parquet(path).drop("range")
+    return readings.sparkSession.read.schema(ranges.schema).parquet(path).drop("range")
 
 
 def range_name(index: Column) -> Column:

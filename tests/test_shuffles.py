@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gaugeflow import scratch
 from gaugeflow.operators import days, gaps, merge, neighbours, sieve, skew
 from gaugeflow.operators.revisions import stack_kinds
-from gaugeflow.queries import alerts, loading, rivers, streams
+from gaugeflow.plans.export import export_in_time_order
+from gaugeflow.queries import alerts, cleaning, loading, rivers, streams
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -21,6 +24,7 @@ QUERIES = [
     streams.stream_level_flow_pairs,
     loading.quality_gate,
     rivers.upstream_travel_time,
+    cleaning.ordered_export,
 ]
 
 # An exchange that sends the readings of one day to many tasks.
@@ -184,3 +188,22 @@ def test_the_grid_is_completed_without_a_join(plan):
         (at(slot), 1.0, False) if slot in slots else (at(slot), None, True)
         for slot in sorted({*slots, *range(300)})
     ]
+
+
+def test_an_export_stays_in_order_when_its_sorted_ranges_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(scratch, "checkpoint")
+    series([1.0] * 3000).write.parquet(str(tmp_path / "readings"))
+    small_pieces = {"parquet.block.size": "1024", "spark.sql.files.maxPartitionBytes": "4096"}
+    for key, value in small_pieces.items():
+        spark.conf.set(key, value)
+    try:
+        readings = spark.read.parquet(str(tmp_path / "readings"))
+        export_in_time_order(readings, str(tmp_path / "export"), tasks=2)
+    finally:
+        for key in small_pieces:
+            spark.conf.unset(key)
+
+    parts = sorted(tmp_path.glob("export/*/part-*"))
+    stored = [tuple(row.values())[:3] for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 2
+    assert stored == [(slot + 1, "a", at(slot)) for slot in range(3000)]

@@ -16,6 +16,7 @@ from gaugeflow.defaults import CADENCE_SECONDS, FLATLINE_READINGS, GOOD, PER_STA
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators import days
 from gaugeflow.operators.revisions import first_and_last_delivery
+from gaugeflow.operators.skew import tasks_for
 
 # Bands double in width. The last holds runs of 23 readings or more, and jumps of about 1 m or more.
 _RUN_BANDS = 10
@@ -56,7 +57,7 @@ def score_with_holdout(deliveries: DataFrame, test_every_days: int = 4) -> DataF
     """
     is_test = F.dayofmonth(utc_date("date_time")) % test_every_days == 0
     labelled = labelled_readings(deliveries).withColumn("is_test", is_test)
-    readings = scratch.snapshot(with_cells(labelled))
+    readings = scratch.snapshot(with_cells(labelled, tasks_for(deliveries)))
     return SuspectModel.fit(readings.where(~F.col("is_test"))).score(readings)
 
 
@@ -79,11 +80,11 @@ def labelled_readings(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def with_cells(readings: DataFrame) -> DataFrame:
+def with_cells(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add the grid ``cell`` of each ``raw_value``, from the raw values in the hours around it."""
     day = days.within_day(PER_STATION)
     value, place = F.col("raw_value"), F.col("place")
-    placed = days.with_margins(readings, back=_CONTEXT_SECONDS, ahead=_CONTEXT_SECONDS)
+    placed = days.gathered_with_margins(readings, PER_STATION, _CONTEXT_SECONDS, tasks)
     compared = placed.withColumns(
         {
             "place": F.row_number().over(day),

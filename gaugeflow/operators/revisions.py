@@ -84,14 +84,16 @@ def first_and_last_delivery(deliveries: DataFrame) -> DataFrame:
     content = {"value": F.col("value"), "quality": F.col("quality")}
     oldest_is_newest = F.date_from_unix_date(-F.unix_date("ingest_date"))
     return (
-        deliveries.where(has_key())
-        .groupBy("station_id", "date_time")
+        days.gathered(deliveries, PER_STATION)
+        .where(has_key())
+        .groupBy("station_id", days.DAY, "date_time")
         .agg(
             preferred(ingest_date=oldest_is_newest, **content).alias("first"),
             preferred(ingest_date=F.col("ingest_date"), **content).alias("last"),
             (F.min("ingest_date") < F.max("ingest_date")).alias("resent"),
         )
         .withColumns({end: F.col(end).dropFields("ingest_date") for end in ("first", "last")})
+        .drop(days.DAY)
     )
 
 

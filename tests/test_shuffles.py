@@ -11,7 +11,7 @@ from gaugeflow import scratch
 from gaugeflow.operators import days, gaps, merge, neighbours, sieve, skew
 from gaugeflow.operators.revisions import stack_kinds
 from gaugeflow.plans.export import export_in_time_order
-from gaugeflow.queries import alerts, cleaning, loading, rivers, streams
+from gaugeflow.queries import alerts, cleaning, estimates, loading, rivers, streams
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -25,6 +25,7 @@ QUERIES = [
     loading.quality_gate,
     rivers.upstream_travel_time,
     cleaning.ordered_export,
+    estimates.suspect_reading_scores,
 ]
 
 # An exchange that sends the readings of one day to many tasks.

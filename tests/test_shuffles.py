@@ -12,6 +12,7 @@ from gaugeflow.operators import days, gaps, merge, neighbours, sieve, skew
 from gaugeflow.operators.revisions import stack_kinds
 from gaugeflow.plans.export import export_in_time_order
 from gaugeflow.queries import alerts, cleaning, estimates, loading, rivers, streams
+from gaugeflow.queries.revisions import lookback_coverage
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -26,6 +27,7 @@ QUERIES = [
     rivers.upstream_travel_time,
     cleaning.ordered_export,
     estimates.suspect_reading_scores,
+    lookback_coverage,
 ]
 
 # An exchange that sends the readings of one day to many tasks.

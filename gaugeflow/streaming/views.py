@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas, scratch
 from gaugeflow.defaults import MAX_FILL_SECONDS
-from gaugeflow.operators import flatlines, sessions
+from gaugeflow.operators import days, flatlines, sessions
 from gaugeflow.operators.pairing import pair_simultaneous
 from gaugeflow.operators.revisions import PER_KIND
 from gaugeflow.operators.summaries import daily_summary
@@ -40,7 +40,8 @@ class FlatlineAlerts(ReadingsView):
 
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Mark the touched days again, then replace the alerts from their first week on."""
-        footprint.replace_days(self.runs.marks, flatlines.run_marks(readings))
+        marks = flatlines.run_marks(days.gathered(readings, self.series))
+        footprint.replace_days(self.runs.marks, marks)
         with self.runs.runs_since(footprint.weeks[0]) as runs:
             self.output.replace_from(footprint.weeks[0], flatlines.alerts_of(runs))
 

@@ -12,7 +12,7 @@ from gaugeflow.operators import days, gaps, merge, neighbours, sieve, skew
 from gaugeflow.operators.revisions import stack_kinds
 from gaugeflow.plans.export import export_in_time_order
 from gaugeflow.queries import alerts, cleaning, estimates, loading, rivers, streams
-from gaugeflow.queries.revisions import lookback_coverage
+from gaugeflow.queries.revisions import lookback_coverage, revision_history
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -211,3 +211,9 @@ def test_an_export_stays_in_order_when_its_sorted_ranges_are_split(spark, tmp_pa
     stored = [tuple(row.values())[:3] for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(parts) > 2
     assert stored == [(slot + 1, "a", at(slot)) for slot in range(3000)]
+
+
+def test_a_version_history_takes_one_shuffle(spark, data, plan):
+    steps = plan(revision_history(spark, data))
+    assert steps.count("Exchange") == 1
+    assert not SCATTERED.search(steps)

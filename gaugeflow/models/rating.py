@@ -1,6 +1,7 @@
 """Rating curves: the power law ``flow = coefficient * level ** exponent`` of each station.
 
-Both inputs are current readings with a ``quality`` column.
+Both inputs are current readings with a ``quality`` column. They are read several times, so store
+costly ones first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow import scratch
 from gaugeflow.defaults import PER_STATION, SUSPECT
 from gaugeflow.functions.statistics import correlation, varies
+from gaugeflow.operators import days
 from gaugeflow.operators.skew import lookup_join
 
 
@@ -21,14 +23,20 @@ def fit_rating_curves(levels: DataFrame, flows: DataFrame, min_pairs: int = 30)
     usable_levels = levels.where(_is_usable()).select(
         "station_id", "date_time", F.col("value").alias("level")
     )
-    paired = _is_usable() & F.isnotnull("level")
-    # Deduplication leaves both sides partitioned and sorted for a merge join.
-    joined = flows.join(usable_levels.hint("merge"), ["station_id", "date_time"], "left")
-    candidates = joined.select(
+    published = flows.select(
         "station_id",
         "date_time",
-        F.when(paired, F.col("level")).alias("level"),
-        F.when(paired, F.col("value")).alias("flow"),
+        F.when(_is_usable(), F.col("value")).alias("flow"),
+        F.lit(True).alias("is_published"),
+    )
+    both = published.unionByName(usable_levels, allowMissingColumns=True)
+    paired = F.isnotnull("flow") & F.isnotnull("level")
+    candidates = (
+        days.gathered(both, PER_STATION)
+        .groupBy("station_id", days.DAY, "date_time")
+        .agg(*(F.max(name).alias(name) for name in ("level", "flow", "is_published")))
+        .where("is_published")
+        .withColumns({name: F.when(paired, F.col(name)) for name in ("level", "flow")})
     )
     log_level, log_flow = F.log("level"), F.log("flow")
     return (

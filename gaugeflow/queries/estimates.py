@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow import scratch
 from gaugeflow.models import drift, forecast, rating, regimes, suspects
 from gaugeflow.operators.hydrology import daily_flows
 from gaugeflow.queries.inputs import current_flows, current_levels
@@ -43,4 +44,5 @@ def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _levels_and_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return current_levels(spark, data_dir, "quality"), current_flows(spark, data_dir, "quality")
+    levels = scratch.snapshot(current_levels(spark, data_dir, "quality"))
+    return levels, scratch.snapshot(current_flows(spark, data_dir, "quality"))

@@ -28,6 +28,8 @@ QUERIES = [
     cleaning.ordered_export,
     estimates.suspect_reading_scores,
     lookback_coverage,
+    estimates.rating_curve_fit,
+    estimates.provisional_flows,
 ]
 
 # An exchange that sends the readings of one day to many tasks.

@@ -68,7 +68,8 @@ class ReportingSessions(ReadingsView):
     def refresh(self, readings: DataFrame, footprint: Footprint) -> None:
         """Cut the touched days into pieces again, then replace the sessions that they can reach."""
         since, pause = footprint.weeks[0], self.max_pause_seconds
-        footprint.replace_days(self.pieces, sessions.daily_pieces(readings, pause))
+        by_day = days.gathered(readings, self.series)
+        footprint.replace_days(self.pieces, sessions.daily_pieces(by_day, pause))
         weeks = self.pieces.weeks_from(since)
         pieces = self.open_sessions.before(since).unionByName(self.pieces.read(weeks))
         self.open_sessions.record(sessions.sessions_so_far(pieces, pause), weeks)

@@ -146,6 +146,7 @@ def test_creating_and_upserting_shuffle_a_table_once_each(spark, data, written):
     [
         views.LevelFlowPairs,
         views.FlatlineAlerts,
+        views.ReportingSessions,
     ],
 )
 def test_a_large_batch_refreshes_a_view_without_a_join(spark, tmp_path, written, monkeypatch, view):

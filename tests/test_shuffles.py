@@ -13,6 +13,7 @@ from gaugeflow.operators.revisions import stack_kinds
 from gaugeflow.plans.export import export_in_time_order
 from gaugeflow.queries import alerts, cleaning, estimates, loading, rivers, streams
 from gaugeflow.queries.revisions import lookback_coverage, revision_history
+from gaugeflow.queries.summaries import daily_summary_by_measure
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -30,6 +31,7 @@ QUERIES = [
     lookback_coverage,
     estimates.rating_curve_fit,
     estimates.provisional_flows,
+    daily_summary_by_measure,
 ]
 
 # An exchange that sends the readings of one day to many tasks.

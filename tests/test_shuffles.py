@@ -32,6 +32,7 @@ QUERIES = [
     estimates.rating_curve_fit,
     estimates.provisional_flows,
     daily_summary_by_measure,
+    streams.stream_daily_summary,
 ]
 
 # An exchange that sends the readings of one day to many tasks.
@@ -149,6 +150,7 @@ def test_creating_and_upserting_shuffle_a_table_once_each(spark, data, written):
         views.LevelFlowPairs,
         views.FlatlineAlerts,
         views.ReportingSessions,
+        views.DailySummary,
     ],
 )
 def test_a_large_batch_refreshes_a_view_without_a_join(spark, tmp_path, written, monkeypatch, view):

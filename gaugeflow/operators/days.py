@@ -38,9 +38,13 @@ def gathered(readings: DataFrame, series: Sequence[str], tasks: int | None = Non
     return with_day(readings.repartition(tasks or tasks_for(readings), *series, day))
 
 
-def gathered_by_date(readings: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Like ``gathered``, but a task gets adjacent dates, and so has few weekly files to write."""
-    return with_day(readings).repartitionByRange(tasks_for(readings), DAY, *series)
+def gathered_by_date(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``gathered``, but a task gets adjacent dates, and so has few weekly files to write.
+
+    Rows of one day with equal ``keys`` stay together. With ``date_time`` among those, a day that
+    is too busy for one task is divided.
+    """
+    return with_day(readings).repartitionByRange(tasks_for(readings), DAY, *keys)
 
 
 def with_margins(readings: DataFrame, *, back: int = 0, ahead: int = 0) -> DataFrame:

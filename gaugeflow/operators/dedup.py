@@ -29,7 +29,8 @@ def current_readings(deliveries: DataFrame, series: Sequence[str] = PER_STATION)
 
 def current_by_date(deliveries: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:
     """The ``current_readings``, arranged so that a weekly table can store them as they are."""
-    return current_readings(days.gathered_by_date(deliveries, series), [*series, DAY]).drop(DAY)
+    placed = days.gathered_by_date(deliveries, [*series, "date_time"])
+    return current_readings(placed, [*series, DAY]).drop(DAY)
 
 
 def current_values(

@@ -33,7 +33,7 @@ def upsert(
     merged = {name: (first if name in insert_only else winner)[name] for name in contents}
     both = _stacked(target, batch, keys, contents)
     if "date_time" in keys:
-        both = days.gathered_by_date(both, series_of(keys))
+        both = days.gathered_by_date(both, keys)
     return _side_by_side(both).withColumns(merged).select(*target.columns)
 
 

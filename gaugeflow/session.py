@@ -1,6 +1,8 @@
 """A Spark session that suits these jobs."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,12 @@ _ONE_MACHINE = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+# The cost of opening a file shrinks in step, so that a task still gets as many tiny files.
+_SMALL_SCANS = {
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
+    "spark.sql.files.openCostInBytes": 256 * 2**10,
+}
+
 
 def build_session(
     name: str = "gaugeflow",
@@ -44,3 +52,31 @@ def build_session(
             .config("spark.sql.shuffle.partitions", local_cores)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a ``with`` block, scan files in tasks that can hold their readings in memory.
+
+    A reading takes a few bytes in Parquet and some 200 in memory. A shuffle to over 200 tasks
+    buffers what each scan task has read, and at the usual size would spill nearly all of it.
+    """
+    return sizes_at_most(spark, _SMALL_SCANS)
+
+
+@contextmanager
+def sizes_at_most(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Lower settings to these numbers of bytes for a ``with`` block. Smaller ones stay."""
+    usual = {key: spark.conf.get(key) for key in limits}
+    too_large = [key for key, limit in limits.items() if _in_bytes(usual[key]) > limit]
+    try:
+        for key in too_large:
+            spark.conf.set(key, limits[key])
+        yield
+    finally:
+        for key in too_large:
+            spark.conf.set(key, usual[key])
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StructType
 from gaugeflow.defaults import SECONDS_PER_DAY
 from gaugeflow.functions.instants import add_seconds, start_of_day, utc_date, week_start
 from gaugeflow.operators import days, merge
+from gaugeflow.session import small_scans
 from gaugeflow.sources import files
 
 PartitionValue = date | int | str
@@ -231,3 +232,7 @@ class WeeklyTable(PartitionedTable):
         weeks = self.weeks_from(str(np.datetime64(week) - days_back))
         kept = self.read([name for name in weeks if name < week]).where(~is_recent)
         self.replace_partitions(kept.unionByName(self._conform(rows).where(is_recent)), weeks)
+
+    def _write(self, rows: DataFrame, arranged: bool = False) -> None:
+        with small_scans(self.spark):
+            super()._write(rows, arranged)

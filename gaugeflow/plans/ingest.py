@@ -132,7 +132,9 @@ def _land_all_pages(
             }
         )
         answers = service.fetch(asked).withColumn("body", F.when(F.isnull("error"), F.col("body")))
-        pages.append(stage(_describe(store.bronze.land_and_read_back(answers, run_date), limit)))
+        with store.bronze.small_batches():
+            landed = store.bronze.land_and_read_back(answers, run_date)
+            pages.append(stage(_describe(landed, limit)))
 
         in_doubt = F.isnotnull("error") & (F.col("page_offset") > 0)
         failures = F.when(in_doubt, F.col("failures") + 1).otherwise(0)

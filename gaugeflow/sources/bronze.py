@@ -6,6 +6,7 @@ writers cannot name a file, so tasks write these themselves, through Arrow's fil
 
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.session import sizes_at_most
 from gaugeflow.shipping import ship_package
 from gaugeflow.sources import files
 
@@ -66,12 +68,17 @@ class Bronze:
     def land_and_read_back(self, responses: DataFrame, ingest_date: date) -> DataFrame:
         """A table that lands ``responses`` as it is computed, and has what is then in their files.
 
-        A null ``body`` lands nothing, and becomes that of an earlier file if there is one.
+        A null ``body`` lands nothing, and becomes that of an earlier file if there is one. Compute
+        it within ``small_batches``.
         """
         payloads = self._of_night(responses, ingest_date)
         schema = f"{payloads.drop('body').schema.toDDL()}, body string"
         return payloads.mapInArrow(partial(_write_and_read_back, self._prepared()), schema)
 
+    def small_batches(self) -> AbstractContextManager[None]:
+        """For a ``with`` block, hand Python workers only a few megabytes of bodies at a time."""
+        return sizes_at_most(self.spark, {_BATCH_SETTING: _BATCH_BYTES})
+
     def backfill(self, payloads: DataFrame) -> None:
         """Land recorded payloads of any nights, named by measure and ``payload_id``."""
         name = file_name("measure_notation", "payload_id")
@@ -125,13 +132,8 @@ class Bronze:
     def _land(self, payloads: DataFrame) -> None:
         needed = payloads.select("ingest_date", "file_name", "body")
         landing = needed.mapInArrow(partial(_write, self._prepared()), "responses bigint")
-        settings = landing.sparkSession.conf
-        usual = settings.get(_BATCH_SETTING)
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
-        try:
+        with self.small_batches():
             landing.write.format("noop").mode("append").save()
-        finally:
-            settings.set(_BATCH_SETTING, usual)
 
 
 def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 import pytest
 
 from gaugeflow.queries import landing, loading
-from tests.builders import body, item, night, write_tables
+from tests.builders import body, item, night, rows, write_tables
 
 MEGABYTE = 2**20
 
@@ -51,3 +51,19 @@ def test_bodies_reach_python_in_small_batches_and_do_not_come_back(spark, tmp_pa
     assert oversized.value == 0
     assert 0 < returned.value < 1000
     assert spark.conf.get(setting) == usual
+
+
+def test_fetched_bodies_are_landed_in_small_batches(spark, tmp_path, traffic):
+    measures = [(f"station{number}-level-i-900-m-qualified", night(0)) for number in range(48)]
+    watermark = [("2025-03-10T00:00:00Z",)]
+    data = write_tables(tmp_path, ingest_measures=measures, load_watermark=watermark)
+    # These responses, padded with spaces, are made up for the test.
+    answer = body(item(0, 1.0)).ljust(MEGABYTE)
+    requests = rows(loading.fetch_plan(spark, data), "request_url")
+    write_tables(tmp_path, feed_responses=[(url, 200, answer) for (url,) in requests])
+
+    assert loading.incremental_ingest(spark, data).count() == 48
+
+    oversized, returned = traffic
+    assert oversized.value == 0
+    assert returned.value >= 48 * MEGABYTE

@@ -15,10 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import add_seconds, day_number
+from gaugeflow.defaults import CADENCE_SECONDS
+from gaugeflow.functions.instants import add_seconds, day_number, slot_number
 from gaugeflow.operators.skew import task_count, tasks_for
 
 DAY = "_day"
+STRAND = "_strand"
+
+_STRAND_SECONDS = 60
 
 
 def with_day(readings: DataFrame) -> DataFrame:
@@ -47,6 +51,19 @@ def gathered_by_date(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_day(readings).repartitionByRange(tasks_for(readings), DAY, *keys)
 
 
+def with_strand(readings: DataFrame) -> DataFrame:
+    """Place each reading in a strand: those of its day in the same minute of a reporting slot.
+
+    An ordinary gauge's day is one strand. That of a gauge which logs far more often is many.
+    """
+    return readings.withColumn(STRAND, _strand())
+
+
+def gathered_in_strands(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Like ``gathered``, but ``with_strand``, for work on single readings. It divides busy days."""
+    return with_strand(readings.repartition(tasks_for(readings), *series, _strand()))
+
+
 def with_margins(readings: DataFrame, *, back: int = 0, ahead: int = 0) -> DataFrame:
     """Place readings in days, so that each day also sees that many seconds back and ahead."""
     first = day_number(add_seconds("date_time", -ahead))
@@ -91,3 +108,9 @@ def next_non_null(name: str, window: WindowSpec) -> Column:
     """The nearest non-null value of a column strictly after the current row."""
     # Spark rescans a frame that ends at the last row once per row, whereas lead() stays linear.
     return F.expr(f"lead({name}) IGNORE NULLS").over(window)
+
+
+def _strand() -> Column:
+    per_day = CADENCE_SECONDS // _STRAND_SECONDS
+    minute = F.pmod(slot_number("date_time", _STRAND_SECONDS), per_day)
+    return day_number("date_time") * per_day + minute

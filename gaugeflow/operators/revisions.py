@@ -32,7 +32,7 @@ def stack_kinds(**tables: DataFrame) -> DataFrame:
 def classify_deliveries(deliveries: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:
     """One row per reading and night, whose ``change`` is inserted, revised or unchanged."""
     needed = deliveries.select(*series, "date_time", "value", "quality", "ingest_date")
-    nightly = nightly_deliveries(days.gathered(needed, series), [*series, days.DAY])
+    nightly = nightly_deliveries(days.gathered_in_strands(needed, series), [*series, days.STRAND])
     history = _history(series)
     same = [F.col(name).eqNullSafe(F.lag(name).over(history)) for name in ("value", "quality")]
     change = (
@@ -40,14 +40,14 @@ def classify_deliveries(deliveries: DataFrame, series: Sequence[str] = PER_STATI
         .when(same[0] & same[1], "unchanged")
         .otherwise("revised")
     )
-    return nightly.withColumn("change", change).drop(days.DAY)
+    return nightly.withColumn("change", change).drop(days.STRAND)
 
 
 def revision_history(deliveries: DataFrame, series: Sequence[str] = PER_STATION) -> DataFrame:
     """Every version of every reading, valid from its night up to, not including, ``valid_to``."""
     history = _history(series)
     return (
-        days.with_day(classify_deliveries(deliveries, series))
+        days.with_strand(classify_deliveries(deliveries, series))
         .where(F.col("change") != "unchanged")
         .select(
             *series,
@@ -192,7 +192,7 @@ def newest_night(deliveries: DataFrame) -> date | None:
 
 
 def _history(series: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*series, days.DAY, "date_time").orderBy("ingest_date")
+    return Window.partitionBy(*series, days.STRAND, "date_time").orderBy("ingest_date")
 
 
 def _all_nights() -> WindowSpec:

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.operators import dedup, merge, skew
+from gaugeflow.operators import days, dedup, merge, revisions, skew
 from gaugeflow.session import small_scans
 from gaugeflow.sources.tables import WeeklyTable
-from tests.builders import arrow_table, deliveries, delivery, rows
+from tests.builders import arrow_table, deliveries, delivery, night, rows, series
 
 KEYS = ["station_id", "date_time"]
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -63,3 +63,19 @@ def test_scans_are_never_enlarged_and_are_restored_after_a_failure(spark, config
     with pytest.raises(LookupError, match=inside), small_scans(spark):
         raise LookupError(spark.conf.get(SCAN_SIZE))
     assert spark.conf.get(SCAN_SIZE) == usual
+
+
+def test_the_versions_of_a_busy_day_are_built_by_several_tasks(busy_day):
+    revised = busy_day.withColumns({"value": F.lit(2.0), "ingest_date": F.lit(night(2))})
+    history = revisions.revision_history(busy_day.union(revised))
+    assert max(task_sizes(history)) <= 2880 / 3
+    assert rows(history.groupBy("version", "value", "valid_from", "valid_to").count()) == [
+        (1, 1.0, night(1), night(2), 1440),
+        (2, 2.0, night(2), None, 1440),
+    ]
+
+
+@pytest.mark.parametrize("clock_error", [0, 0.3])
+def test_an_ordinary_day_is_one_strand(clock_error):
+    day = series({slot + clock_error: 1.0 for slot in range(96)})
+    assert task_sizes(days.gathered_in_strands(day, ["station_id"])) == [96]

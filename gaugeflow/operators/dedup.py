@@ -16,6 +16,7 @@ from gaugeflow.defaults import PER_STATION
 from gaugeflow.operators import days
 from gaugeflow.operators.days import DAY
 from gaugeflow.operators.readings import has_key
+from gaugeflow.operators.skew import tasks_for
 
 # A delivered row before one added to the grid; then the newest delivery, the largest value, and the
 # smallest quality and measure. Nulls always lose.
@@ -34,13 +35,17 @@ def current_by_date(deliveries: DataFrame, series: Sequence[str] = PER_STATION)
 
 
 def current_values(
-    deliveries: DataFrame, *extra: str, series: Sequence[str] = PER_STATION
+    deliveries: DataFrame, *extra: str, series: Sequence[str] = PER_STATION, margin_seconds: int = 0
 ) -> DataFrame:
     """The current readings with only their key, ``value`` and the ``extra`` columns.
 
-    They stay ``days.gathered``, so work on single days needs no further shuffle.
+    They stay ``days.gathered``, so work on single days needs no further shuffle. With
+    ``margin_seconds`` they stay ``days.gathered_with_margins``, for work that looks that far away.
     """
     needed = deliveries.select(*series, "date_time", "value", *extra, "ingest_date")
+    if margin_seconds:
+        placed = days.gathered_with_margins(needed, series, margin_seconds, tasks_for(needed))
+        return current_readings(placed, [*series, DAY]).drop("ingest_date")
     return current_readings(days.gathered(needed, series), [*series, DAY]).drop("ingest_date", DAY)
 
 

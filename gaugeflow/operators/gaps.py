@@ -32,14 +32,20 @@ def fill_short_gaps(
     readings: DataFrame,
     series: Sequence[str] = PER_STATION,
     max_seconds: int = MAX_FILL_SECONDS,
+    *,
+    has_margins: bool = False,
 ) -> DataFrame:
     """Estimate null values on a straight line in time, and flag them as ``is_imputed``.
 
     A gap is filled only if the measured readings around it are at most ``max_seconds`` apart, so
     it is filled wholly or not at all. No rows are added and no measured value changes.
+
+    ``has_margins`` says that the readings are ``days.gathered_with_margins`` of ``max_seconds`` or
+    more. They are then filled without another shuffle, and lose their margins.
     """
-    placed = days.with_margins(readings, back=max_seconds, ahead=max_seconds)
-    return days.without_margins(_filled(placed, series, max_seconds))
+    if not has_margins:
+        readings = days.with_margins(readings, back=max_seconds, ahead=max_seconds)
+    return days.without_margins(_filled(readings, series, max_seconds))
 
 
 def fill_each_night(

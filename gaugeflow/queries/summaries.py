@@ -1,18 +1,22 @@
 """Daily, monthly and whole-record figures for each station."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.defaults import PER_SENSOR
+from gaugeflow import scratch
+from gaugeflow.defaults import MAX_FILL_SECONDS, PER_SENSOR, PER_STATION
 from gaugeflow.operators import distributions, summaries
 from gaugeflow.operators.dedup import current_values
 from gaugeflow.operators.gaps import fill_short_gaps
 from gaugeflow.queries.inputs import all_deliveries, current_levels, empty_store
+from gaugeflow.session import small_scans
 from gaugeflow.sources.datasets import load
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each station's daily level statistics and completeness, after cleaning."""
-    silver = fill_short_gaps(current_levels(spark, data_dir))
+    silver = _cleaned(load(spark, data_dir, "level_readings"), PER_STATION)
     table = empty_store(spark).summary
     table.overwrite(summaries.daily_summary(silver))
     return table.read()
@@ -20,8 +24,9 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of levels and flows together, with each sensor as a series of its own."""
-    current = current_values(all_deliveries(spark, data_dir), series=PER_SENSOR)
-    return summaries.daily_summary(fill_short_gaps(current, PER_SENSOR), PER_SENSOR)
+    silver = _cleaned(all_deliveries(spark, data_dir), PER_SENSOR)
+    with small_scans(spark):
+        return scratch.snapshot(summaries.daily_summary(silver, PER_SENSOR))
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +52,9 @@ def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_level_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usual range of levels, once outliers have been clipped."""
     return distributions.robust_limits(current_levels(spark, data_dir))
+
+
+def _cleaned(deliveries: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The current values with their short gaps filled. Both steps share one shuffle."""
+    current = current_values(deliveries, series=series, margin_seconds=MAX_FILL_SECONDS)
+    return fill_short_gaps(current, series, has_margins=True)

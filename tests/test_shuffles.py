@@ -13,7 +13,7 @@ from gaugeflow.operators.revisions import stack_kinds
 from gaugeflow.plans.export import export_in_time_order
 from gaugeflow.queries import alerts, cleaning, estimates, loading, rivers, streams
 from gaugeflow.queries.revisions import lookback_coverage, revision_history
-from gaugeflow.queries.summaries import daily_summary_by_measure
+from gaugeflow.queries.summaries import daily_summary, daily_summary_by_measure
 from gaugeflow.streaming import views
 from tests.builders import at, deliveries, delivery, register, rows, series, write_tables
 
@@ -224,3 +224,17 @@ def test_a_version_history_takes_one_shuffle(spark, data, plan):
     steps = plan(revision_history(spark, data))
     assert steps.count("Exchange") == 1
     assert not SCATTERED.search(steps)
+
+
+@pytest.mark.parametrize("query", [daily_summary, daily_summary_by_measure])
+def test_a_summary_chooses_and_fills_values_in_one_shuffle(spark, tmp_path, plan, written, query):
+    withdrawn = [delivery(slot, None, on=2) for slot in range(95, 99)]
+    sent = [delivery(slot, slot - 93.0 if slot in (94, 99) else 50.0) for slot in range(94, 100)]
+    data = write_tables(tmp_path, level_readings=[*sent, *withdrawn], flow_readings=[])
+    summary = query(spark, data)
+    steps = "".join([*written, plan(summary)])
+    assert len(re.findall(r"Exchange hashpartitioning\(.*(?:date_time|_day)#", steps)) == 1
+    assert rows(summary, "min_value", "max_value", "reading_count", "imputed_count") == [
+        (1.0, 2.0, 2, 1),
+        (3.0, 6.0, 4, 3),
+    ]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
+from gaugeflow.operators import skew
 
 
 @dataclass(frozen=True)
@@ -15,8 +16,9 @@ class Inbox:
     path: str
 
     def backfill(self, deliveries: DataFrame) -> None:
-        """Drop more deliveries into the folder."""
-        deliveries.write.mode("append").parquet(self.path)
+        """Drop more deliveries into the folder, in files that one task can hold in memory."""
+        writer = deliveries.write.option("maxRecordsPerFile", skew.ROWS_PER_TASK)
+        writer.mode("append").parquet(self.path)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The deliveries, as their files appear."""

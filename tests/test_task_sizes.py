@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas
 from gaugeflow.operators import days, dedup, merge, revisions, skew
 from gaugeflow.session import small_scans
+from gaugeflow.sources.inbox import Inbox
 from gaugeflow.sources.tables import WeeklyTable
+from gaugeflow.streaming.backfill import backfill
+from gaugeflow.streaming.views import DailySummary
 from tests.builders import arrow_table, deliveries, delivery, night, rows, series
 
 KEYS = ["station_id", "date_time"]
@@ -79,3 +82,21 @@ def test_the_versions_of_a_busy_day_are_built_by_several_tasks(busy_day):
 def test_an_ordinary_day_is_one_strand(clock_error):
     day = series({slot + clock_error: 1.0 for slot in range(96)})
     assert task_sizes(days.gathered_in_strands(day, ["station_id"])) == [96]
+
+
+def test_a_stream_reads_its_past_in_small_scans(
+    spark, tmp_path, large_file, configure, monkeypatch
+):
+    configure({"spark.sql.parquet.compression.codec": "none"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
+    sizes = []
+
+    class Watched(DailySummary):
+        def apply(self, batch, batch_id):
+            sizes.extend(task_sizes(batch))
+            super().apply(batch, batch_id)
+
+    inbox, job = Inbox(spark, str(tmp_path / "inbox")), Watched(spark, str(tmp_path / "job"))
+    summary = backfill(job, inbox.read_stream, {inbox: large_file}, instalments=1)
+    assert max(sizes) <= 16
+    assert rows(summary, "reading_count") == [(40,)]
